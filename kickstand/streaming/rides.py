@@ -1,0 +1,84 @@
+"""Streams that add arriving rides to the ride fact.
+
+The two jobs are alternatives. They share one checkpoint, so only one of them can run on a
+warehouse at a time and no ride is loaded by both.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from kickstand.functions.exact import total
+from kickstand.functions.rules import lacks_fare
+from kickstand.jobs.incremental_load import add_batch
+from kickstand.session import run_each
+from kickstand.sources.warehouse import Warehouse, distinct_days
+from kickstand.streaming.plumbing import for_each_batch
+from kickstand.tables import MARKET_SUMMARY, QUARANTINED_RIDES, RIDES, ZONE_KPI, Table
+
+
+def keep_aggregates(
+    rides: DataFrame, warehouse: Warehouse, aggregates: Sequence[Table] = (ZONE_KPI, MARKET_SUMMARY)
+) -> DataStreamWriter:
+    """Store every arriving ride, repeats included, and keep the ride ``aggregates`` current.
+
+    The market summary's repair columns are 0 unless a batch load has stored that day's repairs.
+    """
+    run_each(warehouse.spark, warehouse.create, aggregates)
+    return for_each_batch(
+        rides,
+        warehouse,
+        RIDES.name,
+        lambda arrived, batch: add_batch(warehouse, RIDES, arrived, batch, aggregates),
+    )
+
+
+def ingest(
+    rides: DataFrame, warehouse: Warehouse, aggregates: Sequence[Table] = ()
+) -> DataStreamWriter:
+    """Store each distinct ride record once, quarantining those with a null or zero fare.
+
+    A redelivery has the ``ride_date`` of its original, so only the stored records of a batch's own
+    dates are searched for it, however long ago the original came.
+    """
+    columns = RIDES.fact.columns
+    reason = F.when(F.col("fare_usd").isNull(), "null fare").otherwise("zero fare")
+
+    def handle(arrived: DataFrame, batch: str) -> None:
+        days = distinct_days(arrived, "ride_date")
+        accepted, quarantined = (
+            warehouse.read_days(table, days, without_batch=batch).select(columns)
+            for table in (RIDES.fact, QUARANTINED_RIDES)
+        )
+        unseen = _unseen(arrived.select(columns), accepted.unionByName(quarantined)).persist()
+        try:
+            held_back = unseen.where(lacks_fare()).withColumn("reason", reason)
+            warehouse.put_batch(QUARANTINED_RIDES, held_back, batch)
+            add_batch(warehouse, RIDES, unseen.where(~lacks_fare()), batch, aggregates)
+        finally:
+            unseen.unpersist()
+
+    run_each(warehouse.spark, warehouse.create, (RIDES.fact, QUARANTINED_RIDES, *aggregates))
+    return for_each_batch(rides, warehouse, RIDES.name, handle)
+
+
+def ingest_totals(warehouse: Warehouse) -> DataFrame:
+    """The accepted and quarantined records of each day and market, and the accepted revenue."""
+    records = warehouse.read(RIDES.fact).unionByName(
+        warehouse.read(QUARANTINED_RIDES), allowMissingColumns=True
+    )
+    accepted = F.col("reason").isNull()
+    return records.groupBy("ride_date", "market_id").agg(
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("quarantined"),
+        total(F.when(accepted, F.col("fare_usd"))).alias("revenue_usd"),
+    )
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived records that are not stored. Copies collapse before the join."""
+    return arrived.distinct().subtract(stored)
