@@ -18,15 +18,12 @@ _MOMENT = rf"{_DAY}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]{_FRACTION})
 
 
 def csv_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, as an array, with their quotes still on."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The comma-separated fields of a line, as an array.
 
-
-def unquoted(field: Column) -> Column:
-    """A field without its outer double quotes, and with doubled inner quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    A field may stand in double quotes, with inner quotes doubled. A backslash is plain text.
+    """
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
 def typed(text: Column, data_type: DataType, *, full_precision: bool = False) -> Column:
@@ -55,3 +52,8 @@ def typed(text: Column, data_type: DataType, *, full_precision: bool = False) ->
         case _:
             raise TypeError(f"Text cannot be read as {data_type.simpleString()}")
     return F.when(text.rlike(rf"\A{pattern}\z"), value)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

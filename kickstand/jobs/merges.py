@@ -21,8 +21,14 @@ def merge_rides(warehouse: Warehouse, delivered_rides: DataFrame) -> list[date]:
     repeating a merge completes an interrupted one or writes nothing.
     """
     warehouse.create(CURRENT_RIDES)
-    offered = versions.latest(delivered_rides.select(CURRENT_RIDES.columns), "ride_id")
-    changes = scratch.stored(_changes(warehouse.read(CURRENT_RIDES), offered), "ride-changes")
+    offered = delivered_rides.select(CURRENT_RIDES.columns)
+    offered_ids = offered.select("ride_id").distinct()
+    # Only ids and dates are read from the whole table; full rows, from the days that have a match.
+    known = warehouse.read(CURRENT_RIDES).join(offered_ids, "ride_id", "left_semi")
+    rivals = warehouse.read_days(CURRENT_RIDES, distinct_days(known, "ride_date"))
+    rivals = rivals.join(offered_ids, "ride_id", "left_semi")
+
+    changes = scratch.stored(_changes(rivals, offered), "ride-changes")
     month = F.explode(F.array_append("stored_months", F.trunc("ride_date", "month"))).alias("month")
     months = distinct_days(changes.select(month), "month")
 
@@ -48,17 +54,17 @@ def _changes(held: DataFrame, offered: DataFrame) -> DataFrame:
     merge was interrupted while moving it.
     """
     version = F.struct(*versions.precedence(CURRENT_RIDES.columns, "ride_id", "delivered_on"))
-    stored = held.select(
-        "ride_id", version.alias("stored"), F.trunc("ride_date", "month").alias("stored_month")
+    is_stored, month = F.col("is_stored"), F.trunc("ride_date", "month")
+    stored_months = F.array(F.min(F.when(is_stored, month)), F.max(F.when(is_stored, month)))
+    contenders = held.withColumn("is_stored", F.lit(True)).unionByName(
+        offered.withColumn("is_stored", F.lit(False))
     )
     return (
-        offered.select("ride_id", version.alias("offered"))
-        .join(stored, "ride_id", "left")
-        .groupBy("ride_id")
+        versions.grouped_by_id(contenders, "ride_id")
         .agg(
-            F.max(F.greatest("offered", "stored")).alias("winner"),
-            F.min("stored").alias("weakest_stored"),
-            F.array_compact(F.array(F.min("stored_month"), F.max("stored_month"))).alias("stored_months"),
+            F.max(version).alias("winner"),
+            F.min(F.when(is_stored, version)).alias("weakest_stored"),
+            F.array_compact(stored_months).alias("stored_months"),
         )
         .where(~F.col("winner").eqNullSafe(F.col("weakest_stored")))
         .select("ride_id", "winner.*", "stored_months")

@@ -30,12 +30,11 @@ def with_previous(
 
     Only the first event of each slot needs to look outside it, so only those meet in one task.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *tie_breakers)
+    in_slot = _slot_window(key).orderBy(time, *tie_breakers)
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across_slots = Window.partitionBy(key, F.when(~F.col("_opens"), F.col("_slot"))).orderBy("_slot")
-    from_earlier_slot = F.lag("_closing_value").over(across_slots)
+    from_earlier_slot = F.lag("_closing_value").over(_slot_window(key).orderBy(time))
     return (
-        events.withColumn("_slot", time_slot(time, slot))
+        events.transform(_slotted, key, time_slot(time, slot))
         .withColumns(
             {
                 "previous": F.lag(value).over(in_slot),
@@ -43,6 +42,7 @@ def with_previous(
                 "_closing_value": F.last(value).over(whole_slot),
             }
         )
+        .transform(_slotted, key, F.when(~F.col("_opens"), F.col("_slot")))
         .withColumn("previous", F.when(F.col("_opens"), from_earlier_slot).otherwise(F.col("previous")))
         .select(*events.columns, "previous")
     )
@@ -65,22 +65,21 @@ def as_of_join(
     slot = max(2 * max_age, HOUR)
     carried = [name for name in readings.columns if name != key]
     expires_at = F.timestamp_micros(F.unix_micros(reading_time) + micros(max_age))
-    offers = readings.select(
+    offers = readings.transform(
+        _slotted,
         key,
-        F.col(reading_time).alias(event_time),
-        F.struct(*carried).alias("_reading"),
-        F.explode(F.sequence(time_slot(reading_time, slot), time_slot(expires_at, slot))).alias(
-            "_slot"
-        ),
+        F.explode(F.sequence(time_slot(reading_time, slot), time_slot(expires_at, slot), F.lit(1))),
+    ).select(
+        key, "_slot", "_hash", F.col(reading_time).alias(event_time), F.struct(*carried).alias("_reading")
     )
     so_far = (
-        Window.partitionBy(key, "_slot")
+        _slot_window(key)
         .orderBy(event_time, "_is_event")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     fresh = F.unix_micros(event_time) - F.unix_micros(f"_reading.{reading_time}") <= micros(max_age)
     return (
-        events.withColumn("_slot", time_slot(event_time, slot))
+        events.transform(_slotted, key, time_slot(event_time, slot))
         .unionByName(offers, allowMissingColumns=True)
         .withColumn("_is_event", F.col("_reading").isNull())
         .withColumn("_reading", F.last("_reading", ignorenulls=True).over(so_far))
@@ -128,43 +127,48 @@ def streaks(
     time: str,
     max_gap: timedelta,
     min_length: timedelta,
-    slot: timedelta = DAY,
 ) -> DataFrame:
     """The longest runs of a key's neighbouring readings for which ``flag`` holds.
 
     A key must have at most one reading per instant. A pause of more than ``max_gap`` ends a run.
     Returns ``key``, ``first_at``, ``last_at`` and ``readings`` of the runs that span at least
-    ``min_length``.
+    ``min_length``. Only the pieces of runs that touch the edge of a slot meet in one task.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time)
-    continues = (F.lag(flag).over(in_slot) == F.col(flag)) & _within(
-        F.lag(time).over(in_slot), time, max_gap
-    )
+    in_slot, flagged_at = _slot_window(key).orderBy(time), F.when(F.col(flag), F.col(time))
     long_enough = F.unix_micros("last_at") - F.unix_micros("first_at") >= micros(min_length)
+
+    def at_start(name: str) -> Column:
+        return F.when(F.col("_starts"), F.col(name)).otherwise(F.lag(name).over(in_slot))
+
     pieces = (
-        readings.withColumn("_slot", time_slot(time, slot))
-        .withColumns({"_continues": continues, "_closes": F.lead(time).over(in_slot).isNull()})
-        .withColumn("_piece", _run_number("_continues", in_slot))
-        .groupBy(key, "_slot", "_piece", flag)
-        .agg(
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.count("*").alias("readings"),
-            F.bool_or("_closes").alias("_closes"),
+        readings.transform(_slotted, key, time_slot(time, max(DAY, max_gap)))
+        .withColumns(
+            {
+                "_starts": ~_close(F.lag(flagged_at).over(in_slot), time, max_gap),
+                "_ends": ~_close(time, F.lead(flagged_at).over(in_slot), max_gap),
+                "_number": F.row_number().over(in_slot),
+                "_closes_slot": F.lead(time).over(in_slot).isNull(),
+            }
         )
-        .where((F.col("_piece") == 1) | F.col("_closes") | long_enough)
+        .where(F.col(flag) & (F.col("_starts") | F.col("_ends")))
+        .withColumns({"first_at": at_start(time), "_first_number": at_start("_number")})
+        .where("_ends")
+        .select(
+            key,
+            "first_at",
+            F.col(time).alias("last_at"),
+            (F.col("_number") - F.col("_first_number") + 1).alias("readings"),
+            (F.col("_first_number") == 1).alias("_opens_slot"),
+            "_closes_slot",
+        )
+        .where(F.col("_opens_slot") | F.col("_closes_slot") | long_enough)
     )
 
     across_slots = Window.partitionBy(key).orderBy("first_at")
-    joins_up = (
-        (F.col("_piece") == 1)
-        & (F.lag(flag).over(across_slots) == F.col(flag))
-        & _within(F.lag("last_at").over(across_slots), "first_at", max_gap)
-    )
+    left_open_at = F.lag(F.when(F.col("_closes_slot"), F.col("last_at"))).over(across_slots)
     return (
-        pieces.withColumn("_continues", joins_up)
-        .withColumn("_run", _run_number("_continues", across_slots))
-        .where(flag)
+        pieces.withColumn("_continues", F.col("_opens_slot") & _close(left_open_at, "first_at", max_gap))
+        .withColumn("_run", F.count_if(~F.col("_continues")).over(across_slots))
         .groupBy(key, "_run")
         .agg(
             F.min("first_at").alias("first_at"),
@@ -176,11 +180,18 @@ def streaks(
     )
 
 
-def _within(earlier: Column, later: str, gap: timedelta) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier) <= micros(gap)
+def _slotted(rows: DataFrame, key: str, slot: Column) -> DataFrame:
+    """Rows with their ``_slot``, and a ``_hash`` of key and slot for windows to sort by first.
+
+    Spark sorts fastest on the first eight bytes of a row's key, which ids tend to have in common.
+    """
+    return rows.withColumn("_slot", slot).withColumn("_hash", F.hash(key, "_slot"))
+
+
+def _slot_window(key: str) -> WindowSpec:
+    return Window.partitionBy("_hash", key, "_slot")
 
 
-def _run_number(continues: str, ordered: WindowSpec) -> Column:
-    """A number from 1 that goes up at every row which does not continue the one before it."""
-    starts = ~F.coalesce(continues, F.lit(False))
-    return F.count_if(starts).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _close(earlier: Column | str, later: Column | str, gap: timedelta) -> Column:
+    """Whether both instants exist and lie at most ``gap`` apart."""
+    return F.coalesce(F.unix_micros(later) - F.unix_micros(earlier) <= micros(gap), F.lit(False))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,14 @@ def precedence(columns: Sequence[str], key: str, recency: str) -> list[str]:
     return [recency, *(name for name in columns if name not in (key, recency))]
 
 
+def grouped_by_id(rows: DataFrame, key: str) -> GroupedData:
+    """Rows grouped by an id, for aggregates over structs, which Spark computes by sorting.
+
+    The id's hash goes first because ids tend to share the leading bytes that a sort is fastest on.
+    """
+    return rows.groupBy(F.hash(key), key)
+
+
 def latest(rows: DataFrame, key: str, recency: str = "delivered_on") -> DataFrame:
     """The most recent row of each key, whole.
 
@@ -21,5 +29,5 @@ def latest(rows: DataFrame, key: str, recency: str = "delivered_on") -> DataFram
     not a window, so the copies of a much repeated key collapse before the shuffle.
     """
     version = F.struct(*precedence(rows.columns, key, recency))
-    best = rows.groupBy(key).agg(F.max(version).alias("version"))
+    best = grouped_by_id(rows, key).agg(F.max(version).alias("version"))
     return best.select(key, "version.*").select(rows.columns)

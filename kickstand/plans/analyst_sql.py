@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand import tables
 from kickstand.dataset import Dataset, open_dataset
 from kickstand.operators import rebalancing
-from kickstand.parameters import PINNED, ParameterError, Parameters
+from kickstand.parameters import PINNED, ParameterError, Parameters, split_assignment
 
 PARAMETER_TYPES = {"text": str, "date": date, "integer": int}
 
@@ -67,6 +67,21 @@ def run(
         raise
 
 
+def declared(assignments: Iterable[str]) -> tuple[dict[str, str], dict[str, object]]:
+    """The ``types`` and ``values`` for ``run``, from ``name:type=value`` text."""
+    types, values = {}, {}
+    for key, text in map(split_assignment, assignments):
+        name, _, kind = key.partition(":")
+        if kind not in PARAMETER_TYPES:
+            raise ParameterError(f"Declare {name} as one of {', '.join(PARAMETER_TYPES)}")
+        convert = date.fromisoformat if kind == "date" else PARAMETER_TYPES[kind]
+        try:
+            types[name], values[name] = kind, convert(text)
+        except ValueError as error:
+            raise ParameterError(f"The parameter {name} must be {kind}, not {text!r}") from error
+    return types, values
+
+
 def top_spenders(
     spark: SparkSession, folder: str, params: Parameters = PINNED, city: str = "Irvelo d'Oss"
 ) -> DataFrame:

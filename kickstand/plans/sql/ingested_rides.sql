@@ -32,10 +32,11 @@ WITH wanted (file_name, name, type, required) AS (
         CASE
             WHEN cell IS NULL THEN NOT required
             WHEN type = 'string' THEN true
-            WHEN type = 'int' THEN cell ~ '-?\d+' AND try_cast(cell AS INT) IS NOT NULL
-            WHEN type = 'bigint' THEN cell ~ '-?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL
-            WHEN type = 'double' THEN cell ~ '-?\d+(\.\d+)?' AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)
-            ELSE cell ~ '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?'
+            WHEN type = 'int' THEN regexp_full_match(cell, '-?\d+') AND try_cast(cell AS INT) IS NOT NULL
+            WHEN type = 'bigint' THEN regexp_full_match(cell, '-?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL
+            WHEN type = 'double' THEN regexp_full_match(cell, '-?\d+(\.\d+)?')
+                AND coalesce(isfinite(try_cast(cell AS DOUBLE)), false)
+            ELSE regexp_full_match(cell, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?')
                 AND coalesce(try_cast(cell[:10] AS DATE) >= '0001-01-01', false)
         END AS fits
     FROM split JOIN headers USING (delivery_id, file_name) JOIN wanted USING (file_name)

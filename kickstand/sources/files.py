@@ -35,12 +35,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names(self, folder: str) -> set[str]:
-        """What a folder holds, leaving out the hidden entries that Spark does not read."""
-        if not self.exists(folder):
-            return set()
-        names = {entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))}
-        return {name for name in names if not name.startswith(("_", "."))}
+    def glob(self, pattern: str) -> set[str]:
+        """The paths that match a Hadoop glob pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or ()
+        return {match.getPath().toString() for match in matches}
 
     def touch(self, path: str) -> None:
         """Create an empty file, and its folders, unless it exists."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from kickstand.functions.text import csv_fields, typed, unquoted
+from kickstand.functions.text import csv_fields, typed
 from kickstand.tables import DATE, FEEDS, TIMESTAMP, Feed
 
 # A header is joined to its lines in blocks of this many, so a huge file spreads over many tasks.
@@ -27,7 +27,7 @@ def inventory(lines: DataFrame) -> DataFrame:
         F.count_if(_is_data()).alias("data_lines"), F.max("line_no").alias("last_line_no")
     )
     headers = lines.where(F.col("line_no") == 1).select(
-        *_FILE, F.transform(csv_fields(F.col("line_text")), unquoted).alias("header")
+        *_FILE, csv_fields(F.col("line_text")).alias("header")
     )
     no_names = F.array().cast("array<string>")
     return sizes.join(headers, _FILE, "left").withColumn("header", F.coalesce("header", no_names))
@@ -115,20 +115,19 @@ def _parsed(
         "delivery_id",
         F.explode(F.sequence(F.lit(0), _block("last_line_no"))).alias("_block"),
         F.size("header").alias("_width"),
-        F.array(*(F.array_position("header", name).cast("int") - 1 for name in names)).alias("_places"),
+        *((F.array_position("header", name) - 1).cast("int").alias(f"_{name}_place") for name in names),
         F.array_join(F.array_except(F.lit(names), "header"), ",").alias("_lacks"),
     )
-    quoted = {
-        _text(field): F.get("_fields", F.col("_places")[index]) for index, field in enumerate(fields)
+    texts = {
+        _text(field): F.nullif(F.get("_fields", f"_{field.name}_place"), F.lit("")) for field in fields
     }
     return (
         lines.where((F.col("file_name") == file_name) & _is_data())
         .withColumn("_block", _block("line_no"))
         .join(layouts, ["delivery_id", "_block"])
         .withColumn("_fields", csv_fields(F.col("line_text")))
-        .withColumns({"_fits_header": F.size("_fields") == F.col("_width"), **quoted})
-        .withColumns({name: unquoted(F.col(name)) for name in quoted})
-        .withColumns({field.name: _value(field) for field in fields})
+        .withColumns({"_fits_header": F.size("_fields") == F.col("_width"), **texts})
+        .withColumns({field.name: typed(F.col(_text(field)), field.dataType) for field in fields})
     )
 
 
@@ -144,13 +143,8 @@ def _text(field: StructField) -> str:
     return f"_{field.name}_text"
 
 
-def _value(field: StructField) -> Column:
-    text = F.col(_text(field))
-    return F.when(text != "", typed(text, field.dataType))
-
-
 def _misfits(field: StructField) -> Column:
-    return F.col(field.name).isNull() & (F.col(_text(field)) != "")
+    return F.isnull(field.name) & F.isnotnull(_text(field))
 
 
 def _complaint(field: StructField) -> Column:

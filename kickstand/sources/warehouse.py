@@ -6,7 +6,8 @@ overlaps with a commit can see part of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+import posixpath
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,8 +21,15 @@ from kickstand.tables import INT, TEXT, Partitioning, Table
 BATCH = "batch"
 FULL_LOAD = "full"
 
-# Partition keys are yyyymmdd divided by these, which leaves yyyymmdd, yyyymm or 0.
-_KEY_DIVISORS = {Partitioning.DAILY: 1, Partitioning.MONTHLY: 100, Partitioning.SINGLE: 10**8}
+_MAX_AGGREGATE_WRITERS = 128
+
+# A date's partition key, as a format for Python dates and as an expression over a date column.
+_KEY_FORMATS = {Partitioning.SINGLE: "0", Partitioning.MONTHLY: "%Y%m", Partitioning.DAILY: "%Y%m%d"}
+_KEY_EXPRESSIONS = {
+    Partitioning.SINGLE: "0",
+    Partitioning.MONTHLY: "year({0}) * 100 + month({0})",
+    Partitioning.DAILY: "year({0}) * 10000 + month({0}) * 100 + day({0})",
+}
 
 
 class Warehouse:
@@ -72,9 +80,8 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Make a table readable, as an empty file with its schema, unless it holds something."""
-        if not self._files.names(self.path(table)):
-            folder = self._folder(table, 0)
-            self._write_empty(table, _batch_folder(folder, FULL_LOAD) if table.batched else folder)
+        if not self._files.glob(files.join(self.path(table), f"{table.partitioning.value}=*")):
+            self._write_empty(table, self._folder(table, "0", FULL_LOAD))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         _writer(table, _laid_out(table, rows)).mode("append").parquet(self.path(table))
@@ -86,7 +93,7 @@ class Warehouse:
         gets cleared first, so ``rows`` must come from elsewhere and a failed write be repeated.
         """
         if table.partitioning is Partitioning.SINGLE:
-            self._overwrite(table, _laid_out(table, rows), [self._folder(table, 0)])
+            self._overwrite(table, _laid_out(table, rows), self._folder(table))
         else:
             writer = _writer(table, _laid_out(table, rows)).mode("overwrite")
             writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
@@ -100,7 +107,7 @@ class Warehouse:
         """Add rows to a batched table under a name. Putting them again replaces the first copy."""
         if not table.batched or files.plain_name(batch) == FULL_LOAD:
             raise ValueError(f"{table.name} cannot take a batch named {batch!r}")
-        self._overwrite(table, _laid_out(table, rows, batch))
+        self._overwrite(table, _laid_out(table, rows, batch), self._folder(table, batch=batch))
 
     def update(
         self, table: Table, days: Collection[date], change: Callable[[DataFrame], DataFrame]
@@ -109,19 +116,18 @@ class Warehouse:
 
         The changed rows must be dated within those partitions. Other partitions are not written.
         """
-        if table.batched:
-            raise ValueError(f"{table.name} is stored in batches and cannot be updated by date")
-        if not days:
-            return
-        held = self._partitions_of(table, days) if self.has(table) else self._no_rows(table)
-        folders = {self._folder(table, _key(table, day)) for day in days}
-        self._overwrite(table, _laid_out(table, change(held.select(table.columns))), folders)
+        if days:
+            held = self._partitions_of(table, days) if self.has(table) else self._no_rows(table)
+            self._replace_partitions(table, change(held.select(table.columns)), days)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Replace some dates with the ``rows`` of those dates; a date without any ends up empty."""
         replaced = _dated(table, days)
         fresh = rows.where(replaced).select(table.columns)
-        self.update(table, days, lambda held: held.where(~replaced).unionByName(fresh))
+        if table.partitioning is not Partitioning.DAILY:
+            self.update(table, days, lambda held: held.where(~replaced).unionByName(fresh))
+        elif days:
+            self._replace_partitions(table, fresh, days)
 
     def upsert(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Store ``rows``, all dated on ``days``, in place of the stored rows with the same key."""
@@ -135,10 +141,7 @@ class Warehouse:
 
     def rewrite(self, table: Table) -> None:
         """Write every stored row again, where it is, with the types of the table's definition."""
-        folders = self._subfolders([self.path(table)])
-        if table.batched:
-            folders = self._subfolders(folders)
-        self._overwrite(table, self._scan(table), folders)
+        self._overwrite(table, self._scan(table), self._folder(table))
 
     def once(self, scope: str, step: str, action: Callable[[], object]) -> bool:
         """Run an action unless this step has already succeeded, and say whether it ran."""
@@ -160,27 +163,34 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _partitions_of(self, table: Table, days: Collection[date]) -> DataFrame:
-        keys = sorted({_key(table, day) for day in days})
-        return self._scan(table).where(F.col(table.partitioning.value).isin(keys))
+        return self._scan(table).where(_one_of(table.partitioning.value, _keys(table, days)))
 
-    def _folder(self, table: Table, key: int) -> str:
-        return files.join(self.path(table), f"{table.partitioning.value}={key}")
+    def _folder(self, table: Table, key: str = "*", batch: str = "*") -> str:
+        """A folder that holds data files, or a glob pattern for several."""
+        folder = files.join(self.path(table), f"{table.partitioning.value}={key}")
+        return files.join(folder, f"{BATCH}={batch}") if table.batched else folder
 
-    def _subfolders(self, folders: Iterable[str]) -> list[str]:
-        return [files.join(outer, name) for outer in folders for name in self._files.names(outer)]
+    def _replace_partitions(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
+        if table.batched:
+            raise ValueError(f"{table.name} is stored in batches and cannot be updated by date")
+        any_key = "{" + ",".join(_keys(table, days)) + "}"
+        self._overwrite(table, _laid_out(table, rows), self._folder(table, any_key))
 
-    def _overwrite(self, table: Table, laid_out: DataFrame, folders: Iterable[str] = ()) -> None:
-        """Overwrite the partitions that get rows, and empty those of ``folders`` that get none.
+    def _overwrite(self, table: Table, laid_out: DataFrame, folders: str) -> None:
+        """Put rows in the place of whatever the ``folders`` hold.
 
-        Spark leaves the latter as they were, which shows in their unchanged file names.
+        Spark overwrites only the partitions that get rows. The others still have their old files
+        afterwards, and are overwritten with no rows.
         """
-        before = {folder: self._files.names(folder) for folder in folders}
+        data_files = files.join(folders, "*.parquet")
+        old_files = self._files.glob(data_files)
         writer = _writer(table, laid_out).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        for folder, names in before.items():
-            if names and names == self._files.names(folder):
-                self._write_empty(table, folder)
-        self.create(table)
+        current_files = self._files.glob(data_files)
+        for folder in {posixpath.dirname(path) for path in old_files & current_files}:
+            self._write_empty(table, folder)
+        if not current_files:
+            self.create(table)
 
     def _write_empty(self, table: Table, folder: str) -> None:
         self._no_rows(table).write.mode("overwrite").parquet(folder)
@@ -196,41 +206,44 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 
 def _key(table: Table, day: date) -> int:
-    return (day.year * 10_000 + day.month * 100 + day.day) // _KEY_DIVISORS[table.partitioning]
+    return int(day.strftime(_KEY_FORMATS[table.partitioning]))
 
 
-def _key_column(table: Table) -> Column:
-    if table.partitioning is Partitioning.SINGLE:
-        return F.lit(0)
-    month = F.year(table.date_column) * 100 + F.month(table.date_column)
-    if table.partitioning is Partitioning.MONTHLY:
-        return month
-    return month * 100 + F.dayofmonth(table.date_column)
+def _keys(table: Table, days: Collection[date]) -> list[str]:
+    return sorted({str(_key(table, day)) for day in days})
 
 
 def _dated(table: Table, days: Collection[date]) -> Column:
-    return F.col(table.date_column).isin(list(days))
+    return _one_of(table.date_column, [f"DATE '{day.isoformat()}'" for day in days])
+
+
+def _one_of(column: str, literals: list[str]) -> Column:
+    """Like ``isin``, which would make several calls to the JVM for every value."""
+    return F.expr(f"{column} IN ({', '.join(literals)})" if literals else "false")
 
 
 def _laid_out(table: Table, rows: DataFrame, batch: str = FULL_LOAD) -> DataFrame:
     """Rows with the table's columns and types, followed by its partition columns."""
-    placed = rows.select(
-        *(F.col(field.name).cast(field.dataType) for field in table.fields),
-        _key_column(table).alias(table.partitioning.value),
+    key = _KEY_EXPRESSIONS[table.partitioning].format(table.date_column)
+    return rows.selectExpr(
+        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.fields),
+        f"{key} AS {table.partitioning.value}",
+        *([f"'{batch}' AS {BATCH}"] if table.batched else []),
     )
-    return placed.withColumn(BATCH, F.lit(batch)) if table.batched else placed
 
 
 def _writer(table: Table, laid_out: DataFrame) -> DataFrameWriter:
-    """A partitioned writer whose files are sorted by date, so that scans can skip row groups.
+    """A partitioned writer whose files are sorted by date, so that scans can skip parts of them.
 
-    Rows are not shuffled: they arrive roughly by date, and a busy month stays spread over tasks.
+    An aggregate is gathered into one file per partition, instead of a sliver from every task. Facts
+    are not shuffled: they arrive roughly by date, and a busy month stays spread over its tasks.
     """
     partition_columns = [table.partitioning.value, *([BATCH] if table.batched else [])]
+    if table.aggregated and table.partitioning is Partitioning.DAILY:
+        writers = min(laid_out.sparkSession.sparkContext.defaultParallelism, _MAX_AGGREGATE_WRITERS)
+        laid_out = laid_out.repartition(writers, *partition_columns)
+    elif table.aggregated:
+        laid_out = laid_out.hint("rebalance", *partition_columns)
     if table.date_column:
-        laid_out = laid_out.sortWithinPartitions(*partition_columns, table.date_column, "market_id")
+        laid_out = laid_out.sortWithinPartitions(*partition_columns, table.date_column)
     return laid_out.write.partitionBy(*partition_columns)
-
-
-def _batch_folder(partition_folder: str, batch: str) -> str:
-    return files.join(partition_folder, f"{BATCH}={batch}")

@@ -80,5 +80,19 @@ def ingest_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived records that are not stored. Copies collapse before the join."""
-    return arrived.distinct().subtract(stored)
+    """The distinct arrived records that are not stored.
+
+    Hashes pick out the few stored records that could be meant, without a shuffle if the batch is
+    small enough to broadcast. The records themselves are then compared in full.
+    """
+    fingerprint = F.xxhash64(*arrived.columns)
+    fingerprints = arrived.select(fingerprint.alias("fingerprint")).distinct()
+    suspects = stored.join(fingerprints, fingerprint == F.col("fingerprint"), "left_semi")
+    return (
+        suspects.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .groupBy(arrived.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -45,6 +45,7 @@ class Table:
 
     ``key`` lists the columns that identify a row, where rows are updated one by one. A
     ``batched`` table keeps each load in a sub-folder of its own, so a load can be repeated safely.
+    An ``aggregated`` table grows with days, markets and zones, not with the number of facts.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     partitioning: Partitioning = Partitioning.SINGLE
     key: tuple[str, ...] = ()
     batched: bool = False
+    aggregated: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -229,6 +231,7 @@ ZONE_KPI = Table(
     ),
     "kpi_date",
     Partitioning.DAILY,
+    aggregated=True,
 )
 
 IDLE_HOURS = Table(
@@ -245,6 +248,7 @@ IDLE_HOURS = Table(
     "snapshot_date",
     Partitioning.MONTHLY,
     key=("snapshot_date", "market_id", "zone_id"),
+    aggregated=True,
 )
 
 MARKET_SUMMARY = Table(
@@ -262,6 +266,7 @@ MARKET_SUMMARY = Table(
     ),
     "summary_date",
     Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 ANOMALY_LOG = Table(
@@ -281,6 +286,7 @@ ANOMALY_LOG = Table(
     ),
     "anomaly_date",
     Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 STAR_SCHEMA = (
@@ -318,6 +324,7 @@ RIDER_SKETCHES = Table(
     ),
     "ride_date",
     Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 FLEET_STATE = Table(
@@ -347,6 +354,7 @@ ZONE_ACTIVITY = Table(
     "snapshot_date",
     Partitioning.MONTHLY,
     key=("snapshot_date", "market_id", "zone_id"),
+    aggregated=True,
 )
 
 LIVE_SCORES = Table(
@@ -362,6 +370,7 @@ LIVE_SCORES = Table(
     ),
     "snapshot_date",
     Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 REPAIR_COUNTS = Table(
@@ -374,6 +383,7 @@ REPAIR_COUNTS = Table(
     "event_date",
     Partitioning.MONTHLY,
     key=("event_date", "market_id"),
+    aggregated=True,
 )
 
 REPAIR_ALERTS = Table(
@@ -388,6 +398,7 @@ REPAIR_ALERTS = Table(
     ),
     "alert_date",
     Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 SIDE_TABLES = (
