@@ -19,9 +19,21 @@ from kickstand.plans import analyst_sql, catalog
 from kickstand.session import build_session
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
+from kickstand.streaming import fleet, repairs, rides
+from kickstand.streaming.plumbing import arrivals
 
 PRINTED_ROWS = 100
 
+# Each streaming job, with the feeds that it reads.
+STREAMS = {
+    "ride-aggregates": (rides.keep_aggregates, tables.RIDES),
+    "ride-ingest": (rides.ingest, tables.RIDES),
+    "idle-hours": (fleet.keep_idle_hours, tables.SNAPSHOTS),
+    "fleet-state": (fleet.keep_fleet_state, tables.SNAPSHOTS),
+    "rebalancing": (fleet.keep_rebalancing_scores, tables.RIDES, tables.SNAPSHOTS),
+    "repair-alerts": (repairs.keep_alerts, tables.REPAIRS),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -77,6 +89,13 @@ def _rescore(spark: SparkSession, options: Namespace) -> None:
     anomaly_detection.rescore(data, warehouse, Period(first=options.since))
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep tables current from the Parquet files that arrive in an inbox."""
+    job, *feeds = STREAMS[options.job]
+    sources = (arrivals(spark, options.inbox, feed, options.max_files) for feed in feeds)
+    job(*sources, Warehouse(spark, options.warehouse), every=options.every).awaitTermination()
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the weekly report."""
     params = Parameters.from_assignments(options.date or utc_today(), options.params)
@@ -123,6 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--date", type=date.fromisoformat, help="by default yesterday")
     rescore.add_argument("--since", type=date.fromisoformat, required=True)
 
+    stream = command("stream", _stream)
+    stream.add_argument("inbox", help="a folder with one sub-folder per feed")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
+    stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
+
     report, query, sql = command("report", _report), command("query", _query), command("sql", _sql)
     report.add_argument("output", help="the folder that holds the reports of all dates")
     report.add_argument("--date", type=date.fromisoformat, help="by default today")

@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+AMOUNT_PLACES = 4
+
 _DECIMAL = DecimalType(32, 8)
 _WITHOUT_FLOAT_NOISE = DecimalType(38, 11)
 
 
-def total(amount: Column | str, places: int = 4) -> Column:
+def total(amount: Column | str, places: int = AMOUNT_PLACES) -> Column:
     """Aggregate: the sum of an amount, skipping nulls, and 0 if there is nothing to add.
 
     The amounts are added as whole numbers of their last decimal place, which doubles do without
@@ -37,10 +39,13 @@ def rounded(value: Column | str, places: int) -> Column:
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """The exact quotient rounded half-even, or null unless the denominator is positive."""
-    divisor = as_decimal(denominator)
-    units = nearest_whole(as_decimal(numerator) * 10**places, divisor)
-    return F.when(divisor > 0, units / float(10**places))
+    """A quotient of counts or amounts rounded half-even, or null if the denominator is 0.
+
+    Both are made whole numbers first. A single division of those gives the double nearest to the
+    true quotient, which prints as a tie exactly when the quotient is one.
+    """
+    dividend, divisor = (F.rint(_column(part) * 10.0**AMOUNT_PLACES) for part in (numerator, denominator))
+    return F.bround(F.try_divide(dividend, divisor), places)
 
 
 def nearest_whole(dividend: Column, divisor: Column) -> Column:

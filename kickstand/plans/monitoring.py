@@ -10,6 +10,7 @@ from kickstand.operators import anomalies
 from kickstand.parameters import PINNED, Parameters
 from kickstand.sources import scratch
 from kickstand.sources.warehouse import Warehouse
+from kickstand.tables import ANOMALY_LOG
 
 
 def zone_demand_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +45,9 @@ def all_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_anomalies(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
     """Run the daily anomaly job for the target date, and return what it logged."""
-    data = open_dataset(spark, folder)
-    return anomaly_detection.run(data, Warehouse.scratch(spark), params.target_date)
+    warehouse = Warehouse.scratch(spark)
+    anomaly_detection.run(open_dataset(spark, folder), warehouse, params.target_date)
+    return warehouse.read_days(ANOMALY_LOG, [params.target_date]).drop("detected_at")
 
 
 def market_anomaly_digest(spark: SparkSession, folder: str) -> DataFrame:

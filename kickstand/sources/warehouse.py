@@ -7,7 +7,7 @@ overlaps with a commit can see part of it.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Container, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +22,7 @@ BATCH = "batch"
 FULL_LOAD = "full"
 
 _MAX_AGGREGATE_WRITERS = 128
+_GLOB_CHARACTERS = "*?[]{}"
 
 # A date's partition key, as a format for Python dates and as an expression over a date column.
 _KEY_FORMATS = {Partitioning.SINGLE: "0", Partitioning.MONTHLY: "%Y%m", Partitioning.DAILY: "%Y%m%d"}
@@ -42,6 +43,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: files.Location) -> None:
         self.spark = spark
         self.root = files.join(root)
+        if set(self.root) & set(_GLOB_CHARACTERS):
+            raise ValueError(f"A warehouse is one folder, so its path cannot hold {_GLOB_CHARACTERS}")
         self._files = files.FileSystem(spark, root)
 
     @classmethod
@@ -57,12 +60,10 @@ class Warehouse:
 
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """A table's rows, scanning only the partitions that overlap ``period``."""
-        rows = self._scan(table)
-        if period != ALL_TIME:
-            first, last = _key(table, period.first or date.min), _key(table, period.last or date.max)
-            rows = rows.where(F.col(table.partitioning.value).between(first, last))
-            rows = rows.where(period.covers(table.date_column))
-        return rows.select(table.columns)
+        if period == ALL_TIME:
+            return self._scan(table).select(table.columns)
+        keys = range(_key(table, period.first or date.min), _key(table, period.last or date.max) + 1)
+        return self._scan(table, keys).where(period.covers(table.date_column)).select(table.columns)
 
     def read_days(
         self, table: Table, days: Collection[date], without_batch: str | None = None
@@ -70,7 +71,7 @@ class Warehouse:
         """What is stored for some dates, if anything, optionally leaving out one batch."""
         if not self.has(table):
             return self._no_rows(table)
-        rows = self._partitions_of(table, days).where(_dated(table, days))
+        rows = self._scan(table, _keys(table, days)).where(_dated(table, days))
         if without_batch is not None:
             rows = rows.where(F.col(BATCH) != without_batch)
         return rows.select(table.columns)
@@ -80,7 +81,7 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Make a table readable, as an empty file with its schema, unless it holds something."""
-        if not self._files.glob(files.join(self.path(table), f"{table.partitioning.value}=*")):
+        if not self._partitions(table):
             self._write_empty(table, self._folder(table, "0", FULL_LOAD))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -117,7 +118,7 @@ class Warehouse:
         The changed rows must be dated within those partitions. Other partitions are not written.
         """
         if days:
-            held = self._partitions_of(table, days) if self.has(table) else self._no_rows(table)
+            held = self._scan(table, _keys(table, days)) if self.has(table) else self._no_rows(table)
             self._replace_partitions(table, change(held.select(table.columns)), days)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
@@ -156,14 +157,19 @@ class Warehouse:
         """Where a stream records its progress: beside the tables that the progress describes."""
         return files.join(self.root, "_streams", files.plain_name(stream))
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, keys: Container[int] | None = None) -> DataFrame:
+        """A table with its partition columns. Partitions outside ``keys`` are not even listed."""
         schema = table.schema.add(table.partitioning.value, INT)
         if table.batched:
             schema = schema.add(BATCH, TEXT)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        folders = [self.path(table)]
+        if keys is not None and self.has(table):
+            folders = [folder for key, folder in self._partitions(table).items() if key in keys]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
-    def _partitions_of(self, table: Table, days: Collection[date]) -> DataFrame:
-        return self._scan(table).where(_one_of(table.partitioning.value, _keys(table, days)))
+    def _partitions(self, table: Table) -> dict[int, str]:
+        folders = self._files.glob(files.join(self.path(table), f"{table.partitioning.value}=*"))
+        return {int(folder.rpartition("=")[2]): folder for folder in sorted(folders)}
 
     def _folder(self, table: Table, key: str = "*", batch: str = "*") -> str:
         """A folder that holds data files, or a glob pattern for several."""
@@ -173,7 +179,7 @@ class Warehouse:
     def _replace_partitions(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         if table.batched:
             raise ValueError(f"{table.name} is stored in batches and cannot be updated by date")
-        any_key = "{" + ",".join(_keys(table, days)) + "}"
+        any_key = "{" + ",".join(map(str, _keys(table, days))) + "}"
         self._overwrite(table, _laid_out(table, rows), self._folder(table, any_key))
 
     def _overwrite(self, table: Table, laid_out: DataFrame, folders: str) -> None:
@@ -209,8 +215,8 @@ def _key(table: Table, day: date) -> int:
     return int(day.strftime(_KEY_FORMATS[table.partitioning]))
 
 
-def _keys(table: Table, days: Collection[date]) -> list[str]:
-    return sorted({str(_key(table, day)) for day in days})
+def _keys(table: Table, days: Collection[date]) -> set[int]:
+    return {_key(table, day) for day in days}
 
 
 def _dated(table: Table, days: Collection[date]) -> Column:

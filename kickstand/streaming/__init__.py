@@ -1,8 +1,10 @@
 """Structured Streaming jobs that keep warehouse tables current as rows arrive.
 
-Each job returns a ``DataStreamWriter`` whose checkpoint lies in the warehouse: choose a trigger
-and start it. No row is too late, so there are no watermarks. Every batch can be replayed safely,
-and the stored result equals the batch job's however the rows are split or the job is restarted.
+Each job starts a query and returns it. With ``every``, such as "15 minutes", it keeps running;
+without, it catches up and stops. Either way it resumes from a checkpoint in the warehouse.
+
+No row is too late, so there are no watermarks. Every batch can be replayed safely, and the stored
+result equals the batch job's however the rows are split or the job is restarted.
 
 Counts that add up are kept in Spark's state store, at one entry per result row. What would need
 an entry per fact, such as distinct riders or records already seen, is looked up instead in the

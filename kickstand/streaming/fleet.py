@@ -6,25 +6,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.dataset import Dataset
+from kickstand.dataset import Dataset, WarehouseDataset
 from kickstand.functions.rules import is_idle
 from kickstand.operators import aggregates, rebalancing, versions
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming.plumbing import for_each_batch, upsert_changes
+from kickstand.streaming.plumbing import start, start_upserting
 from kickstand.tables import FLEET_STATE, IDLE_HOURS, LIVE_SCORES, ZONE_ACTIVITY
 
 
-def keep_idle_hours(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_idle_hours(
+    snapshots: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily idle share and battery level of every zone current.
 
     The totals cover what this stream has read, so it must be the only source of their days.
     """
-    return upsert_changes(aggregates.idle_hours(snapshots), warehouse, IDLE_HOURS)
+    return start_upserting(aggregates.idle_hours(snapshots), warehouse, IDLE_HOURS, every)
 
 
-def keep_fleet_state(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_fleet_state(
+    snapshots: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
     """Keep each scooter's latest report. An older one that arrives later never replaces it.
 
     The stored table is the only state, and merging the same reports into it twice changes nothing.
@@ -35,17 +39,24 @@ def keep_fleet_state(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWr
         reports = warehouse.read(FLEET_STATE).unionByName(arrived.select(FLEET_STATE.columns))
         warehouse.replace(FLEET_STATE, versions.latest(reports, "scooter_id", "snapshot_at"))
 
-    return for_each_batch(snapshots, warehouse, FLEET_STATE.name, handle)
+    return start(snapshots, warehouse, FLEET_STATE.name, handle, every)
 
 
 def keep_rebalancing_scores(
-    rides: DataFrame, snapshots: DataFrame, dimensions: Dataset, warehouse: Warehouse
-) -> DataStreamWriter:
+    rides: DataFrame,
+    snapshots: DataFrame,
+    warehouse: Warehouse,
+    *,
+    dimensions: Dataset | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep every zone's rebalancing score current as both rides and snapshots arrive.
 
     One ride can raise a market's peak and so change all of its scores, which is why whole days are
-    rescored from the stored counts. Markets and zones are read afresh for every batch.
+    rescored from the stored counts. Markets and zones are read afresh for every batch, from the
+    warehouse unless other ``dimensions`` are given.
     """
+    dimensions = dimensions or WarehouseDataset(warehouse)
     warehouse.create(LIVE_SCORES)
     reported = snapshots.select("snapshot_date", "market_id", "zone_id", is_idle().alias("idle"))
     ridden = rides.select("ride_date", "market_id", "start_zone_id").toDF(*ZONE_ACTIVITY.key)
@@ -66,4 +77,4 @@ def keep_rebalancing_scores(
         scored = rebalancing.scores(counts, dimensions.markets(), dimensions.zones())
         warehouse.replace_days(LIVE_SCORES, scored, days)
 
-    return upsert_changes(activity, warehouse, ZONE_ACTIVITY, then=rescore)
+    return start_upserting(activity, warehouse, ZONE_ACTIVITY, every, then=rescore)

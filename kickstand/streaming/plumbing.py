@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.sources import files
 from kickstand.sources.warehouse import Warehouse, distinct_days
 from kickstand.tables import Feed, Table
 
+MAX_STATE_PARTITIONS = 64
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arrivals(
     spark: SparkSession, inbox: files.Location, feed: Feed, max_files: int | None = None
@@ -23,33 +28,65 @@ def arrivals(
     return reader.parquet(files.join(inbox, feed.name))
 
 
-def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, stream: str, handle: Callable[[DataFrame, str], object]
-) -> DataStreamWriter:
+def start(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    stream: str,
+    handle: Callable[[DataFrame, str], object],
+    every: str | None,
+) -> StreamingQuery:
     """Call ``handle`` with each batch and a name for it that stays the same when it is replayed."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(stream))
         .foreachBatch(lambda batch, number: handle(batch, f"stream-{stream}-{number}"))
+        .trigger(**trigger)
+        .start()
     )
 
 
-def upsert_changes(
+def start_upserting(
     totals: DataFrame,
     warehouse: Warehouse,
     table: Table,
+    every: str | None,
     then: Callable[[list[date]], object] = lambda days: None,
-) -> DataStreamWriter:
+) -> StreamingQuery:
     """Store the groups of a streaming aggregate as they change, ``then`` act on their dates."""
     warehouse.create(table)
 
     def handle(changed: DataFrame, _batch: str) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             if days := distinct_days(changed, table.date_column):
                 warehouse.upsert(table, changed, days)
                 then(days)
-        finally:
-            changed.unpersist()
 
-    return for_each_batch(totals, warehouse, table.name, handle)
+    with _few_state_partitions(totals.sparkSession):
+        return start(totals, warehouse, table.name, handle, every)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows for several uses. A lost copy is recomputed from the stream's checkpoint."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that is started in this block for zones and days, not for facts.
+
+    A stream copies the session's shuffle width when it first starts, and then commits that many
+    state files in every batch. A width chosen for batch jobs would mean thousands of tiny ones.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    width = min(int(usual), spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

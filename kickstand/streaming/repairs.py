@@ -5,25 +5,32 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.dataset import Dataset
+from kickstand.dataset import Dataset, WarehouseDataset
 from kickstand.operators import aggregates, anomalies
 from kickstand.operators.anomalies import STANDARD, Sensitivity
 from kickstand.periods import Period
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming.plumbing import upsert_changes
+from kickstand.streaming.plumbing import start_upserting
 from kickstand.tables import REPAIR_ALERTS, REPAIR_COUNTS
 
 
 def keep_alerts(
-    repairs: DataFrame, dimensions: Dataset, warehouse: Warehouse, sensitivity: Sensitivity = STANDARD
-) -> DataStreamWriter:
+    repairs: DataFrame,
+    warehouse: Warehouse,
+    *,
+    dimensions: Dataset | None = None,
+    sensitivity: Sensitivity = STANDARD,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep the table of days with far more repairs than their baseline current.
 
     A late repair changes its own day and the baseline of the days after it. All of those are scored
-    again from the stored daily counts, so an alert can also disappear.
+    again from the stored daily counts, so an alert can also disappear. Markets are read from the
+    warehouse unless other ``dimensions`` are given.
     """
+    dimensions = dimensions or WarehouseDataset(warehouse)
     warehouse.create(REPAIR_ALERTS)
 
     def rescore(days: list[date]) -> None:
@@ -35,4 +42,4 @@ def keep_alerts(
         alerts = spikes.withColumnsRenamed({"anomaly_date": "alert_date", "metric_value": "repairs"})
         warehouse.replace_days(REPAIR_ALERTS, alerts, affected)
 
-    return upsert_changes(aggregates.daily_repairs(repairs), warehouse, REPAIR_COUNTS, then=rescore)
+    return start_upserting(aggregates.daily_repairs(repairs), warehouse, REPAIR_COUNTS, every, then=rescore)

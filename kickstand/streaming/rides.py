@@ -10,36 +10,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.functions.exact import total
 from kickstand.functions.rules import lacks_fare
 from kickstand.jobs.incremental_load import add_batch
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
-from kickstand.streaming.plumbing import for_each_batch
+from kickstand.streaming.plumbing import cached, start
 from kickstand.tables import MARKET_SUMMARY, QUARANTINED_RIDES, RIDES, ZONE_KPI, Table
 
 
 def keep_aggregates(
-    rides: DataFrame, warehouse: Warehouse, aggregates: Sequence[Table] = (ZONE_KPI, MARKET_SUMMARY)
-) -> DataStreamWriter:
+    rides: DataFrame,
+    warehouse: Warehouse,
+    *,
+    aggregates: Sequence[Table] = (ZONE_KPI, MARKET_SUMMARY),
+    every: str | None = None,
+) -> StreamingQuery:
     """Store every arriving ride, repeats included, and keep the ride ``aggregates`` current.
 
     The market summary's repair columns are 0 unless a batch load has stored that day's repairs.
     """
+
+    def handle(arrived: DataFrame, batch: str) -> None:
+        add_batch(warehouse, RIDES, arrived, batch, aggregates)
+
     run_each(warehouse.spark, warehouse.create, aggregates)
-    return for_each_batch(
-        rides,
-        warehouse,
-        RIDES.name,
-        lambda arrived, batch: add_batch(warehouse, RIDES, arrived, batch, aggregates),
-    )
+    return start(rides, warehouse, RIDES.name, handle, every)
 
 
 def ingest(
-    rides: DataFrame, warehouse: Warehouse, aggregates: Sequence[Table] = ()
-) -> DataStreamWriter:
+    rides: DataFrame, warehouse: Warehouse, *, aggregates: Sequence[Table] = (), every: str | None = None
+) -> StreamingQuery:
     """Store each distinct ride record once, quarantining those with a null or zero fare.
 
     A redelivery has the ``ride_date`` of its original, so only the stored records of a batch's own
@@ -54,16 +57,13 @@ def ingest(
             warehouse.read_days(table, days, without_batch=batch).select(columns)
             for table in (RIDES.fact, QUARANTINED_RIDES)
         )
-        unseen = _unseen(arrived.select(columns), accepted.unionByName(quarantined)).persist()
-        try:
+        with cached(_unseen(arrived.select(columns), accepted.unionByName(quarantined))) as unseen:
             held_back = unseen.where(lacks_fare()).withColumn("reason", reason)
             warehouse.put_batch(QUARANTINED_RIDES, held_back, batch)
             add_batch(warehouse, RIDES, unseen.where(~lacks_fare()), batch, aggregates)
-        finally:
-            unseen.unpersist()
 
     run_each(warehouse.spark, warehouse.create, (RIDES.fact, QUARANTINED_RIDES, *aggregates))
-    return for_each_batch(rides, warehouse, RIDES.name, handle)
+    return start(rides, warehouse, RIDES.name, handle, every)
 
 
 def ingest_totals(warehouse: Warehouse) -> DataFrame:

@@ -75,6 +75,12 @@ def test_query_sql_and_report_print_and_save_their_results(spark, loaded, awkwar
     assert (tmp_path / "report_date=2025-03-16" / "zone_heatmap_XB").is_dir()
 
 
+def test_a_stream_catches_up_and_stops(frames, tmp_path, warehouse):
+    frames.snapshots([snapshot()]).write.parquet(str(tmp_path / "inbox" / "scooter_status"))
+    run("stream", warehouse.root, tmp_path / "inbox", "fleet-state")
+    assert column(warehouse.read(tables.FLEET_STATE), "scooter_id") == ["s1"]
+
+
 def test_deliveries_are_added_to_a_strictly_loaded_warehouse(tmp_path, warehouse):
     write_csv(tmp_path / "markets.csv", [market()], tables.MARKETS.columns)
     for feed, row in zip(tables.FEEDS, (ride(fare_usd=0.0), snapshot(), repair())):

@@ -12,9 +12,9 @@ from kickstand.dataset import open_dataset
 from kickstand.operators import aggregates, anomalies, rebalancing
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming import fleet, repairs, rides
-from kickstand.streaming.plumbing import arrivals
+from kickstand.streaming.plumbing import MAX_STATE_PARTITIONS, arrivals
 from kickstand.tables import REPAIRS, RIDES, SNAPSHOTS
-from tests.builders import TODAY, day, repair, ride
+from tests.builders import TODAY, day, repair, ride, snapshot
 from tests.compare import assert_rows, values
 
 
@@ -43,9 +43,12 @@ class Harness:
     def delivered(self, feed):
         return self.warehouse.spark.read.parquet(str(self._inbox / feed.name))
 
-    def catch_up(self, max_files=None):
+    def start(self, max_files=None):
         streams = (arrivals(self.warehouse.spark, self._inbox, feed, max_files) for feed in self._feeds)
-        self._job(*streams, warehouse=self.warehouse).trigger(availableNow=True).start().awaitTermination()
+        return self._job(*streams, self.warehouse)
+
+    def catch_up(self, max_files=None):
+        self.start(max_files).awaitTermination()
 
     def halves_of(self, data):
         """Stream two arbitrary halves of the data. The second fails once and is replayed."""
@@ -141,3 +144,19 @@ def test_ingest_drops_redeliveries_but_keeps_corrections(harness, frames):
     assert values(rides.ingest_totals(stream.warehouse)) == [(TODAY, 1, 2, 2, 1.5)]
     assert values(stream.warehouse.read(tables.ZONE_KPI), "ride_count") == [(2,)]
     assert_rows(stream.warehouse.read(tables.QUARANTINED_RIDES).select("reason"), [("null fare",), ("zero fare",)])
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, harness, frames, configured):
+    configured("spark.sql.shuffle.partitions", "5000")
+    stream = harness(partial(fleet.keep_idle_hours, every="1 second"), SNAPSHOTS)
+    stream.deliver(SNAPSHOTS, frames.snapshots([snapshot()]))
+    query = stream.start()
+    try:
+        query.processAllAvailable()
+        stream.deliver(SNAPSHOTS, frames.snapshots([snapshot(status="ride")]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(stream.warehouse.read(tables.IDLE_HOURS), "idle_hours_pct") == [(0.5,)]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= MAX_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
