@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand import tables
 from kickstand.dataset import open_dataset
 from kickstand.jobs import anomaly_detection, daily_load, incremental_load, setup, weekly_report
+from kickstand.operators.anomalies import STANDARD, Sensitivity
 from kickstand.parameters import Parameters
 from kickstand.periods import Period, utc_today
 from kickstand.plans import analyst_sql, catalog
@@ -80,13 +81,17 @@ def _add(spark: SparkSession, options: Namespace) -> None:
 def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a day for anomalies, and append them to the log and the digest."""
     data, warehouse = open_dataset(spark, options.warehouse), Warehouse(spark, options.warehouse)
-    return anomaly_detection.run(data, warehouse, options.date)
+    return anomaly_detection.run(data, warehouse, options.date, sensitivity=_sensitivity(options))
 
 
 def _rescore(spark: SparkSession, options: Namespace) -> None:
     """Score the days since a date again, and replace their entries in the anomaly log."""
     data, warehouse = open_dataset(spark, options.warehouse), Warehouse(spark, options.warehouse)
-    anomaly_detection.rescore(data, warehouse, Period(first=options.since))
+    anomaly_detection.rescore(data, warehouse, Period(first=options.since), sensitivity=_sensitivity(options))
+
+
+def _sensitivity(options: Namespace) -> Sensitivity:
+    return Sensitivity(options.lookback, options.threshold, options.high)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -141,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     detect, rescore = command("detect", _detect), command("rescore", _rescore)
     detect.add_argument("--date", type=date.fromisoformat, help="by default yesterday")
     rescore.add_argument("--since", type=date.fromisoformat, required=True)
+    for scorer in (detect, rescore):
+        scorer.add_argument("--lookback", type=int, default=STANDARD.lookback, help="days in a baseline")
+        scorer.add_argument("--threshold", type=float, default=STANDARD.threshold, help="least |z| to log")
+        scorer.add_argument("--high", type=float, default=STANDARD.high, help="least |z| that is severe")
 
     stream = command("stream", _stream)
     stream.add_argument("inbox", help="a folder with one sub-folder per feed")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kickstand import tables
 from kickstand.dataset import WarehouseDataset
-from kickstand.jobs import quality_gate
+from kickstand.jobs import quality_gate, setup
 from kickstand.operators.aggregates import RECIPES
 from kickstand.session import run_each
 from kickstand.sources import csv_files, files
@@ -103,13 +103,14 @@ def reload_dimensions(
     warehouse.replace_each(read_dimensions(warehouse.spark, raw_folder, multiline=multiline))
 
 
-def stage(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> None:
-    """Replace the staging tables. Rows may say which ``delivery_id`` brought them."""
+def stage(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Replace the staging tables, and return their row counts. Rows may carry a ``delivery_id``."""
 
     def traced(rows: DataFrame) -> DataFrame:
         return rows if "delivery_id" in rows.columns else rows.withColumn("delivery_id", F.lit(None))
 
     warehouse.replace_each({feed.staging: traced(rows) for feed, rows in records.items()})
+    return setup.table_sizes(warehouse, [feed.staging for feed in records])
 
 
 def publish_facts(warehouse: Warehouse, staged: Mapping[Feed, DataFrame] | None = None) -> None:

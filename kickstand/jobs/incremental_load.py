@@ -45,18 +45,18 @@ def add_batch(
     if aggregates is None:
         aggregates = [table for table, recipe in RECIPES.items() if feed.fact in recipe.facts]
     warehouse.put_batch(feed.fact, rows, batch)
-    if aggregates:
-        days = distinct_days(warehouse.read_batch(feed.fact, batch), feed.fact.date_column)
-        run_each(warehouse.spark, lambda table: refresh_days(warehouse, table, days), aggregates)
+    days = distinct_days(warehouse.read_batch(feed.fact, batch), feed.fact.date_column)
+    refresh_days(warehouse, aggregates, days)
 
 
-def refresh_days(warehouse: Warehouse, aggregate: Table, days: Collection[date]) -> None:
-    """Recompute some days of an aggregate from the stored facts, however old they are.
+def refresh_days(warehouse: Warehouse, aggregates: Iterable[Table], days: Collection[date]) -> None:
+    """Recompute some days of aggregates from the stored facts, however old they are.
 
     Distinct counts and means cannot be added up from batches, so each day is taken afresh.
     """
 
-    def stored_rows(fact: Table) -> DataFrame:
-        return warehouse.read_days(fact, days)
+    def refresh(aggregate: Table) -> None:
+        rows = RECIPES[aggregate].build(lambda fact: warehouse.read_days(fact, days))
+        warehouse.replace_days(aggregate, rows, days)
 
-    warehouse.replace_days(aggregate, RECIPES[aggregate].build(stored_rows), days)
+    run_each(warehouse.spark, refresh, aggregates)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions import clock
 from kickstand.functions.exact import total
 from kickstand.models.elasticity import Belief, with_elasticity
-from kickstand.operators.lookups import CITY, with_city
+from kickstand.operators.lookups import CITY, with_city, with_market
 from kickstand.sources.scratch import checkpointed
 
 # Studies of urban transport commonly find a short-run fare elasticity near -0.4.
@@ -96,7 +96,7 @@ def _local_hours(rides: DataFrame, markets: DataFrame) -> DataFrame:
         + F.col("per_minute_local") * F.col("paid_seconds") / 60
     )
     return (
-        per_minute.join(markets, "market_id")
+        with_market(per_minute, markets, "timezone", "base_fare_local", "per_minute_local")
         .groupBy(
             "market_id",
             clock.utc_date(wall_clock).alias("day"),

@@ -38,6 +38,10 @@ class Sensitivity:
     threshold: float = 2.0
     high: float = 3.0
 
+    def __post_init__(self) -> None:
+        if self.lookback < 1 or not 0 < self.threshold <= self.high:
+            raise ValueError("Detection needs a lookback of a day or more, and 0 < threshold <= high")
+
 
 STANDARD = Sensitivity()
 

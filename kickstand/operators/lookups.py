@@ -1,7 +1,6 @@
 """Joins to the market and zone dimensions. Rows whose id is null or unknown drop out.
 
-There are no broadcast hints. Spark broadcasts a side when its size is within
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles it and splits skewed partitions.
+A fact has few distinct markets, so it must not be shuffled by market if that can be avoided.
 """
 
 from __future__ import annotations
@@ -9,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.session import broadcast_if_small
+
 CITY = ("country_code", "city")
 ZONE_LABEL = ("zone_name", "zone_type")
 ZONE_CENTRE = ("center_lat", "center_lon")
 
 
 def markets_of(markets: DataFrame, *countries: str) -> DataFrame:
-    return markets.where(F.col("country_code").isin(*countries))
+    return markets.where(F.col("country_code").isin(list(countries)))
 
 
 def in_country(rows: DataFrame, markets: DataFrame, country: str) -> DataFrame:
@@ -24,16 +25,20 @@ def in_country(rows: DataFrame, markets: DataFrame, country: str) -> DataFrame:
 
 
 def in_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    return rows.join(markets, "market_id", "left_semi")
+    return rows.join(broadcast_if_small(markets.select("market_id")), "market_id", "left_semi")
+
+
+def with_market(rows: DataFrame, markets: DataFrame, *columns: str) -> DataFrame:
+    return rows.join(broadcast_if_small(markets.select("market_id", *columns)), "market_id")
 
 
 def with_city(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    return rows.join(markets.select("market_id", *CITY), "market_id")
+    return with_market(rows, markets, *CITY)
 
 
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows with their zone's name, type and centre. Zone ids are unique across markets."""
-    return rows.join(zones.select("zone_id", *ZONE_LABEL, *ZONE_CENTRE), "zone_id")
+    return rows.join(broadcast_if_small(zones.select("zone_id", *ZONE_LABEL, *ZONE_CENTRE)), "zone_id")
 
 
 def lead_markets(markets: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import week_start
 from kickstand.functions.exact import nearest_whole, total
+from kickstand.operators.lookups import in_markets
+from kickstand.session import broadcast_if_small
 
 MILLIONTHS = 1_000_000
 
@@ -19,11 +21,14 @@ def with_list_price(rides: DataFrame, markets: DataFrame, usd_rates: DataFrame)
     null without a duration, a tariff or a rate. Half cents are common, so nothing is computed in
     floating point.
     """
-    tariffs = markets.join(usd_rates, "market_id", "left").select(
+    tariffs = markets.select(
         "market_id",
-        "usd_rate",
         F.rint(F.col("base_fare_local") * MILLIONTHS).cast("long").alias("_base"),
         F.rint(F.col("per_minute_local") * MILLIONTHS).cast("long").alias("_per_minute"),
+    )
+    rates = usd_rates.select(
+        "market_id",
+        "usd_rate",
         (F.col("usd_rate").cast("decimal(20,14)") * 100).cast("decimal(18,12)").alias("_per_cent"),
     )
     base, per_minute, seconds = F.col("_base") * 60, F.col("_per_minute"), F.col("duration_sec")
@@ -35,7 +40,8 @@ def with_list_price(rides: DataFrame, markets: DataFrame, usd_rates: DataFrame)
     )
     usd_ten_thousandths = F.bround(F.col("_cents").cast("decimal(19,0)") * F.col("_per_cent"))
     return (
-        rides.join(tariffs, "market_id", "left")
+        rides.join(broadcast_if_small(tariffs), "market_id", "left")
+        .join(broadcast_if_small(rates), "market_id", "left")
         .withColumn("_cents", cents)
         .select(
             *rides.columns,
@@ -51,7 +57,7 @@ def fare_audit(rides: DataFrame, markets: DataFrame, usd_rates: DataFrame) -> Da
 
     A ride without a fare counts as billed at 0. Rides that cannot be priced are left out.
     """
-    timed = rides.where(F.col("duration_sec").isNotNull())
+    timed = in_markets(rides.where(F.col("duration_sec").isNotNull()), markets)
     listed, billed = F.col("list_fare_local"), F.coalesce("fare_local", F.lit(0.0))
     underbilled = billed < listed
     shortfall = total(F.when(underbilled, listed), 2) - total(F.when(underbilled, billed), 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.exact import rounded
@@ -104,7 +104,7 @@ def zone_targets(snapshots: DataFrame, rides: DataFrame, zones: DataFrame) -> Da
     A scooter stands in the known zone in which it was last available. A market's supply is shared
     out in proportion to demand by largest remainder; without demand, everything stays where it is.
     """
-    sightings = snapshots.where(is_idle()).join(zones, "zone_id", "left_semi")
+    sightings = with_zone(snapshots.where(is_idle()), zones)
     supply = (
         sightings.groupBy("scooter_id", "zone_id")
         .agg((-F.unix_micros(F.max("snapshot_at"))).alias("age"))

@@ -11,6 +11,7 @@ from kickstand.functions.rules import is_idle
 from kickstand.operators import timelines, versions
 from kickstand.operators.lookups import with_city
 from kickstand.operators.ranking import medians
+from kickstand.operators.skew import salted_join
 from kickstand.periods import Period
 
 
@@ -140,35 +141,24 @@ def model_reliability(scooters: DataFrame, rides: DataFrame, repairs: DataFrame)
 
     Reports of one scooter with the same start are one repair. Unregistered scooters drop out.
     """
-    starts = repairs.select("scooter_id", "started_at").distinct()
     models = scooters.select("scooter_id", "model")
-    pauses = timelines.with_previous(starts, "started_at", key="scooter_id", time="started_at")
-    typical_pause = medians(
-        pauses.join(models, "scooter_id").withColumn("hours", hours_between("previous", "started_at")),
-        "hours",
-        key="model",
-        band_width=1.0,
-    ).withColumnRenamed("model", "same_model")
-
+    starts = salted_join(repairs.select("scooter_id", "started_at"), models, "scooter_id").distinct()
+    pauses = timelines.with_previous(starts, "started_at", key="scooter_id", time="started_at").withColumn(
+        "hours", hours_between("previous", "started_at")
+    )
     ridden = rides.groupBy("scooter_id").agg(F.sum("distance_m").alias("metres"))
-    repaired = starts.groupBy("scooter_id").agg(F.count("*").alias("repairs"))
-    distance = F.col("distance_km")
-    return (
+
+    # A null model is a model too, so the parts are stacked and grouped rather than joined.
+    parts = (
         models.join(ridden, "scooter_id", "left")
-        .join(repaired, "scooter_id", "left")
-        .groupBy("model")
-        .agg(
-            F.count("*").alias("scooters"),
-            (F.coalesce(F.sum("metres"), F.lit(0)) / 1000).alias("distance_km"),
-            F.coalesce(F.sum("repairs"), F.lit(0)).alias("repairs"),
-        )
-        .join(typical_pause, F.col("model").eqNullSafe(F.col("same_model")), "left")
-        .select(
-            "model",
-            "scooters",
-            "distance_km",
-            "repairs",
-            F.when(distance > 0, 1000 * F.col("repairs") / distance).alias("repairs_per_1000_km"),
-            F.col("median").alias("median_hours_between"),
-        )
+        .unionByName(starts.select("model", "started_at"), allowMissingColumns=True)
+        .unionByName(medians(pauses, "hours", key="model", band_width=1.0), allowMissingColumns=True)
+    )
+    distance_km, repair_count = F.coalesce(F.sum("metres"), F.lit(0)) / 1000, F.count("started_at")
+    return parts.groupBy("model").agg(
+        F.count("scooter_id").alias("scooters"),
+        distance_km.alias("distance_km"),
+        repair_count.alias("repairs"),
+        F.when(distance_km > 0, 1000 * repair_count / distance_km).alias("repairs_per_1000_km"),
+        F.max("median").alias("median_hours_between"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions import clock
 from kickstand.functions.exact import as_decimal, rounded, rounded_ratio, total
-from kickstand.operators.lookups import CITY, in_markets, with_city
+from kickstand.operators.lookups import CITY, in_markets, with_city, with_market
 from kickstand.periods import Period
 
 WEEK = timedelta(weeks=1)
@@ -68,7 +68,7 @@ def by_local_hour(rides: DataFrame, markets: DataFrame) -> DataFrame:
     instant, timezone = F.timestamp_seconds(F.col("minute") * 60), F.col("timezone")
     market_rides = F.sum("ride_count").over(Window.partitionBy("market_id"))
     return (
-        per_minute.join(markets.select("market_id", "timezone"), "market_id")
+        with_market(per_minute, markets, "timezone")
         .groupBy(
             "market_id",
             clock.local_weekday(instant, timezone).alias("local_weekday"),

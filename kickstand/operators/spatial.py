@@ -11,6 +11,7 @@ from kickstand.operators import kernels
 from kickstand.operators.components import lowest_connected
 from kickstand.operators.lookups import in_markets
 from kickstand.operators.zones import daily_demand
+from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import checkpointed
 
 CELLS_PER_DEGREE = 2000
@@ -44,7 +45,7 @@ def nearby_supply(
 
     offsets = [F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES]
     supply = (
-        standing.join(centres, [f"cube_{axis}" for axis in _AXES])
+        standing.join(broadcast_if_small(centres), [f"cube_{axis}" for axis in _AXES])
         .where(sum(offset * offset for offset in offsets) <= reach**2)
         .groupBy("zone_id", "snapshot_date")
         .agg(F.count_distinct("scooter_id").alias("nearby_scooters"))

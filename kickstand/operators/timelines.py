@@ -16,6 +16,8 @@ from pyspark.sql.window import WindowSpec
 
 from kickstand.functions.clock import DAY, HOUR, micros, time_slot
 
+_FEW_SLOTS = 3
+
 
 def with_previous(
     events: DataFrame,
@@ -103,18 +105,17 @@ def interval_join(
 ) -> DataFrame:
     """Pair each event with the intervals of its key for which ``start <= time < end``.
 
-    An interval with a null end is open. It is copied into each slot that it covers while its key
-    has events, so an event is only ever compared with the intervals that touch its own slot.
+    An interval with a null end is open. Intervals are copied into the slots that they cover, so an
+    event is only ever compared with those that touch its own slot. A long or open one is copied
+    only into the slots in which anything happened.
     """
     slotted = events.withColumn("_slot", time_slot(time, slot))
-    active = slotted.groupBy(key).agg(F.min("_slot").alias("_first"), F.max("_slot").alias("_last"))
-    first = F.greatest(time_slot(start, slot), "_first")
-    last = F.least(time_slot(end, slot), "_last")
-    pieces = (
-        intervals.join(active, key)
-        .where(first <= last)
-        .select(*intervals.columns, F.explode(F.sequence(first, last)).alias("_slot"))
+    busy_slots = F.lit(sorted(row[0] for row in slotted.select("_slot").dropna().distinct().collect()))
+    first, last = time_slot(start, slot), time_slot(end, slot)
+    covered = F.when((last - first).between(0, _FEW_SLOTS), F.sequence(first, last)).otherwise(
+        F.filter(busy_slots.cast("array<long>"), lambda busy: busy.between(first, F.coalesce(last, busy)))
     )
+    pieces = intervals.withColumn("_slot", F.explode(covered))
     inside = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
     return slotted.join(pieces, [key, "_slot"]).where(inside).drop("_slot")
 

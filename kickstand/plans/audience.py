@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.dataset import open_dataset
 from kickstand.jobs import exports
 from kickstand.operators import riders
+from kickstand.operators.skew import salted_join
 from kickstand.parameters import PINNED, Parameters
 from kickstand.sources import scratch
 from kickstand.sources.warehouse import Warehouse
@@ -41,4 +42,5 @@ def pseudonymized_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Write pseudonymized copies of rides and riders, and join them by their hashed key."""
     data, output_folder = open_dataset(spark, folder), scratch.new_folder(spark, "export")
     rides, users = exports.pseudonymized_copies(data, output_folder)
-    return rides.join(users, "user_key", "left").select("ride_id", "user_key", "ride_date", "segment")
+    joined = salted_join(rides, users.select("user_key", "segment"), "user_key", "left")
+    return joined.select("ride_id", "user_key", "ride_date", "segment")

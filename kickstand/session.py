@@ -1,4 +1,4 @@
-"""Starting Spark, and running independent Spark actions side by side."""
+"""Starting Spark, choosing what to broadcast, and running independent actions side by side."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_BYTES = 10 * 2**20
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
@@ -32,6 +34,19 @@ def build_session(name: str = "kickstand", settings: Mapping[str, str] | None =
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows are safe to broadcast, going by the size of the files that they come from."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it ``is_small``.
+
+    A larger side is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    return rows.hint("broadcast") if is_small(rows) else rows
+
+
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

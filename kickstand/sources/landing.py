@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from kickstand.functions.text import csv_fields, typed
+from kickstand.session import broadcast_if_small
 from kickstand.tables import DATE, FEEDS, TIMESTAMP, Feed
 
 # A header is joined to its lines in blocks of this many, so a huge file spreads over many tasks.
@@ -124,7 +125,7 @@ def _parsed(
     return (
         lines.where((F.col("file_name") == file_name) & _is_data())
         .withColumn("_block", _block("line_no"))
-        .join(layouts, ["delivery_id", "_block"])
+        .join(broadcast_if_small(layouts), ["delivery_id", "_block"])
         .withColumn("_fields", csv_fields(F.col("line_text")))
         .withColumns({"_fits_header": F.size("_fields") == F.col("_width"), **texts})
         .withColumns({field.name: typed(F.col(_text(field)), field.dataType) for field in fields})

@@ -62,8 +62,12 @@ class Warehouse:
         """A table's rows, scanning only the partitions that overlap ``period``."""
         if period == ALL_TIME:
             return self._scan(table).select(table.columns)
-        keys = range(_key(table, period.first or date.min), _key(table, period.last or date.max) + 1)
-        return self._scan(table, keys).where(period.covers(table.date_column)).select(table.columns)
+        first, last = _key(table, period.first or date.min), _key(table, period.last or date.max)
+        return (
+            self._scan(table, range(first, last + 1))
+            .where(F.col(table.partitioning.value).between(first, last) & period.covers(table.date_column))
+            .select(table.columns)
+        )
 
     def read_days(
         self, table: Table, days: Collection[date], without_batch: str | None = None

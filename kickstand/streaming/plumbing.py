@@ -57,25 +57,18 @@ def start_upserting(
     warehouse.create(table)
 
     def handle(changed: DataFrame, _batch: str) -> None:
-        with cached(changed):
+        changed.persist()
+        try:
             if days := distinct_days(changed, table.date_column):
                 warehouse.upsert(table, changed, days)
                 then(days)
+        finally:
+            changed.unpersist()
 
     with _few_state_partitions(totals.sparkSession):
         return start(totals, warehouse, table.name, handle, every)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several uses. A lost copy is recomputed from the stream's checkpoint."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     """Size the state of a stream that is started in this block for zones and days, not for facts.

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.functions.exact import total
 from kickstand.functions.rules import lacks_fare
-from kickstand.jobs.incremental_load import add_batch
+from kickstand.jobs.incremental_load import add_batch, refresh_days
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
-from kickstand.streaming.plumbing import cached, start
+from kickstand.streaming.plumbing import start
 from kickstand.tables import MARKET_SUMMARY, QUARANTINED_RIDES, RIDES, ZONE_KPI, Table
 
 
@@ -48,19 +48,22 @@ def ingest(
     A redelivery has the ``ride_date`` of its original, so only the stored records of a batch's own
     dates are searched for it, however long ago the original came.
     """
-    columns = RIDES.fact.columns
     reason = F.when(F.col("fare_usd").isNull(), "null fare").otherwise("zero fare")
 
     def handle(arrived: DataFrame, batch: str) -> None:
         days = distinct_days(arrived, "ride_date")
-        accepted, quarantined = (
-            warehouse.read_days(table, days, without_batch=batch).select(columns)
-            for table in (RIDES.fact, QUARANTINED_RIDES)
-        )
-        with cached(_unseen(arrived.select(columns), accepted.unionByName(quarantined))) as unseen:
-            held_back = unseen.where(lacks_fare()).withColumn("reason", reason)
-            warehouse.put_batch(QUARANTINED_RIDES, held_back, batch)
-            add_batch(warehouse, RIDES, unseen.where(~lacks_fare()), batch, aggregates)
+        records = arrived.select(RIDES.fact.columns)
+        bound_for = {
+            RIDES.fact: records.where(~lacks_fare()),
+            QUARANTINED_RIDES: records.where(lacks_fare()).withColumn("reason", reason),
+        }
+
+        def store(table: Table) -> None:
+            earlier = warehouse.read_days(table, days, without_batch=batch)
+            warehouse.put_batch(table, _unseen(bound_for[table], earlier), batch)
+
+        run_each(warehouse.spark, store, bound_for)
+        refresh_days(warehouse, aggregates, days)
 
     run_each(warehouse.spark, warehouse.create, (RIDES.fact, QUARANTINED_RIDES, *aggregates))
     return start(rides, warehouse, RIDES.name, handle, every)

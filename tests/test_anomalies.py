@@ -24,7 +24,9 @@ def dataset(spark, folder, rides, repairs=None):
             folder,
             dim_market=[market(city="Жельвир\nEast")],
             rides=[ride(ride_date=day(n)) for n, count in rides.items() for _ in range(count)],
-            maintenance=[repair(event_date=day(n)) for n, count in (repairs or {}).items() for _ in range(count)],
+            maintenance=[
+                repair(event_date=day(n)) for n, count in (repairs or {}).items() for _ in range(count)
+            ],
         ),
     )
 
@@ -38,8 +40,12 @@ def severities(found):
 
 
 def test_drops_are_flagged_from_exactly_two_and_three_deviations(frames):
-    summary = frames.of("summary_date date, market_id long, total_rides long", one_market_per_value([7, 6, 4, 16]))
-    found = anomalies.market_drops(summary, frames.markets(map(market, range(20))), [anomalies.RIDE_VOLUME_DROP])
+    summary = frames.of(
+        "summary_date date, market_id long, total_rides long", one_market_per_value([7, 6, 4, 16])
+    )
+    found = anomalies.market_drops(
+        summary, frames.markets(map(market, range(20))), [anomalies.RIDE_VOLUME_DROP]
+    )
     assert severities(found) == {6: "medium", 4: "high"}
 
 

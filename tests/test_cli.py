@@ -47,7 +47,9 @@ def test_aggregate_queries_do_not_touch_the_stored_facts(spark, loaded, awkward_
     assert_matches_sql(result, awkward_folder, plans.sql_definition(query.__name__))
 
 
-@pytest.mark.parametrize("query", [business.high_downtime_scooters, business.user_segments, finance.fare_audit])
+@pytest.mark.parametrize(
+    "query", [business.high_downtime_scooters, business.user_segments, finance.fare_audit]
+)
 def test_fact_queries_answer_as_they_do_on_the_extract(spark, loaded, awkward_folder, query):
     assert_matches_sql(query(spark, loaded), awkward_folder, plans.sql_definition(query.__name__))
 
@@ -68,7 +70,9 @@ def test_query_sql_and_report_print_and_save_their_results(spark, loaded, awkwar
 
     statement = "SELECT count(*) AS n FROM fact_rides WHERE ride_date = :on"
     run("sql", loaded, statement, "-p", "on:date=2025-03-15", "-o", tmp_path / "count")
-    _, [(expected,)] = query_extract(awkward_folder, "SELECT count(*) FROM rides WHERE ride_date = '2025-03-15'")
+    _, [(expected,)] = query_extract(
+        awkward_folder, "SELECT count(*) FROM rides WHERE ride_date = '2025-03-15'"
+    )
     assert column(spark.read.csv(str(tmp_path / "count"), header=True), "n") == [str(expected)]
 
     run("report", loaded, tmp_path, "--date", day(), "-p", "market_code=XB")

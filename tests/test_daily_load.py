@@ -31,7 +31,9 @@ def raw(tmp_path):
 
 
 def records(frames, rides=(), snapshots=(), repairs=()):
-    return {RIDES: frames.rides(rides), SNAPSHOTS: frames.snapshots(snapshots), REPAIRS: frames.repairs(repairs)}
+    return {
+        RIDES: frames.rides(rides), SNAPSHOTS: frames.snapshots(snapshots), REPAIRS: frames.repairs(repairs)
+    }
 
 
 def test_loading_twice_stores_every_value_once_and_unchanged(spark, frames, raw, warehouse):
@@ -65,7 +67,9 @@ def test_a_missing_column_stops_the_load_before_any_write(spark, raw, warehouse)
     assert not Path(warehouse.root).exists()
 
 
-@pytest.mark.parametrize(("name", "text"), [("distance_m", "far"), ("ride_date", "2025-02-30"), ("ride_id", None)])
+@pytest.mark.parametrize(
+    ("name", "text"), [("distance_m", "far"), ("ride_date", "2025-02-30"), ("ride_id", None)]
+)
 def test_a_bad_value_fails_the_load_before_the_facts(spark, raw, warehouse, name, text):
     write_csv(raw / "rides.csv", [ride(**{name: text})], RIDES.fact.columns)
     with pytest.raises(Exception, match=f"column {name} needs"):
@@ -107,6 +111,11 @@ def test_a_dimension_without_a_file_is_kept(frames, tmp_path, warehouse, caplog)
     assert "dim_zone.csv was not delivered" in caplog.text
 
 
+def test_staging_reports_its_row_counts(frames, warehouse):
+    counts = daily_load.stage(warehouse, records(frames, [ride()] * 2, [snapshot()]))
+    assert_rows(counts, [("stg_rides", 2), ("stg_scooter_status", 1), ("stg_maintenance", 0)])
+
+
 class FailsOnRepairs(Warehouse):
     def replace(self, table, rows):
         if table is REPAIRS.fact:
@@ -125,7 +134,9 @@ def test_a_retry_resumes_at_the_failed_stage(spark, frames, warehouse):
     staged = data_files(warehouse, RIDES.staging)
     daily_load.load(warehouse, fresh, run_id="monday")
     assert data_files(warehouse, RIDES.staging) == staged
-    assert_rows(warehouse.read(tables.MARKET_SUMMARY), aggregates.market_summary(fresh[RIDES], fresh[REPAIRS]))
+    assert_rows(
+        warehouse.read(tables.MARKET_SUMMARY), aggregates.market_summary(fresh[RIDES], fresh[REPAIRS])
+    )
 
 
 def test_a_strict_load_fails_after_publishing_and_names_every_finding(frames, warehouse):

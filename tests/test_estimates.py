@@ -63,7 +63,8 @@ def test_percentiles_hold_their_rank_in_every_zone(spark, request, extract):
     folder = request.getfixturevalue(extract)
     _, groups = query_extract(
         folder,
-        "SELECT market_id, start_zone_id, list(duration_sec) FROM rides WHERE duration_sec NOTNULL GROUP BY ALL",
+        """SELECT market_id, start_zone_id, list(duration_sec)
+           FROM rides WHERE duration_sec IS NOT NULL GROUP BY ALL""",
     )
     found = {row[:2]: row for row in operations.ride_duration_percentiles(spark, folder).collect()}
     assert len(found) == len(groups)

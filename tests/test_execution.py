@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kickstand import session
 from kickstand.periods import Period
-from kickstand.plans import business, catalog, monitoring
-from kickstand.session import run_each
+from kickstand.plans import business, catalog, finance, monitoring, warehousing
 from kickstand.sources import scratch
 from kickstand.tables import RIDES
 from tests.builders import TODAY, day, ride, write_extract
@@ -31,11 +31,14 @@ def empty_folder(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", catalog.QUERIES)
-def test_no_query_needs_a_broadcast_or_any_rows(spark, empty_folder, plan_of, configured, name):
+def test_no_query_needs_a_broadcast_or_any_rows(spark, empty_folder, plan_of, configured, monkeypatch, name):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", -1)
     configured("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = catalog.run(spark, empty_folder, name, today=TODAY)
     assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == {"quality_gate": 5, "dq_empty_tables": 3, "dq_orphan_keys": 11}.get(name, 0)
+    assert len(result.collect()) == {
+        "quality_gate": 5, "dq_empty_tables": 3, "dq_orphan_keys": 11
+    }.get(name, 0)
 
 
 def test_dates_and_columns_reach_the_scan_and_small_dimensions_are_broadcast(spark, sample_folder, plan_of):
@@ -45,6 +48,12 @@ def test_dates_and_columns_reach_the_scan_and_small_dimensions_are_broadcast(spa
     assert "SortMergeJoin" not in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("query", [finance.ride_pricing, warehousing.parsed_repair_times])
+def test_row_by_row_queries_shuffle_nothing(spark, sample_folder, plan_of, configured, query):
+    configured("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning" not in plan_of(query(spark, sample_folder))
+
+
 def test_unused_measures_of_an_aggregate_cost_nothing(spark, sample_folder, plan_of):
     plan = plan_of(monitoring.ride_volume_drops(spark, sample_folder))
     assert "ReadSchema: struct<market_id:bigint,ride_date:date>" in plan
@@ -53,8 +62,11 @@ def test_unused_measures_of_an_aggregate_cost_nothing(spark, sample_folder, plan
 
 def test_a_period_prunes_the_months_of_a_stored_fact(frames, warehouse, plan_of):
     warehouse.replace(RIDES.fact, frames.rides([ride(), ride(ride_date=day(-60))]))
-    plan = plan_of(warehouse.read(RIDES.fact, Period.ending(TODAY, 31)))
-    assert re.search(r"PartitionFilters: \[.*month_key#\d+ >= 202502.*month_key#\d+ <= 202503", plan)
+    recent = warehouse.read(RIDES.fact, Period.ending(TODAY, 31))
+    assert re.search(
+        r"PartitionFilters: \[.*month_key#\d+ >= 202502.*month_key#\d+ <= 202503", plan_of(recent)
+    )
+    assert {file.split("/")[-3] for file in recent.inputFiles()} == {"month_key=202503"}
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -78,5 +90,5 @@ def test_side_by_side_actions_all_end_before_a_failure_is_raised(spark):
         finished.append(spark.range(12 // divisor).count())
 
     with pytest.raises(ZeroDivisionError):
-        run_each(spark, action, [0, 3, 4])
+        session.run_each(spark, action, [0, 3, 4])
     assert sorted(finished) == [3, 4]

@@ -47,7 +47,9 @@ def test_every_line_is_accepted_or_quarantined_with_its_text_and_reason(frames,
 def test_a_header_reaches_the_lines_of_every_block(frames, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "BLOCK_LINES", 3)
     lines = frames.lines(file_of(1, RIDES, *[ride()] * 8))
-    assert sorted(column(landing_load.ingest(lines, RIDES, tmp_path).accepted, "line_no")) == list(range(2, 10))
+    assert sorted(
+        column(landing_load.ingest(lines, RIDES, tmp_path).accepted, "line_no")
+    ) == list(range(2, 10))
 
 
 def test_strict_validation_names_what_is_missing(frames):
@@ -77,7 +79,9 @@ def test_one_bad_line_keeps_its_whole_delivery_out_of_staging(frames, warehouse)
         landing_load.stage_deliveries(frames.lines(lines), warehouse),
         [(1, "loaded", 2, 0, 1), (2, "bad_line", 0, 0, 0)],
     )
-    assert_rows(warehouse.read(RIDES.staging).drop("delivery_id"), frames.rides([ride()] * 2).drop("delivered_on"))
+    assert_rows(
+        warehouse.read(RIDES.staging).drop("delivery_id"), frames.rides([ride()] * 2).drop("delivered_on")
+    )
 
     rejected = landing_load.stage_deliveries(frames.lines(file_of(3, RIDES, "junk")), warehouse)
     assert values(rejected) == [(3, "missing_file", 0, 0, 0)]

@@ -21,7 +21,9 @@ def test_a_late_delivery_rewrites_only_the_days_it_touches(frames, warehouse):
 
     everything = frames.rides(first + late)
     assert_rows(warehouse.read(ZONE_KPI), aggregates.zone_kpi(everything))
-    assert_rows(warehouse.read(MARKET_SUMMARY), aggregates.market_summary(everything, frames.repairs([repair()])))
+    assert_rows(
+        warehouse.read(MARKET_SUMMARY), aggregates.market_summary(everything, frames.repairs([repair()]))
+    )
     untouched = {file.split("/")[-2] for file in before & data_files(warehouse, ZONE_KPI)}
     assert untouched == {"day_key=20250314", "day_key=20250315"}
 
@@ -72,7 +74,9 @@ def test_a_ride_corrected_into_another_month_leaves_the_old_one(frames, warehous
 
 def test_repeating_an_interrupted_move_completes_it(frames, warehouse):
     correction = ride(ride_date=day(-1))
-    warehouse.replace(CURRENT_RIDES, frames.rides([ride(ride_date=day(-20), delivered_on=day(-20)), correction]))
+    warehouse.replace(
+        CURRENT_RIDES, frames.rides([ride(ride_date=day(-20), delivered_on=day(-20)), correction])
+    )
     merges.merge_rides(warehouse, frames.rides([correction]))
     assert_rows(warehouse.read(CURRENT_RIDES), frames.rides([correction]))
 

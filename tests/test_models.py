@@ -25,7 +25,9 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, sample_folder):
     found = forecasts.zone_demand(spark, sample_folder)
     rows = found.toPandas()
     assert rows.predicted_rides.between(0, 1e6).all()
-    error, naive_error = ((rows[name] - rows.actual_rides).abs().mean() for name in ("predicted_rides", "naive_rides"))
+    error, naive_error = (
+        (rows[name] - rows.actual_rides).abs().mean() for name in ("predicted_rides", "naive_rides")
+    )
     assert error <= 0.9 * naive_error
     assert_matches_sql(
         found.drop("predicted_rides"),
@@ -110,7 +112,9 @@ def test_facts_after_the_cutoff_change_no_prediction(spark, awkward_folder):
 
 def test_without_history_a_probability_is_one_half(frames):
     assert column(churn.predict(frames.rides([ride()]), day()), "churn_probability") == [0.5]
-    risk = repair_risk.predict(frames.snapshots([snapshot()]), frames.repairs([repair()]), frames.scooters([]), day())
+    risk = repair_risk.predict(
+        frames.snapshots([snapshot()]), frames.repairs([repair()]), frames.scooters([]), day()
+    )
     assert values(risk) == [("s1", 1, False, 0.5)]
 
 
@@ -121,7 +125,9 @@ def test_a_planted_price_response_is_recovered_and_flat_prices_fall_back_on_the_
         at_night = ride(started_at=at(offset, hours=3), fare_local=9.0 * price, fare_usd=price)
         rides += [at_night] * round(50 * price**-1.5) + [ride(started_at=at(offset, hours=8))] * 100
         rides += [ride(market_id=2, started_at=at(offset, hours=hour)) for hour in (3, 8, 8)]
-    found = price_response.offpeak_discount(frames.rides(rides), frames.markets(map(market, (1, 2))), peak_hours=1)
+    found = price_response.offpeak_discount(
+        frames.rides(rides), frames.markets(map(market, (1, 2))), peak_hours=1
+    )
     responsive, flat = found.orderBy("market_id").collect()
 
     assert responsive.elasticity == pytest.approx(-1.5, abs=0.03)
@@ -145,7 +151,9 @@ def test_payback_nets_lost_rides_and_pays_for_whole_shifts(frames):
         frames.markets(map(market, (1, 2))),
     )
     assert_rows(
-        found.select("market_id", "crew_shifts", "elasticity", "extra_rides", "net_gain_usd", "return_per_usd"),
+        found.select(
+            "market_id", "crew_shifts", "elasticity", "extra_rides", "net_gain_usd", "return_per_usd"
+        ),
         [(1, 2, 1.0, 195.0, 150.0, 1.625), (2, 0, 0.5, 0.0, 0.0, None)],
     )
 

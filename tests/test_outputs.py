@@ -25,14 +25,18 @@ def saved_rows(folder):
 
 
 def test_defaults_follow_the_reporting_day():
-    params = Parameters.from_assignments(date(2030, 1, 1), ["today=2025-03-12", " limit = 5", "countries=A, B"])
+    params = Parameters.from_assignments(
+        date(2030, 1, 1), ["today=2025-03-12", " limit = 5", "countries=A, B"]
+    )
     assert (params.date_from, params.date_to) == (date(2025, 2, 10), date(2025, 3, 12))
     assert (params.target_date, params.current_week_start) == (date(2025, 3, 11), date(2025, 3, 10))
     assert (params.limit, params.countries) == (5, ("A", "B"))
 
 
 @pytest.mark.parametrize(
-    "assignment", ["limit", "=5", "limit=many", "limit=-1", "date_from=2025-02-30", "colour=red", "market_code="]
+    "assignment", [
+        "limit", "=5", "limit=many", "limit=-1", "date_from=2025-02-30", "colour=red", "market_code="
+    ]
 )
 def test_malformed_parameters_are_refused(assignment):
     with pytest.raises(ParameterError):
@@ -52,7 +56,9 @@ def test_parameters_are_refused_by_a_query_that_would_ignore_them(spark, awkward
         catalog.run(spark, awkward_folder, "fare_audit", ["date_from=2025-03-01"])
 
 
-def test_an_export_keeps_the_order_of_its_query_and_replaces_nothing(spark, awkward_folder, tmp_path, configured):
+def test_an_export_keeps_the_order_of_its_query_and_replaces_nothing(
+    spark, awkward_folder, tmp_path, configured
+):
     configured("spark.sql.adaptive.coalescePartitions.enabled", "false")
     catalog.run(spark, awkward_folder, "q01", output=tmp_path / "out", today=TODAY)
     expected = catalog.run(spark, awkward_folder, "q01", today=TODAY).collect()
@@ -65,11 +71,15 @@ def test_an_export_keeps_the_order_of_its_query_and_replaces_nothing(spark, awkw
 def test_any_value_survives_an_export(frames, tmp_path):
     texts = [None, "", " ", '"', '""', "a,b", "back\\", '\\"', "two\nlines", "#", "null", "Жé😀 "]
     rows = [(text, 1e-7 * place, at(microseconds=place), day(place)) for place, text in enumerate(texts)]
-    assert_rows(csv_files.export(frames.of("t string, x double, at timestamp, d date", rows), tmp_path / "out"), rows)
+    assert_rows(
+        csv_files.export(frames.of("t string, x double, at timestamp, d date", rows), tmp_path / "out"), rows
+    )
 
 
 # These values are made-up injection attempts.
-@pytest.mark.parametrize("text", ["' OR 1=1 --", "\\' OR true --", "back\\", "a\\nb", ":other", "${spark.app.name}", "''"])
+@pytest.mark.parametrize(
+    "text", ["' OR 1=1 --", "\\' OR true --", "back\\", "a\\nb", ":other", "${spark.app.name}", "''"]
+)
 def test_a_sql_parameter_never_becomes_sql(spark, tmp_path, text):
     found = analyst_sql.run(open_dataset(spark, tmp_path), "SELECT :text", {"text": "text"}, {"text": text})
     assert values(found) == [(text,)]
@@ -126,7 +136,9 @@ def test_a_rerun_replaces_its_own_report_and_keeps_the_others(spark, awkward_fol
 
 
 def test_pseudonymized_copies_hold_no_ids_and_still_join(spark, tmp_path):
-    folder = write_extract(tmp_path / "in", rides=[ride(user_id=" Ж"), ride(user_id=None)], dim_user=[user(" Ж")])
+    folder = write_extract(
+        tmp_path / "in", rides=[ride(user_id=" Ж"), ride(user_id=None)], dim_user=[user(" Ж")]
+    )
     exports.pseudonymized_copies(open_dataset(spark, folder), tmp_path)
     rides, users = (spark.read.parquet(str(tmp_path / name)) for name in ("rides", "dim_user"))
     key = hashlib.sha256("user- Ж".encode()).hexdigest()[:16]

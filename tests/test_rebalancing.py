@@ -11,7 +11,7 @@ from kickstand.jobs import exports
 from kickstand.operators import kernels, rebalancing
 from kickstand.tables import ZONE_ACTIVITY
 from tests.builders import TODAY, at, day, ride, snapshot, write_extract, zone
-from tests.compare import assert_rows, column, values
+from tests.compare import assert_matches_sql, assert_rows, column, values
 
 KM_PER_DEGREE = 6371 * math.pi / 180
 
@@ -23,7 +23,9 @@ def scores_of(frames, counts, known_zones):
 
 def test_the_busiest_zone_scores_with_a_small_gap(frames):
     scored = scores_of(frames, [(10, 15, 6, 2), (11, 15, 6, 10)], [zone(10), zone(11)])
-    assert_rows(scored.select("zone_id", "demand_gap", "rebalancing_score"), [(10, 8.0, 0.8), (11, 0.0, 0.01)])
+    assert_rows(
+        scored.select("zone_id", "demand_gap", "rebalancing_score"), [(10, 8.0, 0.8), (11, 0.0, 0.01)]
+    )
 
 
 def test_an_unknown_zone_without_snapshots_sets_the_peak_but_has_no_row(frames):
@@ -113,7 +115,37 @@ def test_a_plan_meets_every_target(spark, request, tmp_path, extract):
     assert len(rows) == data.zones().count()
     assert any(row.moved_out for row in rows)
     for row in rows:
-        assert (row.moved_out, row.moved_in) == (max(row.supply - row.target, 0), max(row.target - row.supply, 0))
+        assert (row.moved_out, row.moved_in) == (
+            max(row.supply - row.target, 0), max(row.target - row.supply, 0)
+        )
+
+
+@pytest.mark.parametrize("extract", ["sample_folder", "awkward_folder"])
+def test_targets_match_a_direct_count(spark, request, extract):
+    folder = request.getfixturevalue(extract)
+    assert_matches_sql(
+        exports.zone_targets(open_dataset(spark, folder), day(-1)).select(
+            "zone_id", "supply", "demand", "target"
+        ),
+        folder,
+        """WITH standing AS (
+               SELECT first(zone_id ORDER BY snapshot_at DESC, zone_id) AS stands_in
+               FROM scooter_status SEMI JOIN dim_zone USING (zone_id)
+               WHERE snapshot_date = '2025-03-15' AND status = 'available' GROUP BY scooter_id
+           ), counted AS (
+               SELECT zone_id, market_id, (SELECT count(*) FROM standing WHERE stands_in = zone_id) AS supply,
+                   (SELECT count(*) FROM rides WHERE start_zone_id = zone_id
+                    AND ride_date BETWEEN '2025-03-09' AND '2025-03-15') AS demand
+               FROM dim_zone
+           ), quotas AS (
+               SELECT *, demand * sum(supply) OVER market AS quota, sum(demand) OVER market AS whole
+               FROM counted WINDOW market AS (PARTITION BY market_id)
+           )
+           SELECT zone_id, supply, demand, coalesce(quota // nullif(whole, 0) + (
+               row_number() OVER (market ORDER BY quota % nullif(whole, 0) DESC, zone_id)
+               <= sum(supply - quota // nullif(whole, 0)) OVER market)::INT, supply) AS target
+           FROM quotas WINDOW market AS (PARTITION BY market_id)""",
+    )
 
 
 def test_drift_drains_into_a_zone_that_nobody_leaves(frames):

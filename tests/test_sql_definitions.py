@@ -10,7 +10,9 @@ from kickstand import plans
 from tests.compare import assert_matches_sql
 
 MODULES = [
-    importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)
+    importlib.import_module(
+        f"{plans.__name__}.{module.name}"
+    ) for module in pkgutil.iter_modules(plans.__path__)
 ]
 DEFINED = sorted(file.name.removesuffix(".sql") for file in resources.files(plans).joinpath("sql").iterdir())
 

@@ -143,7 +143,9 @@ def test_ingest_drops_redeliveries_but_keeps_corrections(harness, frames):
 
     assert values(rides.ingest_totals(stream.warehouse)) == [(TODAY, 1, 2, 2, 1.5)]
     assert values(stream.warehouse.read(tables.ZONE_KPI), "ride_count") == [(2,)]
-    assert_rows(stream.warehouse.read(tables.QUARANTINED_RIDES).select("reason"), [("null fare",), ("zero fare",)])
+    assert_rows(
+        stream.warehouse.read(tables.QUARANTINED_RIDES).select("reason"), [("null fare",), ("zero fare",)]
+    )
 
 
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, harness, frames, configured):

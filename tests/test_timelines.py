@@ -41,7 +41,9 @@ def test_as_of_join_finds_the_latest_fresh_reading(frames, max_age):
     readings = [(key, time, level) for level, (key, time) in enumerate(moments(3, 150))]
     expected = []
     for key, time in events:
-        fresh = [(seen, level) for of, seen, level in readings if of == key and time - max_age <= seen <= time]
+        fresh = [
+            (seen, level) for of, seen, level in readings if of == key and time - max_age <= seen <= time
+        ]
         expected.append((key, time, *max(fresh, default=(None, None))))
     found = timelines.as_of_join(
         frames.of("key string, time timestamp", events),

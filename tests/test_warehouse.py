@@ -26,7 +26,9 @@ def retyped(table, name, data_type):
 
 
 def stored_types(warehouse, table, name):
-    return {str(pq.read_schema(file).field(name).type) for file in Path(warehouse.path(table)).rglob("*.parquet")}
+    return {
+        str(pq.read_schema(file).field(name).type) for file in Path(warehouse.path(table)).rglob("*.parquet")
+    }
 
 
 def test_setup_creates_typed_empty_tables_and_seeds_markets_once(spark, frames, tmp_path):
@@ -76,7 +78,9 @@ def test_a_table_replaced_by_nothing_is_empty_and_readable(spark, frames, wareho
 def test_a_failed_write_keeps_the_old_dimension(frames, warehouse):
     warehouse.replace(SCOOTERS, frames.scooters([scooter("old")]))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace(SCOOTERS, warehouse.read(SCOOTERS).withColumn("model", F.raise_error("made-up failure")))
+        warehouse.replace(
+            SCOOTERS, warehouse.read(SCOOTERS).withColumn("model", F.raise_error("made-up failure"))
+        )
     assert column(warehouse.read(SCOOTERS), "scooter_id") == ["old"]
 
 
@@ -102,7 +106,9 @@ def test_replacing_days_clears_them_and_keeps_their_neighbours(frames, warehouse
 
 def test_upserting_matches_null_keys(frames, warehouse):
     def zone_days(*rows):
-        return frames.of(IDLE_HOURS.schema, [(day(), 1, zone_id, seen, 0, 0.0, None) for zone_id, seen in rows])
+        return frames.of(
+            IDLE_HOURS.schema, [(day(), 1, zone_id, seen, 0, 0.0, None) for zone_id, seen in rows]
+        )
 
     warehouse.replace(IDLE_HOURS, zone_days((None, 1), (10, 1)))
     warehouse.upsert(IDLE_HOURS, zone_days((None, 2), (11, 2)), [day()])
