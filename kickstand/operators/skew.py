@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.session import broadcast_if_small, is_small
-from kickstand.sources.scratch import stored
+from kickstand.functions.literals import one_of
+from kickstand.session import is_small
 
 # No key outside this many most frequent ones can hold more than a thousandth of the rows.
 SALTED_KEYS = 1000
@@ -21,12 +21,10 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = facts.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
-    frequent = broadcast_if_small(stored(frequent.select(key, F.lit(salts).alias("_salts")), "hot-keys"))
-    ways = F.when(F.col(key).isNull(), salts).otherwise(F.coalesce("_salts", F.lit(1)))
-    salted = facts.join(frequent, key, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    copies = dimension.join(frequent, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    most_frequent = facts.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).take(SALTED_KEYS)
+    is_frequent = one_of(f"xxhash64({key})", [hashed for hashed, _ in most_frequent])
+    width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_frequent, width).otherwise(1)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

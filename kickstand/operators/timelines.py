@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from kickstand.functions.clock import DAY, HOUR, micros, time_slot
+from kickstand.functions.literals import long_array
 
 _FEW_SLOTS = 3
 
@@ -107,13 +108,13 @@ def interval_join(
 
     An interval with a null end is open. Intervals are copied into the slots that they cover, so an
     event is only ever compared with those that touch its own slot. A long or open one is copied
-    only into the slots in which anything happened.
+    only into the slots in which anything happened, a list that the calendar keeps short.
     """
     slotted = events.withColumn("_slot", time_slot(time, slot))
-    busy_slots = F.lit(sorted(row[0] for row in slotted.select("_slot").dropna().distinct().collect()))
+    busy_slots = long_array([row[0] for row in slotted.select("_slot").dropna().distinct().collect()])
     first, last = time_slot(start, slot), time_slot(end, slot)
     covered = F.when((last - first).between(0, _FEW_SLOTS), F.sequence(first, last)).otherwise(
-        F.filter(busy_slots.cast("array<long>"), lambda busy: busy.between(first, F.coalesce(last, busy)))
+        F.filter(busy_slots, lambda busy: busy.between(first, F.coalesce(last, busy)))
     )
     pieces = intervals.withColumn("_slot", F.explode(covered))
     inside = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))

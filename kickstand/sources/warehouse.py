@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.functions.literals import one_of
 from kickstand.periods import ALL_TIME, Period
 from kickstand.session import run_each
 from kickstand.sources import files, scratch
@@ -64,7 +65,7 @@ class Warehouse:
             return self._scan(table).select(table.columns)
         first, last = _key(table, period.first or date.min), _key(table, period.last or date.max)
         return (
-            self._scan(table, range(first, last + 1))
+            self._scan_partitions(table, range(first, last + 1))
             .where(F.col(table.partitioning.value).between(first, last) & period.covers(table.date_column))
             .select(table.columns)
         )
@@ -75,13 +76,14 @@ class Warehouse:
         """What is stored for some dates, if anything, optionally leaving out one batch."""
         if not self.has(table):
             return self._no_rows(table)
-        rows = self._scan(table, _keys(table, days)).where(_dated(table, days))
+        rows = self._scan_partitions(table, _keys(table, days)).where(_dated(table, days))
         if without_batch is not None:
             rows = rows.where(F.col(BATCH) != without_batch)
         return rows.select(table.columns)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
-        return self._scan(table).where(F.col(BATCH) == batch).select(table.columns)
+        folders = self._files.glob(self._folder(table, batch=files.plain_name(batch)))
+        return self._scan(table, folders).select(table.columns)
 
     def create(self, table: Table) -> None:
         """Make a table readable, as an empty file with its schema, unless it holds something."""
@@ -122,7 +124,8 @@ class Warehouse:
         The changed rows must be dated within those partitions. Other partitions are not written.
         """
         if days:
-            held = self._scan(table, _keys(table, days)) if self.has(table) else self._no_rows(table)
+            keys = _keys(table, days)
+            held = self._scan_partitions(table, keys) if self.has(table) else self._no_rows(table)
             self._replace_partitions(table, change(held.select(table.columns)), days)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
@@ -161,20 +164,22 @@ class Warehouse:
         """Where a stream records its progress: beside the tables that the progress describes."""
         return files.join(self.root, "_streams", files.plain_name(stream))
 
-    def _scan(self, table: Table, keys: Container[int] | None = None) -> DataFrame:
-        """A table with its partition columns. Partitions outside ``keys`` are not even listed."""
+    def _scan(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """A table, or some of its folders, with its partition columns. Others are not even listed."""
         schema = table.schema.add(table.partitioning.value, INT)
         if table.batched:
             schema = schema.add(BATCH, TEXT)
-        folders = [self.path(table)]
-        if keys is not None and self.has(table):
-            folders = [folder for key, folder in self._partitions(table).items() if key in keys]
+        if folders is None or not self.has(table):
+            folders = [self.path(table)]
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
     def _partitions(self, table: Table) -> dict[int, str]:
         folders = self._files.glob(files.join(self.path(table), f"{table.partitioning.value}=*"))
         return {int(folder.rpartition("=")[2]): folder for folder in sorted(folders)}
 
+    def _scan_partitions(self, table: Table, keys: Container[int]) -> DataFrame:
+        return self._scan(table, [folder for key, folder in self._partitions(table).items() if key in keys])
+
     def _folder(self, table: Table, key: str = "*", batch: str = "*") -> str:
         """A folder that holds data files, or a glob pattern for several."""
         folder = files.join(self.path(table), f"{table.partitioning.value}={key}")
@@ -224,12 +229,7 @@ def _keys(table: Table, days: Collection[date]) -> set[int]:
 
 
 def _dated(table: Table, days: Collection[date]) -> Column:
-    return _one_of(table.date_column, [f"DATE '{day.isoformat()}'" for day in days])
-
-
-def _one_of(column: str, literals: list[str]) -> Column:
-    """Like ``isin``, which would make several calls to the JVM for every value."""
-    return F.expr(f"{column} IN ({', '.join(literals)})" if literals else "false")
+    return one_of(table.date_column, days)
 
 
 def _laid_out(table: Table, rows: DataFrame, batch: str = FULL_LOAD) -> DataFrame:
