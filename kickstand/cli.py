@@ -71,6 +71,11 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Print the row count and a control total of every loaded table."""
+    return daily_load.control_totals(Warehouse(spark, options.warehouse))
+
+
 def _add(spark: SparkSession, options: Namespace) -> None:
     """Add a folder of CSV files to the facts, and refresh the aggregate days that it touches."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -134,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     set_up.add_argument("--markets", required=True, help="a CSV file of markets")
     set_up.add_argument("--rates", help="a CSV file of each market's USD rate")
     command("migrate", _migrate)
+    command("totals", _totals)
 
     load, add = command("load", _load), command("add", _add)
     for loader in (load, add):

@@ -10,12 +10,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand import tables
 from kickstand.dataset import WarehouseDataset
+from kickstand.functions.exact import total
 from kickstand.jobs import quality_gate, setup
 from kickstand.operators.aggregates import RECIPES
 from kickstand.session import run_each
@@ -25,6 +27,19 @@ from kickstand.tables import Feed, Table
 
 log = logging.getLogger(__name__)
 
+# For each loaded table, a value whose sum the sender of a delivery can work out independently.
+_CONTROL_VALUES = {
+    tables.ZONES: "center_lat",
+    tables.SCOOTERS: "battery_capacity",
+    tables.USERS: "length(segment)",
+    tables.RIDES.fact: "fare_usd",
+    tables.SNAPSHOTS.fact: "lat",
+    tables.REPAIRS.fact: "downtime_hours",
+    tables.ZONE_KPI: "unique_users",
+    tables.IDLE_HOURS: "idle_snapshots",
+    tables.MARKET_SUMMARY: "maintenance_events",
+}
+
 
 def run(
     spark: SparkSession,
@@ -126,3 +141,16 @@ def publish_facts(warehouse: Warehouse, staged: Mapping[Feed, DataFrame] | None
 def rebuild_aggregates(warehouse: Warehouse, aggregates: Iterable[Table] = tuple(RECIPES)) -> None:
     """Replace the daily aggregates, by default all three, with those of the stored facts."""
     warehouse.replace_each({table: RECIPES[table].build(warehouse.read) for table in aggregates})
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """The row count and a control total of every loaded table, to reconcile it with its source."""
+    totals = (
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(F.expr(value).cast("double"), places=6).alias("control_total"),
+        )
+        for table, value in _CONTROL_VALUES.items()
+    )
+    return reduce(DataFrame.unionByName, totals)

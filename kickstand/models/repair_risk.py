@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.models import logistic
-from kickstand.sources.scratch import checkpointed
+from kickstand.session import broadcast_if_small
+from kickstand.sources.scratch import checkpointed, stored
 
 HORIZON_DAYS = 7
 TRAINING_WEEKS = 4
@@ -35,7 +36,7 @@ def predict(snapshots: DataFrame, repairs: DataFrame, scooters: DataFrame, cutof
         .agg(F.sum("past_repairs").alias("past_repairs"), F.sum("street_days").alias("street_days"))
         .select("origin", "model", _blended_rate(fleet_rate, MODEL_EVIDENCE).alias("model_rate"))
     )
-    rated = records.join(model_rates, ["origin", "model"])
+    rated = records.join(broadcast_if_small(stored(model_rates, "model-rates")), ["origin", "model"])
     features = {"rate": F.log(_blended_rate(F.col("model_rate"), SCOOTER_EVIDENCE))}
     probability = logistic.fit(rated.where(F.col("origin") < cutoff), features, "repaired")
     return rated.where(F.col("origin") == cutoff).select(

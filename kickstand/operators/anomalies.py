@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.exact import rounded, total
-from kickstand.operators.lookups import with_city, with_zone
+from kickstand.operators.lookups import in_markets, with_city, with_zone
 
 REVENUE_DROP = "revenue_drop"
 RIDE_VOLUME_DROP = "ride_volume_drop"
@@ -97,6 +97,39 @@ def market_drops(
     return _described(found, "%s: %s below baseline (z=%.2f)", "city", subject, rounded("z_score", 2))
 
 
+def revenue_drop_causes(
+    zone_kpi: DataFrame, markets: DataFrame, sensitivity: Sensitivity = STANDARD
+) -> DataFrame:
+    """Share out every revenue drop among the start zones of its market.
+
+    A zone's baseline is its mean over the market's baseline days, counting a day without rides as
+    0, so the zones' shortfalls add up to the market's. A zone that did better has a negative one.
+    """
+    series = zone_kpi.groupBy("market_id", F.col("kpi_date").alias("anomaly_date")).agg(
+        total("revenue_usd").alias("metric_value")
+    )
+    compared_days = in_markets(_outliers(series, ["market_id"], -1, sensitivity), markets).select(
+        "market_id",
+        "anomaly_date",
+        "baseline_days",
+        (F.col("baseline_mean") - F.col("metric_value")).alias("drop"),
+        F.explode(F.sequence(F.lit(0), F.lit(sensitivity.lookback))).alias("days_back"),
+    )
+    on_the_day, revenue = F.col("days_back") == 0, F.col("revenue_usd")
+    return (
+        compared_days.withColumn("kpi_date", F.date_sub("anomaly_date", "days_back"))
+        .join(zone_kpi, ["market_id", "kpi_date"])
+        .groupBy("anomaly_date", "market_id", "zone_id", "baseline_days", "drop")
+        .agg(
+            total(F.when(on_the_day, revenue)).alias("revenue_usd"),
+            (total(F.when(~on_the_day, revenue)) / F.col("baseline_days")).alias("baseline_usd"),
+        )
+        .withColumn("shortfall_usd", F.col("baseline_usd") - revenue)
+        .withColumn("share_of_drop", F.col("shortfall_usd") / F.col("drop"))
+        .drop("baseline_days", "drop")
+    )
+
+
 def idle_fleet(
     idle_hours: DataFrame, markets: DataFrame, zones: DataFrame, sensitivity: Sensitivity = STANDARD
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.rules import lacks_fare
@@ -119,6 +119,21 @@ def orphan_keys(name: str, fact: DataFrame, dimensions: Mapping[str, DataFrame])
     )
 
 
+def lateness(name: str, delivered: DataFrame, date_column: str) -> DataFrame:
+    """How many of each market's rows came so many days late, and the share that was in by then.
+
+    It tells how complete yesterday is when it is scored, and how far back to score again.
+    """
+    market = Window.partitionBy("market_id")
+    days_late = F.datediff("delivered_on", date_column).alias("days_late")
+    complete = F.sum("row_count").over(market.orderBy("days_late")) / F.sum("row_count").over(market)
+    return (
+        delivered.groupBy(F.lit(name).alias("table_name"), "market_id", days_late)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_complete", complete)
+    )
+
+
 def monthly_profile(name: str, fact: DataFrame, date_column: str) -> DataFrame:
     """The size, date range and scooters of a fact per month and market, to reconcile a publish."""
     month = F.year(date_column) * 100 + F.month(date_column)

@@ -63,22 +63,37 @@ def scores(activity: DataFrame, markets: DataFrame, zones: DataFrame) -> DataFra
 
 
 def priorities(scored: DataFrame, limit: int = 20) -> DataFrame:
-    """The ``limit`` highest ``scores`` of each market and day, with a priority and an action.
-
-    Scores are compared at nine places, so that float error does not break ties or cross a band.
-    """
-    score = F.bround("rebalancing_score", 9)
+    """The ``limit`` highest ``scores`` of each market and day, with a priority and an action."""
     ranking = Window.partitionBy("snapshot_date", "market_id").orderBy(
-        score.desc(), *ZONE_LABEL, "zone_id"
+        _comparable_score().desc(), *ZONE_LABEL, "zone_id"
     )
-    action = F.when(score > URGENT_ABOVE, "urgent").when(score > MEDIUM_ABOVE, "medium")
     return (
-        scored.withColumns({"priority": F.row_number().over(ranking), "action": action.otherwise("low")})
+        scored.withColumns({"priority": F.row_number().over(ranking), "action": _action()})
         .where(F.col("priority") <= limit)
         .withColumns({name: rounded(name, 4) for name in ("idle_hours_pct", "rebalancing_score")})
     )
 
 
+def overdue(scored: DataFrame, urgent_days: int = 1, medium_days: int = 3) -> DataFrame:
+    """The runs of days on which a zone kept calling for the same action longer than crews may take."""
+    action = F.col("action")
+    calendar = Window.partitionBy("market_id", "zone_id", "action").orderBy("snapshot_date")
+    allowed = F.when(action == "urgent", urgent_days).when(action == "medium", medium_days)
+    return (
+        scored.withColumn("action", _action())
+        .withColumn("run", F.unix_date("snapshot_date") - F.row_number().over(calendar))
+        .groupBy("market_id", "zone_id", "zone_name", "action", "run")
+        .agg(
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+            (F.count("*") - allowed).alias("days_overdue"),
+            F.max("rebalancing_score").alias("peak_score"),
+        )
+        .where(F.col("days_overdue") > 0)
+        .drop("run")
+    )
+
+
 def crew_lists(ranked: DataFrame, markets: DataFrame) -> DataFrame:
     """``priorities`` cut down to what a field team needs, by country."""
     return (
@@ -213,3 +228,13 @@ def drift(snapshots: DataFrame, rides: DataFrame, steps: int = 10) -> DataFrame:
         .agg(F.sum("start_share").alias("start_share"), F.sum("final_share").alias("final_share"))
         .fillna(0.0, ["start_share", "final_share"])
     )
+
+
+def _comparable_score() -> Column:
+    """The score at nine places, so that float error neither breaks a tie nor crosses a band."""
+    return F.bround("rebalancing_score", 9)
+
+
+def _action() -> Column:
+    score = _comparable_score()
+    return F.when(score > URGENT_ABOVE, "urgent").when(score > MEDIUM_ABOVE, "medium").otherwise("low")

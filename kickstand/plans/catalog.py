@@ -47,6 +47,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "dq_empty_tables": data_quality.empty_tables,
     "dq_invalid_fares": data_quality.invalid_fares,
     "dq_orphan_keys": data_quality.orphan_keys,
+    "dq_delivery_lateness": data_quality.delivery_lateness,
     "anomaly_all": monitoring.all_anomalies,
     "anomaly_idle_fleet": monitoring.idle_fleet_rises,
     "anomaly_maintenance_spike": monitoring.maintenance_spikes,
@@ -54,6 +55,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "anomaly_ride_volume_drop": monitoring.ride_volume_drops,
     "baseline_zscore": monitoring.zone_demand_scores,
     "market_outages": monitoring.market_outages,
+    "revenue_drop_causes": monitoring.revenue_drop_causes,
     "fare_audit": finance.fare_audit,
     "peak_hours_local": finance.local_peak_hours,
     "revenue_mix_decomposition": finance.revenue_mix,
@@ -73,6 +75,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "model_reliability": operations.model_reliability,
     "nearby_scooter_supply": operations.nearby_supply,
     "rebalancing_move_plan": operations.move_plan,
+    "rebalancing_overdue": operations.overdue_rebalancing,
     "rebalancing_score": operations.rebalancing_score,
     "rides_during_repair": operations.rides_during_repair,
     "scooter_idle_spells": operations.idle_spells,

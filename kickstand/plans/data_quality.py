@@ -56,3 +56,12 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
         for feed in tables.FEEDS
     )
     return reduce(DataFrame.unionByName, per_fact)
+
+
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each market's rides, snapshots and repairs take to arrive. Needs an extract."""
+    data = open_dataset(spark, folder)
+    per_feed = (
+        quality.lateness(feed.name, data.delivered(feed), feed.fact.date_column) for feed in tables.FEEDS
+    )
+    return reduce(DataFrame.unionByName, per_feed)

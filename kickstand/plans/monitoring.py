@@ -23,6 +23,12 @@ def revenue_drops(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder, anomalies.REVENUE_DROP)
 
 
+def revenue_drop_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones behind every revenue drop, with each one's share of it."""
+    data = open_dataset(spark, folder)
+    return anomalies.revenue_drop_causes(data.zone_kpi(), data.markets())
+
+
 def ride_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Every day in the history on which a market's ride count fell far below its baseline."""
     return _history(spark, folder, anomalies.RIDE_VOLUME_DROP)

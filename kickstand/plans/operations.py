@@ -24,6 +24,11 @@ def rebalancing_score(spark: SparkSession, folder: str) -> DataFrame:
     return rebalancing.scores(activity, data.markets(), data.zones())
 
 
+def overdue_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones that stayed urgent for more than a day, or medium for more than three."""
+    return rebalancing.overdue(rebalancing_score(spark, folder))
+
+
 def move_plan(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
     """Write the shortest moves that make supply follow demand, and sum them up by zone."""
     data, output_folder = open_dataset(spark, folder), scratch.new_folder(spark, "export")

@@ -54,6 +54,12 @@ def test_fact_queries_answer_as_they_do_on_the_extract(spark, loaded, awkward_fo
     assert_matches_sql(query(spark, loaded), awkward_folder, plans.sql_definition(query.__name__))
 
 
+def test_control_totals_agree_with_the_source(loaded, awkward_folder, capsys):
+    run("totals", loaded)
+    _, [(rides, fares)] = query_extract(awkward_folder, "SELECT count(*), round(sum(fare_usd), 4) FROM rides")
+    assert f"|fact_rides|{rides}|{fares}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_detect_and_rescore_fill_the_log(spark, loaded, awkward_folder):
     def logged():
         return Warehouse(spark, loaded).read(tables.ANOMALY_LOG).drop("detected_at")
