@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A measurement needs this many comparisons, and this share of the lever's variance to be real.
 _LEAST_FREEDOM = 10
+_LEAST_REAL_SHARE = 0.5
 _NEGLIGIBLE = 1e-12
 
 
@@ -27,24 +29,31 @@ def with_elasticity(
 ) -> DataFrame:
     """Add to rows with a ``market_id`` the percent change in rides per percent change of a lever.
 
-    ``observations`` has ``log_lever`` and ``log_rides``. Only observations that are ``alike`` in
-    some columns are compared with each other (a fixed-effects regression), which gives
-    ``measured_elasticity``, null where the lever never moved. ``elasticity`` and its standard
-    ``elasticity_error`` weigh that against the prior by their precision, and ``data_weight`` is the
-    measurement's share from 0 to 1. History is not an experiment: treat the result as an estimate.
+    ``observations`` has ``log_lever``, ``log_rides`` and ``lever_variance``, the sampling variance
+    of the first. Only observations that are ``alike`` in some columns are compared with each other
+    (a fixed-effects regression), and the lever's sampling noise is not mistaken for real movement.
+    That gives ``measured_elasticity``, which is null where the lever hardly moved.
+
+    ``elasticity`` and its standard ``elasticity_error`` weigh the measurement against the prior by
+    their precision, and ``data_weight`` is the measurement's share from 0 to 1. History is not an
+    experiment: treat the result as an estimate.
     """
+    pair = ("log_rides", "log_lever")
+    comparisons = F.greatest(F.regr_count(*pair) - 1, F.lit(0))
     within = observations.groupBy("market_id", *alike).agg(
-        F.regr_sxx("log_rides", "log_lever").alias("xx"),
-        F.regr_sxy("log_rides", "log_lever").alias("xy"),
-        F.regr_syy("log_rides", "log_lever").alias("yy"),
-        F.greatest(F.regr_count("log_rides", "log_lever") - 1, F.lit(0)).alias("freedom"),
+        F.regr_sxx(*pair).alias("xx"),
+        F.regr_sxy(*pair).alias("xy"),
+        F.regr_syy(*pair).alias("yy"),
+        (F.avg("lever_variance") * comparisons).alias("xx_by_chance"),
+        comparisons.alias("freedom"),
     )
     xx, xy, yy, freedom = F.sum("xx"), F.sum("xy"), F.sum("yy"), F.sum("freedom") - 1
-    informative = (xx > _NEGLIGIBLE) & (freedom >= _LEAST_FREEDOM)
-    noise = F.greatest((yy - xy * xy / xx) / freedom, F.lit(_NEGLIGIBLE))
+    movement = xx - F.sum("xx_by_chance")
+    informative = (movement > xx * _LEAST_REAL_SHARE + _NEGLIGIBLE) & (freedom >= _LEAST_FREEDOM)
+    unexplained = F.greatest((yy - xy * xy / xx) / freedom, F.lit(_NEGLIGIBLE))
     measured = within.groupBy("market_id").agg(
-        F.when(informative, xy / xx).alias("measured_elasticity"),
-        F.when(informative, xx / noise).alias("precision"),
+        F.when(informative, xy / movement).alias("measured_elasticity"),
+        F.when(informative, movement * movement / (xx * unexplained)).alias("precision"),
     )
 
     precision, weight = F.coalesce("precision", F.lit(0.0)), F.col("data_weight")

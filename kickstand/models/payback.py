@@ -103,4 +103,5 @@ def _supply_and_rides(activity: DataFrame) -> DataFrame:
         "zone_id",
         F.try_divide("idle_snapshots", F.avg("idle_snapshots").over(zone)).alias("log_lever"),
         F.try_divide("daily_rides", F.avg("daily_rides").over(zone)).alias("log_rides"),
+        F.lit(0.0).alias("lever_variance"),
     )

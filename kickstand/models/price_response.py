@@ -16,6 +16,9 @@ FARE_ELASTICITY = Belief(value=-0.4, spread=0.25, lowest=-3.0, highest=0.0)
 
 _ERRORS_FOR_90_PERCENT = 1.645
 
+# Fares further from the list price than this are billing faults, and say nothing about prices.
+_PLAUSIBLE_SHARE_OF_LIST = (0.25, 4.0)
+
 
 def offpeak_discount(
     rides: DataFrame,
@@ -47,11 +50,16 @@ def offpeak_discount(
         F.sum(F.when(offpeak, F.col("rides")).otherwise(0)).alias("offpeak_rides"),
         total(F.when(offpeak, F.col("revenue"))).alias("offpeak_revenue_usd"),
     )
+    priced = F.sum("priced").cast("double")
+    price_level = F.try_divide(F.sum("markups"), priced)
     offpeak_days = (
         hours.join(hour_kinds.where(offpeak), ["market_id", "hour"], "left_semi")
         .groupBy("market_id", "day", F.weekday("day").alias("weekday"))
         .agg(
-            F.log(F.try_divide(F.sum("billed"), F.sum("listed"))).alias("log_lever"),
+            price_level.alias("log_lever"),
+            F.try_divide(F.sum("squares") - price_level * F.sum("markups"), priced * (priced - 1)).alias(
+                "lever_variance"
+            ),
             F.log(F.sum("rides")).alias("log_rides"),
         )
     )
@@ -79,33 +87,29 @@ def offpeak_discount(
 
 
 def _local_hours(rides: DataFrame, markets: DataFrame) -> DataFrame:
-    """Rides and revenue per local day and hour, with the billed and list totals of paid rides."""
-    paid = (F.col("fare_local") > 0) & (F.col("duration_sec") > 0)
-    per_minute = rides.groupBy(
-        "market_id", clock.time_slot("started_at", clock.MINUTE).alias("minute")
-    ).agg(
-        F.count("*").alias("rides"),
-        total("fare_usd").alias("revenue"),
-        F.count_if(paid).alias("paid_rides"),
-        F.sum(F.when(paid, F.col("duration_sec"))).alias("paid_seconds"),
-        F.sum(F.when(paid, F.col("fare_local"))).alias("billed"),
+    """Rides and revenue per local day and hour, with sums over the log of billed to list price."""
+    listed = F.col("base_fare_local") + F.col("per_minute_local") * F.col("duration_sec") / 60
+    share_of_list = F.try_divide("fare_local", listed)
+    markup = F.when(share_of_list.between(*_PLAUSIBLE_SHARE_OF_LIST), F.log(share_of_list))
+    sums = {
+        "rides": F.count("*"),
+        "revenue": total("fare_usd"),
+        "priced": F.count(markup),
+        "markups": F.sum(markup),
+        "squares": F.sum(markup * markup),
+    }
+    per_minute = (
+        with_market(rides, markets, "base_fare_local", "per_minute_local")
+        .groupBy("market_id", clock.time_slot("started_at", clock.MINUTE).alias("minute"))
+        .agg(*(value.alias(name) for name, value in sums.items()))
     )
     wall_clock = F.from_utc_timestamp(F.timestamp_seconds(F.col("minute") * 60), F.col("timezone"))
-    listed = (
-        F.col("base_fare_local") * F.col("paid_rides")
-        + F.col("per_minute_local") * F.col("paid_seconds") / 60
-    )
     return (
-        with_market(per_minute, markets, "timezone", "base_fare_local", "per_minute_local")
+        with_market(per_minute, markets, "timezone")
         .groupBy(
             "market_id",
             clock.utc_date(wall_clock).alias("day"),
             clock.utc_hour(wall_clock).alias("hour"),
         )
-        .agg(
-            F.sum("rides").alias("rides"),
-            total("revenue").alias("revenue"),
-            F.sum("billed").alias("billed"),
-            F.sum(listed).alias("listed"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )

@@ -1 +1,5 @@
-"""Transformations from DataFrames to a DataFrame. They know no paths and never read the clock."""
+"""Transformations from DataFrames to a DataFrame.
+
+They take no paths and never read the clock. Most only build a plan; those that need an intermediate
+result twice checkpoint it, and so run Spark jobs when they are called.
+"""

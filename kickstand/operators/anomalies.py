@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.exact import rounded, total
 from kickstand.operators.lookups import in_markets, with_city, with_zone
+from kickstand.sources.scratch import checkpointed
 
 REVENUE_DROP = "revenue_drop"
 RIDE_VOLUME_DROP = "ride_volume_drop"
@@ -105,7 +106,8 @@ def revenue_drop_causes(
     A zone's baseline is its mean over the market's baseline days, counting a day without rides as
     0, so the zones' shortfalls add up to the market's. A zone that did better has a negative one.
     """
-    series = zone_kpi.groupBy("market_id", F.col("kpi_date").alias("anomaly_date")).agg(
+    earned = checkpointed(zone_kpi.select("market_id", "zone_id", "kpi_date", "revenue_usd"))
+    series = earned.groupBy("market_id", F.col("kpi_date").alias("anomaly_date")).agg(
         total("revenue_usd").alias("metric_value")
     )
     compared_days = in_markets(_outliers(series, ["market_id"], -1, sensitivity), markets).select(
@@ -118,7 +120,7 @@ def revenue_drop_causes(
     on_the_day, revenue = F.col("days_back") == 0, F.col("revenue_usd")
     return (
         compared_days.withColumn("kpi_date", F.date_sub("anomaly_date", "days_back"))
-        .join(zone_kpi, ["market_id", "kpi_date"])
+        .join(earned, ["market_id", "kpi_date"])
         .groupBy("anomaly_date", "market_id", "zone_id", "baseline_days", "drop")
         .agg(
             total(F.when(on_the_day, revenue)).alias("revenue_usd"),

@@ -110,15 +110,16 @@ def interval_join(
     event is only ever compared with those that touch its own slot. A long or open one is copied
     only into the slots in which anything happened, a list that the calendar keeps short.
     """
-    slotted = events.withColumn("_slot", time_slot(time, slot))
+    slotted = _slotted(events, key, time_slot(time, slot))
     busy_slots = long_array([row[0] for row in slotted.select("_slot").dropna().distinct().collect()])
     first, last = time_slot(start, slot), time_slot(end, slot)
     covered = F.when((last - first).between(0, _FEW_SLOTS), F.sequence(first, last)).otherwise(
         F.filter(busy_slots, lambda busy: busy.between(first, F.coalesce(last, busy)))
     )
-    pieces = intervals.withColumn("_slot", F.explode(covered))
+    # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
+    pieces = _slotted(intervals, key, F.explode(covered)).hint("merge")
     inside = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
-    return slotted.join(pieces, [key, "_slot"]).where(inside).drop("_slot")
+    return slotted.join(pieces, ["_hash", key, "_slot"]).where(inside).drop("_hash", "_slot")
 
 
 def streaks(

@@ -15,6 +15,7 @@ from kickstand.jobs import exports
 from kickstand.models import churn, demand, payback, price_response, repair_risk
 from kickstand.operators import rebalancing
 from kickstand.parameters import PINNED, Parameters
+from kickstand.sources.scratch import checkpointed
 
 
 def zone_demand(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
@@ -39,10 +40,11 @@ def rebalancing_payback(spark: SparkSession, folder: str, params: Parameters = P
     """A week's extra rides and revenue from the target date's move plan, against its crew cost."""
     data = open_dataset(spark, folder)
     targets = exports.zone_targets(data, params.target_date)
-    activity = rebalancing.zone_activity(data.idle_hours(), data.zone_kpi())
-    return payback.of_move_plan(
-        targets, rebalancing.moves(targets), activity, data.zone_kpi(), data.markets()
+    ridden = checkpointed(
+        data.zone_kpi().select("kpi_date", "market_id", "zone_id", "ride_count", "revenue_usd")
     )
+    activity = rebalancing.zone_activity(data.idle_hours(), ridden)
+    return payback.of_move_plan(targets, rebalancing.moves(targets), activity, ridden, data.markets())
 
 
 def offpeak_price_response(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,20 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from kickstand.functions.text import csv_fields, typed
-from kickstand.session import broadcast_if_small
+from kickstand.operators.skew import salted_join
 from kickstand.tables import DATE, FEEDS, TIMESTAMP, Feed
 
-# A header is joined to its lines in blocks of this many, so a huge file spreads over many tasks.
-BLOCK_LINES = 100_000
-
 _FILE = ["delivery_id", "file_name"]
 
 
 def inventory(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header`` names, its non-empty ``data_lines`` and ``last_line_no``."""
-    sizes = lines.groupBy(_FILE).agg(
-        F.count_if(_is_data()).alias("data_lines"), F.max("line_no").alias("last_line_no")
-    )
+    """One row per file: the names in its ``header``, and its number of non-empty ``data_lines``."""
+    sizes = lines.groupBy(_FILE).agg(F.count_if(_is_data()).alias("data_lines"))
     headers = lines.where(F.col("line_no") == 1).select(
         *_FILE, csv_fields(F.col("line_text")).alias("header")
     )
@@ -114,7 +109,6 @@ def _parsed(
     names = [field.name for field in fields]
     layouts = files.where(F.col("file_name") == file_name).select(
         "delivery_id",
-        F.explode(F.sequence(F.lit(0), _block("last_line_no"))).alias("_block"),
         F.size("header").alias("_width"),
         *((F.array_position("header", name) - 1).cast("int").alias(f"_{name}_place") for name in names),
         F.array_join(F.array_except(F.lit(names), "header"), ",").alias("_lacks"),
@@ -124,8 +118,7 @@ def _parsed(
     }
     return (
         lines.where((F.col("file_name") == file_name) & _is_data())
-        .withColumn("_block", _block("line_no"))
-        .join(broadcast_if_small(layouts), ["delivery_id", "_block"])
+        .transform(salted_join, layouts, "delivery_id")
         .withColumn("_fields", csv_fields(F.col("line_text")))
         .withColumns({"_fits_header": F.size("_fields") == F.col("_width"), **texts})
         .withColumns({field.name: typed(F.col(_text(field)), field.dataType) for field in fields})
@@ -136,10 +129,6 @@ def _is_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _block(line_no: str) -> Column:
-    return F.floor(F.col(line_no) / BLOCK_LINES)
-
-
 def _text(field: StructField) -> str:
     return f"_{field.name}_text"
 

@@ -2,9 +2,8 @@
 
 import pytest
 
-from kickstand import tables
+from kickstand import session, tables
 from kickstand.jobs import landing_load
-from kickstand.sources import landing
 from kickstand.sources.csv_files import MissingColumnsError
 from kickstand.tables import REPAIRS, RIDES, SNAPSHOTS
 from tests.builders import csv_line, landed, repair, ride, snapshot
@@ -44,12 +43,11 @@ def test_every_line_is_accepted_or_quarantined_with_its_text_and_reason(frames,
     assert_rows(quarantined, [(*line, text[line], reason) for line, reason in reasons.items()])
 
 
-def test_a_header_reaches_the_lines_of_every_block(frames, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "BLOCK_LINES", 3)
-    lines = frames.lines(file_of(1, RIDES, *[ride()] * 8))
-    assert sorted(
-        column(landing_load.ingest(lines, RIDES, tmp_path).accepted, "line_no")
-    ) == list(range(2, 10))
+def test_headers_reach_all_their_lines_when_they_are_too_many_to_broadcast(frames, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", -1)
+    lines = frames.lines(file_of(1, RIDES, *[ride()] * 8)).repartition(5)
+    accepted, _ = landing_load.ingest(lines, RIDES, tmp_path)
+    assert sorted(column(accepted, "line_no")) == list(range(2, 10))
 
 
 def test_strict_validation_names_what_is_missing(frames):

@@ -137,6 +137,17 @@ def test_a_planted_price_response_is_recovered_and_flat_prices_fall_back_on_the_
     assert flat.revenue_change_usd == pytest.approx(56 * 2.0 * (0.85**0.6 - 1))
 
 
+def test_random_coupons_and_billing_faults_are_not_taken_for_price_changes(frames):
+    chance, rides = random.Random(2), []
+    for offset in range(-140, 0):
+        night = at(offset, hours=3)
+        rides += [ride(started_at=night, fare_local=chance.choice([4.5, 9.0])) for _ in range(9 + offset % 3)]
+        rides += [ride(started_at=night, duration_sec=chance.choice([600, 86_400]))]
+        rides += [ride(started_at=at(offset, hours=8))] * 20
+    estimate = price_response.offpeak_discount(frames.rides(rides), frames.markets(), peak_hours=1).first()
+    assert estimate.data_weight < 0.3
+
+
 def test_payback_nets_lost_rides_and_pays_for_whole_shifts(frames):
     targets = frames.of(
         "zone_id long, market_id long, supply long, demand long, target long",
