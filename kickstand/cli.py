@@ -17,7 +17,7 @@ from kickstand.operators.anomalies import STANDARD, Sensitivity
 from kickstand.parameters import Parameters
 from kickstand.periods import Period, utc_today
 from kickstand.plans import analyst_sql, catalog
-from kickstand.session import build_session
+from kickstand.session import build_session, local_settings
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming import fleet, repairs, rides
@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kickstand").setLevel(logging.INFO)
-    result = options.command(SparkSession.getActiveSession() or build_session(), options)
+    settings = local_settings() if options.local else None
+    result = options.command(SparkSession.getActiveSession() or build_session(settings=settings), options)
     if result is not None:
         result.show(PRINTED_ROWS, truncate=False)
 
@@ -127,6 +128,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kickstand", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="run on this machine, tuned for small data")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable[..., DataFrame | None]) -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,19 +18,37 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 _MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few dozen plans in every batch; this keeps their code compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs run unattended, so they skip what only helps someone who is watching.
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def local_settings(cores: int | None = None) -> dict[str, str]:
+    """Settings for ``build_session`` on one machine, where fixed costs outweigh the data."""
+    cores = cores or os.cpu_count()
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # A local disk is listed faster without a job, and needs no checksum file beside each file.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+
+
 def build_session(name: str = "kickstand", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
+    """A session with the recommended settings. The rest comes from ``settings`` or ``spark-submit``."""
     conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 

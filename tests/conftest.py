@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kickstand.session import build_session
+from kickstand.session import build_session, local_settings
 from kickstand.sources.warehouse import Warehouse
 from tests import awkward
 from tests.builders import Frames
@@ -16,10 +16,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "kickstand-tests",
         {
-            "spark.master": "local[*]",
+            **local_settings(),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.ui.showConsoleProgress": "false",
             # An odd zone shows up any result that depends on the session's clock.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
