@@ -7,28 +7,31 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import tables
 from kickstand.dataset import open_dataset
 from kickstand.jobs import anomaly_detection, daily_load, incremental_load, setup, weekly_report
+from kickstand.operators.aggregates import built_on
 from kickstand.operators.anomalies import STANDARD, Sensitivity
-from kickstand.parameters import Parameters
+from kickstand.parameters import ParameterError, Parameters
 from kickstand.periods import Period, utc_today
 from kickstand.plans import analyst_sql, catalog
 from kickstand.session import build_session, local_settings
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming import fleet, repairs, rides
+from kickstand.streaming import facts, fleet, repairs
 from kickstand.streaming.plumbing import arrivals
 
 PRINTED_ROWS = 100
 
 # Each streaming job, with the feeds that it reads.
 STREAMS = {
-    "ride-aggregates": (rides.keep_aggregates, tables.RIDES),
-    "ride-ingest": (rides.ingest, tables.RIDES),
+    "rides": (facts.keep_aggregates, tables.RIDES),
+    "distinct-rides": (partial(facts.ingest_rides, aggregates=built_on(tables.RIDES.fact)), tables.RIDES),
+    "snapshots": (partial(facts.keep_aggregates, feed=tables.SNAPSHOTS), tables.SNAPSHOTS),
     "idle-hours": (fleet.keep_idle_hours, tables.SNAPSHOTS),
     "fleet-state": (fleet.keep_fleet_state, tables.SNAPSHOTS),
     "rebalancing": (fleet.keep_rebalancing_scores, tables.RIDES, tables.SNAPSHOTS),
@@ -37,11 +40,16 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kickstand").setLevel(logging.INFO)
     settings = local_settings() if options.local else None
-    result = options.command(SparkSession.getActiveSession() or build_session(settings=settings), options)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    try:
+        result = options.command(spark, options)
+    except (ParameterError, catalog.UnknownQueryError) as mistake:
+        parser.error(str(mistake))
     if result is not None:
         result.show(PRINTED_ROWS, truncate=False)
 

@@ -14,7 +14,8 @@ _INTEGER = r"-?[0-9]+"
 _FRACTION = r"(?:\.[0-9]+)?"
 _EXPONENT = r"(?:[eE][-+]?[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MOMENT = rf"{_DAY}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]{_FRACTION})?"
+_TIME = rf"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]{_FRACTION}"
+_OFFSET = r"(?:Z|[-+][0-9]{2}(?::[0-9]{2})?)"
 
 
 def csv_fields(line: Column) -> Column:
@@ -26,34 +27,62 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
-def typed(text: Column, data_type: DataType, *, full_precision: bool = False) -> Column:
+def typed(text: Column, data_type: DataType) -> Column:
     """The value that a text stands for, or null if it does not fit the type.
 
     Numbers are digits with an optional minus and, for doubles, an optional fraction. Dates and
     timestamps are a real ``YYYY-MM-DD``, optionally followed by a space or ``T`` and a real
     ``HH:MM:SS`` with an optional fraction. Dates drop the time. Timestamps are UTC and drop the
-    fraction. With ``full_precision``, timestamps keep it and doubles may have an exponent.
+    fraction.
     """
     match data_type:
         case StringType():
             return text
         case IntegralType():
-            pattern, value = _INTEGER, text.try_cast(data_type)
+            return _if_matches(text, _INTEGER, text.try_cast(data_type))
         case DoubleType():
-            pattern = _INTEGER + _FRACTION + (_EXPONENT if full_precision else "")
-            number = text.try_cast(data_type)
-            value = F.when(F.abs(number) < float("inf"), number)
+            return _if_matches(text, _INTEGER + _FRACTION, _finite(text))
         case DateType():
-            pattern, value = _MOMENT, text.try_cast(data_type)
+            return _if_matches(text, f"{_DAY}(?:{_TIME})?", text.try_cast(data_type))
         case TimestampType():
-            with_time = F.when(F.octet_length(text) == 10, F.concat(text, F.lit(" 00:00:00")))
-            moment = with_time.otherwise(text if full_precision else F.substring(text, 1, 19))
-            pattern, value = _MOMENT, F.concat(moment, F.lit("Z")).try_cast(data_type)
-        case _:
-            raise TypeError(f"Text cannot be read as {data_type.simpleString()}")
+            return _if_matches(text, f"{_DAY}(?:{_TIME})?", _in_utc(F.substring(text, 1, 19)))
+    raise TypeError(f"Text cannot be read as {data_type.simpleString()}")
+
+
+def typed_export(text: Column, data_type: DataType) -> Column:
+    """Like ``typed``, but also for the notations that data tools use when they export a table.
+
+    Integers may end in ``.0`` and doubles may have an exponent. Timestamps keep their fraction and
+    may end in an offset from UTC.
+    """
+    match data_type:
+        case IntegralType():
+            whole = F.substring_index(text, ".", 1).try_cast(data_type)
+            return _if_matches(text, rf"{_INTEGER}(?:\.0+)?", whole)
+        case DoubleType():
+            return _if_matches(text, _INTEGER + _FRACTION + _EXPONENT, _finite(text))
+        case TimestampType():
+            return F.coalesce(
+                _if_matches(text, f"{_DAY}(?:{_TIME})?", _in_utc(text)),
+                _if_matches(text, _DAY + _TIME + _OFFSET, text.try_cast(data_type)),
+            )
+    return typed(text, data_type)
+
+
+def _if_matches(text: Column, pattern: str, value: Column) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), value)
 
 
+def _finite(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _in_utc(moment: Column) -> Column:
+    ending = F.when(F.octet_length(moment) == len("YYYY-MM-DD"), " 00:00:00Z").otherwise("Z")
+    return F.concat(moment, ending).try_cast("timestamp")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kickstand.operators.aggregates import RECIPES
+from kickstand.operators.aggregates import RECIPES, built_on
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
 from kickstand.tables import Feed, Table
 
+log = logging.getLogger(__name__)
+
 
 def load_delivery(
     warehouse: Warehouse,
@@ -24,11 +27,13 @@ def load_delivery(
 
     A delivery that failed half-way can simply be loaded again.
     """
-    return warehouse.once(
+    ran = warehouse.once(
         f"deliveries-{feed.name}",
         delivery,
         lambda: add_batch(warehouse, feed, rows, f"delivery-{delivery}", aggregates),
     )
+    log.info("Delivery %s of %s %s", delivery, feed.name, "loaded" if ran else "had already been loaded")
+    return ran
 
 
 def add_batch(
@@ -42,11 +47,9 @@ def add_batch(
 
     By default that means every aggregate built on the fact. Adding a batch again changes nothing.
     """
-    if aggregates is None:
-        aggregates = [table for table, recipe in RECIPES.items() if feed.fact in recipe.facts]
     warehouse.put_batch(feed.fact, rows, batch)
     days = distinct_days(warehouse.read_batch(feed.fact, batch), feed.fact.date_column)
-    refresh_days(warehouse, aggregates, days)
+    refresh_days(warehouse, built_on(feed.fact) if aggregates is None else aggregates, days)
 
 
 def refresh_days(warehouse: Warehouse, aggregates: Iterable[Table], days: Collection[date]) -> None:

@@ -88,3 +88,8 @@ RECIPES = {
     tables.IDLE_HOURS: Recipe(idle_hours, (tables.SNAPSHOTS.fact,)),
     tables.MARKET_SUMMARY: Recipe(market_summary, (tables.RIDES.fact, tables.REPAIRS.fact)),
 }
+
+
+def built_on(fact: Table) -> list[Table]:
+    """The aggregates that change when a fact does."""
+    return [table for table, recipe in RECIPES.items() if fact in recipe.facts]

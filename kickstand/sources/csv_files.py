@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kickstand.functions.text import typed
+from kickstand.functions.text import typed_export
 from kickstand.sources import files
 
 _DIALECT = {
@@ -92,5 +92,5 @@ def _checked(text: Column, field: StructField, path: str) -> Column:
         F.lit(field.dataType.simpleString()),
         F.coalesce(text, F.lit("")),
     )
-    value = F.coalesce(typed(text, field.dataType, full_precision=True), F.raise_error(problem))
+    value = F.coalesce(typed_export(text, field.dataType), F.raise_error(problem))
     return (F.when(text != "", value) if field.nullable else value).alias(field.name)

@@ -1,7 +1,7 @@
-"""Streams that add arriving rides to the ride fact.
+"""Streams that add arriving rows to a fact table, on top of whatever batch loads have stored.
 
-The two jobs are alternatives. They share one checkpoint, so only one of them can run on a
-warehouse at a time and no ride is loaded by both.
+Jobs that feed the same fact share one checkpoint. Only one of them can run on a warehouse at a
+time, and no row is loaded by both.
 """
 
 from __future__ import annotations
@@ -15,32 +15,36 @@ from pyspark.sql.streaming import StreamingQuery
 from kickstand.functions.exact import total
 from kickstand.functions.rules import lacks_fare
 from kickstand.jobs.incremental_load import add_batch, refresh_days
+from kickstand.operators.aggregates import built_on
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
 from kickstand.streaming.plumbing import start
-from kickstand.tables import MARKET_SUMMARY, QUARANTINED_RIDES, RIDES, ZONE_KPI, Table
+from kickstand.tables import QUARANTINED_RIDES, RIDES, Feed, Table
 
 
 def keep_aggregates(
-    rides: DataFrame,
+    rows: DataFrame,
     warehouse: Warehouse,
     *,
-    aggregates: Sequence[Table] = (ZONE_KPI, MARKET_SUMMARY),
+    feed: Feed = RIDES,
+    aggregates: Sequence[Table] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store every arriving ride, repeats included, and keep the ride ``aggregates`` current.
+    """Store every arriving row of a feed, repeats included, and keep ``aggregates`` current.
 
-    The market summary's repair columns are 0 unless a batch load has stored that day's repairs.
+    By default that means every aggregate built on the feed. The market summary's repair columns
+    are 0 unless that day's repairs have been stored too.
     """
+    aggregates = built_on(feed.fact) if aggregates is None else aggregates
+    run_each(warehouse.spark, warehouse.create, aggregates)
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        add_batch(warehouse, RIDES, arrived, batch, aggregates)
+        add_batch(warehouse, feed, arrived, batch, aggregates)
 
-    run_each(warehouse.spark, warehouse.create, aggregates)
-    return start(rides, warehouse, RIDES.name, handle, every)
+    return start(rows, warehouse, feed.name, handle, every)
 
 
-def ingest(
+def ingest_rides(
     rides: DataFrame, warehouse: Warehouse, *, aggregates: Sequence[Table] = (), every: str | None = None
 ) -> StreamingQuery:
     """Store each distinct ride record once, quarantining those with a null or zero fare.

@@ -1,4 +1,7 @@
-"""Streams that follow the fleet: its idleness, its last known state and where to rebalance it."""
+"""Streams that follow the fleet: its idleness, its last known state and where to rebalance it.
+
+They store no facts. Each keeps tables of its own, which cover exactly the rows that it has read.
+"""
 
 from __future__ import annotations
 
@@ -13,17 +16,14 @@ from kickstand.functions.rules import is_idle
 from kickstand.operators import aggregates, rebalancing, versions
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming.plumbing import start, start_upserting
-from kickstand.tables import FLEET_STATE, IDLE_HOURS, LIVE_SCORES, ZONE_ACTIVITY
+from kickstand.tables import FLEET_STATE, LIVE_IDLE_HOURS, LIVE_SCORES, ZONE_ACTIVITY
 
 
 def keep_idle_hours(
     snapshots: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily idle share and battery level of every zone current.
-
-    The totals cover what this stream has read, so it must be the only source of their days.
-    """
-    return start_upserting(aggregates.idle_hours(snapshots), warehouse, IDLE_HOURS, every)
+    """Keep the daily idle share and battery level of every zone current, from running counts."""
+    return start_upserting(aggregates.idle_hours(snapshots), warehouse, LIVE_IDLE_HOURS, every)
 
 
 def keep_fleet_state(

@@ -7,7 +7,7 @@ booking day, which need not be the day of its timestamp. Timestamps are UTC.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql.types import (
@@ -341,6 +341,8 @@ FLEET_STATE = Table(
     ),
 )
 
+LIVE_IDLE_HOURS = replace(IDLE_HOURS, name="live_idle_hours")
+
 ZONE_ACTIVITY = Table(
     "zone_activity",
     (
@@ -407,6 +409,7 @@ SIDE_TABLES = (
     QUARANTINED_RIDES,
     RIDER_SKETCHES,
     FLEET_STATE,
+    LIVE_IDLE_HOURS,
     ZONE_ACTIVITY,
     LIVE_SCORES,
     REPAIR_COUNTS,

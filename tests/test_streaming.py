@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kickstand import tables
 from kickstand.dataset import open_dataset
+from kickstand.jobs import daily_load
 from kickstand.operators import aggregates, anomalies, rebalancing
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming import fleet, repairs, rides
+from kickstand.streaming import facts, fleet, repairs
 from kickstand.streaming.plumbing import MAX_STATE_PARTITIONS, arrivals
 from kickstand.tables import REPAIRS, RIDES, SNAPSHOTS
 from tests.builders import TODAY, day, repair, ride, snapshot
@@ -75,17 +76,27 @@ def data(spark, awkward_folder):
 
 
 def test_ride_aggregates(harness, data, frames):
-    stream = harness(rides.keep_aggregates, RIDES)
+    stream = harness(facts.keep_aggregates, RIDES)
     for (so_far,) in stream.halves_of(data):
         summary = aggregates.market_summary(so_far, frames.repairs())
         assert_rows(stream.warehouse.read(tables.ZONE_KPI), aggregates.zone_kpi(so_far))
         assert_rows(stream.warehouse.read(tables.MARKET_SUMMARY), summary)
 
 
+def test_streamed_snapshots_add_to_those_of_a_batch_load(harness, frames):
+    stream = harness(partial(facts.keep_aggregates, feed=SNAPSHOTS), SNAPSHOTS)
+    daily_load.publish_facts(stream.warehouse, {SNAPSHOTS: frames.snapshots([snapshot()] * 3)})
+    stream.deliver(SNAPSHOTS, frames.snapshots([snapshot(status="ride")]))
+    stream.catch_up()
+    assert values(
+        stream.warehouse.read(tables.IDLE_HOURS), "total_snapshots", "idle_hours_pct"
+    ) == [(4, 0.75)]
+
+
 def test_idle_hours(harness, data):
     stream = harness(fleet.keep_idle_hours, SNAPSHOTS)
     for (so_far,) in stream.halves_of(data):
-        assert_rows(stream.warehouse.read(tables.IDLE_HOURS), aggregates.idle_hours(so_far))
+        assert_rows(stream.warehouse.read(tables.LIVE_IDLE_HOURS), aggregates.idle_hours(so_far))
 
 
 def test_fleet_state(harness, data):
@@ -127,7 +138,7 @@ def test_a_late_repair_withdraws_an_alert_two_weeks_later(harness, data, frames)
 
 
 def test_ingest_stores_each_record_once(harness, data):
-    stream = harness(rides.ingest, RIDES)
+    stream = harness(facts.ingest_rides, RIDES)
     for (so_far,) in stream.halves_of(data):
         quarantined = stream.warehouse.read(tables.QUARANTINED_RIDES).drop("reason")
         assert_rows(stream.warehouse.read(RIDES.fact), so_far.where("fare_usd <> 0").distinct())
@@ -135,13 +146,13 @@ def test_ingest_stores_each_record_once(harness, data):
 
 
 def test_ingest_drops_redeliveries_but_keeps_corrections(harness, frames):
-    stream = harness(partial(rides.ingest, aggregates=[tables.ZONE_KPI]), RIDES)
+    stream = harness(partial(facts.ingest_rides, aggregates=[tables.ZONE_KPI]), RIDES)
     sent = [ride(user_id=None), ride(fare_usd=None), ride(fare_usd=0.0)]
     stream.deliver(RIDES, frames.rides(sent).coalesce(1))
     stream.deliver(RIDES, frames.rides([*sent, ride(user_id=None, fare_usd=-0.5)]).coalesce(1))
     stream.catch_up(max_files=1)
 
-    assert values(rides.ingest_totals(stream.warehouse)) == [(TODAY, 1, 2, 2, 1.5)]
+    assert values(facts.ingest_totals(stream.warehouse)) == [(TODAY, 1, 2, 2, 1.5)]
     assert values(stream.warehouse.read(tables.ZONE_KPI), "ride_count") == [(2,)]
     assert_rows(
         stream.warehouse.read(tables.QUARANTINED_RIDES).select("reason"), [("null fare",), ("zero fare",)]
@@ -159,6 +170,6 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(stream.warehouse.read(tables.IDLE_HOURS), "idle_hours_pct") == [(0.5,)]
+    assert values(stream.warehouse.read(tables.LIVE_IDLE_HOURS), "idle_hours_pct") == [(0.5,)]
     assert query.lastProgress.stateOperators[0].numShufflePartitions <= MAX_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kickstand.functions.text import csv_fields, typed
+from kickstand.functions.text import csv_fields, typed, typed_export
 from kickstand.tables import DATE, DOUBLE, INT, LONG, TIMESTAMP
 from tests.compare import column
 
@@ -20,9 +20,9 @@ def split(frames, lines):
     return column(frames.of("line string", [(line,) for line in lines]), csv_fields(F.col("line")))
 
 
-def parse(frames, texts, data_type, **options):
+def parse(frames, texts, data_type, parser=typed):
     rows = frames.of("text string", [(text,) for text in texts])
-    return column(rows, typed(F.col("text"), data_type, **options))
+    return column(rows, parser(F.col("text"), data_type))
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -76,8 +76,9 @@ def test_other_text_is_null(frames, data_type, texts):
     assert parse(frames, texts, data_type) == [None] * len(texts)
 
 
-def test_full_precision_keeps_fractions_and_allows_exponents(frames):
-    assert parse(frames, ["1.0E-4"], DOUBLE, full_precision=True) == [0.0001]
-    assert parse(frames, ["2025-01-31 01:02:03.25"], TIMESTAMP, full_precision=True) == [
-        datetime(2025, 1, 31, 1, 2, 3, 250_000, tzinfo=timezone.utc)
-    ]
+def test_exports_may_use_the_notations_of_data_tools(frames):
+    assert parse(frames, ["1.0E-4", "1e999", "NaN"], DOUBLE, typed_export) == [0.0001, None, None]
+    assert parse(frames, ["327.0", "-4", "327.5", "327."], LONG, typed_export) == [327, -4, None, None]
+    same_moment = ["2025-01-31 01:02:03.25", "2025-01-31T01:02:03.25Z", "2025-01-31 06:32:03.250+05:30"]
+    expected = datetime(2025, 1, 31, 1, 2, 3, 250_000, tzinfo=timezone.utc)
+    assert parse(frames, [*same_moment, "2025-01-31Z"], TIMESTAMP, typed_export) == [expected] * 3 + [None]
