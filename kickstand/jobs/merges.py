@@ -21,7 +21,11 @@ def merge_rides(warehouse: Warehouse, delivered_rides: DataFrame) -> list[date]:
     repeating a merge completes an interrupted one or writes nothing.
     """
     warehouse.create(CURRENT_RIDES)
-    offered = delivered_rides.select(CURRENT_RIDES.columns)
+    offered, own_month = delivered_rides.select(CURRENT_RIDES.columns), F.trunc("ride_date", "month")
+    if warehouse.read(CURRENT_RIDES).isEmpty():
+        warehouse.replace(CURRENT_RIDES, versions.latest(offered, "ride_id"))
+        return distinct_days(warehouse.read(CURRENT_RIDES), own_month)
+
     offered_ids = offered.select("ride_id").distinct()
     # Only ids and dates are read from the whole table; full rows, from the days that have a match.
     known = warehouse.read(CURRENT_RIDES).join(offered_ids, "ride_id", "left_semi")
@@ -29,8 +33,7 @@ def merge_rides(warehouse: Warehouse, delivered_rides: DataFrame) -> list[date]:
     rivals = rivals.join(offered_ids, "ride_id", "left_semi")
 
     changes = scratch.stored(_changes(rivals, offered), "ride-changes")
-    month = F.explode(F.array_append("stored_months", F.trunc("ride_date", "month"))).alias("month")
-    months = distinct_days(changes.select(month), "month")
+    months = distinct_days(changes, F.explode(F.array_append("stored_months", own_month)))
 
     def merged(held: DataFrame) -> DataFrame:
         return held.join(changes, "ride_id", "left_anti").unionByName(changes.drop("stored_months"))

@@ -215,7 +215,7 @@ class Warehouse:
         return self.spark.range(0).selectExpr(*nulls)
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
+def distinct_days(rows: DataFrame, column: Column | str) -> list[date]:
     """The dates that occur in a column. The calendar bounds their number, whatever the row count."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
