@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import tables
 from kickstand.dataset import open_dataset
-from kickstand.jobs import anomaly_detection, daily_load, incremental_load, setup, weekly_report
+from kickstand.jobs import anomaly_detection, daily_load, incremental_load, landing_load, setup, weekly_report
 from kickstand.operators.aggregates import built_on
 from kickstand.operators.anomalies import STANDARD, Sensitivity
 from kickstand.parameters import ParameterError, Parameters
@@ -40,6 +40,7 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or in the process's own, and print the start of its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -80,6 +81,17 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the staging tables with the sound deliveries in a table of landed text lines."""
+    lines = spark.read.schema(tables.LANDING_LINES.schema).parquet(options.lines)
+    return landing_load.stage_deliveries(lines, Warehouse(spark, options.warehouse))
+
+
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the facts and aggregates with what is staged, and check the result."""
+    return daily_load.load(Warehouse(spark, options.warehouse), records={}, strict=options.strict)
+
+
 def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Print the row count and a control total of every loaded table."""
     return daily_load.control_totals(Warehouse(spark, options.warehouse))
@@ -155,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (load, add):
         loader.add_argument("raw", help="the folder of delivered CSV files")
         loader.add_argument("--multiline", action="store_true", help="text may hold line breaks")
-    load.add_argument("--strict", action="store_true", help="fail on any quality finding")
+    command("stage", _stage).add_argument("lines", help="a Parquet table of landed lines")
+    for publisher in (load, command("publish", _publish)):
+        publisher.add_argument("--strict", action="store_true", help="fail on any quality finding")
     load.add_argument("--run-id", help="reuse it to resume a failed run at the failed stage")
     add.add_argument("--delivery", required=True, help="its name; each name is loaded only once")
 

@@ -13,6 +13,7 @@ DAY = timedelta(days=1)
 
 
 def micros(length: timedelta) -> int:
+    """A length of time in whole microseconds."""
     return length // timedelta(microseconds=1)
 
 
@@ -22,10 +23,12 @@ def time_slot(instant: Column | str, length: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The hour of an instant in UTC, from 0 to 23."""
     return F.pmod(time_slot(instant, HOUR), F.lit(24)).cast("int")
 
 
@@ -35,10 +38,12 @@ def local_weekday(instant: Column | str, timezone: Column) -> Column:
 
 
 def local_hour(instant: Column | str, timezone: Column) -> Column:
+    """The hour on a time zone's clock, from 0 to 23."""
     return utc_hour(F.from_utc_timestamp(instant, timezone))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The time between two instants in hours, unrounded."""
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(HOUR)
 
 

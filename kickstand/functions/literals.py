@@ -18,6 +18,7 @@ def one_of(expression: str, values: Collection[int | date]) -> Column:
 
 
 def long_array(values: Collection[int]) -> Column:
+    """A constant array of 64-bit integers."""
     return F.expr(f"CAST(array({_listed(values)}) AS ARRAY<BIGINT>)")
 
 

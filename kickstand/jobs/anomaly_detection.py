@@ -95,6 +95,7 @@ def rescore(
 
 
 def digest_folder(warehouse: Warehouse) -> str:
+    """Where the daily job keeps a warehouse's digest."""
     return files.join(warehouse.root, "anomaly_digest")
 
 

@@ -69,8 +69,9 @@ def load(
 ) -> DataFrame:
     """Run the stages in order on typed rows, stopping at the first that fails.
 
-    Calling again with the same ``run_id`` resumes at that stage. The checks come after publishing,
-    so a ``strict`` run that fails them has still replaced the tables.
+    Calling again with the same ``run_id`` resumes at that stage. A feed without ``records`` is
+    published from what is already staged. The checks come after publishing, so a ``strict`` run
+    that fails them has still replaced the tables.
     """
     stages = {
         "dimensions": lambda: warehouse.replace_each(dimensions or {}),
@@ -119,13 +120,16 @@ def reload_dimensions(
 
 
 def stage(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Replace the staging tables, and return their row counts. Rows may carry a ``delivery_id``."""
+    """Replace the staging tables of the given feeds, and return the row counts of all three.
+
+    Rows may carry the ``delivery_id`` that brought them.
+    """
 
     def traced(rows: DataFrame) -> DataFrame:
         return rows if "delivery_id" in rows.columns else rows.withColumn("delivery_id", F.lit(None))
 
     warehouse.replace_each({feed.staging: traced(rows) for feed, rows in records.items()})
-    return setup.table_sizes(warehouse, [feed.staging for feed in records])
+    return setup.table_sizes(warehouse, [feed.staging for feed in tables.FEEDS])
 
 
 def publish_facts(warehouse: Warehouse, staged: Mapping[Feed, DataFrame] | None = None) -> None:

@@ -33,6 +33,7 @@ def run(
 
 
 def write_all(data: Dataset, output_folder: files.Location, params: Parameters) -> dict[str, DataFrame]:
+    """Write the three parts side by side, and return each as it was saved."""
     writers = {
         "market_summary": write_market_summary,
         "zone_heatmap": write_zone_heatmap,
@@ -43,10 +44,12 @@ def write_all(data: Dataset, output_folder: files.Location, params: Parameters)
 
 
 def market_summary(data: Dataset, params: Parameters) -> DataFrame:
+    """One row per city for the report period."""
     return reports.city_summary(data.market_summary(params.report_period), data.markets())
 
 
 def zone_heatmap(data: Dataset, params: Parameters) -> DataFrame:
+    """The top zones of the country ``market_code`` for the report period."""
     zone_days = in_country(data.zone_kpi(params.report_period), data.markets(), params.market_code)
     return reports.zone_heatmap(zone_days, data.zones())
 
@@ -63,14 +66,17 @@ def zone_priorities(data: Dataset, params: Parameters, countries: Sequence[str])
 
 
 def crew_lists(data: Dataset, params: Parameters, countries: Sequence[str]) -> DataFrame:
+    """The field teams' view of ``zone_priorities``."""
     return rebalancing.crew_lists(zone_priorities(data, params, countries), data.markets())
 
 
 def write_market_summary(data: Dataset, output_folder: files.Location, params: Parameters) -> DataFrame:
+    """Save the market summary, and return it as saved."""
     return _save(market_summary(data, params), _path(output_folder, params, "market_summary"))
 
 
 def write_zone_heatmap(data: Dataset, output_folder: files.Location, params: Parameters) -> DataFrame:
+    """Save the heatmap under its country's code, and return it as saved."""
     name = f"zone_heatmap_{params.market_code}"
     return _save(zone_heatmap(data, params), _path(output_folder, params, name))
 

@@ -16,6 +16,7 @@ ZONE_CENTRE = ("center_lat", "center_lon")
 
 
 def markets_of(markets: DataFrame, *countries: str) -> DataFrame:
+    """The markets of some countries."""
     return markets.where(F.col("country_code").isin(list(countries)))
 
 
@@ -25,14 +26,17 @@ def in_country(rows: DataFrame, markets: DataFrame, country: str) -> DataFrame:
 
 
 def in_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """The rows whose ``market_id`` occurs in ``markets``."""
     return rows.join(broadcast_if_small(markets.select("market_id")), "market_id", "left_semi")
 
 
 def with_market(rows: DataFrame, markets: DataFrame, *columns: str) -> DataFrame:
+    """Rows with some columns of their market."""
     return rows.join(broadcast_if_small(markets.select("market_id", *columns)), "market_id")
 
 
 def with_city(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Rows with their market's country and city."""
     return with_market(rows, markets, *CITY)
 
 

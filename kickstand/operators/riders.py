@@ -71,6 +71,7 @@ def lapsed_by_segment(
         .agg(F.datediff(F.lit(as_of), F.max("ride_date")).alias("days"))
         .where(F.col("days") >= inactive_days)
     )
+    # This window sees one row per segment.
     everyone = F.sum("user_count").over(Window.partitionBy())
     return (
         lapsed.join(users.select("user_id", "segment"), "user_id")

@@ -8,7 +8,7 @@ from kickstand.jobs.quality_gate import QualityError
 from kickstand.plans import business, finance, monitoring, reporting
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
-from tests.builders import day, market, repair, ride, snapshot, write_csv
+from tests.builders import csv_line, day, landed, market, repair, ride, snapshot, write_csv
 from tests.compare import assert_matches_sql, column, query_extract, values
 
 
@@ -85,6 +85,22 @@ def test_query_sql_and_report_print_and_save_their_results(spark, loaded, awkwar
     assert (tmp_path / "report_date=2025-03-16" / "zone_heatmap_XB").is_dir()
 
 
+def test_landed_lines_are_staged_and_published(frames, tmp_path, warehouse):
+    lines = []
+    for feed, row in zip(tables.FEEDS, (ride(), snapshot(), repair())):
+        lines += landed(1, feed.file_name, ",".join(feed.fact.columns), csv_line(row, feed.fact.columns))
+    frames.lines(lines).write.parquet(str(tmp_path / "lines"))
+    run("stage", warehouse.root, tmp_path / "lines")
+    run("publish", warehouse.root, "--strict")
+    assert values(warehouse.read(tables.MARKET_SUMMARY), "total_rides", "maintenance_events") == [(1, 1)]
+
+
+def test_a_mistyped_parameter_is_a_usage_error(loaded, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("query", loaded, "q08", "-p", "limt=3")
+    assert "Unknown parameter 'limt'" in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_and_stops(frames, tmp_path, warehouse):
     frames.snapshots([snapshot()]).write.parquet(str(tmp_path / "inbox" / "scooter_status"))
     run("stream", warehouse.root, tmp_path / "inbox", "fleet-state")
