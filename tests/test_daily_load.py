@@ -94,7 +94,7 @@ def test_parts_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
 
 @pytest.mark.parametrize(("multiline", "model"), [(False, "one line"), (True, "two\nlines")])
 def test_a_spreadsheet_export_is_read(spark, tmp_path, multiline, model):
-    text = f'﻿{",".join(SCOOTERS.columns)}\r\ns1,1,"{model}",400,2025-01-01\r\n\r\n'
+    text = f'\ufeff{",".join(SCOOTERS.columns)}\r\ns1,1,"{model}",400,2025-01-01\r\n\r\n'
     (tmp_path / "file.csv").write_bytes(text.encode())
     rows = csv_files.read_typed(spark, str(tmp_path / "file.csv"), SCOOTERS.fields, multiline=multiline)
     assert values(rows, "scooter_id", "model") == [("s1", model)]
