@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -66,6 +67,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if is_small(rows) else rows
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffle files when it ends, not at the next garbage collection.
+
+    A loop that stores the result of every pass then needs disk for one pass at a time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
