@@ -5,10 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.llm import decontamination, language, packing, quality, simhash, tokens
-from kickstand.llm.corpus import LANGUAGE_FOLD, QUALITY_FOLD, read_table, training_labels
+from kickstand.llm import (
+    chat,
+    decontamination,
+    extraction,
+    language,
+    packing,
+    quality,
+    simhash,
+    tokens,
+    toxicity,
+    urls,
+)
+from kickstand.llm.corpus import LANGUAGE_FOLD, QUALITY_FOLD, TOXICITY_FOLD, read_table, training_labels
+from kickstand.llm.neighbours import NeighbourIndex
 from kickstand.llm.positional_index import PositionalIndex
 
+# The crawl policy: which hosts and paths are taken or refused outright.
+URL_RULES = [
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+]
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those that are not ``held_out``."""
@@ -17,6 +38,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", LANGUAGE_FOLD.held_out(), "lang_pred", "score")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     index = PositionalIndex.build(read_table(spark, folder, "documents"))
@@ -30,12 +57,38 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extraction.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of those that are not ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, folder, "toxic", TOXICITY_FOLD))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", TOXICITY_FOLD.held_out(), "score", _predicted(toxicity.TOXIC_FROM))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that is not a snapshot or copy of another, in ChatML."""
+    return chat.format_chats(read_table(spark, folder, "conversations"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document in hexadecimal, and its group of near-duplicates within four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, distance=4)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page. The URLs that a rule fits are the labelled examples for all others."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = urls.judge_urls(pages, URL_RULES, urls.fit_url_model(urls.apply_rules(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = tokens.token_pieces(read_table(spark, folder, "documents"), capacity=2048, end_id=0)
