@@ -103,10 +103,10 @@ def _sorted_events(state: DataFrame, longest: int) -> DataFrame:
     """Range-sort pieces and gaps, and store them with their ``position`` in that order.
 
     A gap is offered in as many slots as it holds of the longest waiting piece, so that short pieces
-    need not enter a sequence one pass at a time.
+    need not enter a sequence one pass at a time. Its slots sort together, so it fills before its equals.
     """
     slots = F.when(F.col("kind") == _GAP, F.greatest(F.floor(F.col("size") / longest), F.lit(1))).otherwise(1)
-    order = [F.desc("size"), "kind", "slot", "id"]
+    order = [F.desc("size"), "kind", "id", "slot"]
     events = (
         state.select("kind", "id", "size", F.explode(F.sequence(F.lit(1), slots)).alias("slot"))
         .repartitionByRange(*order)
