@@ -42,7 +42,7 @@ class QualityModel:
     def predict(self, texts: list[bytes]) -> pa.Array:
         features, bag_sizes = passage_features(texts, self.passage_words)
         logits = GatedAttention(self.weights, (features - self.centre) / self.scale, bag_sizes).logits
-        return pa.array(sigmoid(logits))
+        return pa.array(sigmoid(logits) * [bool(text.strip()) for text in texts])
 
 
 def fit_quality_model(
@@ -57,16 +57,20 @@ def fit_quality_model(
     """Learn from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``label``; 1 is good).
 
     The fit uses a sample of whole documents that ``sample`` bounds; see ``labelled_sample`` for nulls,
-    copies and ties. Without any labelled document, the model scores everything 0.5.
+    copies and ties. Without any labelled document, the model scores all words 0.5.
     """
+    random = np.random.default_rng(seed)
     texts, targets = labelled_sample(docs, labels, sample)
+    # Any stretch of a good text is good. Without such examples, a short text would look strange, and so bad.
+    excerpts = [_excerpt(random, text, passage_words) for text, target in zip(texts, targets) if target]
+    texts, targets = texts + excerpts, np.append(targets, np.ones(len(excerpts)))
+
     parts = slices([len(text) + 1 for text in texts], BATCH_BYTES)
     batches = [passage_features(batch, passage_words) for batch in [texts[part] for part in parts] or [[b""]]]
     features, bag_sizes = map(np.concatenate, zip(*batches))
     centre, scale = features.mean(0), features.std(0) + 0.1
     features, first_passage = (features - centre) / scale, offsets(bag_sizes)
 
-    random = np.random.default_rng(seed)
     weights = GatedAttention.initial_weights(random, features.shape[1], hidden)
     optimiser = Adam(weights, rate=0.01, decay=0.3)
     for _ in range(steps if texts else 0):
@@ -80,8 +84,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for better documents, judged from all passages of ``text``.
 
-    A null or empty text is scored as one passage without words. Every row is kept, repeated ones too,
-    and a column named ``score`` is replaced. Nothing is shuffled.
+    A text that is null, empty or blank scores 0. Every row is kept, repeated ones too, and a column
+    named ``score`` is replaced. Nothing is shuffled.
     """
     return docs.withColumn("score", per_text(model.predict, "double"))
 
@@ -167,6 +171,12 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
     return np.hstack(columns), bag_sizes
 
 
+def _excerpt(random: np.random.Generator, text: bytes, most_words: int) -> bytes:
+    words, size = text.split(b" "), int(most_words ** random.random())
+    start = random.integers(max(len(words) - size, 0) + 1)
+    return b" ".join(words[start : start + size])
+
+
 def _repetitions(words: Words, passage: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
     """Whether each word repeats the last word, a word of its passage, or three words of its text."""
     previous = np.where(position > 0, np.roll(words.hashes, 1), 0)
