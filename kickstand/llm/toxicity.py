@@ -28,6 +28,9 @@ _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_CLASS_AND_STEP = 12
 _EMBEDDING_RATE = 3.0
 
+# In training, this share of the windows is shown without word embeddings, so that characters have to do.
+_WORD_DROPOUT = 0.4
+
 # A word or n-gram gets an embedding if this many training texts use it; rarer ones invite rote learning.
 _LEAST_TEXTS = 3
 
@@ -107,7 +110,7 @@ def train(
     classes = [np.flatnonzero(targets == label) for label in np.unique(targets)]
     for _ in range(steps if texts else 0):
         batch = np.concatenate([random.choice(members, _TEXTS_PER_CLASS_AND_STEP) for members in classes])
-        optimiser.step(_Reading(model, [texts[index] for index in batch]).learn(targets[batch]))
+        optimiser.step(_Reading(model, [texts[index] for index in batch]).learn(targets[batch], random))
     return model
 
 
@@ -124,22 +127,26 @@ class _Reading:
         self._ngram_share = 1 / np.maximum(np.bincount(self._ngram_word, minlength=len(distinct)), 1)[:, None]
         self._vectors = self._embed()
 
-        cells, per_text = _windows(words.per_text, model.window, model.stride)
+        cells, counts = _windows(words.per_text, model.window, model.stride)
         self._windows = np.append(place, -1)[cells]
-        parts = range(0, per_text.sum(), _WINDOWS_AT_ONCE)
-        self.logits = np.concatenate([self._run(slice(at, at + _WINDOWS_AT_ONCE)).logits for at in parts])
-        by_text = np.lexsort((-self.logits, np.repeat(np.arange(len(texts)), per_text)))
-        self.worst = by_text[offsets(per_text)[:-1]]
+        parts = np.array_split(self._windows, -(-counts.sum() // _WINDOWS_AT_ONCE), axis=1)
+        self.logits = np.concatenate([self._logits(part) for part in parts])
+        by_text = np.lexsort((-self.logits, np.repeat(np.arange(len(texts)), counts)))
+        self.worst = by_text[offsets(counts)[:-1]]
         self.has_words = words.per_text > 0
 
-    def learn(self, targets: np.ndarray) -> Weights:
+    def learn(self, targets: np.ndarray, random: np.random.Generator) -> Weights:
         """Move the embeddings towards the texts' labels, and return the gradients for the network."""
-        network = self._run(self.worst, learning=True)
+        windows = self._windows[:, self.worst]
+        shown = np.ones((len(targets), self._vectors.shape[1]), np.float32)
+        shown[random.random(len(targets)) < _WORD_DROPOUT, : self._model.words.vectors.shape[1]] = 0
+        network = AttentiveGru(self._model.weights, self._vectors[windows] * shown, windows >= 0, learning=True)
         gradients, by_input = network.gradients((sigmoid(network.logits) - targets) / len(targets))
+
         by_vector = np.zeros(self._vectors.shape)
-        np.add.at(by_vector, self._windows[:, self.worst], by_input)
+        np.add.at(by_vector, windows, by_input * shown)
         by_word, by_ngrams = np.split(by_vector[:-1], 2, axis=1)
-        used = by_word.any(1)
+        used = by_ngrams.any(1)
         self._model.words.descend(self._word_rows[used], by_word[used])
         used = used[self._ngram_word]
         self._model.ngrams.descend(self._ngram_rows[used], (by_ngrams * self._ngram_share)[self._ngram_word[used]])
@@ -152,9 +159,8 @@ class _Reading:
         vectors = np.hstack([self._model.words.vectors[self._word_rows], sums * self._ngram_share], dtype=np.float32)
         return np.pad(vectors, [(0, 1), (0, 0)])
 
-    def _run(self, chosen: slice | np.ndarray, learning: bool = False) -> AttentiveGru:
-        windows = self._windows[:, chosen]
-        return AttentiveGru(self._model.weights, self._vectors.take(windows, axis=0), windows >= 0, learning)
+    def _logits(self, windows: np.ndarray) -> np.ndarray:
+        return AttentiveGru(self._model.weights, self._vectors.take(windows, axis=0), windows >= 0).logits
 
 
 def _windows(text_sizes: np.ndarray, window: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,10 +169,10 @@ def _windows(text_sizes: np.ndarray, window: int, stride: int) -> tuple[np.ndarr
     A text's last window ends with its last word, so only a text shorter than a window is padded.
     """
     last_start = np.maximum(text_sizes - window, 0)
-    per_text = -(-last_start // stride) + 1
-    text, number = expand(0, per_text)
+    counts = -(-last_start // stride) + 1
+    text, number = expand(0, counts)
     position = np.minimum(number * stride, last_start[text]) + np.arange(window)[:, None]
-    return np.where(position < text_sizes[text], offsets(text_sizes)[text] + position, -1), per_text
+    return np.where(position < text_sizes[text], offsets(text_sizes)[text] + position, -1), counts
 
 
 def _initial_embeddings(texts: list[bytes], targets: np.ndarray, width: int) -> list[Embeddings]:
