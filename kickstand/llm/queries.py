@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,5 +105,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", QUALITY_FOLD.held_out(), "score", _predicted(quality.ACCEPT_FROM))
 
 
+def sql_definition(name: str) -> str:
+    """The DuckDB statement for the query function of that name, where SQL can state its result."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
