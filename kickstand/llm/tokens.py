@@ -23,8 +23,9 @@ from kickstand.llm.texts import text_slices, utf8
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The larger a batch, the more of its words are repeats that need no encoding.
-_TOKENIZER_BATCH_BYTES = 12 * 2**20
-_WORD_BYTES_PER_CALL = 2**13
+_TOKENIZER_BATCH_BYTES = 2**24
+_WORDS_PER_RUN = 256
+_BYTES_PER_CALL = 2**13
 
 
 def default_tokenizer() -> Path:
@@ -50,8 +51,8 @@ def token_pieces(
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, without adding special tokens.
 
-    Plain byte-level BPE never merges across the space before a word. With such a tokenizer each distinct
-    word of a batch is encoded once, which is several times faster than encoding every text.
+    Plain byte-level BPE never merges across the edge of a word. With such a tokenizer each distinct word
+    of a batch is encoded once, which is several times faster than encoding every text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -69,21 +70,31 @@ class Encoder:
 
         text_bounds = offsets([len(text) for text in texts])
         data = np.frombuffer(b"".join(texts), np.uint8)
-        word_bounds = _word_bounds(data, text_bounds)
+        is_bound = _word_edges(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
         words = to_binaries(data, word_bounds).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         ends = ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return ids.flatten().to_numpy(), np.diff(ends)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words that keep their edge side by side are passed as one run of text."""
+        order = np.argsort(pc.starts_with(words, " ").to_numpy(zero_copy_only=False), kind="stable")
+        words = words.take(order)
         sizes = pc.binary_length(words).to_numpy()
-        words = words.view(pa.string())
-        calls = [self._ids(words[part].to_pylist()) for part in slices(sizes, _WORD_BYTES_PER_CALL)]
+        bounds = offsets(sizes)
+        data = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
+        joined = _word_edges(data)[bounds] & np.append(sizes > 1, False) & np.append(False, sizes > 1)
+        joined[::_WORDS_PER_RUN] = False
+        runs = to_binaries(data, bounds[~joined]).view(pa.string())
+        calls = [self._ids(runs[part].to_pylist()) for part in slices(np.diff(bounds[~joined]), _BYTES_PER_CALL)]
         ids = np.concatenate([np.empty(0, np.uint32), *calls])
-        return to_lists(ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), offsets(sizes))))
+        per_word = np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds))
+        return to_lists(ids, per_word).take(np.argsort(order))
 
-    def _ids(self, words: list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+    def _ids(self, runs: list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
 
@@ -98,7 +109,8 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<\S+>", token["content"]) for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(not re.fullmatch(r"<[\w|]+>", token["content"]) for token in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
@@ -106,18 +118,22 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces that follow a visible ASCII character or precede a-z.
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each place from before the first byte to after the last, whether a cut there changes no token.
 
-    Any other space may be part of a run of white space, which has to be encoded in one piece.
+    That is so before a space next to a word, after a word's last letter, and after a lone line break.
+    Other white space may be part of a run, which has to be encoded in one piece.
     """
-    is_bound = np.zeros(len(data) + 1, bool)
-    before, after = data[:-2], data[2:]
-    after_visible = (before > ord(" ")) & (before <= ord("~"))
-    before_letter = (after >= ord("a")) & (after <= ord("z"))
-    is_bound[1 : len(before) + 1] = (data[1:-1] == ord(" ")) & (after_visible | before_letter)
-    is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
+    before, at, after = data[:-2], data[1:-1], data[2:]
+
+    def within(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return (values >= ord(first)) & (values <= ord(last))
+
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1 : len(at) + 1] = (at == ord(" ")) & (within(before, "!", "~") | within(after, "a", "z"))
+    edges[1 : len(at) + 1] |= within(before, "a", "z") & within(at, "\t", "/")
+    edges[2 : len(at) + 2] |= within(before, "!", "~") & (at == ord("\n")) & within(after, "A", "Z")
+    return edges
 
 
 def _pieces(
