@@ -7,30 +7,27 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.literals import one_of
 from kickstand.models import logistic
 from kickstand.operators.riders import identified
-from kickstand.periods import Period
 from kickstand.sources.scratch import checkpointed
 
 ACTIVE_DAYS = 28
 HORIZON_DAYS = 14
-TRAINING_WEEKS = 3
 
 
-def period_read(cutoff: date) -> Period:
-    """The ride dates that ``predict`` uses."""
-    oldest = min(logistic.origins(cutoff, HORIZON_DAYS, TRAINING_WEEKS))
-    return Period(oldest, cutoff + timedelta(days=HORIZON_DAYS)).with_history(ACTIVE_DAYS - 1)
-
-
-def predict(rides: DataFrame, cutoff: date) -> DataFrame:
+def predict(rides: DataFrame, cutoff: date, training_weeks: int | None = None) -> DataFrame:
     """The ``churn_probability`` of every rider who rode in the 28 days up to ``cutoff``.
 
     The model weighs how long a rider has been away against how often they used to ride. It learns
     from rides up to the cutoff only. Later rides, where there are any, just fill in ``churned`` so
     that the predictions can be judged.
+
+    Every week with 28 days of rides before it supplies examples, or only the latest ``training_weeks``.
     """
-    activity = checkpointed(_activity(rides, logistic.origins(cutoff, HORIZON_DAYS, TRAINING_WEEKS)))
+    first_day = rides.agg(F.min("ride_date")).first()[0] or cutoff
+    origins = logistic.origins(cutoff, HORIZON_DAYS, first_day + timedelta(days=ACTIVE_DAYS - 1), training_weeks)
+    activity = checkpointed(_activity(rides, origins))
     away, days_ridden = F.col("days_since_last_ride"), F.col("days_ridden")
     pace = days_ridden / (F.col("days_since_first_ride") - away + 7)
     features = {"away": away, "regularity": F.log(days_ridden), "missed": F.log1p(away * pace)}
@@ -44,13 +41,16 @@ def _activity(rides: DataFrame, origins: list[date]) -> DataFrame:
     """For each origin and rider active at it: their recent riding, and whether they then stopped."""
     age = F.col("age")
     recent = age >= 0
+    first_origin = logistic.week_ending(F.date_sub("ride_date", HORIZON_DAYS), max(origins))
+    weeks_on = F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS + ACTIVE_DAYS - 1), F.lit(7)))
     return (
         identified(rides)
         .groupBy("user_id", "ride_date")
         .agg(F.count("*").alias("rides"))
-        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("days_on", weeks_on)
+        .withColumn("origin", F.date_add(first_origin, "days_on"))
         .withColumn("age", F.datediff("origin", "ride_date"))
-        .where(age.between(-HORIZON_DAYS, ACTIVE_DAYS - 1))
+        .where(one_of("origin", origins) & (age < ACTIVE_DAYS))
         .groupBy("user_id", "origin")
         .agg(
             F.sum(F.when(recent, F.col("rides"))).alias("recent_rides"),

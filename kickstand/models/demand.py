@@ -55,9 +55,9 @@ def forecast(demand: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def backtest(rides: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:
+def backtest(zone_kpi: DataFrame, zones: DataFrame, cutoff: date) -> DataFrame:
     """The ``forecast`` beside what really happened, and beside simply repeating the week before."""
-    demand = checkpointed(daily_demand(rides))
+    demand = checkpointed(daily_demand(zone_kpi))
     zone_day = ["zone_id", "forecast_date"]
     a_week_on = demand.withColumn("ride_date", F.date_add("ride_date", 7))
     return (

@@ -1,18 +1,21 @@
-"""How strongly rides respond to a lever, from each market's own history and a prior belief."""
+"""How strongly rides respond to a lever, from the history of all markets and a prior belief."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A measurement needs this many comparisons, and this share of the lever's variance to be real.
-_LEAST_FREEDOM = 10
-_LEAST_REAL_SHARE = 0.5
+from kickstand.sources.scratch import stored
+
 _NEGLIGIBLE = 1e-12
 
+# Movement of the lever, and disagreement between markets, count from about this many standard errors.
+_DOUBT = 3.0
+
 
 @dataclass(frozen=True)
 class Belief:
@@ -31,13 +34,35 @@ def with_elasticity(
 
     ``observations`` has ``log_lever``, ``log_rides`` and ``lever_variance``, the sampling variance
     of the first. Only observations that are ``alike`` in some columns are compared with each other
-    (a fixed-effects regression), and the lever's sampling noise is not mistaken for real movement.
-    That gives ``measured_elasticity``, which is null where the lever hardly moved.
+    (a fixed-effects regression). That gives each market's ``measured_elasticity``, which is null only
+    if its lever moved no more than by chance.
 
-    ``elasticity`` and its standard ``elasticity_error`` weigh the measurement against the prior by
-    their precision, and ``data_weight`` is the measurement's share from 0 to 1. History is not an
-    experiment: treat the result as an estimate.
+    Every measurement counts by its precision, however small. Together they update the prior to a pooled
+    value, and a market's ``elasticity`` departs from that only as far as markets really differ (random
+    effects, after DerSimonian and Laird, 1986). ``elasticity_error`` is its standard error, and
+    ``data_weight`` the share of it, from 0 to 1, that is owed to data and not to the prior. History is
+    not an experiment: treat the result as an estimate.
     """
+    measured = stored(_measurements(observations, alike), "elasticities")
+    value, between = F.coalesce("measured_elasticity", F.lit(0.0)), _variance_between_markets(measured)
+    precision = F.coalesce("precision", F.lit(0.0))
+    weight = precision / (1 + precision * between)
+    evidence, weighted_sum = measured.agg(F.sum(weight), F.sum(weight * value)).first()
+    pooled_precision = prior.spread**-2 + (evidence or 0)
+    pooled = (prior.spread**-2 * prior.value + (weighted_sum or 0)) / pooled_precision
+
+    borrowed = 1 - weight * between
+    blended = borrowed * pooled + (1 - borrowed) * value
+    estimates = {
+        "data_weight": 1 - borrowed * prior.spread**-2 / pooled_precision,
+        "elasticity": F.least(F.greatest(blended, F.lit(prior.lowest)), F.lit(prior.highest)),
+        "elasticity_error": F.sqrt(borrowed * between + borrowed * borrowed / pooled_precision),
+    }
+    return markets.join(measured, "market_id", "left").withColumns(estimates).drop("precision")
+
+
+def _measurements(observations: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Each market's ``measured_elasticity`` and its ``precision``, which fades to 0 with the evidence."""
     pair = ("log_rides", "log_lever")
     comparisons = F.greatest(F.regr_count(*pair) - 1, F.lit(0))
     within = observations.groupBy("market_id", *alike).agg(
@@ -47,26 +72,24 @@ def with_elasticity(
         (F.avg("lever_variance") * comparisons).alias("xx_by_chance"),
         comparisons.alias("freedom"),
     )
-    xx, xy, yy, freedom = F.sum("xx"), F.sum("xy"), F.sum("yy"), F.sum("freedom") - 1
-    movement = xx - F.sum("xx_by_chance")
-    informative = (movement > xx * _LEAST_REAL_SHARE + _NEGLIGIBLE) & (freedom >= _LEAST_FREEDOM)
-    unexplained = F.greatest((yy - xy * xy / xx) / freedom, F.lit(_NEGLIGIBLE))
-    measured = within.groupBy("market_id").agg(
-        F.when(informative, xy / movement).alias("measured_elasticity"),
-        F.when(informative, movement * movement / (xx * unexplained)).alias("precision"),
+    sums = within.groupBy("market_id").agg(*(F.sum(name).alias(name) for name in within.columns[-5:]))
+    xx, xy, yy, by_chance, freedom = (F.col(name) for name in sums.columns[1:])
+    movement = xx - by_chance
+    credibility = movement**2 / (movement**2 + (_DOUBT * by_chance) ** 2 * 2 / freedom)
+    unexplained = F.greatest(yy - xy * xy / xx, F.lit(_NEGLIGIBLE))
+    # The slope follows Student's t, whose variance grows without bound as the comparisons become few.
+    precision = (credibility * movement) ** 2 / xx * F.greatest(freedom - 3, F.lit(0)) / unexplained
+    return sums.where(movement > _NEGLIGIBLE).select(
+        "market_id", (xy / movement).alias("measured_elasticity"), precision.alias("precision")
     )
 
-    precision, weight = F.coalesce("precision", F.lit(0.0)), F.col("data_weight")
-    combined_precision = precision + prior.spread**-2
-    blended = weight * F.coalesce("measured_elasticity", F.lit(0.0)) + (1 - weight) * prior.value
-    return (
-        markets.join(measured, "market_id", "left")
-        .withColumn("data_weight", precision / combined_precision)
-        .withColumns(
-            {
-                "elasticity": F.least(F.greatest(blended, F.lit(prior.lowest)), F.lit(prior.highest)),
-                "elasticity_error": 1 / F.sqrt(combined_precision),
-            }
-        )
-        .drop("precision")
-    )
+
+def _variance_between_markets(measured: DataFrame) -> float:
+    """How much more the measurements differ than their precisions explain."""
+    value, precision = F.col("measured_elasticity"), F.col("precision")
+    sums = [F.sum(term) for term in (precision, precision**2, precision * value, precision * value**2)]
+    count, total, squares, first, second = measured.where(precision > 0).agg(F.count("*"), *sums).first()
+    if count < 2:
+        return 0.0
+    excess = second - first**2 / total - (count - 1) - _DOUBT * math.sqrt(2 * (count - 1))
+    return max(excess, 0.0) / max(total - squares / total, _NEGLIGIBLE)

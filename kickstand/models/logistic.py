@@ -16,23 +16,31 @@ FEATURE_PLACES = 2
 PROBABILITY_PLACES = 6
 
 
-def origins(cutoff: date, horizon_days: int, training_weeks: int) -> list[date]:
-    """The cutoff, followed by earlier dates a week apart whose outcomes were known by the cutoff."""
+def origins(cutoff: date, horizon_days: int, earliest: date, training_weeks: int | None) -> list[date]:
+    """The cutoff, followed by earlier dates a week apart whose outcomes were known by the cutoff.
+
+    They go back to ``earliest``, or are only the latest ``training_weeks`` of those if that is given.
+    """
     newest_known = cutoff - timedelta(days=horizon_days)
-    return [cutoff, *(newest_known - timedelta(weeks=back) for back in range(training_weeks))]
+    weeks = range(max((newest_known - earliest).days // 7, 0) + 1)[:training_weeks]
+    return [cutoff, *(newest_known - timedelta(weeks=back) for back in weeks)]
+
+
+def week_ending(day: Column, cutoff: date) -> Column:
+    """The first date from ``day`` on that has the cutoff's weekday, as all origins do."""
+    return F.date_add(day, F.pmod(F.datediff(F.lit(cutoff), day), F.lit(7)))
 
 
 def fit(examples: DataFrame, features: Mapping[str, Column], label: str) -> Column:
     """Fit a logistic regression, and return its probability as an expression over the features.
 
-    Examples with the same rounded features are trained on as one weighted row, so the optimiser
-    passes over a few thousand rows however many examples there are. Without examples of both
-    outcomes there is nothing to learn, and the probability is their smoothed share.
+    The model sees features rounded to ``FEATURE_PLACES``, in fitting and in scoring alike. Equal examples
+    are trained on as one weighted row, so the optimiser passes over a few thousand rows however many
+    examples there are. Without examples of both outcomes the probability is their smoothed share.
     """
+    features = {name: F.round(value, FEATURE_PLACES) for name, value in features.items()}
     cells = (
-        examples.groupBy(
-            *(F.round(value, FEATURE_PLACES).alias(name) for name, value in features.items()), label
-        )
+        examples.groupBy(*(value.alias(name) for name, value in features.items()), label)
         .agg(F.count("*").alias("weight"))
         .sortWithinPartitions(*features, label)
         .select(

@@ -17,7 +17,7 @@ FARE_ELASTICITY = Belief(value=-0.4, spread=0.25, lowest=-3.0, highest=0.0)
 _ERRORS_FOR_90_PERCENT = 1.645
 
 # Fares further from the list price than this are billing faults, and say nothing about prices.
-_PLAUSIBLE_SHARE_OF_LIST = (0.25, 4.0)
+PLAUSIBLE_SHARE_OF_LIST = (0.25, 4.0)
 
 
 def offpeak_discount(
@@ -26,6 +26,7 @@ def offpeak_discount(
     discount: float = 0.15,
     peak_hours: int = 6,
     prior: Belief = FARE_ELASTICITY,
+    plausible: tuple[float, float] = PLAUSIBLE_SHARE_OF_LIST,
 ) -> DataFrame:
     """Per market, how the period of ``rides`` would have gone with cheaper off-peak fares.
 
@@ -33,19 +34,23 @@ def offpeak_discount(
     comparing off-peak rides on days of the same weekday on which fares were billed further below
     or above the list tariff. The revenue change comes with a 90% range; it is positive only if the
     elasticity is below -1. Rides that would merely shift from the peak are not modelled.
+
+    Every ride counts towards volume and revenue. Its fare counts towards the price level only if it lies
+    between the ``plausible`` multiples of the list price; ``unpriced_rides`` says how many do not.
     """
     if not 0 < discount < 1:
         raise ValueError("The discount must lie between 0 and 1")
-    hours = checkpointed(_local_hours(rides, markets))
+    hours = checkpointed(_local_hours(rides, markets, plausible))
     busyness = Window.partitionBy("market_id").orderBy(F.desc("rides"), "hour")
     hour_kinds = (
         hours.groupBy("market_id", "hour")
-        .agg(F.sum("rides").alias("rides"), total("revenue").alias("revenue"))
+        .agg(F.sum("rides").alias("rides"), F.sum("priced").alias("priced"), total("revenue").alias("revenue"))
         .withColumn("offpeak", F.row_number().over(busyness) > peak_hours)
     )
     offpeak = F.col("offpeak")
     baseline = hour_kinds.groupBy("market_id").agg(
         F.sum("rides").alias("rides"),
+        (F.sum("rides") - F.sum("priced")).alias("unpriced_rides"),
         total("revenue").alias("revenue_usd"),
         F.sum(F.when(offpeak, F.col("rides")).otherwise(0)).alias("offpeak_rides"),
         total(F.when(offpeak, F.col("revenue"))).alias("offpeak_revenue_usd"),
@@ -73,6 +78,7 @@ def offpeak_discount(
         *CITY,
         F.lit(discount).alias("discount"),
         "rides",
+        "unpriced_rides",
         "revenue_usd",
         "offpeak_rides",
         "offpeak_revenue_usd",
@@ -86,11 +92,11 @@ def offpeak_discount(
     )
 
 
-def _local_hours(rides: DataFrame, markets: DataFrame) -> DataFrame:
+def _local_hours(rides: DataFrame, markets: DataFrame, plausible: tuple[float, float]) -> DataFrame:
     """Rides and revenue per local day and hour, with sums over the log of billed to list price."""
     listed = F.col("base_fare_local") + F.col("per_minute_local") * F.col("duration_sec") / 60
     share_of_list = F.try_divide("fare_local", listed)
-    markup = F.when(share_of_list.between(*_PLAUSIBLE_SHARE_OF_LIST), F.log(share_of_list))
+    markup = F.when(share_of_list.between(*plausible), F.log(share_of_list))
     sums = {
         "rides": F.count("*"),
         "revenue": total("fare_usd"),

@@ -7,26 +7,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.literals import one_of
 from kickstand.models import logistic
 from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import checkpointed, stored
 
 HORIZON_DAYS = 7
-TRAINING_WEEKS = 4
 
 # How many repairs of its own a scooter, or a model, needs to outweigh what its peers suggest.
 SCOOTER_EVIDENCE = 2.0
 MODEL_EVIDENCE = 20.0
 
 
-def predict(snapshots: DataFrame, repairs: DataFrame, scooters: DataFrame, cutoff: date) -> DataFrame:
+def predict(
+    snapshots: DataFrame,
+    repairs: DataFrame,
+    scooters: DataFrame,
+    cutoff: date,
+    training_weeks: int | None = None,
+) -> DataFrame:
     """The ``repair_probability`` of every scooter that reported on ``cutoff``.
 
     A scooter's repairs per day on the street are blended with its model's, so that a new scooter
     is judged by its model and an old one by its record. A logistic regression turns that rate into
     a probability. Facts after the cutoff only fill in ``repaired``.
+
+    Every week of the history supplies examples, or only the latest ``training_weeks``.
     """
-    origins = logistic.origins(cutoff, HORIZON_DAYS, TRAINING_WEEKS)
+    first_day = snapshots.agg(F.min("snapshot_date")).first()[0] or cutoff
+    origins = logistic.origins(cutoff, HORIZON_DAYS, first_day, training_weeks)
     records = checkpointed(_service_records(snapshots, repairs, scooters, origins))
 
     fleet = Window.partitionBy("origin")
@@ -52,30 +61,33 @@ def _blended_rate(peer_rate: Column, evidence: float) -> Column:
 def _service_records(
     snapshots: DataFrame, repairs: DataFrame, scooters: DataFrame, origins: list[date]
 ) -> DataFrame:
-    """For each origin and scooter then on the street: its history, and if a repair followed."""
-    origin, every_origin = F.col("origin"), F.explode(F.lit(origins))
-    on_street = (
-        snapshots.where(F.col("snapshot_date") <= max(origins))
-        .select("scooter_id", "snapshot_date")
-        .distinct()
-        .withColumn("origin", every_origin)
-        .where(F.col("snapshot_date") <= origin)
-        .groupBy("scooter_id", "origin")
-        .agg(F.count("*").alias("street_days"), F.max("snapshot_date").alias("last_seen"))
-        .where(F.col("last_seen") == origin)
-    )
-    days_after = F.datediff("event_date", origin)
-    repaired = (
-        repairs.withColumn("origin", every_origin)
+    """For each origin and scooter then on the street: its history, and if a repair followed.
+
+    Facts are counted by week and added up from week to week, so a long history costs no more per week.
+    """
+    cutoff, day = max(origins), F.col("day")
+
+    def weekly(days: DataFrame, *measures: Column) -> DataFrame:
+        return days.select("scooter_id", logistic.week_ending(day, cutoff).alias("origin"), *measures)
+
+    seen = snapshots.select("scooter_id", F.col("snapshot_date").alias("day")).distinct()
+    first_reported = repairs.groupBy("scooter_id", "event_id").agg(F.min("event_date").alias("day"))
+    foreseeable = repairs.withColumn("day", F.date_sub("event_date", HORIZON_DAYS))
+    so_far = Window.partitionBy("scooter_id").orderBy("origin")
+    models = scooters.select("scooter_id", F.lower(F.trim("model")).alias("model"))
+    return (
+        weekly(seen, day.alias("seen"))
+        .unionByName(weekly(first_reported, F.col("event_id")), allowMissingColumns=True)
+        .unionByName(weekly(foreseeable, F.col("event_date")), allowMissingColumns=True)
         .groupBy("scooter_id", "origin")
         .agg(
-            F.count_distinct(F.when(days_after <= 0, F.col("event_id"))).alias("past_repairs"),
-            F.bool_or(days_after.between(1, HORIZON_DAYS)).alias("repaired"),
+            F.count("seen").alias("street_days"),
+            F.max("seen").alias("last_seen"),
+            F.count("event_id").alias("past_repairs"),
+            (F.count("event_date") > 0).alias("repaired"),
         )
-    )
-    models = scooters.select("scooter_id", F.lower(F.trim("model")).alias("model"))
-    return (
-        on_street.join(repaired, ["scooter_id", "origin"], "left")
+        .withColumns({name: F.sum(name).over(so_far) for name in ("street_days", "past_repairs")})
+        .where(one_of("origin", origins) & (F.col("last_seen") == F.col("origin")))
         .join(models, "scooter_id", "left")
-        .fillna({"past_repairs": 0, "repaired": False, "model": ""})
+        .fillna({"model": ""})
     )

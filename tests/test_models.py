@@ -1,12 +1,14 @@
 """Models beat simple rules on held-out days, ignore the future, and recover planted responses."""
 
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kickstand.dataset import open_dataset
-from kickstand.models import churn, demand, payback, price_response, repair_risk
+from kickstand.models import churn, demand, logistic, payback, price_response, repair_risk
+from kickstand.models.elasticity import with_elasticity
 from kickstand.operators import rebalancing
 from kickstand.periods import Period
 from kickstand.plans import forecasts
@@ -99,7 +101,7 @@ def test_facts_after_the_cutoff_change_no_prediction(spark, awkward_folder):
     def predictions(period):
         rides, snapshots, repairs = data.rides(period), data.snapshots(period), data.repairs(period)
         results = (
-            demand.backtest(rides, data.zones(), cutoff).drop("actual_rides"),
+            demand.backtest(data.zone_kpi(period), data.zones(), cutoff).drop("actual_rides"),
             churn.predict(rides, cutoff).drop("churned"),
             repair_risk.predict(snapshots, repairs, data.scooters(), cutoff).drop("repaired"),
         )
@@ -118,7 +120,7 @@ def test_without_history_a_probability_is_one_half(frames):
     assert values(risk) == [("s1", 1, False, 0.5)]
 
 
-def test_a_planted_price_response_is_recovered_and_flat_prices_fall_back_on_the_prior(frames):
+def test_a_planted_price_response_is_recovered_and_lent_to_a_market_with_flat_prices(frames):
     chance, rides = random.Random(1), []
     for offset in range(-56, 0):
         price = chance.choice([0.7, 0.85, 1.0])
@@ -133,8 +135,45 @@ def test_a_planted_price_response_is_recovered_and_flat_prices_fall_back_on_the_
     assert responsive.elasticity == pytest.approx(-1.5, abs=0.03)
     assert responsive.extra_rides == pytest.approx(responsive.offpeak_rides * (0.85**-1.5 - 1), rel=0.03)
     assert 0 < responsive.change_low_usd < responsive.revenue_change_usd < responsive.change_high_usd
-    assert (flat.measured_elasticity, flat.data_weight, flat.elasticity) == (None, 0, -0.4)
-    assert flat.revenue_change_usd == pytest.approx(56 * 2.0 * (0.85**0.6 - 1))
+    assert flat.measured_elasticity is None and flat.elasticity == responsive.elasticity
+
+    alone = price_response.offpeak_discount(frames.rides(rides), frames.markets([market(2)]), peak_hours=1).first()
+    assert (alone.measured_elasticity, alone.data_weight, alone.elasticity) == (None, 0, -0.4)
+    assert alone.revenue_change_usd == pytest.approx(56 * 2.0 * (0.85**0.6 - 1))
+
+
+def estimates(frames, slopes, days, noise):
+    chance = random.Random(3)
+    levers = [(market_id, slope, 0.1 * (n % 2)) for market_id, slope in enumerate(slopes) for n in range(days)]
+    rows = [(market_id, lever, slope * lever + noise(chance), 0.0) for market_id, slope, lever in levers]
+    seen = frames.of("market_id long, log_lever double, log_rides double, lever_variance double", rows)
+    found = with_elasticity(seen.select("market_id").distinct(), seen, [], price_response.FARE_ELASTICITY)
+    return found.orderBy("market_id").collect()
+
+
+def test_noise_does_not_set_markets_apart_but_real_differences_do(frames):
+    alike = estimates(frames, [0] * 8, 60, lambda chance: chance.gauss(0, 0.5))
+    assert max(row.measured_elasticity for row in alike) > 1 and len({row.elasticity for row in alike}) == 1
+    different = estimates(frames, [-0.2, -2.0], 60, lambda chance: chance.gauss(0, 0.02))
+    assert [row.elasticity for row in different] == pytest.approx([-0.2, -2.0], abs=0.12)
+
+
+def test_data_gains_weight_gradually(frames):
+    def weight(days):
+        errors = itertools.cycle([0.05, 0.05, -0.05, -0.05])
+        return estimates(frames, [-1], days, lambda _: next(errors))[0].data_weight
+
+    weights = [weight(days) for days in (4, 8, 12, 16)]
+    assert all(0 < later - earlier < 0.25 for earlier, later in itertools.pairwise(weights))
+
+
+def test_models_learn_from_all_history_unless_limited(frames):
+    # Only the oldest weeks hold riders who left.
+    loyal = [ride(ride_date=day(-n)) for n in range(0, 140, 2)]
+    rides = frames.rides(loyal + [ride(user_id=f"left{n}", ride_date=day(-110 - n)) for n in range(9)])
+    limited, whole = (churn.predict(rides, day(), weeks).first().churn_probability for weeks in (3, None))
+    assert limited == 1 / 5 and whole < 0.1
+    assert logistic.origins(day(), 7, day(-29), None) == [day(-n) for n in (0, 7, 14, 21, 28)]
 
 
 def test_random_coupons_and_billing_faults_are_not_taken_for_price_changes(frames):
@@ -146,6 +185,7 @@ def test_random_coupons_and_billing_faults_are_not_taken_for_price_changes(frame
         rides += [ride(started_at=at(offset, hours=8))] * 20
     estimate = price_response.offpeak_discount(frames.rides(rides), frames.markets(), peak_hours=1).first()
     assert estimate.data_weight < 0.3
+    assert estimate.unpriced_rides == sum(row["duration_sec"] > 600 for row in rides)
 
 
 def test_payback_nets_lost_rides_and_pays_for_whole_shifts(frames):
@@ -165,7 +205,7 @@ def test_payback_nets_lost_rides_and_pays_for_whole_shifts(frames):
         found.select(
             "market_id", "crew_shifts", "elasticity", "extra_rides", "net_gain_usd", "return_per_usd"
         ),
-        [(1, 2, 1.0, 195.0, 150.0, 1.625), (2, 0, 0.5, 0.0, 0.0, None)],
+        [(1, 2, 1.0, 195.0, 150.0, 1.625), (2, 0, 1.0, 0.0, 0.0, None)],
     )
 
 
