@@ -2,22 +2,24 @@
 
 A faulty tracker or a placeholder id can own a large part of a table. Every operation here cuts
 each key's history into time slots, works on the slots in parallel, and then joins them up through
-the few rows at their edges.
+the few rows at their edges. Where a burst crowds one slot, that slot is cut finer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from kickstand.functions.clock import DAY, HOUR, micros, time_slot
-from kickstand.functions.literals import long_array
+from kickstand.functions.literals import long_array, one_of
 
 _FEW_SLOTS = 3
+_MOST_CUTS = 256
 
 
 def with_previous(
@@ -37,7 +39,7 @@ def with_previous(
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     from_earlier_slot = F.lag("_closing_value").over(_slot_window(key).orderBy(time))
     return (
-        events.transform(_slotted, key, time_slot(time, slot))
+        events.transform(_slotted, key, _burst_proof_slots(events.select(key, time), slot)(F.col(time)))
         .withColumns(
             {
                 "previous": F.lag(value).over(in_slot),
@@ -63,17 +65,19 @@ def as_of_join(
     """Add to each event its key's latest reading that is from 0 to ``max_age`` old, or nulls.
 
     A key must have at most one reading per instant. Events and readings are sorted together and
-    never paired up. A reading is copied into the next slot if it is still fresh there.
+    never paired up. The last reading of a slot is copied into the later ones in which it is still fresh.
     """
-    slot = max(2 * max_age, HOUR)
+    instants = events.select(key, event_time).union(readings.select(key, reading_time))
+    slot_of = _burst_proof_slots(instants, 16 * max(max_age, HOUR))
     carried = [name for name in readings.columns if name != key]
-    expires_at = F.timestamp_micros(F.unix_micros(reading_time) + micros(max_age))
-    offers = readings.transform(
-        _slotted,
-        key,
-        F.explode(F.sequence(time_slot(reading_time, slot), time_slot(expires_at, slot), F.lit(1))),
-    ).select(
-        key, "_slot", "_hash", F.col(reading_time).alias(event_time), F.struct(*carried).alias("_reading")
+    reading, taken_at = F.struct(*carried), F.col(f"_reading.{reading_time}")
+    first, last = slot_of(taken_at), slot_of(F.timestamp_micros(F.unix_micros(taken_at) + micros(max_age)))
+    own = readings.select(key, reading.alias("_reading")).withColumn("_slot", first)
+    closing = own.where(last > first).groupBy(key, "_slot").agg(F.max_by("_reading", taken_at).alias("_reading"))
+    offers = (
+        own.unionByName(closing.withColumn("_slot", F.explode(F.sequence(F.col("_slot") + 1, last))))
+        .transform(_slotted, key, F.col("_slot"))
+        .withColumn(event_time, taken_at)
     )
     so_far = (
         _slot_window(key)
@@ -82,7 +86,7 @@ def as_of_join(
     )
     fresh = F.unix_micros(event_time) - F.unix_micros(f"_reading.{reading_time}") <= micros(max_age)
     return (
-        events.transform(_slotted, key, time_slot(event_time, slot))
+        events.transform(_slotted, key, slot_of(F.col(event_time)))
         .unionByName(offers, allowMissingColumns=True)
         .withColumn("_is_event", F.col("_reading").isNull())
         .withColumn("_reading", F.last("_reading", ignorenulls=True).over(so_far))
@@ -183,6 +187,26 @@ def streaks(
     )
 
 
+def _burst_proof_slots(instants: DataFrame, slot: timedelta) -> Callable[[Column], Column]:
+    """A numbering of time slots that rises with time, given the key and the time of every row.
+
+    A slot in which one key has more rows than a task should get is cut at the quantiles of those rows.
+    """
+    pieces = min(2 * int(instants.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_CUTS)
+    key, time = instants.columns
+    rows = instants.select(F.hash(key, time_slot(time, slot)).alias("group"), F.unix_micros(time).alias("at"))
+
+    def quantiles(of: DataFrame, column: str) -> list[int]:
+        return of.agg(F.percentile_approx(column, [step / pieces for step in range(pieces)])).first()[0] or []
+
+    # Only a crowded group can be two neighbouring quantiles at once. Finding it so takes no shuffle.
+    crowded = {group for group, following in pairwise(quantiles(rows, "group")) if group == following}
+    if not crowded:
+        return lambda instant: time_slot(instant, slot)
+    cuts = long_array(set(quantiles(rows.where(one_of("group", crowded)), "at")))
+    return lambda instant: time_slot(instant, slot) + F.size(F.filter(cuts, lambda cut: cut <= F.unix_micros(instant)))
+
+
 def _slotted(rows: DataFrame, key: str, slot: Column) -> DataFrame:
     """Rows with their ``_slot``, and a ``_hash`` of key and slot for windows to sort by first.
 

@@ -56,6 +56,16 @@ def test_an_as_of_join_is_spread(events):
     )
 
 
+def test_a_burst_within_one_hour_is_spread_and_still_joined_up(spark):
+    burst = spark.range(ROWS, numPartitions=8).select("id", F.lit(0).alias("key"), F.timestamp_millis("id").alias("time"))
+    readings = burst.where("id % 5000 = 0").select("key", F.col("time").alias("seen"), F.col("id").alias("reading"))
+    previous = timelines.with_previous(burst, "id", key="key", time="time")
+    latest = timelines.as_of_join(burst, readings, key="key", event_time="time", reading_time="seen", max_age=HOUR)
+    for rows, right in ((previous, "coalesce(previous, -1) = id - 1"), (latest, "reading = id - id % 5000")):
+        assert_spread(rows)
+        assert rows.where(right).count() == ROWS
+
+
 def test_an_interval_join_is_spread(events):
     never_closed = events.where("id < 3").selectExpr("key", "time AS start", "CAST(NULL AS TIMESTAMP) AS end")
     assert_spread(
