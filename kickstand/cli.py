@@ -13,12 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import tables
 from kickstand.dataset import open_dataset
-from kickstand.jobs import anomaly_detection, daily_load, incremental_load, landing_load, setup, weekly_report
+from kickstand.jobs import (
+    anomaly_detection,
+    daily_load,
+    dry_run,
+    exports,
+    incremental_load,
+    landing_load,
+    merges,
+    morning,
+    restatement,
+    setup,
+    weekly_report,
+)
 from kickstand.operators.aggregates import built_on
 from kickstand.operators.anomalies import STANDARD, Sensitivity
 from kickstand.parameters import ParameterError, Parameters
 from kickstand.periods import Period, utc_today
-from kickstand.plans import analyst_sql, catalog
+from kickstand.plans import analyst_sql, catalog, saved_sql
 from kickstand.session import build_session, local_settings
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
@@ -71,14 +83,20 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the warehouse's contents with a folder of CSV files, and check the result."""
-    return daily_load.run(
-        spark,
-        options.raw,
-        options.warehouse,
-        strict=options.strict,
-        run_id=options.run_id,
-        multiline=options.multiline,
-    )
+    return daily_load.run(spark, options.raw, options.warehouse, strict=options.strict, run_id=options.run_id)
+
+
+def _load_stage(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Run one stage of the full load alone, as a task of a scheduler."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return daily_load.run_stage(options.stage, warehouse, options.raw, strict=options.strict)
+
+
+def _dry_run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show how many fact rows a full load would add and remove on each day, without loading."""
+    preview = dry_run.run(spark, options.raw, options.warehouse)
+    preview.findings.show(truncate=False)
+    return csv_files.export(preview.changes, options.output) if options.output else preview.changes
 
 
 def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,10 +118,39 @@ def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
 def _add(spark: SparkSession, options: Namespace) -> None:
     """Add a folder of CSV files to the facts, and refresh the aggregate days that it touches."""
     warehouse = Warehouse(spark, options.warehouse)
-    for feed, rows in daily_load.read_feeds(spark, options.raw, multiline=options.multiline).items():
+    for feed, rows in daily_load.read_feeds(spark, options.raw).items():
         incremental_load.load_delivery(warehouse, feed, rows, options.delivery)
 
 
+def _morning(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add a folder of CSV files, score yesterday and, on a Monday, write the weekly report."""
+    deliveries = daily_load.read_feeds(spark, options.raw)
+    return morning.run(spark, options.date or utc_today(), deliveries, options.warehouse, options.output)
+
+
+def _merge_rides(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge late and corrected rides, restate the published revenue and explain what changed."""
+    rides = incremental_load.dated(daily_load.read_feed(spark, options.rides, tables.RIDES))
+    explanation = restatement.run(spark, options.warehouse, rides, options.output)
+    return explanation.where("reported_rides <> restated_rides OR reported_usd <> restated_usd")
+
+
+def _merge_riders(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Update the riders' first and last ride dates from the stored rides, and insert unknown riders."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return merges.merge_riders(warehouse, warehouse.read(tables.RIDES.fact)).groupBy("merge_action").count()
+
+
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the crews' move plan, the win-back lists or pseudonymized copies of rides and riders."""
+    data, params = open_dataset(spark, options.warehouse), Parameters.from_assignments(utc_today(), options.params)
+    if options.what == "move-plan":
+        return exports.move_plan(data, options.output, params.target_date)
+    if options.what == "winback":
+        return exports.winback_lists(data, options.output, params.as_of_date, params.inactive_days)
+    return exports.pseudonymized_copies(data, options.output)[0]
+
+
 def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score a day for anomalies, and append them to the log and the digest."""
     data, warehouse = open_dataset(spark, options.warehouse), Warehouse(spark, options.warehouse)
@@ -146,6 +193,12 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return csv_files.export(result, options.output) if options.output else result
 
 
+def _saved(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a saved SQL file by name, with the standard defaults for its parameters."""
+    data = open_dataset(spark, options.warehouse)
+    return saved_sql.run(data, options.queries, options.name, options.params, options.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kickstand", description=__doc__)
     parser.add_argument("--local", action="store_true", help="run on this machine, tuned for small data")
@@ -164,14 +217,26 @@ def _parser() -> argparse.ArgumentParser:
     command("totals", _totals)
 
     load, add = command("load", _load), command("add", _add)
-    for loader in (load, add):
+    preview, daily = command("dry-run", _dry_run), command("morning", _morning)
+    for loader in (load, add, preview, daily):
         loader.add_argument("raw", help="the folder of delivered CSV files")
-        loader.add_argument("--multiline", action="store_true", help="text may hold line breaks")
+    single = command("load-stage", _load_stage)
+    single.add_argument("stage", choices=daily_load.STAGES)
+    single.add_argument("--raw", help="the folder of delivered CSV files, for the first three stages")
     command("stage", _stage).add_argument("lines", help="a Parquet table of landed lines")
-    for publisher in (load, command("publish", _publish)):
+    for publisher in (load, single, command("publish", _publish)):
         publisher.add_argument("--strict", action="store_true", help="fail on any quality finding")
     load.add_argument("--run-id", help="reuse it to resume a failed run at the failed stage")
     add.add_argument("--delivery", required=True, help="its name; each name is loaded only once")
+    daily.add_argument("output", help="the folder that holds the digest and the reports")
+    daily.add_argument("--date", type=date.fromisoformat, help="by default today")
+
+    command("merge-riders", _merge_riders)
+    merge, export = command("merge-rides", _merge_rides), command("export", _export)
+    merge.add_argument("rides", help="a CSV file of new, late and corrected rides")
+    export.add_argument("what", choices=("move-plan", "winback", "pseudonymized"))
+    for writer in (merge, export):
+        writer.add_argument("output", help="the folder to write into")
 
     detect, rescore = command("detect", _detect), command("rescore", _rescore)
     detect.add_argument("--date", type=date.fromisoformat, help="by default yesterday")
@@ -192,8 +257,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--date", type=date.fromisoformat, help="by default today")
     query.add_argument("name", help=f"one of these, or its prefix: {', '.join(catalog.QUERIES)}")
     sql.add_argument("statement", help="a statement, with :name wherever a parameter goes")
-    for asker, form in ((report, "KEY=VALUE"), (query, "KEY=VALUE"), (sql, "NAME:TYPE=VALUE")):
+    saved = command("saved", _saved)
+    saved.add_argument("queries", help="a folder of .sql files")
+    saved.add_argument("name", help="the name of one of them, or its prefix")
+    for asker in (report, query, sql, saved, export):
+        form = "NAME:TYPE=VALUE" if asker is sql else "KEY=VALUE"
         asker.add_argument("-p", "--params", nargs="*", default=[], metavar=form)
-    for asker in (query, sql):
+    for asker in (query, sql, saved, preview):
         asker.add_argument("-o", "--output", help="a new folder to save the whole result in, as CSV")
     return parser

@@ -29,9 +29,19 @@ class Dataset(ABC):
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         """A table's rows that are dated in a period."""
 
-    @abstractmethod
-    def delivered(self, feed: Feed) -> DataFrame:
-        """A feed's rows with ``delivered_on``, which is null where it was not kept."""
+    def stores(self, table: Table) -> bool:
+        """Whether a table is kept as such, so that reading it reads no other."""
+        return self.has(table)
+
+    def within(self, period: Period) -> Dataset:
+        """The same tables, as if they held only the dates of a period."""
+        return _Excerpt(self, period)
+
+    def arrivals(self, feed: Feed) -> DataFrame:
+        """The ``arrivals`` of a feed. A query fails if it needs a ``delivered_on`` that is unknown."""
+        advice = f"It is unknown when some {feed.name} rows were delivered: load them with a delivered_on column"
+        known = F.coalesce("delivered_on", F.raise_error(F.lit(advice)))
+        return self.read(feed.arrivals).withColumn("delivered_on", known)
 
     def rides(self, period: Period = ALL_TIME) -> DataFrame:
         return self.read(tables.RIDES.fact, period)
@@ -80,9 +90,6 @@ class WarehouseDataset(Dataset):
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         return self._warehouse.read(table, period)
 
-    def delivered(self, feed: Feed) -> DataFrame:
-        return self.read(feed.fact).withColumn("delivered_on", F.lit(None).cast("date"))
-
 
 class ExtractDataset(Dataset):
     """A folder with one ``<name>.parquet`` per feed and dimension, such as ``rides.parquet``.
@@ -90,7 +97,7 @@ class ExtractDataset(Dataset):
     Daily aggregates are computed as part of each query, for the dates and measures that it uses.
     """
 
-    _FEED_NAMES = {feed.fact: feed.name for feed in tables.FEEDS}
+    _FEED_NAMES = {table: feed.name for feed in tables.FEEDS for table in (feed.fact, feed.arrivals)}
 
     def __init__(self, spark: SparkSession, folder: files.Location) -> None:
         self.spark = spark
@@ -101,13 +108,17 @@ class ExtractDataset(Dataset):
             return all(self.has(fact) for fact in aggregates.RECIPES[table].facts)
         return files.FileSystem(self.spark, self._folder).exists(self._path(table))
 
+    def stores(self, table: Table) -> bool:
+        return table not in aggregates.RECIPES and self.has(table)
+
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
         if table in aggregates.RECIPES:
-            return aggregates.RECIPES[table].build(lambda fact: self.read(fact, period))
+            return aggregates.RECIPES[table].build(lambda fact: self.read(fact, period)).select(table.columns)
         rows = self._scan(table, table.schema)
         return rows if period == ALL_TIME else rows.where(period.covers(table.date_column))
 
     def delivered(self, feed: Feed) -> DataFrame:
+        """A feed's whole rows with ``delivered_on``."""
         return self._scan(feed.fact, feed.delivered_schema)
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
@@ -117,8 +128,31 @@ class ExtractDataset(Dataset):
         return files.join(self._folder, f"{self._FEED_NAMES.get(table, table.name)}.parquet")
 
 
-def open_dataset(spark: SparkSession, folder: files.Location) -> Dataset:
-    """The tables in a folder: a warehouse if it has been set up as one, otherwise an extract."""
+class _Excerpt(Dataset):
+    def __init__(self, whole: Dataset, period: Period) -> None:
+        self.spark = whole.spark
+        self._whole, self._period = whole, period
+
+    def has(self, table: Table) -> bool:
+        return self._whole.has(table)
+
+    def stores(self, table: Table) -> bool:
+        return self._whole.stores(table)
+
+    def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
+        return self._whole.read(table, period.overlap(self._period) if table.date_column else period)
+
+
+Source = files.Location | Dataset
+
+
+def open_dataset(spark: SparkSession, folder: Source) -> Dataset:
+    """The tables in a folder: a warehouse if it has been set up as one, otherwise an extract.
+
+    A dataset that is already open is returned as it is.
+    """
+    if isinstance(folder, Dataset):
+        return folder
     warehouse = Warehouse(spark, folder)
     if warehouse.has(tables.MARKETS) or warehouse.has(tables.RIDES.fact):
         return WarehouseDataset(warehouse)

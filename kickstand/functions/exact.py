@@ -28,6 +28,11 @@ def total(amount: Column | str, places: int = AMOUNT_PLACES) -> Column:
     return F.coalesce(F.sum(units) / unit + F.sum(value - units / unit), F.lit(0.0))
 
 
+def wide_sum(count: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers as a double, which is exact up to 2^53 and cannot overflow."""
+    return F.sum(_column(count).cast("double"))
+
+
 def as_decimal(amount: Column | str) -> Column:
     """The decimal that an amount stands for, for exact arithmetic on aggregated rows."""
     return _column(amount).cast(_DECIMAL)

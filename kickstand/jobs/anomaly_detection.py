@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from kickstand.tables import ANOMALY_LOG
 
 log = logging.getLogger(__name__)
 
+_DIGEST_FILE = "digest.md"
+_DIGEST_HEADING = "# Severe anomalies"
+
 
 def run(
     data: Dataset,
@@ -29,17 +33,18 @@ def run(
     *,
     sensitivity: Sensitivity = STANDARD,
     detected_at: datetime | None = None,
+    digest: files.Location | None = None,
 ) -> DataFrame:
     """Score one day, by default yesterday, and return its anomalies.
 
-    They are appended to the warehouse's log, and the severe ones to its digest. A quiet day writes
-    nothing. Running a day twice logs it twice; ``rescore`` replaces entries instead.
+    They are appended to the warehouse's log, and the severe ones to a ``digest``, by default its own. A
+    quiet day writes nothing. Running a day twice logs it twice; ``rescore`` replaces entries instead.
     """
     day = target_date or day_before(utc_today())
     found = checkpointed(detect(data, Period.day(day), sensitivity=sensitivity))
     logged = append_to_log(warehouse, found, detected_at)
     if logged:
-        append_to_digest(digest_folder(warehouse), found)
+        append_to_digest(digest or digest_folder(warehouse.root), found)
     log.info("Found %d anomalies on %s", logged, day)
     return found
 
@@ -94,22 +99,35 @@ def rescore(
     warehouse.update(ANOMALY_LOG, days, lambda held: held.where(~replaced).unionByName(found))
 
 
-def digest_folder(warehouse: Warehouse) -> str:
-    """Where the daily job keeps a warehouse's digest."""
-    return files.join(warehouse.root, "anomaly_digest")
+def digest_folder(parent: files.Location) -> str:
+    """Where the digest lies in a warehouse or an output folder."""
+    return files.join(parent, "anomaly_digest")
 
 
 def append_to_digest(folder: files.Location, found: DataFrame) -> None:
-    """Add a line for each severe anomaly to a folder of UTF-8 text files, keeping earlier lines."""
-    lines = checkpointed(anomalies.digest_lines(found))
+    """Add a line for each severe anomaly to the folder's Markdown file, in date order among the earlier ones.
+
+    The lines are first appended to a table beside it, from which the file is written out, so a failure
+    loses none of them. There are at most a few for each zone and day.
+    """
+    lines, spark = checkpointed(_stamped(anomalies.digest_lines(found), None)), found.sparkSession
     if not lines.isEmpty():
-        lines.write.mode("append").text(str(folder))
+        lines.write.mode("append").parquet(files.join(folder, "lines"))
+        every = spark.read.schema(lines.schema).parquet(files.join(folder, "lines"))
+        in_order = every.orderBy("anomaly_date", "detected_at", "market_id", "anomaly_type", "zone_id")
+        text = chain([_DIGEST_HEADING, ""], (row.digest_line for row in in_order.toLocalIterator()))
+        files.FileSystem(spark, folder).write_lines(files.join(folder, _DIGEST_FILE), text)
 
 
 def read_digest(spark: SparkSession, folder: files.Location) -> DataFrame:
-    """Every line of a digest with the values it states. A digest that was never written is empty."""
-    written = [str(folder)] if files.FileSystem(spark, folder).exists(str(folder)) else []
-    return anomalies.digest_entries(spark.read.text(written).toDF("digest_line"))
+    """Every entry of a digest with the values it states and its ``digest_position``, from 1.
+
+    A digest that was never written is empty.
+    """
+    written = list(files.FileSystem(spark, folder).glob(files.join(folder, _DIGEST_FILE)))
+    entries = F.filter(F.split("value", "\n"), lambda line: line.startswith("- "))
+    lines = spark.read.text(written, wholetext=True).select(F.posexplode(entries).alias("place", "digest_line"))
+    return anomalies.digest_entries(lines.select("digest_line", (F.col("place") + 1).cast("long").alias("digest_position")))
 
 
 def _stamped(found: DataFrame, detected_at: datetime | None) -> DataFrame:

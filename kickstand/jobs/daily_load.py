@@ -7,12 +7,12 @@ de-duplicated on the way.
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand import tables
@@ -20,6 +20,7 @@ from kickstand.dataset import WarehouseDataset
 from kickstand.functions.exact import total
 from kickstand.jobs import quality_gate, setup
 from kickstand.operators.aggregates import RECIPES
+from kickstand.parameters import ParameterError
 from kickstand.session import run_each
 from kickstand.sources import csv_files, files
 from kickstand.sources.warehouse import Warehouse
@@ -27,6 +28,11 @@ from kickstand.tables import Feed, Table
 
 log = logging.getLogger(__name__)
 
+STAGES = ("validate", "dimensions", "staging", "facts", "aggregates", "checks")
+
+# The note that says which load ran last, and which of its stages finished.
+_PROGRESS = "daily-load"
+
 # For each loaded table, a value whose sum the sender of a delivery can work out independently.
 _CONTROL_VALUES = {
     tables.ZONES: "center_lat",
@@ -48,15 +54,16 @@ def run(
     *,
     strict: bool = False,
     run_id: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
-    """Load a folder of CSV files into a warehouse, and return the quality findings.
+    """Load a folder of CSV files into a warehouse, and return the quality findings; see ``load``.
 
-    Nothing is written if a fact file or a required column is missing.
+    Nothing is written if a fact file or a required column is missing. A run is resumed only if the names,
+    sizes and modification times of the files are unchanged.
     """
-    records = read_feeds(spark, raw_folder, multiline=multiline)
-    dimensions = read_dimensions(spark, raw_folder, multiline=multiline)
-    return load(Warehouse(spark, warehouse_folder), records, dimensions, strict=strict, run_id=run_id)
+    records, dimensions = read_feeds(spark, raw_folder), read_dimensions(spark, raw_folder)
+    storage = files.FileSystem(spark, raw_folder)
+    delivered = run_id and [storage.describe(files.join(raw_folder, name)) for name in ("*.csv", "*.csv/*")]
+    return _load(Warehouse(spark, warehouse_folder), records, dimensions, strict, run_id, delivered)
 
 
 def load(
@@ -69,81 +76,105 @@ def load(
 ) -> DataFrame:
     """Run the stages in order on typed rows, stopping at the first that fails.
 
-    Calling again with the same ``run_id`` resumes at that stage. A feed without ``records`` is
-    published from what is already staged. The checks come after publishing, so a ``strict`` run
-    that fails them has still replaced the tables.
+    Calling again with the same ``run_id`` and the same rows resumes at that stage, unless another load
+    came in between. With other rows it starts over. A feed without ``records`` is published from what is
+    already staged. The checks come after publishing, so a ``strict`` run that fails them has still
+    replaced the tables.
     """
-    stages = {
-        "dimensions": lambda: warehouse.replace_each(dimensions or {}),
-        "staging": lambda: stage(warehouse, records),
+
+    def checksum(rows: DataFrame) -> Row:
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()
+
+    inputs = {**records, **(dimensions or {})}
+    delivered = run_id and dict(zip((part.name for part in inputs), run_each(warehouse.spark, checksum, inputs.values())))
+    return _load(warehouse, records, dimensions or {}, strict, run_id, delivered)
+
+
+def run_stage(
+    name: str, warehouse: Warehouse, raw_folder: files.Location | None = None, *, strict: bool = False
+) -> DataFrame | None:
+    """Run one of the ``STAGES`` alone. Staging returns its row counts, and the checks their findings."""
+    if name in STAGES[:3] and raw_folder is None:
+        raise ParameterError(f"The stage {name} needs the folder of delivered files")
+    if name == "validate":
+        return validate(warehouse.spark, raw_folder)
+    if name == "checks":
+        return quality_gate.run(WarehouseDataset(warehouse), strict=strict)
+    write = {
+        "dimensions": lambda: reload_dimensions(warehouse, raw_folder),
+        "staging": lambda: stage(warehouse, read_feeds(warehouse.spark, raw_folder)),
         "facts": lambda: publish_facts(warehouse),
         "aggregates": lambda: rebuild_aggregates(warehouse),
-    }
-    scope = f"load-{run_id or uuid.uuid4().hex}"
-    for name, action in stages.items():
-        ran = warehouse.once(scope, name, action)
-        log.info("%s: stage %s %s", scope, name, "finished" if ran else "had already finished")
-    return quality_gate.run(WarehouseDataset(warehouse), strict=strict)
+    }[name]
+    forget_progress(warehouse)
+    return write()
 
 
-def read_feeds(
-    spark: SparkSession, raw_folder: files.Location, *, multiline: bool = False
-) -> dict[Feed, DataFrame]:
+def forget_progress(warehouse: Warehouse) -> None:
+    """Keep the last load from being resumed, because its tables are about to be changed."""
+    warehouse.note(_PROGRESS).write({})
+
+
+def validate(spark: SparkSession, raw_folder: files.Location) -> None:
+    """Raise if a fact file or one of its columns is missing."""
+    for feed in tables.FEEDS:
+        csv_files.header(spark, files.join(raw_folder, feed.file_name), feed.fact.fields)
+
+
+def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """A fact file as typed rows, with ``delivered_on`` if the file has that column."""
+    return csv_files.read_typed(spark, path, feed.fact.fields, if_present=[tables.DELIVERED_ON])
+
+
+def read_feeds(spark: SparkSession, raw_folder: files.Location) -> dict[Feed, DataFrame]:
     """The three fact files as typed rows. Raises if a file or one of its columns is missing."""
 
     def read(feed: Feed) -> DataFrame:
-        path = files.join(raw_folder, feed.file_name)
-        return csv_files.read_typed(spark, path, feed.fact.fields, multiline=multiline)
+        return read_feed(spark, files.join(raw_folder, feed.file_name), feed)
 
     return dict(zip(tables.FEEDS, run_each(spark, read, tables.FEEDS)))
 
 
-def read_dimensions(
-    spark: SparkSession, raw_folder: files.Location, *, multiline: bool = False
-) -> dict[Table, DataFrame]:
+def read_dimensions(spark: SparkSession, raw_folder: files.Location) -> dict[Table, DataFrame]:
     """The dimension files that were delivered, as typed rows."""
     delivered = {}
     for table in tables.DELIVERED_DIMENSIONS:
         path = files.join(raw_folder, f"{table.name}.csv")
         try:
-            delivered[table] = csv_files.read_typed(spark, path, table.fields, multiline=multiline)
+            delivered[table] = csv_files.read_typed(spark, path, table.fields)
         except FileNotFoundError:
             log.warning("%s was not delivered; keeping the stored %s", path, table.name)
     return delivered
 
 
-def reload_dimensions(
-    warehouse: Warehouse, raw_folder: files.Location, *, multiline: bool = False
-) -> None:
+def reload_dimensions(warehouse: Warehouse, raw_folder: files.Location) -> None:
     """Replace each dimension that has a file in the folder, and keep the others."""
-    warehouse.replace_each(read_dimensions(warehouse.spark, raw_folder, multiline=multiline))
+    warehouse.replace_each(read_dimensions(warehouse.spark, raw_folder))
 
 
 def stage(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> DataFrame:
     """Replace the staging tables of the given feeds, and return the row counts of all three.
 
-    Rows may carry the ``delivery_id`` that brought them.
+    Rows may carry the ``delivery_id`` that brought them, and the day they were ``delivered_on``.
     """
-
-    def traced(rows: DataFrame) -> DataFrame:
-        return rows if "delivery_id" in rows.columns else rows.withColumn("delivery_id", F.lit(None))
-
-    warehouse.replace_each({feed.staging: traced(rows) for feed, rows in records.items()})
+    warehouse.replace_each({feed.staging: _traced(rows) for feed, rows in records.items()})
     return setup.table_sizes(warehouse, [feed.staging for feed in tables.FEEDS])
 
 
 def publish_facts(warehouse: Warehouse, staged: Mapping[Feed, DataFrame] | None = None) -> None:
-    """Replace the facts with the stored staging tables, or with rows ``staged`` elsewhere.
+    """Replace the facts and their arrivals with the staging tables, or with rows ``staged`` elsewhere.
 
     Months that are no longer staged disappear too.
     """
     if staged is None:
-        staged = {feed: warehouse.read(feed.staging) for feed in tables.FEEDS}
-    warehouse.replace_each({feed.fact: rows for feed, rows in staged.items()})
+        staged = {feed: warehouse.read_with_hidden(feed.staging) for feed in tables.FEEDS}
+    warehouse.replace_each(
+        {table: _traced(rows) for feed, rows in staged.items() for table in (feed.fact, feed.arrivals)}
+    )
 
 
 def rebuild_aggregates(warehouse: Warehouse, aggregates: Iterable[Table] = tuple(RECIPES)) -> None:
-    """Replace the daily aggregates, by default all three, with those of the stored facts."""
+    """Replace the daily aggregates, by default all of them, with those of the stored facts."""
     warehouse.replace_each({table: RECIPES[table].build(warehouse.read) for table in aggregates})
 
 
@@ -158,3 +189,36 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for table, value in _CONTROL_VALUES.items()
     )
     return reduce(DataFrame.unionByName, totals)
+
+
+def _load(
+    warehouse: Warehouse,
+    records: Mapping[Feed, DataFrame],
+    dimensions: Mapping[Table, DataFrame],
+    strict: bool,
+    run_id: str | None,
+    delivered: object,
+) -> DataFrame:
+    stages = {
+        "dimensions": lambda: warehouse.replace_each(dimensions),
+        "staging": lambda: stage(warehouse, records),
+        "facts": lambda: publish_facts(warehouse),
+        "aggregates": lambda: rebuild_aggregates(warehouse),
+    }
+    progress, attempt = warehouse.note(_PROGRESS), f"{run_id} {hashlib.sha256(repr(delivered).encode()).hexdigest()}"
+    finished = progress.read().get(attempt, []) if run_id else []
+    progress.write({attempt: finished})
+    for name, action in stages.items():
+        if name in finished:
+            log.info("Stage %s of run %s had already finished", name, run_id)
+            continue
+        action()
+        finished.append(name)
+        progress.write({attempt: finished})
+        log.info("Stage %s finished", name)
+    return quality_gate.run(WarehouseDataset(warehouse), strict=strict)
+
+
+def _traced(rows: DataFrame) -> DataFrame:
+    """Rows with nulls for what they do not say about their delivery."""
+    return rows.withColumns(dict.fromkeys({"delivery_id", "delivered_on"} - set(rows.columns), F.lit(None)))

@@ -1,4 +1,4 @@
-"""Adding one delivery to the facts, and refreshing only the aggregate days that it touches."""
+"""Adding one delivery to the facts, and bringing the aggregate days that it touches up to date."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kickstand.functions.literals import one_of
+from kickstand.operators import ride_totals
 from kickstand.operators.aggregates import RECIPES, built_on
+from kickstand.periods import utc_today
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
-from kickstand.tables import Feed, Table
+from kickstand.tables import RIDES, Feed, Table
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +27,12 @@ def load_delivery(
     delivery: str,
     aggregates: Iterable[Table] | None = None,
 ) -> bool:
-    """Load the delivery of this name unless that has already succeeded, and say whether it ran.
+    """Load the delivery of this name unless that has succeeded since the last full load; say if it ran.
 
     A delivery that failed half-way can simply be loaded again.
     """
-    ran = warehouse.once(
-        f"deliveries-{feed.name}",
-        delivery,
-        lambda: add_batch(warehouse, feed, rows, f"delivery-{delivery}", aggregates),
-    )
+    batch = f"delivery-{delivery}"
+    ran = warehouse.once(feed.fact, batch, lambda: add_batch(warehouse, feed, rows, batch, aggregates))
     log.info("Delivery %s of %s %s", delivery, feed.name, "loaded" if ran else "had already been loaded")
     return ran
 
@@ -47,19 +48,55 @@ def add_batch(
 
     By default that means every aggregate built on the fact. Adding a batch again changes nothing.
     """
-    warehouse.put_batch(feed.fact, rows, batch)
-    days = distinct_days(warehouse.read_batch(feed.fact, batch), feed.fact.date_column)
-    refresh_days(warehouse, built_on(feed.fact) if aggregates is None else aggregates, days)
+    tables = [feed.fact, feed.arrivals]
+    run_each(warehouse.spark, lambda table: warehouse.put_batch(table, dated(rows), batch), tables)
+    days = warehouse.batch_days(feed.fact, batch)
+    ride_batch = batch if feed is RIDES else None
+    refresh_days(warehouse, built_on(feed.fact) if aggregates is None else aggregates, days, ride_batch)
 
 
-def refresh_days(warehouse: Warehouse, aggregates: Iterable[Table], days: Collection[date]) -> None:
-    """Recompute some days of aggregates from the stored facts, however old they are.
+def dated(rows: DataFrame) -> DataFrame:
+    """Newly arrived rows with ``delivered_on``, which is today unless they state it."""
+    stated = F.col("delivered_on") if "delivered_on" in rows.columns else F.lit(None)
+    return rows.withColumn("delivered_on", F.coalesce(stated, F.lit(utc_today())))
 
-    Distinct counts and means cannot be added up from batches, so each day is taken afresh.
+
+def refresh_days(
+    warehouse: Warehouse, aggregates: Iterable[Table], days: Collection[date], ride_batch: str | None = None
+) -> None:
+    """Make some days of aggregates agree with the stored facts, however old they are.
+
+    Aggregates with exact distinct counts add the new ``ride_batch`` to their stored totals. The others
+    are computed again, which shuffles no more than one row for each group and task.
     """
 
+    def read(fact: Table) -> DataFrame:
+        return warehouse.read_days(fact, days)
+
     def refresh(aggregate: Table) -> None:
-        rows = RECIPES[aggregate].build(lambda fact: warehouse.read_days(fact, days))
-        warehouse.replace_days(aggregate, rows, days)
+        recipe = RECIPES[aggregate]
+        totals = _ride_totals(warehouse, aggregate, days, ride_batch) if recipe.ride_keys else None
+        warehouse.replace_days(aggregate, recipe.build(read, totals), days)
 
-    run_each(warehouse.spark, refresh, aggregates)
+    run_each(warehouse.spark, refresh, aggregates if days else ())
+
+
+def _ride_totals(warehouse: Warehouse, aggregate: Table, days: Collection[date], batch: str | None) -> DataFrame:
+    """The totals of all stored rides of some days.
+
+    A day's stored totals are built on if they count exactly the rides outside the batch. If not, as when
+    the batch is replayed or an earlier one failed half-way, that day is taken afresh.
+    """
+    keys, day = RECIPES[aggregate].ride_keys, aggregate.date_column
+    stored, earlier = warehouse.read_days(aggregate, days), warehouse.read_days(RIDES.fact, days, batch)
+    balance = stored.select(day, "totals.rides").union(earlier.select("ride_date", F.lit(-1)))
+    afresh = distinct_days(balance.groupBy(day).agg(F.sum("rides").alias("rides")).where("rides <> 0"), day)
+
+    sound = set(days).difference(afresh)
+    totals = stored.where(one_of(day, sound)).select(*keys, "totals")
+    if batch is not None:
+        new, known = (rows.where(one_of("ride_date", sound)) for rows in (warehouse.read_batch(RIDES.fact, batch), earlier))
+        totals = ride_totals.add(totals, new, known, keys)
+    if afresh:
+        totals = totals.unionByName(ride_totals.of(warehouse.read_days(RIDES.fact, afresh), keys))
+    return totals

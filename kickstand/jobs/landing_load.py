@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from kickstand import tables
 from kickstand.jobs import daily_load
+from kickstand.session import broadcast_if_small, run_each
 from kickstand.sources import files, landing, scratch
 from kickstand.sources.csv_files import MissingColumnsError
 from kickstand.sources.warehouse import Warehouse
 from kickstand.tables import Feed
 
-_PROBLEMS_PER_MESSAGE = 20
 _COUNT_COLUMNS = {
     tables.RIDES: "rides_rows",
     tables.SNAPSHOTS: "status_rows",
@@ -31,7 +31,10 @@ class Ingested(NamedTuple):
 
 
 def validate(lines: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Report the missing files and columns of every delivery, or raise on any if ``strict``."""
+    """Report the missing files and columns of every delivery, or raise on any if ``strict``.
+
+    The error names every file and column that is missing anywhere, and holds the whole ``report``.
+    """
     report = landing.verdicts(scratch.checkpointed(landing.inventory(lines)))
     if strict:
         _raise_on_problems(report)
@@ -73,12 +76,16 @@ def stage_deliveries(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     A delivery is loaded whole or not at all. Returns each one's ``outcome`` and its staged rows.
     """
     inventory = scratch.stored(landing.inventory(lines), "inventory")
-    outcomes = scratch.checkpointed(_outcomes(lines, inventory))
-    loaded = outcomes.where(F.col("outcome") == "loaded")
-    sound_files = scratch.stored(inventory.join(loaded, "delivery_id", "left_semi"), "inventory")
-    daily_load.stage(
-        warehouse, {feed: landing.records(lines, sound_files, feed) for feed in tables.FEEDS}
-    )
+
+    def parse(feed: Feed) -> DataFrame:
+        return scratch.stored(landing.records(lines, inventory, feed).drop("line_text"), "parsed-lines")
+
+    records = run_each(warehouse.spark, parse, tables.FEEDS)
+    outcomes = scratch.stored(_outcomes(records, inventory), "outcomes")
+    loaded = broadcast_if_small(outcomes.where(F.col("outcome") == "loaded"))
+    sound = [rows.join(loaded, "delivery_id", "left_semi") for rows in records]
+    daily_load.forget_progress(warehouse)
+    daily_load.stage(warehouse, dict(zip(tables.FEEDS, sound)))
 
     report = outcomes
     for feed, column in _COUNT_COLUMNS.items():
@@ -93,13 +100,11 @@ def _inventory(lines: DataFrame, feed: Feed) -> DataFrame:
     return scratch.stored(landing.inventory(of_feed).drop("data_lines"), "inventory")
 
 
-def _outcomes(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+def _outcomes(records: list[DataFrame], inventory: DataFrame) -> DataFrame:
     """Each delivery's most basic problem, or 'loaded'."""
     findings = [landing.verdicts(inventory).select("delivery_id", "verdict")] + [
-        landing.records(lines, inventory, feed).select(
-            "delivery_id", F.when(F.col("reason").isNotNull(), "bad_line").alias("verdict")
-        )
-        for feed in tables.FEEDS
+        rows.select("delivery_id", F.when(F.col("reason").isNotNull(), "bad_line").alias("verdict"))
+        for rows in records
     ]
     problems = [
         F.when(F.bool_or(F.col("verdict") == problem), problem)
@@ -113,14 +118,24 @@ def _outcomes(lines: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def _raise_on_problems(report: DataFrame) -> None:
-    problems = report.where(F.col("verdict") != "ok")
-    shown = problems.orderBy(F.desc("verdict"), "delivery_id", "file_name").take(_PROBLEMS_PER_MESSAGE)
-    if not shown:
+    # There is at most one row for each required file and column, however many deliveries lack it.
+    problems = (
+        report.where(F.col("verdict") != "ok")
+        .select("delivery_id", "file_name", F.explode_outer(F.split("missing_columns", ",")).alias("column"))
+        .groupBy("file_name", "column")
+        .agg(F.min("delivery_id").alias("first"), (F.count("*") - 1).alias("others"))
+        .groupBy("file_name", "first", "others")
+        .agg(F.array_join(F.sort_array(F.collect_list("column")), ",").alias("columns"))
+        .collect()
+    )
+    if not problems:
         return
     described = "; ".join(
-        f"delivery {row.delivery_id}: {row.file_name} "
-        + (f"lacks {row.missing_columns}" if row.missing_columns else "is missing")
-        for row in shown
+        f"delivery {first}{f' and {others} more' if others else ''}: {file_name} "
+        + (f"lacks {columns}" if columns else "is missing")
+        for file_name, first, others, columns in sorted(problems)
     )
-    error = FileNotFoundError if shown[0].verdict == "missing_file" else MissingColumnsError
-    raise error(f"{problems.count()} required files are missing or incomplete: {described}")
+    kind = MissingColumnsError if all(problem.columns for problem in problems) else FileNotFoundError
+    error = kind(f"Required files are missing or incomplete: {described}")
+    error.report = report
+    raise error

@@ -3,43 +3,63 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.literals import one_of
 from kickstand.operators import riders, versions
+from kickstand.session import broadcast_if_small
 from kickstand.sources import scratch
 from kickstand.sources.warehouse import Warehouse, distinct_days
 from kickstand.tables import CURRENT_RIDES, USERS
 
 
+class RideChanges(NamedTuple):
+    """What a merge does: the stored versions that go, and the rows that come."""
+
+    outdated: DataFrame
+    fresh: DataFrame
+
+
 def merge_rides(warehouse: Warehouse, delivered_rides: DataFrame) -> list[date]:
     """Merge rides into the table that holds each ``ride_id`` once, in its latest version.
 
-    Only months in which a ride appears, changes or disappears are rewritten; their first days are
-    returned. The outcome does not depend on how rides are split into merges or on their order, and
+    Only the days that hold a replaced version are rewritten, and they are returned; other days are
+    appended to. The outcome does not depend on how rides are split into merges or on their order, and
     repeating a merge completes an interrupted one or writes nothing.
     """
-    warehouse.create(CURRENT_RIDES)
-    offered, own_month = delivered_rides.select(CURRENT_RIDES.columns), F.trunc("ride_date", "month")
-    if warehouse.read(CURRENT_RIDES).isEmpty():
-        warehouse.replace(CURRENT_RIDES, versions.latest(offered, "ride_id"))
-        return distinct_days(warehouse.read(CURRENT_RIDES), own_month)
+    return apply_ride_changes(warehouse, ride_changes(warehouse, delivered_rides))
 
-    offered_ids = offered.select("ride_id").distinct()
-    # Only ids and dates are read from the whole table; full rows, from the days that have a match.
-    known = warehouse.read(CURRENT_RIDES).join(offered_ids, "ride_id", "left_semi")
-    rivals = warehouse.read_days(CURRENT_RIDES, distinct_days(known, "ride_date"))
-    rivals = rivals.join(offered_ids, "ride_id", "left_semi")
 
+def ride_changes(warehouse: Warehouse, delivered_rides: DataFrame) -> RideChanges:
+    """What ``merge_rides`` would do. Of the whole table only the ids are read, and they are not shuffled."""
+    warehouse.create(CURRENT_RIDES)
+    offered, held = delivered_rides.select(CURRENT_RIDES.columns), warehouse.read(CURRENT_RIDES)
+    if held.isEmpty():
+        return RideChanges(held.limit(0), versions.latest(offered, "ride_id"))
+
+    offered_ids = broadcast_if_small(offered.select("ride_id").distinct())
+    days = distinct_days(held.join(offered_ids, "ride_id", "left_semi"), "ride_date")
+    rivals = warehouse.read_days(CURRENT_RIDES, days).join(offered_ids, "ride_id", "left_semi")
     changes = scratch.stored(_changes(rivals, offered), "ride-changes")
-    months = distinct_days(changes, F.explode(F.array_append("stored_months", own_month)))
+    outdated = changes.select("ride_id", F.explode("stored").alias("version"))
+    return RideChanges(outdated.select("ride_id", "version.*"), changes.select("ride_id", "winner.*"))
+
+
+def apply_ride_changes(warehouse: Warehouse, changes: RideChanges) -> list[date]:
+    """Store ``ride_changes``, and return the days that were rewritten."""
+    days = distinct_days(changes.outdated, "ride_date")
+    rewritten, replaced = one_of("ride_date", days), broadcast_if_small(changes.outdated.select("ride_id"))
 
     def merged(held: DataFrame) -> DataFrame:
-        return held.join(changes, "ride_id", "left_anti").unionByName(changes.drop("stored_months"))
+        return held.join(replaced, "ride_id", "left_anti").unionByName(changes.fresh.where(rewritten))
 
-    warehouse.update(CURRENT_RIDES, months, merged)
-    return months
+    # In this order, a merge that stops in between leaves a moved ride twice, and never loses it.
+    warehouse.append(CURRENT_RIDES, changes.fresh.where(~rewritten))
+    warehouse.update(CURRENT_RIDES, days, merged)
+    return days
 
 
 def merge_riders(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
@@ -51,24 +71,15 @@ def merge_riders(warehouse: Warehouse, rides: DataFrame) -> DataFrame:
 
 
 def _changes(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The winning version of each offered ride that is not yet its only stored version.
+    """The ``winner`` among the versions of each offered ride, unless it is already the only stored one.
 
-    ``stored_months`` lists where the ride is stored now: nowhere, in one month, or in two if a
-    merge was interrupted while moving it.
+    ``stored`` lists the stored versions: none, one, or two if a merge was interrupted while moving it.
     """
     version = F.struct(*versions.precedence(CURRENT_RIDES.columns, "ride_id", "delivered_on"))
-    is_stored, month = F.col("is_stored"), F.trunc("ride_date", "month")
-    stored_months = F.array(F.min(F.when(is_stored, month)), F.max(F.when(is_stored, month)))
-    contenders = held.withColumn("is_stored", F.lit(True)).unionByName(
-        offered.withColumn("is_stored", F.lit(False))
-    )
+    contenders = held.withColumn("is_stored", F.lit(True)).unionByName(offered.withColumn("is_stored", F.lit(False)))
     return (
         versions.grouped_by_id(contenders, "ride_id")
-        .agg(
-            F.max(version).alias("winner"),
-            F.min(F.when(is_stored, version)).alias("weakest_stored"),
-            F.array_compact(stored_months).alias("stored_months"),
-        )
-        .where(~F.col("winner").eqNullSafe(F.col("weakest_stored")))
-        .select("ride_id", "winner.*", "stored_months")
+        .agg(F.max(version).alias("winner"), F.collect_list(F.when(F.col("is_stored"), version)).alias("stored"))
+        .where(F.col("stored") != F.array("winner"))
+        .select("ride_id", "winner", "stored")
     )

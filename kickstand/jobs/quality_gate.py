@@ -20,7 +20,12 @@ class QualityError(ValueError):
 
 def run(data: Dataset, *, strict: bool = False) -> DataFrame:
     """Check the facts and return the five findings. Failures are logged, or raised if ``strict``."""
-    findings = checkpointed(quality.checks(data.rides(), data.snapshots(), data.repairs()))
+    return check(data.rides(), data.snapshots(), data.repairs(), strict=strict)
+
+
+def check(rides: DataFrame, snapshots: DataFrame, repairs: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Like ``run``, for rows that need not be stored as facts."""
+    findings = checkpointed(quality.checks(rides, snapshots, repairs))
     failures = "; ".join(
         f"{finding.check_name} on {finding.table_name} (observed {finding.observed})"
         for finding in findings.where(~F.col("passed")).collect()

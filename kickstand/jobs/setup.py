@@ -15,7 +15,7 @@ from kickstand import tables
 from kickstand.session import run_each
 from kickstand.sources import files
 from kickstand.sources.warehouse import Warehouse
-from kickstand.tables import Table
+from kickstand.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,9 @@ def table_sizes(warehouse: Warehouse, wanted: Iterable[Table] = tables.STAR_SCHE
 def widen_columns(warehouse: Warehouse, table: Table) -> bool:
     """Rewrite a table whose files hold narrower types than its definition; say whether it did.
 
-    To widen a column, change its type in ``kickstand.tables`` and run this. The new files take the
-    place of the old ones only after all are written, and Spark reads narrow files as the wide
-    type, so the table stays readable wherever a migration stops.
+    To widen a column, change its type in ``kickstand.tables`` and run this. A dimension or aggregate gets
+    a new version and stays whole wherever a migration stops. The folders of a fact are swapped one by
+    one once all are written, so after a crash during that swap the fact should be published again.
     """
     stored = _stored_schema(warehouse, table)
     if stored is not None and not _narrow_columns(stored, table):
@@ -74,7 +74,7 @@ def widen_columns(warehouse: Warehouse, table: Table) -> bool:
 def _stored_schema(warehouse: Warehouse, table: Table) -> StructType | None:
     """The schema of a table's files, or None if they disagree, as after a partial migration."""
     try:
-        return warehouse.spark.read.parquet(warehouse.path(table), mergeSchema=True).schema
+        return warehouse.spark.read.parquet(*warehouse.read(table).inputFiles(), mergeSchema=True).schema
     except Py4JJavaError as error:
         if "CANNOT_MERGE" in str(error):
             return None
@@ -83,6 +83,8 @@ def _stored_schema(warehouse: Warehouse, table: Table) -> StructType | None:
 
 def _narrow_columns(stored: StructType, table: Table) -> list[str]:
     held = {field.name: field.dataType.simpleString() for field in stored}
+    if table.partitioning is Partitioning.DAILY:
+        held[table.date_column] = "date"
     narrow = []
     for field in table.fields:
         old, new = held.get(field.name, "missing"), field.dataType.simpleString()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kickstand.dataset import Dataset
 from kickstand.operators import rebalancing, reports
-from kickstand.operators.lookups import in_country, lead_markets, markets_of
+from kickstand.operators.lookups import in_country, in_markets, lead_markets, markets_of
 from kickstand.parameters import Parameters
 from kickstand.periods import Period, utc_today
 from kickstand.session import run_each
@@ -60,7 +60,8 @@ def zone_priorities(data: Dataset, params: Parameters, countries: Sequence[str])
     if params.market_id is not None:
         markets = markets.where(F.col("market_id") == params.market_id)
     day = Period.day(params.target_date)
-    activity = rebalancing.zone_activity(data.idle_hours(day), data.zone_kpi(day))
+    supply, demand = in_markets(data.idle_hours(day), markets), in_markets(data.zone_kpi(day), markets)
+    activity = rebalancing.zone_activity(supply, demand)
     scored = rebalancing.scores(activity, lead_markets(markets), data.zones())
     return rebalancing.priorities(scored, params.limit)
 

@@ -1,13 +1,12 @@
 """The daily aggregates that most reports start from.
 
 Nothing is cleaned or rounded: repeated rows count, and null zones and unknown ids form groups too.
-Distinct counts are exact. Spark shuffles them by group and member, so a busy zone is spread over
-many tasks.
+Distinct counts are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,23 +15,16 @@ from pyspark.sql import functions as F
 from kickstand import tables
 from kickstand.functions.exact import total
 from kickstand.functions.rules import is_idle
+from kickstand.operators import ride_totals, riders
 from kickstand.tables import Table
 
+_ZONE_DAY = {"kpi_date": "ride_date", "market_id": "market_id", "zone_id": "start_zone_id"}
+_MARKET_DAY = {"summary_date": "ride_date", "market_id": "market_id"}
+
 
 def zone_kpi(rides: DataFrame) -> DataFrame:
     """Ride measures per day and start zone. Utilization is rides per scooter that was ridden."""
-    return rides.groupBy(
-        F.col("ride_date").alias("kpi_date"), "market_id", F.col("start_zone_id").alias("zone_id")
-    ).agg(
-        F.count("*").alias("ride_count"),
-        total("fare_usd").alias("revenue_usd"),
-        F.avg("duration_sec").alias("avg_duration_sec"),
-        F.avg("distance_m").alias("avg_distance_m"),
-        F.count_distinct("user_id").alias("unique_users"),
-        (F.count("*") / F.greatest(F.count_distinct("scooter_id"), F.lit(1))).alias(
-            "utilization_rate"
-        ),
-    )
+    return _zone_measures(ride_totals.of(rides, _ZONE_DAY)).select(tables.ZONE_KPI.columns)
 
 
 def idle_hours(snapshots: DataFrame) -> DataFrame:
@@ -58,35 +50,60 @@ def market_summary(rides: DataFrame, repairs: DataFrame) -> DataFrame:
 
     Only days with rides have a row, so repairs on other days appear nowhere in it.
     """
-    ridden = rides.groupBy(F.col("ride_date").alias("summary_date"), "market_id").agg(
-        F.count("*").alias("total_rides"),
-        total("fare_usd").alias("total_revenue_usd"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct("scooter_id").alias("active_scooters"),
-        F.avg("duration_sec").alias("avg_ride_duration_sec"),
+    return _market_measures(ride_totals.of(rides, _MARKET_DAY), repairs).select(tables.MARKET_SUMMARY.columns)
+
+
+def _zone_measures(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        "*",
+        "totals.rides AS ride_count",
+        "totals.revenue AS revenue_usd",
+        "totals.seconds / totals.timed AS avg_duration_sec",
+        "totals.metres / totals.measured AS avg_distance_m",
+        "totals.users AS unique_users",
+        "totals.rides / greatest(totals.scooters, 1) AS utilization_rate",
+    )
+
+
+def _market_measures(totals: DataFrame, repairs: DataFrame) -> DataFrame:
+    ridden = totals.selectExpr(
+        "*",
+        "totals.rides AS total_rides",
+        "totals.revenue AS total_revenue_usd",
+        "totals.users AS active_users",
+        "totals.scooters AS active_scooters",
+        "totals.seconds / totals.timed AS avg_ride_duration_sec",
     )
     repaired = daily_repairs(repairs).withColumnRenamed("event_date", "summary_date")
-    return ridden.join(repaired, ["summary_date", "market_id"], "left").fillna(
+    return ridden.join(repaired, list(_MARKET_DAY), "left").fillna(
         0, ["maintenance_events", "maintenance_downtime_hours"]
     )
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a daily aggregate is computed. Each of its days depends on that day's facts alone."""
+    """How a daily aggregate is computed. Each of its days depends on that day's facts alone.
+
+    With ``ride_keys``, the first fact is the rides, and ``compute`` takes their ``ride_totals`` instead.
+    """
 
     compute: Callable[..., DataFrame]
     facts: tuple[Table, ...]
+    ride_keys: Mapping[str, str] | None = None
 
-    def build(self, read: Callable[[Table], DataFrame]) -> DataFrame:
-        """The aggregate of the rows that ``read`` gives for each fact table."""
-        return self.compute(*map(read, self.facts))
+    def build(self, read: Callable[[Table], DataFrame], totals: DataFrame | None = None) -> DataFrame:
+        """The rows to store for the facts that ``read`` gives, and the rides' ``totals`` if known."""
+        first, *others = self.facts
+        if totals is None and self.ride_keys:
+            totals = ride_totals.of(read(first), self.ride_keys)
+        return self.compute(read(first) if totals is None else totals, *map(read, others))
 
 
 RECIPES = {
-    tables.ZONE_KPI: Recipe(zone_kpi, (tables.RIDES.fact,)),
+    tables.ZONE_KPI: Recipe(_zone_measures, (tables.RIDES.fact,), _ZONE_DAY),
     tables.IDLE_HOURS: Recipe(idle_hours, (tables.SNAPSHOTS.fact,)),
-    tables.MARKET_SUMMARY: Recipe(market_summary, (tables.RIDES.fact, tables.REPAIRS.fact)),
+    tables.MARKET_SUMMARY: Recipe(_market_measures, (tables.RIDES.fact, tables.REPAIRS.fact), _MARKET_DAY),
+    tables.RIDER_SKETCHES: Recipe(riders.daily_sketches, (tables.RIDES.fact,)),
 }
 
 

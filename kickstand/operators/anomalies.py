@@ -172,7 +172,7 @@ def maintenance_spikes(
 
 
 def digest_lines(anomalies: DataFrame) -> DataFrame:
-    """One Markdown list item, ``digest_line``, for each severe anomaly, oldest first."""
+    """What identifies each severe anomaly, and its ``digest_line``, a Markdown list item."""
     line = F.format_string(
         "- **%s** | %s | market=%d | z=%s | %s",
         F.col("anomaly_date").cast("string"),
@@ -181,11 +181,8 @@ def digest_lines(anomalies: DataFrame) -> DataFrame:
         F.col("z_score").cast("string"),
         F.regexp_replace("details", r"[\r\n]+", " "),
     )
-    return (
-        anomalies.where(F.col("severity") == "high")
-        .orderBy("anomaly_date", "market_id", "anomaly_type", "zone_id")
-        .select(line.alias("digest_line"))
-    )
+    severe = anomalies.where(F.col("severity") == "high")
+    return severe.select("anomaly_date", "market_id", "anomaly_type", "zone_id", line.alias("digest_line"))
 
 
 def digest_entries(lines: DataFrame) -> DataFrame:
@@ -197,21 +194,19 @@ def digest_entries(lines: DataFrame) -> DataFrame:
         market.try_cast("long").alias("market_id"),
         kind.alias("anomaly_type"),
         score.try_cast("double").alias("z_score"),
-        "digest_line",
+        "*",
     )
 
 
 def market_outages(
-    snapshots: DataFrame, rides: DataFrame, markets: DataFrame, lookback: int = STANDARD.lookback
+    idle_hours: DataFrame, summary: DataFrame, markets: DataFrame, lookback: int = STANDARD.lookback
 ) -> DataFrame:
     """Runs of days on which a market's fleet reported but no ride was booked.
 
     The loss is estimated from the days with rides among the ``lookback`` before the outage.
     """
-    reporting = snapshots.select("market_id", F.col("snapshot_date").alias("day")).distinct()
-    earning = rides.groupBy("market_id", F.col("ride_date").alias("day")).agg(
-        total("fare_usd").alias("revenue")
-    )
+    reporting = idle_hours.select("market_id", F.col("snapshot_date").alias("day")).distinct()
+    earning = summary.select("market_id", "summary_date", "total_revenue_usd").toDF("market_id", "day", "revenue")
     calendar = Window.partitionBy("market_id").orderBy(F.unix_date("day"))
     outages = (
         reporting.join(earning, ["market_id", "day"], "full")

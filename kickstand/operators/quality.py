@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.rules import lacks_fare
+from kickstand.session import broadcast_if_small
+from kickstand.sources.scratch import stored
 
 
 def checks(rides: DataFrame, snapshots: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -36,24 +38,20 @@ def emptiness(named_tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
-def duplicate_rides(delivered_rides: DataFrame) -> DataFrame:
-    """The ride ids that occur more than once. More than one version means the copies disagree."""
-    content = [name for name in delivered_rides.columns if name != "delivered_on"]
-    return (
-        delivered_rides.groupBy(content)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("delivered_on").alias("first_delivered"),
-            F.max("delivered_on").alias("last_delivered"),
-        )
-        .groupBy("ride_id")
-        .agg(
-            (F.sum("copies") - 1).alias("surplus_rows"),
-            F.count("*").alias("versions"),
-            F.min("first_delivered").alias("first_delivered"),
-            F.max("last_delivered").alias("last_delivered"),
-        )
-        .where(F.col("surplus_rows") > 0)
+def duplicate_rides(rides: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ride ids that occur more than once. More than one version means the copies disagree.
+
+    The ids are counted first, so that whole rows are shuffled only for the few that repeat.
+    """
+    repeated = arrivals.groupBy("ride_id").agg(
+        (F.count("*") - 1).alias("surplus_rows"),
+        F.min("delivered_on").alias("first_delivered"),
+        F.max("delivered_on").alias("last_delivered"),
+    )
+    repeated = stored(repeated.where(F.col("surplus_rows") > 0), "repeated-rides")
+    copies = rides.join(broadcast_if_small(repeated), "ride_id", "left_semi").distinct()
+    return repeated.join(copies.groupBy("ride_id").agg(F.count("*").alias("versions")), "ride_id").select(
+        "ride_id", "surplus_rows", "versions", "first_delivered", "last_delivered"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DAY, HOUR, hours_between, micros, utc_date
-from kickstand.functions.exact import rounded, rounded_ratio, total
+from kickstand.functions.exact import rounded, rounded_ratio, total, wide_sum
 from kickstand.functions.rules import is_idle
 from kickstand.operators import timelines, versions
 from kickstand.operators.lookups import with_city
@@ -146,7 +146,7 @@ def model_reliability(scooters: DataFrame, rides: DataFrame, repairs: DataFrame)
     pauses = timelines.with_previous(starts, "started_at", key="scooter_id", time="started_at").withColumn(
         "hours", hours_between("previous", "started_at")
     )
-    ridden = rides.groupBy("scooter_id").agg(F.sum("distance_m").alias("metres"))
+    ridden = rides.groupBy("scooter_id").agg(wide_sum("distance_m").alias("metres"))
 
     # A null model is a model too, so the parts are stacked and grouped rather than joined.
     parts = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions import clock
-from kickstand.functions.exact import as_decimal, rounded, rounded_ratio, total
+from kickstand.functions.exact import as_decimal, rounded, rounded_ratio, total, wide_sum
 from kickstand.operators.lookups import CITY, in_markets, with_city, with_market
 from kickstand.periods import Period
 
@@ -87,10 +87,10 @@ def city_benchmark(rides: DataFrame, markets: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("total_rides"),
             revenue_usd(),
-            rounded_ratio(F.sum("duration_sec"), F.count("duration_sec") * 60, 2).alias(
+            rounded_ratio(wide_sum("duration_sec"), F.count("duration_sec") * 60, 2).alias(
                 "avg_duration_min"
             ),
-            rounded_ratio(F.sum("distance_m"), F.count("distance_m"), 0).alias("avg_distance_m"),
+            rounded_ratio(wide_sum("distance_m"), F.count("distance_m"), 0).alias("avg_distance_m"),
             F.count_distinct("user_id").alias("unique_users"),
             rounded_ratio(F.count("*"), F.count_distinct("scooter_id"), 2).alias("rides_per_scooter"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import week_start
-from kickstand.functions.exact import rounded, rounded_ratio, total
+from kickstand.functions.exact import rounded, rounded_ratio, total, wide_sum
 from kickstand.functions.rules import pseudonym
 from kickstand.operators.lookups import CITY, with_city
 from kickstand.operators.ranking import numbered
@@ -42,7 +42,7 @@ def by_segment(rides: DataFrame, users: DataFrame) -> DataFrame:
     per_rider = rides.groupBy("user_id").agg(
         F.count("*").alias("rides"),
         total("fare_usd").alias("revenue"),
-        F.sum("duration_sec").alias("seconds"),
+        wide_sum("duration_sec").alias("seconds"),
         F.count("duration_sec").alias("timed"),
     )
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.geo import chord_m, earth_centred
 from kickstand.functions.rules import has_position, is_idle
-from kickstand.operators import kernels
+from kickstand.operators import aggregates, kernels
 from kickstand.operators.components import lowest_connected
 from kickstand.operators.lookups import in_markets
 from kickstand.operators.zones import daily_demand
@@ -50,7 +50,7 @@ def nearby_supply(
         .groupBy("zone_id", "snapshot_date")
         .agg(F.count_distinct("scooter_id").alias("nearby_scooters"))
     )
-    demand = daily_demand(rides).toDF("zone_id", "snapshot_date", "daily_rides")
+    demand = daily_demand(aggregates.zone_kpi(rides)).toDF("zone_id", "snapshot_date", "daily_rides")
     return (
         supply.join(demand, ["zone_id", "snapshot_date"], "left")
         .fillna(0, ["daily_rides"])

@@ -1,4 +1,4 @@
-"""Choosing one version of a record that was sent several times."""
+"""Records that were sent several times: choosing one version, and recognising those seen before."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from kickstand.session import broadcast_if_small
+
 
 def precedence(columns: Sequence[str], key: str, recency: str) -> list[str]:
     """The order in which versions are compared: by recency, then by the other columns."""
@@ -31,3 +33,22 @@ def latest(rows: DataFrame, key: str, recency: str = "delivered_on") -> DataFram
     version = F.struct(*precedence(rows.columns, key, recency))
     best = grouped_by_id(rows, key).agg(F.max(version).alias("version"))
     return best.select(key, "version.*").select(rows.columns)
+
+
+def unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived records that are not stored.
+
+    Hashes pick out the few stored records that could be meant, without a shuffle if the batch is
+    small enough to broadcast. The records themselves are then compared in full.
+    """
+    fingerprint = F.xxhash64(*arrived.columns)
+    fingerprints = broadcast_if_small(arrived.select(fingerprint.alias("fingerprint")).distinct())
+    suspects = stored.join(fingerprints, fingerprint == F.col("fingerprint"), "left_semi")
+    return (
+        suspects.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .groupBy(arrived.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

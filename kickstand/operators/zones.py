@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.exact import rounded, rounded_ratio, total
+from kickstand.functions.exact import rounded, rounded_ratio, total, wide_sum
 from kickstand.operators.lookups import ZONE_LABEL, with_zone
 
 
@@ -19,9 +19,9 @@ def shortest_rides(rides: DataFrame, zones: DataFrame, limit: int = 30) -> DataF
         _by_zone_label(
             rides,
             zones,
-            F.sum("duration_sec").alias("seconds"),
+            wide_sum("duration_sec").alias("seconds"),
             F.count("duration_sec").alias("timed"),
-            F.sum("distance_m").alias("metres"),
+            wide_sum("distance_m").alias("metres"),
             F.count("distance_m").alias("measured"),
         )
         .agg(
@@ -87,12 +87,12 @@ def duration_percentiles(rides: DataFrame, accuracy: int = 5000) -> DataFrame:
     )
 
 
-def daily_demand(rides: DataFrame) -> DataFrame:
+def daily_demand(zone_kpi: DataFrame) -> DataFrame:
     """``rides`` per ``zone_id`` and ``ride_date``, whichever market reported them."""
     return (
-        rides.where(F.col("start_zone_id").isNotNull())
-        .groupBy(F.col("start_zone_id").alias("zone_id"), "ride_date")
-        .agg(F.count("*").alias("rides"))
+        zone_kpi.where(F.col("zone_id").isNotNull())
+        .groupBy("zone_id", F.col("kpi_date").alias("ride_date"))
+        .agg(F.sum("ride_count").alias("rides"))
     )
 
 

@@ -24,6 +24,7 @@ class Parameters:
 
     ``market_code`` is a country code, so it can select several markets. ``market_id`` picks one
     of them in the queries that show a single market; without it they take the lowest id.
+    Models learn from all usable history unless ``training_weeks`` limits them to its latest weeks.
     """
 
     today: date
@@ -33,6 +34,7 @@ class Parameters:
     week_end_date: date
     target_date: date
     current_week_start: date
+    prev_week_start: date
     market_code: str = HOME_COUNTRY
     market_id: int | None = None
     countries: tuple[str, ...] = BENCHMARK_COUNTRIES
@@ -40,6 +42,7 @@ class Parameters:
     limit: int = 20
     report_days: int = 7
     inactive_days: int = 14
+    training_weeks: int | None = None
 
     @classmethod
     def for_day(cls, today: date, **overrides: object) -> Parameters:
@@ -51,6 +54,7 @@ class Parameters:
             "week_end_date": today,
             "target_date": day_before(today),
             "current_week_start": monday_of(today),
+            "prev_week_start": monday_of(today) - timedelta(weeks=1),
         }
         return cls(today=today, **(dates | overrides))
 
@@ -107,6 +111,7 @@ _CONVERTERS: dict[str, Callable[[str], object]] = {
     "week_end_date": date.fromisoformat,
     "target_date": date.fromisoformat,
     "current_week_start": date.fromisoformat,
+    "prev_week_start": date.fromisoformat,
     "market_code": _code,
     "market_id": int,
     "countries": _codes,
@@ -114,6 +119,7 @@ _CONVERTERS: dict[str, Callable[[str], object]] = {
     "limit": _count,
     "report_days": _count,
     "inactive_days": _count,
+    "training_weeks": _count,
 }
 
 

@@ -41,6 +41,10 @@ class Period:
         """This period and the ``days`` dates before it."""
         return Period(self.first and self.first - timedelta(days=days), self.last)
 
+    def overlap(self, other: Period) -> Period:
+        firsts, lasts = filter(None, (self.first, other.first)), filter(None, (self.last, other.last))
+        return Period(max(firsts, default=None), min(lasts, default=None))
+
     def dates(self) -> Column:
         """The dates of a closed period, as an array."""
         if not self.days:

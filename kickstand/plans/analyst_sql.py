@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Container, Iterable, Mapping
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -32,17 +33,14 @@ TOP_SPENDERS = """
 TOP_SPENDERS_TYPES = {"city": "text", "date_from": "date", "date_to": "date", "limit": "integer"}
 
 
-def register_views(data: Dataset) -> None:
-    """Make every table that the dataset has, and ``rebalancing_score``, a view of the session."""
-    views = {
-        table: data.read(table) for table in (*tables.STAR_SCHEMA, *tables.SIDE_TABLES) if data.has(table)
-    }
-    for table, rows in views.items():
-        rows.createOrReplaceTempView(table.name)
-    if {tables.IDLE_HOURS, tables.ZONE_KPI, tables.MARKETS, tables.ZONES} <= views.keys():
-        activity = rebalancing.zone_activity(views[tables.IDLE_HOURS], views[tables.ZONE_KPI])
-        scores = rebalancing.scores(activity, views[tables.MARKETS], views[tables.ZONES])
-        scores.createOrReplaceTempView("rebalancing_score")
+def register_views(data: Dataset, names: Container[str]) -> None:
+    """Make the named tables of the dataset, and ``rebalancing_score``, views of the session."""
+    for table in (*tables.STAR_SCHEMA, *tables.SIDE_TABLES):
+        if table.name in names and data.has(table):
+            data.read(table).createOrReplaceTempView(table.name)
+    if "rebalancing_score" in names:
+        activity = rebalancing.zone_activity(data.idle_hours(), data.zone_kpi())
+        rebalancing.scores(activity, data.markets(), data.zones()).createOrReplaceTempView("rebalancing_score")
 
 
 def run(
@@ -57,7 +55,12 @@ def run(
     """
     types, values = types or {}, values or {}
     _check(types, values)
-    register_views(data)
+    return bind(data, statement, values)
+
+
+def bind(data: Dataset, statement: str, values: Mapping[str, object]) -> DataFrame:
+    """Run a statement with values that are already typed. Only the tables that it mentions are listed."""
+    register_views(data, set(re.findall(r"\w+", statement.lower())))
     try:
         return data.spark.sql(statement, args=dict(values))
     except AnalysisException as error:

@@ -4,41 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.jobs import exports
 from kickstand.operators import riders
 from kickstand.operators.skew import salted_join
 from kickstand.parameters import PINNED, Parameters
 from kickstand.sources import scratch
-from kickstand.sources.warehouse import Warehouse
 from kickstand.tables import RIDER_SKETCHES
 
 
-def rolling_active_riders(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_riders(spark: SparkSession, folder: Source) -> DataFrame:
     """The exact daily, weekly and monthly riders of every market."""
     return riders.rolling_active(open_dataset(spark, folder).rides())
 
 
-def estimated_active_riders(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a rider sketch per market and day, and estimate each country's riders from those."""
-    data, warehouse = open_dataset(spark, folder), Warehouse.scratch(spark)
-    warehouse.replace(RIDER_SKETCHES, riders.daily_sketches(data.rides()))
-    return riders.estimated_active(warehouse.read(RIDER_SKETCHES), data.markets())
+def estimated_active_riders(spark: SparkSession, folder: Source) -> DataFrame:
+    """Each country's weekly and monthly riders, estimated from a stored sketch per market and day.
+
+    Every load keeps the sketches of a warehouse current. Those of an extract are stored first.
+    """
+    data = open_dataset(spark, folder)
+    sketches = data.read(RIDER_SKETCHES)
+    if not data.stores(RIDER_SKETCHES):
+        sketches = scratch.stored(sketches, RIDER_SKETCHES.name)
+    return riders.estimated_active(sketches, data.markets())
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: Source) -> DataFrame:
     """How many riders of each weekly cohort come back in later weeks, by home market."""
     data = open_dataset(spark, folder)
     return riders.cohort_retention(data.rides(), data.users())
 
 
-def winback_audience(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def winback_audience(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Write each market's list of lapsed returning riders, and read the lists back."""
     data, output_folder = open_dataset(spark, folder), scratch.new_folder(spark, "export")
     return exports.winback_lists(data, output_folder, params.as_of_date, params.inactive_days)
 
 
-def pseudonymized_rides(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymized_rides(spark: SparkSession, folder: Source) -> DataFrame:
     """Write pseudonymized copies of rides and riders, and join them by their hashed key."""
     data, output_folder = open_dataset(spark, folder), scratch.new_folder(spark, "export")
     rides, users = exports.pseudonymized_copies(data, output_folder)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.parameters import PINNED, ParameterError, Parameters
-from kickstand.periods import utc_today
+from kickstand.dataset import open_dataset
+from kickstand.parameters import PINNED, ParameterError, Parameters, split_assignment
+from kickstand.periods import Period, utc_today
 from kickstand.plans import (
     audience,
     business,
@@ -93,9 +94,9 @@ class UnknownQueryError(LookupError):
     """No catalogue query has the requested name or prefix."""
 
 
-def resolve(name: str) -> str:
+def resolve(name: str, names: Iterable[str] = QUERIES) -> str:
     """The query of exactly this name, or else the alphabetically first that starts with it."""
-    matches = [known for known in QUERIES if name and known.startswith(name)]
+    matches = [known for known in names if name and known.startswith(name)]
     if not matches:
         raise UnknownQueryError(f"No query is named {name!r} or starts with it")
     return min(matches)
@@ -112,6 +113,9 @@ def run(
 ) -> DataFrame:
     """Run a catalogue query with ``key=value`` overrides of the defaults for ``today``.
 
+    A query over the whole history takes ``date_from`` and ``date_to`` without defaults. It then reads
+    only that period, as if there were nothing before or after it.
+
     With ``output``, a folder that must not exist yet, the result is saved there as CSV in the
     query's order, and the saved rows are returned.
     """
@@ -119,10 +123,12 @@ def run(
     query, params = QUERIES[name], Parameters.from_assignments(today or utc_today(), assignments)
     if "params" in inspect.signature(query).parameters:
         result = query(spark, folder, params)
-    elif assignments:
-        raise ParameterError(f"{name} covers the whole history and takes no parameters")
     else:
-        result = query(spark, folder)
+        given = {key: getattr(params, key) for key, _ in map(split_assignment, assignments)}
+        period = Period(given.pop("date_from", None), given.pop("date_to", None))
+        if given:
+            raise ParameterError(f"{name} takes no parameters but date_from and date_to")
+        result = query(spark, open_dataset(spark, folder).within(period))
     return result if output is None else csv_files.export(result, output)
 
 

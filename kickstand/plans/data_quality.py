@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import tables
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.jobs import quality_gate
 from kickstand.operators import quality
 
@@ -22,28 +22,29 @@ _DIMENSION_OF = {
 }
 
 
-def quality_findings(spark: SparkSession, folder: str) -> DataFrame:
+def quality_findings(spark: SparkSession, folder: Source) -> DataFrame:
     """The five checks of the quality gate, reported without stopping."""
     return quality_gate.run(open_dataset(spark, folder))
 
 
-def duplicate_rides(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_rides(spark: SparkSession, folder: Source) -> DataFrame:
     """The ride ids that occur more than once, as plain repeats or conflicting versions."""
-    return quality.duplicate_rides(open_dataset(spark, folder).delivered(tables.RIDES))
+    data = open_dataset(spark, folder)
+    return quality.duplicate_rides(data.rides(), data.arrivals(tables.RIDES))
 
 
-def invalid_fares(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_fares(spark: SparkSession, folder: Source) -> DataFrame:
     """The markets and days on which rides have a null or zero fare."""
     return quality.invalid_fares(open_dataset(spark, folder).rides())
 
 
-def empty_tables(spark: SparkSession, folder: str) -> DataFrame:
+def empty_tables(spark: SparkSession, folder: Source) -> DataFrame:
     """The row count of each fact and whether it has any, without the costlier checks."""
     data = open_dataset(spark, folder)
     return quality.emptiness({feed.name: data.read(feed.fact) for feed in tables.FEEDS})
 
 
-def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, folder: Source) -> DataFrame:
     """The fact rows that reports lose because a key is null or missing from its dimension."""
     data = open_dataset(spark, folder)
     dimensions = {column: data.read(table) for column, table in _DIMENSION_OF.items()}
@@ -58,10 +59,10 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, per_fact)
 
 
-def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each market's rides, snapshots and repairs take to arrive. Needs an extract."""
+def delivery_lateness(spark: SparkSession, folder: Source) -> DataFrame:
+    """How long each market's rides, snapshots and repairs take to arrive."""
     data = open_dataset(spark, folder)
     per_feed = (
-        quality.lateness(feed.name, data.delivered(feed), feed.fact.date_column) for feed in tables.FEEDS
+        quality.lateness(feed.name, data.arrivals(feed), feed.fact.date_column) for feed in tables.FEEDS
     )
     return reduce(DataFrame.unionByName, per_feed)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.operators import pricing, revenue
 
 
-def ride_pricing(spark: SparkSession, folder: str) -> DataFrame:
+def ride_pricing(spark: SparkSession, folder: Source) -> DataFrame:
     """Every ride's price at its market's list tariff, in local currency and USD."""
     data = open_dataset(spark, folder)
     return pricing.with_list_price(data.rides(), data.markets(), data.usd_rates()).select(
@@ -16,25 +16,25 @@ def ride_pricing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fare_audit(spark: SparkSession, folder: str) -> DataFrame:
+def fare_audit(spark: SparkSession, folder: Source) -> DataFrame:
     """Each market's weekly billed fares against the list tariff."""
     data = open_dataset(spark, folder)
     return pricing.fare_audit(data.rides(), data.markets(), data.usd_rates())
 
 
-def revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_mix(spark: SparkSession, folder: Source) -> DataFrame:
     """Every market's weekly revenue change, explained by volume, ticket size and zone mix."""
     data = open_dataset(spark, folder)
     return revenue.mix_effects(data.rides(), data.markets())
 
 
-def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_rollup(spark: SparkSession, folder: Source) -> DataFrame:
     """Weekly rides, revenue, riders and scooters by market, by country and in all."""
     data = open_dataset(spark, folder)
     return revenue.weekly_rollup(data.rides(), data.markets())
 
 
-def local_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+def local_peak_hours(spark: SparkSession, folder: Source) -> DataFrame:
     """Demand by weekday and hour on each market's own clock."""
     data = open_dataset(spark, folder)
     return revenue.by_local_hour(data.rides(), data.markets())

@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.jobs import exports
 from kickstand.models import churn, demand, payback, price_response, repair_risk
 from kickstand.operators import rebalancing
@@ -18,25 +18,25 @@ from kickstand.parameters import PINNED, Parameters
 from kickstand.sources.scratch import checkpointed
 
 
-def zone_demand(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def zone_demand(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Each zone's forecast rides for the past week, beside the real and a naive figure."""
     data, cutoff = open_dataset(spark, folder), params.today - timedelta(days=demand.HORIZON_DAYS)
-    return demand.backtest(data.rides(), data.zones(), cutoff)
+    return demand.backtest(data.zone_kpi(), data.zones(), cutoff)
 
 
-def rider_churn(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def rider_churn(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """How likely each active rider was to stay away for the past 14 days, and whether they did."""
     data, cutoff = open_dataset(spark, folder), params.today - timedelta(days=churn.HORIZON_DAYS)
-    return churn.predict(data.rides(churn.period_read(cutoff)), cutoff)
+    return churn.predict(data.rides(), cutoff, params.training_weeks)
 
 
-def scooter_repair_risk(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def scooter_repair_risk(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """How likely each scooter was to need a repair in the past week, and whether it did."""
     data, cutoff = open_dataset(spark, folder), params.today - timedelta(days=repair_risk.HORIZON_DAYS)
-    return repair_risk.predict(data.snapshots(), data.repairs(), data.scooters(), cutoff)
+    return repair_risk.predict(data.snapshots(), data.repairs(), data.scooters(), cutoff, params.training_weeks)
 
 
-def rebalancing_payback(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def rebalancing_payback(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """A week's extra rides and revenue from the target date's move plan, against its crew cost."""
     data = open_dataset(spark, folder)
     targets = exports.zone_targets(data, params.target_date)
@@ -47,7 +47,7 @@ def rebalancing_payback(spark: SparkSession, folder: str, params: Parameters = P
     return payback.of_move_plan(targets, rebalancing.moves(targets), activity, ridden, data.markets())
 
 
-def offpeak_price_response(spark: SparkSession, folder: str) -> DataFrame:
+def offpeak_price_response(spark: SparkSession, folder: Source) -> DataFrame:
     """How each market's rides and revenue would respond to a 15% off-peak discount."""
     data = open_dataset(spark, folder)
     return price_response.offpeak_discount(data.rides(), data.markets())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.jobs import anomaly_detection
 from kickstand.operators import anomalies
 from kickstand.parameters import PINNED, Parameters
@@ -13,62 +13,62 @@ from kickstand.sources.warehouse import Warehouse
 from kickstand.tables import ANOMALY_LOG
 
 
-def zone_demand_scores(spark: SparkSession, folder: str) -> DataFrame:
+def zone_demand_scores(spark: SparkSession, folder: Source) -> DataFrame:
     """Every zone's daily ride count, scored against its own trailing two weeks."""
     return anomalies.zone_demand_scores(open_dataset(spark, folder).zone_kpi())
 
 
-def revenue_drops(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_drops(spark: SparkSession, folder: Source) -> DataFrame:
     """Every day in the history on which a market's revenue fell far below its baseline."""
     return _history(spark, folder, anomalies.REVENUE_DROP)
 
 
-def revenue_drop_causes(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_drop_causes(spark: SparkSession, folder: Source) -> DataFrame:
     """The zones behind every revenue drop, with each one's share of it."""
     data = open_dataset(spark, folder)
     return anomalies.revenue_drop_causes(data.zone_kpi(), data.markets())
 
 
-def ride_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
+def ride_volume_drops(spark: SparkSession, folder: Source) -> DataFrame:
     """Every day in the history on which a market's ride count fell far below its baseline."""
     return _history(spark, folder, anomalies.RIDE_VOLUME_DROP)
 
 
-def idle_fleet_rises(spark: SparkSession, folder: str) -> DataFrame:
+def idle_fleet_rises(spark: SparkSession, folder: Source) -> DataFrame:
     """Every day in the history on which a zone's idle share rose far above its baseline."""
     return _history(spark, folder, anomalies.IDLE_FLEET)
 
 
-def maintenance_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def maintenance_spikes(spark: SparkSession, folder: Source) -> DataFrame:
     """Every day in the history on which a market's repair count rose far above its baseline."""
     return _history(spark, folder, anomalies.MAINTENANCE_SPIKE)
 
 
-def all_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def all_anomalies(spark: SparkSession, folder: Source) -> DataFrame:
     """The anomalies of all four types over the whole history."""
     return _history(spark, folder, *anomalies.ALL_TYPES)
 
 
-def daily_anomalies(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def daily_anomalies(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Run the daily anomaly job for the target date, and return what it logged."""
     warehouse = Warehouse.scratch(spark)
     anomaly_detection.run(open_dataset(spark, folder), warehouse, params.target_date)
     return warehouse.read_days(ANOMALY_LOG, [params.target_date]).drop("detected_at")
 
 
-def market_anomaly_digest(spark: SparkSession, folder: str) -> DataFrame:
+def market_anomaly_digest(spark: SparkSession, folder: Source) -> DataFrame:
     """Write the digest of all severe market-wide anomalies in the history, and read it back."""
     digest = scratch.new_folder(spark, "digest")
     market_wide = _history(spark, folder, *anomalies.DROP_METRICS, anomalies.MAINTENANCE_SPIKE)
     anomaly_detection.append_to_digest(digest, market_wide)
-    return anomaly_detection.read_digest(spark, digest)
+    return anomaly_detection.read_digest(spark, digest).drop("digest_position")
 
 
-def market_outages(spark: SparkSession, folder: str) -> DataFrame:
+def market_outages(spark: SparkSession, folder: Source) -> DataFrame:
     """The stretches of days on which a market's fleet reported but nobody rode."""
     data = open_dataset(spark, folder)
-    return anomalies.market_outages(data.snapshots(), data.rides(), data.markets())
+    return anomalies.market_outages(data.idle_hours(), data.market_summary(), data.markets())
 
 
-def _history(spark: SparkSession, folder: str, *types: str) -> DataFrame:
+def _history(spark: SparkSession, folder: Source, *types: str) -> DataFrame:
     return anomaly_detection.detect(open_dataset(spark, folder), types=types)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.dataset import open_dataset
+from kickstand.dataset import Source, open_dataset
 from kickstand.jobs import exports
 from kickstand.operators import fleet, rebalancing, repairs, spatial, zones
 from kickstand.parameters import PINNED, Parameters
@@ -17,93 +17,93 @@ from kickstand.tables import REPAIRS
 BACKLOG_HISTORY = timedelta(weeks=12)
 
 
-def rebalancing_score(spark: SparkSession, folder: str) -> DataFrame:
+def rebalancing_score(spark: SparkSession, folder: Source) -> DataFrame:
     """Every zone and day, scored by how much idle fleet stands where demand is low."""
     data = open_dataset(spark, folder)
     activity = rebalancing.zone_activity(data.idle_hours(), data.zone_kpi())
     return rebalancing.scores(activity, data.markets(), data.zones())
 
 
-def overdue_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_rebalancing(spark: SparkSession, folder: Source) -> DataFrame:
     """The zones that stayed urgent for more than a day, or medium for more than three."""
     return rebalancing.overdue(rebalancing_score(spark, folder))
 
 
-def move_plan(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def move_plan(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Write the shortest moves that make supply follow demand, and sum them up by zone."""
     data, output_folder = open_dataset(spark, folder), scratch.new_folder(spark, "export")
     return exports.move_plan(data, output_folder, params.target_date)
 
 
-def fleet_drift(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def fleet_drift(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Where today's fleet piles up if riders keep moving it and no crew steps in."""
     data = open_dataset(spark, folder)
     return rebalancing.drift(data.snapshots(Period.day(params.today)), data.rides())
 
 
-def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
+def zone_flows(spark: SparkSession, folder: Source) -> DataFrame:
     """The rides between each pair of zones, and the net flow that drains or floods them."""
     return zones.flows(open_dataset(spark, folder).rides())
 
 
-def ride_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def ride_duration_percentiles(spark: SparkSession, folder: Source) -> DataFrame:
     """The median and tail ride durations of every start zone, which means hide."""
     return zones.duration_percentiles(open_dataset(spark, folder).rides())
 
 
-def crew_relocations(spark: SparkSession, folder: str) -> DataFrame:
+def crew_relocations(spark: SparkSession, folder: Source) -> DataFrame:
     """The rebalancing that took place, inferred from where successive rides end and start."""
     return fleet.relocations(open_dataset(spark, folder).rides())
 
 
-def whole_fleet_utilization(spark: SparkSession, folder: str) -> DataFrame:
+def whole_fleet_utilization(spark: SparkSession, folder: Source) -> DataFrame:
     """Daily rides and revenue per scooter on the street, counting those that nobody rode."""
     data = open_dataset(spark, folder)
     return fleet.whole_fleet_utilization(data.snapshots(), data.rides())
 
 
-def idle_fleet_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+def idle_fleet_diagnosis(spark: SparkSession, folder: Source) -> DataFrame:
     """Weekly idle share, supply and demand by market and zone type, beside the week before."""
     data = open_dataset(spark, folder)
     return fleet.idle_diagnosis(data.snapshots(), data.rides(), data.markets(), data.zones())
 
 
-def idle_spells(spark: SparkSession, folder: str) -> DataFrame:
+def idle_spells(spark: SparkSession, folder: Source) -> DataFrame:
     """Every stretch of a day or more in which a scooter stood available and unused."""
     return fleet.idle_spells(open_dataset(spark, folder).snapshots())
 
 
-def idle_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+def idle_hotspots(spark: SparkSession, folder: Source) -> DataFrame:
     """The connected patches of street where idle scooters pile up, across zone borders."""
     data = open_dataset(spark, folder)
     return spatial.idle_hotspots(data.snapshots(), data.markets())
 
 
-def nearby_supply(spark: SparkSession, folder: str) -> DataFrame:
+def nearby_supply(spark: SparkSession, folder: Source) -> DataFrame:
     """The available scooters within walking distance of each zone centre, beside its demand."""
     data = open_dataset(spark, folder)
     return spatial.nearby_supply(data.snapshots(), data.rides(), data.zones())
 
 
-def battery_at_ride_start(spark: SparkSession, folder: str) -> DataFrame:
+def battery_at_ride_start(spark: SparkSession, folder: Source) -> DataFrame:
     """Every ride with the battery level that its scooter last reported before the start."""
     data = open_dataset(spark, folder)
     return fleet.battery_at_start(data.rides(), data.snapshots())
 
 
-def rides_during_repair(spark: SparkSession, folder: str) -> DataFrame:
+def rides_during_repair(spark: SparkSession, folder: Source) -> DataFrame:
     """The rides that started on a scooter booked as under repair."""
     data = open_dataset(spark, folder)
-    return repairs.rides_during_repair(data.rides(), data.delivered(REPAIRS))
+    return repairs.rides_during_repair(data.rides(), data.arrivals(REPAIRS))
 
 
-def maintenance_backlog(spark: SparkSession, folder: str, params: Parameters = PINNED) -> DataFrame:
+def maintenance_backlog(spark: SparkSession, folder: Source, params: Parameters = PINNED) -> DataFrame:
     """Each market's daily repair backlog and lost scooter hours over the last twelve weeks."""
     data, period = open_dataset(spark, folder), Period.ending(params.today, BACKLOG_HISTORY.days)
-    return repairs.backlog(data.delivered(REPAIRS), data.markets(), period)
+    return repairs.backlog(data.arrivals(REPAIRS), data.markets(), period)
 
 
-def model_reliability(spark: SparkSession, folder: str) -> DataFrame:
+def model_reliability(spark: SparkSession, folder: Source) -> DataFrame:
     """Scooter models compared by repairs per distance and by time between repairs."""
     data = open_dataset(spark, folder)
     return repairs.model_reliability(data.scooters(), data.rides(), data.repairs())

@@ -9,6 +9,7 @@ import csv
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -34,34 +35,35 @@ class MissingColumnsError(ValueError):
     """A delivered file lacks a required column."""
 
 
-def header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in a file's first line. An empty file has none."""
+def header(spark: SparkSession, path: str, required: Sequence[StructField]) -> list[str]:
+    """The column names in a file's first line. Raises if the file or a required column is missing."""
     if not files.FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"Missing file: {path}")
     first_line = spark.read.text(path).where(F.col("value") != "").first()
-    return next(csv.reader([first_line.value])) if first_line else []
+    names = next(csv.reader([first_line.value])) if first_line else []
+    if missing := [field.name for field in required if field.name not in names]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    return names
 
 
 def read_typed(
-    spark: SparkSession, path: str, fields: Sequence[StructField], *, multiline: bool = False
+    spark: SparkSession, path: str, fields: Sequence[StructField], if_present: Sequence[StructField] = ()
 ) -> DataFrame:
-    """Read ``fields`` from a file by header name, in whatever order it has them.
+    """Read ``fields``, and those of ``if_present`` that a file has, by header name and in any order.
 
     A missing file or column raises at once. A line of the wrong length, an unparsable value or an
     empty required value fails the job that reads the rows. Empty optional text becomes null.
 
-    Set ``multiline`` if quoted text may hold line breaks. Spark then cannot split a file between
-    tasks, so such a delivery should come in parts.
+    Quoted text may hold line breaks. Spark cannot split such a file between tasks, so it should come in
+    parts if it is large. Every other file is split as usual.
     """
-    names = header(spark, path)
-    missing = [field.name for field in fields if field.name not in names]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    names = header(spark, path, fields)
+    fields = [*fields, *(field for field in if_present if field.name in names)]
 
     # Headers are read as data and dropped only where they match. A part with its columns in
     # another order then fails to parse, where binding by position would swap values silently.
     as_text = StructType([StructField(f"c{place}", StringType()) for place in range(len(names))])
-    lines = _reader(spark).schema(as_text).csv(path, multiLine=multiline)
+    lines = _records(spark, path, as_text)
     is_header = reduce(
         and_, (F.coalesce(lines[place], F.lit("")) == name for place, name in enumerate(names))
     )
@@ -80,6 +82,20 @@ def export(rows: DataFrame, folder: files.Location, mode: str = "errorifexists")
     return saved.csv(str(folder), header=True, multiLine=True)
 
 
+def _records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read each file line by line, unless it has a line that leaves a quote open."""
+    text = spark.read.text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unsplittable = {row[0] for row in text.where(quotes % 2 == 1).select("_metadata.file_name").distinct().collect()}
+    if not unsplittable:
+        return _reader(spark).csv(path, schema)
+    paths: dict[bool, list[str]] = {False: [], True: []}
+    for uri in text.inputFiles():
+        paths[uri.rpartition("/")[2] in unsplittable].append(unquote(uri))
+    by_line, whole = (_reader(spark).csv(paths[multiline], schema, multiLine=multiline) for multiline in paths)
+    return by_line.union(whole)
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(mode="FAILFAST", nullValue=_NULL_MARKER, **_DIALECT)
 

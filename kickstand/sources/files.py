@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
+from contextlib import closing, suppress
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -43,3 +46,42 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file, and its folders, unless it exists."""
         self._hadoop.createNewFile(self._path(path))
+
+    def describe(self, pattern: str) -> list[tuple[str, int, int]]:
+        """The path, size and modification time of everything that matches a pattern."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or ()
+        return sorted((match.getPath().toString(), match.getLen(), match.getModificationTime()) for match in matches)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+    def write_lines(self, path: str, lines: Iterable[str]) -> None:
+        with closing(self._hadoop.create(self._path(path))) as stream:
+            for line in lines:
+                stream.write(f"{line}\n".encode())
+
+
+class Note:
+    """A small dictionary that a crash cannot leave half written.
+
+    It alternates between two numbered files, so a write that breaks off leaves the previous one in force.
+    """
+
+    def __init__(self, storage: FileSystem, path: str) -> None:
+        self._storage, self._paths = storage, [f"{path}.{side}.json" for side in (0, 1)]
+
+    def read(self) -> dict:
+        return self._newest()[1]
+
+    def write(self, content: dict) -> None:
+        number = self._newest()[0] + 1
+        self._storage.write_lines(self._paths[number % 2], [json.dumps([number, content])])
+
+    def _newest(self) -> list:
+        whole = [[0, {}]]
+        for path in filter(self._storage.exists, self._paths):
+            with suppress(json.JSONDecodeError):
+                whole.append(json.loads(self._storage.read_text(path)))
+        return max(whole, key=lambda numbered: numbered[0])

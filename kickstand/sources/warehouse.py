@@ -1,13 +1,15 @@
-"""A folder of partitioned Parquet tables, written with Spark's own overwrite modes.
+"""A folder of partitioned Parquet tables. A table has one writer at a time.
 
-A table has one writer at a time. Spark commits a write partition by partition, so a reader that
-overlaps with a commit can see part of it.
+Facts are only ever added to, a batch per sub-folder, or published afresh from staging. Every other table
+changes in place and may hold the only copy of its rows, so each of its partitions has two version
+folders. A write fills the spare ones and then notes them as current, in one step for the whole table.
+Whenever it stops, readers see either all of the old rows or all of the new.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Container, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,27 +21,18 @@ from kickstand.session import run_each
 from kickstand.sources import files, scratch
 from kickstand.tables import INT, TEXT, Partitioning, Table
 
-BATCH = "batch"
+MONTH, BATCH, VERSION = "month_key", "batch", "version"
 FULL_LOAD = "full"
 
 _MAX_AGGREGATE_WRITERS = 128
 _GLOB_CHARACTERS = "*?[]{}"
 
-# A date's partition key, as a format for Python dates and as an expression over a date column.
-_KEY_FORMATS = {Partitioning.SINGLE: "0", Partitioning.MONTHLY: "%Y%m", Partitioning.DAILY: "%Y%m%d"}
-_KEY_EXPRESSIONS = {
-    Partitioning.SINGLE: "0",
-    Partitioning.MONTHLY: "year({0}) * 100 + month({0})",
-    Partitioning.DAILY: "year({0}) * 10000 + month({0}) * 100 + day({0})",
-}
+# A partition is known by its first day. This one stands for a table that is not divided by date.
+_UNDATED = date(1970, 1, 1)
 
 
 class Warehouse:
-    """Reads and writes the tables of ``kickstand.tables`` below one root folder.
-
-    Even tables that are not divided by date have one partition folder, because Spark stages a
-    partition overwrite until the job has succeeded but clears an unpartitioned table up front.
-    """
+    """Reads and writes the tables of ``kickstand.tables`` below one root folder."""
 
     def __init__(self, spark: SparkSession, root: files.Location) -> None:
         self.spark = spark
@@ -60,51 +53,63 @@ class Warehouse:
         return self._files.exists(self.path(table))
 
     def read(self, table: Table, period: Period = ALL_TIME) -> DataFrame:
-        """A table's rows, scanning only the partitions that overlap ``period``."""
+        """A table's rows, listing and scanning only the partitions that overlap ``period``."""
         if period == ALL_TIME:
             return self._scan(table).select(table.columns)
-        first, last = _key(table, period.first or date.min), _key(table, period.last or date.max)
-        return (
-            self._scan_partitions(table, range(first, last + 1))
-            .where(F.col(table.partitioning.value).between(first, last) & period.covers(table.date_column))
-            .select(table.columns)
-        )
-
-    def read_days(
-        self, table: Table, days: Collection[date], without_batch: str | None = None
-    ) -> DataFrame:
-        """What is stored for some dates, if anything, optionally leaving out one batch."""
+        first, last = _partition(table, period.first or date.min), period.last or date.max
+        wanted = [partition for partition in self._partitions(table) if first <= partition <= last]
+        return self._scan(table, wanted).where(period.covers(table.date_column)).select(table.columns)
+
+    def read_with_hidden(self, table: Table) -> DataFrame:
+        return self._scan(table).select(table.stored_schema.names)
+
+    def read_days(self, table: Table, days: Collection[date], without_batch: str | None = None) -> DataFrame:
+        """What is stored for some dates, if anything, hidden columns too. One batch can be left out."""
         if not self.has(table):
             return self._no_rows(table)
-        rows = self._scan_partitions(table, _keys(table, days)).where(_dated(table, days))
+        rows = self._scan(table, _partitions_of(table, days)).where(one_of(table.date_column, days))
         if without_batch is not None:
             rows = rows.where(F.col(BATCH) != without_batch)
-        return rows.select(table.columns)
+        return rows.select(table.stored_schema.names)
+
+    def batch_days(self, table: Table, batch: str) -> list[date]:
+        """The dates on which a batch of a daily table has rows, or had them before it was put again."""
+        return sorted(self._partitions(table, files.plain_name(batch)))
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
-        folders = self._files.glob(self._folder(table, batch=files.plain_name(batch)))
-        return self._scan(table, folders).select(table.columns)
+        rows = self._scan(table, self._partitions(table, files.plain_name(batch)))
+        return rows.where(F.col(BATCH) == batch).select(table.columns)
 
     def create(self, table: Table) -> None:
         """Make a table readable, as an empty file with its schema, unless it holds something."""
         if not self._partitions(table):
-            self._write_empty(table, self._folder(table, "0", FULL_LOAD))
+            self._write_empty(table, self._folder(table, _UNDATED, FULL_LOAD if table.batched else "0"))
+            if not table.batched:
+                self._make_current(table, {_UNDATED: 0})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, _laid_out(table, rows)).mode("append").parquet(self.path(table))
+        """Add rows without touching a stored file."""
+        if table.batched:
+            _writer(table, _laid_out(table, rows, F.lit(FULL_LOAD))).mode("append").parquet(self.path(table))
+            return
+        current = self._versions(table)
+        # A write that broke off may have left rows in a new partition, and they must not come to life.
+        for partition in self._listed(table, "0") - current.keys():
+            self._write_empty(table, self._folder(table, partition, "0"))
+        _writer(table, _laid_out(table, rows, _version(table, current))).mode("append").parquet(self.path(table))
+        self._make_current(table, dict.fromkeys(self._listed(table, "0"), 0) | current)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table wholly.
 
-        A table that is not divided by date keeps its old rows if the write fails. One that is
-        gets cleared first, so ``rows`` must come from elsewhere and a failed write be repeated.
+        A batched table is cleared first, so ``rows`` must come from elsewhere and a failed write be repeated.
         """
-        if table.partitioning is Partitioning.SINGLE:
-            self._overwrite(table, _laid_out(table, rows), self._folder(table))
-        else:
-            writer = _writer(table, _laid_out(table, rows)).mode("overwrite")
+        if table.batched:
+            writer = _writer(table, _laid_out(table, rows, F.lit(FULL_LOAD))).mode("overwrite")
             writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
             self.create(table)
+        else:
+            self._write_version(table, rows, None)
 
     def replace_each(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
@@ -114,28 +119,30 @@ class Warehouse:
         """Add rows to a batched table under a name. Putting them again replaces the first copy."""
         if not table.batched or files.plain_name(batch) == FULL_LOAD:
             raise ValueError(f"{table.name} cannot take a batch named {batch!r}")
-        self._overwrite(table, _laid_out(table, rows, batch), self._folder(table, batch=batch))
+        earlier = self._partitions(table, batch)
+        written = self._overwrite(table, _laid_out(table, rows, F.lit(batch)), [self._folder(table, None, batch)])
+        for partition in earlier - written:
+            self._write_empty(table, self._folder(table, partition, batch))
+        if not written:
+            self.create(table)
 
-    def update(
-        self, table: Table, days: Collection[date], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def update(self, table: Table, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that hold ``days`` with ``change`` of their rows.
 
         The changed rows must be dated within those partitions. Other partitions are not written.
         """
-        if days:
-            keys = _keys(table, days)
-            held = self._scan_partitions(table, keys) if self.has(table) else self._no_rows(table)
-            self._replace_partitions(table, change(held.select(table.columns)), days)
+        if partitions := _partitions_of(table, days):
+            held = self._scan(table, partitions) if self.has(table) else self._no_rows(table)
+            self._write_version(table, change(held.select(table.stored_schema.names)), partitions)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Replace some dates with the ``rows`` of those dates; a date without any ends up empty."""
-        replaced = _dated(table, days)
-        fresh = rows.where(replaced).select(table.columns)
+        replaced = one_of(table.date_column, days)
+        fresh = rows.where(replaced).select(table.stored_schema.names)
         if table.partitioning is not Partitioning.DAILY:
             self.update(table, days, lambda held: held.where(~replaced).unionByName(fresh))
         elif days:
-            self._replace_partitions(table, fresh, days)
+            self._write_version(table, fresh, set(days))
 
     def upsert(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Store ``rows``, all dated on ``days``, in place of the stored rows with the same key."""
@@ -148,70 +155,97 @@ class Warehouse:
         self.update(table, days, merged)
 
     def rewrite(self, table: Table) -> None:
-        """Write every stored row again, where it is, with the types of the table's definition."""
-        self._overwrite(table, self._scan(table), self._folder(table))
+        """Write every stored row again, in its partition and batch, with the types of the definition."""
+        if table.batched:
+            self._overwrite(table, _laid_out(table, self._scan(table), F.col(BATCH)), [])
+        else:
+            self.replace(table, self._scan(table))
+
+    def once(self, table: Table, step: str, action: Callable[[], object]) -> bool:
+        """Run a step that writes to a table unless it has already succeeded, and say whether it ran.
 
-    def once(self, scope: str, step: str, action: Callable[[], object]) -> bool:
-        """Run an action unless this step has already succeeded, and say whether it ran."""
-        marker = files.join(self.root, "_finished", files.plain_name(scope), files.plain_name(step))
+        The record lies in the table's folder, so a fact that is published afresh forgets its steps.
+        """
+        marker = files.join(self.path(table), "_finished", files.plain_name(step))
         if self._files.exists(marker):
             return False
         action()
         self._files.touch(marker)
         return True
 
+    def note(self, name: str) -> files.Note:
+        """A small record of a job's progress."""
+        return files.Note(self._files, files.join(self.root, "_notes", files.plain_name(name)))
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside the tables that the progress describes."""
         return files.join(self.root, "_streams", files.plain_name(stream))
 
-    def _scan(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
-        """A table, or some of its folders, with its partition columns. Others are not even listed."""
-        schema = table.schema.add(table.partitioning.value, INT)
-        if table.batched:
-            schema = schema.add(BATCH, TEXT)
-        if folders is None or not self.has(table):
+    def _scan(self, table: Table, partitions: Iterable[date] | None = None) -> DataFrame:
+        """A table, or those of some partitions that it has, with its partition columns."""
+        if not self.has(table) or (table.batched and partitions is None):
             folders = [self.path(table)]
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
-
-    def _partitions(self, table: Table) -> dict[int, str]:
-        folders = self._files.glob(files.join(self.path(table), f"{table.partitioning.value}=*"))
-        return {int(folder.rpartition("=")[2]): folder for folder in sorted(folders)}
-
-    def _scan_partitions(self, table: Table, keys: Container[int]) -> DataFrame:
-        return self._scan(table, [folder for key, folder in self._partitions(table).items() if key in keys])
-
-    def _folder(self, table: Table, key: str = "*", batch: str = "*") -> str:
-        """A folder that holds data files, or a glob pattern for several."""
-        folder = files.join(self.path(table), f"{table.partitioning.value}={key}")
-        return files.join(folder, f"{BATCH}={batch}") if table.batched else folder
+        elif table.batched:
+            stored = self._partitions(table).intersection(partitions)
+            folders = [posixpath.dirname(self._folder(table, partition)) for partition in stored]
+        else:
+            current = self._versions(table)
+            stored = current if partitions is None else current.keys() & partitions
+            folders = [self._folder(table, partition, str(current[partition])) for partition in stored]
+        schema = table.stored_schema.add(MONTH, INT).add(_partition_columns(table)[-1], TEXT)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*sorted(folders))
+
+    def _folder(self, table: Table, partition: date | None, leaf: str = "*") -> str:
+        """The folder of a partition's batch or version. Without either, a glob pattern for all."""
+        values = {MONTH: f"{partition.year * 100 + partition.month}", table.date_column: partition} if partition else {}
+        values |= {BATCH: leaf, VERSION: leaf}
+        return files.join(self.path(table), *(f"{name}={values.get(name, '*')}" for name in _partition_columns(table)))
+
+    def _partitions(self, table: Table, batch: str | None = None) -> set[date]:
+        return self._listed(table, batch) if table.batched else set(self._versions(table))
+
+    def _listed(self, table: Table, leaf: str | None) -> set[date]:
+        """The partitions that have a folder, or one for a certain batch or version."""
+        pattern = self._folder(table, None, leaf) if leaf else posixpath.dirname(self._folder(table, None))
+        return {_partition_at(table, folder) for folder in self._files.glob(pattern)}
+
+    def _current(self, table: Table) -> files.Note:
+        return files.Note(self._files, files.join(self.path(table), "_current"))
+
+    def _versions(self, table: Table) -> dict[date, int]:
+        return {date.fromisoformat(day): version for day, version in self._current(table).read().items()}
+
+    def _make_current(self, table: Table, versions: Mapping[date, int]) -> None:
+        self._current(table).write({str(partition): version for partition, version in sorted(versions.items())})
+
+    def _write_version(self, table: Table, rows: DataFrame, partitions: set[date] | None) -> None:
+        """Put rows in the place of some partitions, or of all."""
+        current = self._versions(table)
+        spare = {partition: 1 - version for partition, version in current.items()}
+        folders = [self._folder(table, partition) for partition in partitions or [None]]
+        written = self._overwrite(table, _laid_out(table, rows, _version(table, spare)), folders)
+        emptied = (current.keys() & (partitions or current)) - written
+        run_each(self.spark, lambda day: self._write_empty(table, self._folder(table, day, str(spare[day]))), emptied)
+        self._make_current(table, current | {partition: spare.get(partition, 0) for partition in written | emptied})
+        if not written:
+            self.create(table)
 
-    def _replace_partitions(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
-        if table.batched:
-            raise ValueError(f"{table.name} is stored in batches and cannot be updated by date")
-        any_key = "{" + ",".join(map(str, _keys(table, days))) + "}"
-        self._overwrite(table, _laid_out(table, rows), self._folder(table, any_key))
+    def _overwrite(self, table: Table, laid_out: DataFrame, folders: list[str]) -> set[date]:
+        """Overwrite the folders that get rows, and return the partitions of those among ``folders``."""
 
-    def _overwrite(self, table: Table, laid_out: DataFrame, folders: str) -> None:
-        """Put rows in the place of whatever the ``folders`` hold.
+        def data_files() -> set[str]:
+            return {path for folder in folders for path in self._files.glob(files.join(folder, "*.parquet"))}
 
-        Spark overwrites only the partitions that get rows. The others still have their old files
-        afterwards, and are overwritten with no rows.
-        """
-        data_files = files.join(folders, "*.parquet")
-        old_files = self._files.glob(data_files)
+        earlier = data_files()
         writer = _writer(table, laid_out).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        current_files = self._files.glob(data_files)
-        for folder in {posixpath.dirname(path) for path in old_files & current_files}:
-            self._write_empty(table, folder)
-        if not current_files:
-            self.create(table)
+        return {_partition_at(table, path) for path in data_files() - earlier}
 
     def _write_empty(self, table: Table, folder: str) -> None:
-        self._no_rows(table).write.mode("overwrite").parquet(folder)
+        self._no_rows(table).drop(*_partition_columns(table)).write.mode("overwrite").parquet(folder)
 
     def _no_rows(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in table.fields]
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}" for field in table.stored_schema]
         return self.spark.range(0).selectExpr(*nulls)
 
 
@@ -220,40 +254,56 @@ def distinct_days(rows: DataFrame, column: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def _key(table: Table, day: date) -> int:
-    return int(day.strftime(_KEY_FORMATS[table.partitioning]))
+def _partition(table: Table, day: date) -> date:
+    return {Partitioning.DAILY: day, Partitioning.MONTHLY: day.replace(day=1)}.get(table.partitioning, _UNDATED)
+
+
+def _partitions_of(table: Table, days: Collection[date]) -> set[date]:
+    return {_partition(table, day) for day in days}
+
+
+def _partition_at(table: Table, path: str) -> date:
+    values = dict(name.partition("=")[::2] for name in path.split("/"))
+    if table.partitioning is Partitioning.DAILY:
+        return date.fromisoformat(values[table.date_column])
+    return date(*divmod(int(values[MONTH]), 100), 1) if table.partitioning is Partitioning.MONTHLY else _UNDATED
 
 
-def _keys(table: Table, days: Collection[date]) -> set[int]:
-    return {_key(table, day) for day in days}
+def _partition_columns(table: Table) -> list[str]:
+    by_date = {Partitioning.DAILY: [MONTH, table.date_column], Partitioning.MONTHLY: [MONTH]}
+    return [*by_date.get(table.partitioning, []), BATCH if table.batched else VERSION]
 
 
-def _dated(table: Table, days: Collection[date]) -> Column:
-    return one_of(table.date_column, days)
+def _version(table: Table, versions: Mapping[date, int]) -> Column:
+    """The version that is given for each row's partition, or else 0."""
+    partition = {
+        Partitioning.DAILY: table.date_column,
+        Partitioning.MONTHLY: f"trunc({table.date_column}, 'month')",
+    }.get(table.partitioning, f"DATE '{_UNDATED}'")
+    return one_of(partition, [day for day, version in versions.items() if version]).cast("int")
 
 
-def _laid_out(table: Table, rows: DataFrame, batch: str = FULL_LOAD) -> DataFrame:
-    """Rows with the table's columns and types, followed by its partition columns."""
-    key = _KEY_EXPRESSIONS[table.partitioning].format(table.date_column)
-    return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.fields),
-        f"{key} AS {table.partitioning.value}",
-        *([f"'{batch}' AS {BATCH}"] if table.batched else []),
-    )
+def _laid_out(table: Table, rows: DataFrame, leaf: Column) -> DataFrame:
+    """Rows with the table's columns and types, their month, and their batch or version."""
+    columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.stored_schema]
+    if table.partitioning is not Partitioning.SINGLE:
+        columns.append(f"year({table.date_column}) * 100 + month({table.date_column}) AS {MONTH}")
+    name = _partition_columns(table)[-1]
+    return rows.withColumn(name, leaf).selectExpr(*columns, name)
 
 
 def _writer(table: Table, laid_out: DataFrame) -> DataFrameWriter:
-    """A partitioned writer whose files are sorted by date, so that scans can skip parts of them.
+    """A partitioned writer that avoids a sliver of a file from every task in every folder.
 
-    An aggregate is gathered into one file per partition, instead of a sliver from every task. Facts
-    are not shuffled: they arrive roughly by date, and a busy month stays spread over its tasks.
+    An aggregate is gathered into one file per partition. The days of other tables are rebalanced, which
+    still spreads a busy one over many tasks. Months are sorted by date, so that scans can skip parts.
     """
-    partition_columns = [table.partitioning.value, *([BATCH] if table.batched else [])]
+    partition_columns = _partition_columns(table)
     if table.aggregated and table.partitioning is Partitioning.DAILY:
         writers = min(laid_out.sparkSession.sparkContext.defaultParallelism, _MAX_AGGREGATE_WRITERS)
-        laid_out = laid_out.repartition(writers, *partition_columns)
-    elif table.aggregated:
-        laid_out = laid_out.hint("rebalance", *partition_columns)
-    if table.date_column:
+        laid_out = laid_out.repartition(writers, table.date_column)
+    elif table.aggregated or table.partitioning is Partitioning.DAILY:
+        laid_out = laid_out.hint("rebalance", *partition_columns[:-1])
+    if table.partitioning is Partitioning.MONTHLY:
         laid_out = laid_out.sortWithinPartitions(*partition_columns, table.date_column)
     return laid_out.write.partitionBy(*partition_columns)

@@ -7,6 +7,6 @@ No row is too late, so there are no watermarks. Every batch can be replayed safe
 result equals the batch job's however the rows are split or the job is restarted.
 
 Counts that add up are kept in Spark's state store, at one entry per result row. What would need
-an entry per fact, such as distinct riders or records already seen, is looked up instead in the
-stored facts of the days that a batch touches.
+an entry per fact, such as distinct riders or records already seen, is found instead by
+probing the stored facts of a batch's days with the batch's own members.
 """

@@ -7,6 +7,7 @@ time, and no row is loaded by both.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.functions.exact import total
 from kickstand.functions.rules import lacks_fare
-from kickstand.jobs.incremental_load import add_batch, refresh_days
+from kickstand.jobs.incremental_load import add_batch
 from kickstand.operators.aggregates import built_on
+from kickstand.operators.versions import unseen
 from kickstand.session import run_each
 from kickstand.sources.warehouse import Warehouse, distinct_days
 from kickstand.streaming.plumbing import start
@@ -57,17 +59,17 @@ def ingest_rides(
     def handle(arrived: DataFrame, batch: str) -> None:
         days = distinct_days(arrived, "ride_date")
         records = arrived.select(RIDES.fact.columns)
-        bound_for = {
-            RIDES.fact: records.where(~lacks_fare()),
-            QUARANTINED_RIDES: records.where(lacks_fare()).withColumn("reason", reason),
-        }
 
-        def store(table: Table) -> None:
-            earlier = warehouse.read_days(table, days, without_batch=batch)
-            warehouse.put_batch(table, _unseen(bound_for[table], earlier), batch)
+        def new_to(table: Table, rows: DataFrame) -> DataFrame:
+            return unseen(rows, warehouse.read_days(table, days, without_batch=batch))
 
-        run_each(warehouse.spark, store, bound_for)
-        refresh_days(warehouse, aggregates, days)
+        unpaid = new_to(QUARANTINED_RIDES, records.where(lacks_fare()).withColumn("reason", reason))
+        accepted = new_to(RIDES.fact, records.where(~lacks_fare()))
+        writes = [
+            lambda: warehouse.put_batch(QUARANTINED_RIDES, unpaid, batch),
+            lambda: add_batch(warehouse, RIDES, accepted, batch, aggregates),
+        ]
+        run_each(warehouse.spark, call, writes)
 
     run_each(warehouse.spark, warehouse.create, (RIDES.fact, QUARANTINED_RIDES, *aggregates))
     return start(rides, warehouse, RIDES.name, handle, every)
@@ -84,22 +86,3 @@ def ingest_totals(warehouse: Warehouse) -> DataFrame:
         F.count_if(~accepted).alias("quarantined"),
         total(F.when(accepted, F.col("fare_usd"))).alias("revenue_usd"),
     )
-
-
-def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived records that are not stored.
-
-    Hashes pick out the few stored records that could be meant, without a shuffle if the batch is
-    small enough to broadcast. The records themselves are then compared in full.
-    """
-    fingerprint = F.xxhash64(*arrived.columns)
-    fingerprints = arrived.select(fingerprint.alias("fingerprint")).distinct()
-    suspects = stored.join(fingerprints, fingerprint == F.col("fingerprint"), "left_semi")
-    return (
-        suspects.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .groupBy(arrived.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )

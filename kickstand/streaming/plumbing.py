@@ -21,8 +21,11 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def arrivals(
     spark: SparkSession, inbox: files.Location, feed: Feed, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in ``<inbox>/<feed name>``, at any depth."""
-    reader = spark.readStream.schema(feed.fact.schema).option("recursiveFileLookup", True)
+    """A stream of the Parquet files that appear in ``<inbox>/<feed name>``, at any depth.
+
+    The files need not have ``delivered_on``.
+    """
+    reader = spark.readStream.schema(feed.delivered_schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(files.join(inbox, feed.name))

@@ -8,7 +8,7 @@ booking day, which need not be the day of its timestamp. Timestamps are UTC.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql.types import (
     BinaryType,
@@ -32,11 +32,15 @@ TIMESTAMP = TimestampType()
 
 
 class Partitioning(Enum):
-    """How a stored table is divided into folders. The value names the partition column."""
+    """How a stored table is divided into folders.
 
-    SINGLE = "part"
-    MONTHLY = "month_key"
-    DAILY = "day_key"
+    A daily table has a folder for each date inside that of its month. The date column itself is then a
+    partition column, so that any filter on it prunes folders, in plain SQL too.
+    """
+
+    SINGLE = auto()
+    MONTHLY = auto()
+    DAILY = auto()
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +50,7 @@ class Table:
     ``key`` lists the columns that identify a row, where rows are updated one by one. A
     ``batched`` table keeps each load in a sub-folder of its own, so a load can be repeated safely.
     An ``aggregated`` table grows with days, markets and zones, not with the number of facts.
+    ``hidden`` columns are stored for the jobs that maintain the table, and not shown to queries.
     """
 
     name: str
@@ -55,11 +60,16 @@ class Table:
     key: tuple[str, ...] = ()
     batched: bool = False
     aggregated: bool = False
+    hidden: tuple[StructField, ...] = ()
 
     @property
     def schema(self) -> StructType:
         return StructType(list(self.fields))
 
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType([*self.fields, *self.hidden])
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -67,11 +77,16 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One kind of delivered record, with the staging and fact tables that it passes through."""
+    """One kind of delivered record, with the staging and fact tables that it passes through.
+
+    A fact does not say when its rows were delivered. ``arrivals`` does, with a row for each of them that
+    has just the columns needed to judge lateness and to tell which version of a record is the latest.
+    """
 
     name: str
     staging: Table
     fact: Table
+    arrivals: Table
 
     @property
     def file_name(self) -> str:
@@ -91,13 +106,35 @@ def _optional(name: str, data_type: DataType) -> StructField:
     return StructField(name, data_type, nullable=True)
 
 
-def _feed(name: str, date_column: str, fields: tuple[StructField, ...]) -> Feed:
-    staging = Table(f"stg_{name}", (*fields, _optional("delivery_id", LONG)))
-    fact = Table(f"fact_{name}", fields, date_column, Partitioning.MONTHLY, batched=True)
-    return Feed(name, staging, fact)
-
-
-DELIVERED_ON = _required("delivered_on", DATE)
+def _feed(name: str, date_column: str, fields: tuple[StructField, ...], traced: set[str] | None = None) -> Feed:
+    """A feed whose arrivals keep the market, the date and the ``traced`` columns, by default all."""
+    kept = [field for field in fields if traced is None or field.name in {*traced, "market_id", date_column}]
+    return Feed(
+        name,
+        Table(f"stg_{name}", (*fields, _optional("delivery_id", LONG)), hidden=(DELIVERED_ON,)),
+        Table(f"fact_{name}", fields, date_column, Partitioning.DAILY, batched=True),
+        Table(f"arrivals_{name}", (*kept, DELIVERED_ON), date_column, Partitioning.MONTHLY, batched=True),
+    )
+
+
+DELIVERED_ON = _optional("delivered_on", DATE)
+
+# The sums and counts that the measures of a ride aggregate are worked out from.
+RIDE_TOTALS = _required(
+    "totals",
+    StructType(
+        [
+            _optional("rides", LONG),
+            _optional("revenue", DOUBLE),
+            _optional("seconds", DOUBLE),
+            _optional("timed", LONG),
+            _optional("metres", DOUBLE),
+            _optional("measured", LONG),
+            _optional("users", LONG),
+            _optional("scooters", LONG),
+        ]
+    ),
+)
 
 RIDES = _feed(
     "rides",
@@ -117,6 +154,7 @@ RIDES = _feed(
         _optional("fare_usd", DOUBLE),
         _required("ride_date", DATE),
     ),
+    traced={"ride_id"},
 )
 
 SNAPSHOTS = _feed(
@@ -133,6 +171,7 @@ SNAPSHOTS = _feed(
         _required("status", TEXT),
         _required("snapshot_date", DATE),
     ),
+    traced=set(),
 )
 
 REPAIRS = _feed(
@@ -232,6 +271,7 @@ ZONE_KPI = Table(
     "kpi_date",
     Partitioning.DAILY,
     aggregated=True,
+    hidden=(RIDE_TOTALS,),
 )
 
 IDLE_HOURS = Table(
@@ -267,6 +307,7 @@ MARKET_SUMMARY = Table(
     "summary_date",
     Partitioning.MONTHLY,
     aggregated=True,
+    hidden=(RIDE_TOTALS,),
 )
 
 ANOMALY_LOG = Table(
@@ -302,8 +343,19 @@ STAR_SCHEMA = (
 
 # The tables below are outside the star schema. Each is created by the job that maintains it.
 
-CURRENT_RIDES = Table(
-    "current_rides", (*RIDES.fact.fields, DELIVERED_ON), "ride_date", Partitioning.MONTHLY
+CURRENT_RIDES = Table("current_rides", (*RIDES.fact.fields, DELIVERED_ON), "ride_date", Partitioning.DAILY)
+
+PUBLISHED_REVENUE = Table(
+    "published_revenue",
+    (
+        _required("ride_date", DATE),
+        _required("market_id", LONG),
+        _required("rides", LONG),
+        _required("revenue_usd", DOUBLE),
+    ),
+    "ride_date",
+    Partitioning.MONTHLY,
+    aggregated=True,
 )
 
 QUARANTINED_RIDES = Table(
@@ -405,7 +457,9 @@ REPAIR_ALERTS = Table(
 
 SIDE_TABLES = (
     USD_RATES,
+    *(feed.arrivals for feed in FEEDS),
     CURRENT_RIDES,
+    PUBLISHED_REVENUE,
     QUARANTINED_RIDES,
     RIDER_SKETCHES,
     FLEET_STATE,

@@ -102,15 +102,23 @@ def test_the_daily_job_appends_to_the_log_and_the_digest(spark, tmp_path, wareho
         "- **2025-03-16** | maintenance_spike | market=1 | z=3.0 | "
         "Жельвир East: 16 repairs against a mean of 10.0"
     )
-    digest = anomaly_detection.read_digest(spark, anomaly_detection.digest_folder(warehouse))
-    assert values(digest) == [(TODAY, 1, "maintenance_spike", 3.0, line)] * 2
+    digest = anomaly_detection.read_digest(spark, anomaly_detection.digest_folder(warehouse.root))
+    assert values(digest) == [(TODAY, 1, "maintenance_spike", 3.0, line, place) for place in (1, 2)]
+
+
+def test_the_digest_is_one_file_in_date_order_whatever_the_order_of_runs(spark, tmp_path, warehouse):
+    data = dataset(spark, tmp_path / "extract", {}, BASELINE | {0: 20, 1: 50})
+    for offset in (1, 0):
+        anomaly_detection.run(data, warehouse, day(offset), digest=tmp_path / "digest")
+    heading, _, *entries = (tmp_path / "digest" / "digest.md").read_text(encoding="utf-8").splitlines()
+    assert heading.startswith("# ") and [entry[4:14] for entry in entries] == [str(day(0)), str(day(1))]
 
 
 def test_the_daily_job_scores_yesterday_by_default(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(anomaly_detection, "utc_today", lambda: day(1))
     found = anomaly_detection.run(dataset(spark, tmp_path / "extract", {}, BASELINE | {0: 14}), warehouse)
     assert column(found, "anomaly_date") == [TODAY]
-    assert values(anomaly_detection.read_digest(spark, anomaly_detection.digest_folder(warehouse))) == []
+    assert values(anomaly_detection.read_digest(spark, anomaly_detection.digest_folder(warehouse.root))) == []
 
 
 def test_a_quiet_day_writes_nothing(spark, tmp_path, warehouse):

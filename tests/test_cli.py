@@ -4,12 +4,13 @@ import pytest
 
 from kickstand import cli, plans, tables
 from kickstand.dataset import open_dataset
+from kickstand.jobs import daily_load, setup
 from kickstand.jobs.quality_gate import QualityError
-from kickstand.plans import business, finance, monitoring, reporting
+from kickstand.plans import audience, business, catalog, forecasts, monitoring, operations, reporting
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
-from tests.builders import csv_line, day, landed, market, repair, ride, snapshot, write_csv
-from tests.compare import assert_matches_sql, column, query_extract, values
+from tests.builders import at, csv_line, day, landed, market, repair, ride, snapshot, write_csv
+from tests.compare import assert_matches_sql, assert_rows, column, query_extract, values
 
 
 def run(*arguments):
@@ -47,11 +48,17 @@ def test_aggregate_queries_do_not_touch_the_stored_facts(spark, loaded, awkward_
     assert_matches_sql(result, awkward_folder, plans.sql_definition(query.__name__))
 
 
-@pytest.mark.parametrize(
-    "query", [business.high_downtime_scooters, business.user_segments, finance.fare_audit]
-)
-def test_fact_queries_answer_as_they_do_on_the_extract(spark, loaded, awkward_folder, query):
-    assert_matches_sql(query(spark, loaded), awkward_folder, plans.sql_definition(query.__name__))
+@pytest.mark.parametrize("query", [audience.estimated_active_riders, monitoring.market_outages, forecasts.zone_demand])
+def test_estimates_and_outages_need_no_fact(spark, loaded, monkeypatch, query):
+    scan, scanned = Warehouse._scan, set()
+    monkeypatch.setattr(Warehouse, "_scan", lambda self, table, *rest: scanned.add(table) or scan(self, table, *rest))
+    assert query(spark, loaded).count() > 0
+    assert scanned and scanned.isdisjoint(feed.fact for feed in tables.FEEDS)
+
+
+@pytest.mark.parametrize("name", catalog.QUERIES)
+def test_a_warehouse_answers_as_its_extract_does(spark, loaded, awkward_folder, name):
+    assert_rows(*(catalog.run(spark, folder, name, today=day()) for folder in (loaded, awkward_folder)))
 
 
 def test_control_totals_agree_with_the_source(loaded, awkward_folder, capsys):
@@ -120,3 +127,56 @@ def test_deliveries_are_added_to_a_strictly_loaded_warehouse(tmp_path, warehouse
 
     assert values(warehouse.read(tables.MARKET_SUMMARY), "total_rides", "maintenance_events") == [(2, 2)]
     assert column(warehouse.read(tables.IDLE_HOURS), "total_snapshots") == [2]
+
+
+def deliver(folder, columns=lambda feed: feed.delivered_schema.names, **details):
+    for feed, row in zip(tables.FEEDS, (ride, snapshot, repair)):
+        write_csv(folder / feed.file_name, [row(**details)], columns(feed))
+    return folder
+
+
+@pytest.fixture
+def empty_warehouse(spark, frames, tmp_path):
+    return setup.set_up(spark, tmp_path / "warehouse", frames.markets())
+
+
+def test_a_morning_run_applies_a_repair_that_was_corrected_to_an_earlier_end(spark, tmp_path, empty_warehouse):
+    root = empty_warehouse.root
+    run("load", root, deliver(tmp_path / "first", ended_at=at(2), delivered_on=day(-1)))
+    for _ in range(2):
+        run("morning", root, deliver(tmp_path / "second", ended_at=at(hours=8)), tmp_path / "out", "--date", day(1))
+    assert sum(column(operations.maintenance_backlog(spark, root), "lost_hours")) == 2
+    assert values(operations.rides_during_repair(spark, root)) == []
+    assert column(empty_warehouse.read(tables.MARKET_SUMMARY), "total_rides") == [2]
+    assert (tmp_path / "out" / "report_date=2025-03-17" / "market_summary").is_dir()
+
+
+def test_stages_run_singly_and_unknown_delivery_dates_are_an_error(spark, tmp_path, empty_warehouse):
+    root, raw = empty_warehouse.root, deliver(tmp_path / "raw", lambda feed: feed.fact.columns, fare_usd=0.0)
+    with pytest.raises(SystemExit):
+        run("load-stage", root, "staging")
+    with pytest.raises(FileNotFoundError):
+        run("load-stage", root, "validate", "--raw", tmp_path)
+    run("dry-run", root, raw, "-o", tmp_path / "preview")
+    watched = [tables.RIDES.staging, tables.RIDES.fact, tables.ZONE_KPI]
+    for stage, filled in zip(daily_load.STAGES, (0, 0, 1, 2, 3, 3)):
+        run("load-stage", root, stage, "--raw", raw)
+        assert [empty_warehouse.read(table).count() for table in watched] == [1] * filled + [0] * (3 - filled)
+    with pytest.raises(QualityError):
+        run("load-stage", root, "checks", "--strict")
+    with pytest.raises(Exception, match="unknown when some .* rows were delivered"):
+        run("query", root, "dq_delivery_lateness")
+
+
+def test_exports_and_merges_write_to_the_named_folder(spark, loaded, tmp_path, empty_warehouse, capsys):
+    for what in ("move-plan", "winback", "pseudonymized"):
+        run("export", loaded, what, tmp_path / "out", "-p", f"today={day()}")
+    for name in ("move_plan", "winback_audience", "rides", "dim_user"):
+        assert spark.read.parquet(str(tmp_path / "out" / name)).count() > 0
+
+    root, raw = empty_warehouse.root, deliver(tmp_path / "raw", fare_usd=12.34)
+    run("merge-rides", root, raw / "rides.csv", tmp_path / "restated")
+    run("merge-riders", root)
+    (tmp_path / "revenue.sql").write_text("SELECT 2 * revenue_usd FROM published_revenue")
+    run("saved", root, tmp_path, "rev")
+    assert "24.68" in capsys.readouterr().out and len(list(tmp_path.glob("restated/*/*.csv"))) == 1

@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kickstand import tables
 from kickstand.dataset import open_dataset
-from kickstand.jobs import daily_load, quality_gate
+from kickstand.jobs import daily_load, dry_run, quality_gate
 from kickstand.operators import aggregates
 from kickstand.sources import csv_files
 from kickstand.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def test_loading_twice_stores_every_value_once_and_unchanged(spark, frames, raw,
         assert_rows(warehouse.read(feed.fact), rows.drop("delivered_on"))
     by_fact = {feed.fact: rows for feed, rows in delivered.items()}
     for table, recipe in aggregates.RECIPES.items():
-        assert_rows(warehouse.read(table), recipe.build(by_fact.get))
+        assert_rows(warehouse.read(table), recipe.build(by_fact.get).select(table.columns))
     assert_rows(
         findings.where("NOT passed").select("check_name", "observed"),
         [("duplicate_ride_ids", 1), ("null_or_zero_fares", 1)],
@@ -92,14 +93,53 @@ def test_parts_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
         csv_files.read_typed(spark, str(tmp_path), SCOOTERS.fields).collect()
 
 
-@pytest.mark.parametrize(("multiline", "model"), [(False, "one line"), (True, "two\nlines")])
-def test_a_spreadsheet_export_is_read(spark, tmp_path, multiline, model):
+@pytest.mark.parametrize("model", ["one line", "two\nlines"])
+def test_a_spreadsheet_export_is_read(spark, tmp_path, model):
     text = f'\ufeff{",".join(SCOOTERS.columns)}\r\ns1,1,"{model}",400,2025-01-01\r\n\r\n'
     (tmp_path / "file.csv").write_bytes(text.encode())
-    rows = csv_files.read_typed(spark, str(tmp_path / "file.csv"), SCOOTERS.fields, multiline=multiline)
+    rows = csv_files.read_typed(spark, str(tmp_path / "file.csv"), SCOOTERS.fields)
     assert values(rows, "scooter_id", "model") == [("s1", model)]
 
 
+def test_only_a_file_with_a_quoted_line_break_is_read_whole(spark, tmp_path, configured):
+    configured("spark.sql.files.maxPartitionBytes", "2000")
+    folder = tmp_path / "in parts"
+    write_csv(folder / "plain.csv", [scooter(model='12" deck')] * 500, SCOOTERS.columns)
+    write_csv(folder / "with break.csv", [scooter(model='a"\nb')] * 500, SCOOTERS.columns)
+    rows = csv_files.read_typed(spark, str(folder), SCOOTERS.fields).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("model").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(tasks, [('12" deck', 500, True), ('a"\nb', 500, False)])
+
+
+def test_a_corrected_delivery_is_loaded_afresh_under_the_same_run_id(spark, raw, warehouse):
+    with pytest.raises(quality_gate.QualityError):
+        daily_load.run(spark, raw, warehouse.root, strict=True, run_id="monday")
+    write_csv(raw / "rides.csv", [ride()], RIDES.fact.columns)
+    daily_load.run(spark, raw, warehouse.root, strict=True, run_id="monday")
+    published = data_files(warehouse, RIDES.fact)
+    daily_load.run(spark, raw, warehouse.root, strict=True, run_id="monday")
+    assert data_files(warehouse, RIDES.fact) == published
+
+
+def test_a_dry_run_pairs_off_equal_rows_and_writes_nothing(spark, frames, raw, warehouse):
+    def contents():
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root).rglob("*")}
+
+    warehouse.replace(RIDES.fact, frames.rides([RIDE_ROWS[0], RIDE_ROWS[0], RIDE_ROWS[1] | {"user_id": ""}, ride()]))
+    before, preview = contents(), dry_run.run(spark, raw, warehouse.root)
+    assert values(preview.changes) == [
+        ("fact_maintenance", day(), 0, 1, 1, 0),
+        ("fact_rides", day(-40), 1, 1, 0, 0),
+        ("fact_rides", day(), 3, 1, 0, 2),
+        ("fact_scooter_status", day(), 0, 1, 1, 0),
+    ]
+    assert column(preview.findings.where("NOT passed"), "check_name") == ["duplicate_ride_ids", "null_or_zero_fares"]
+    write_csv(raw / "rides.csv", [ride(distance_m="far")], RIDES.fact.columns)
+    with pytest.raises(Exception, match="column distance_m needs"):
+        dry_run.run(spark, raw, warehouse.root)
+    assert contents() == before
+
+
 def test_a_dimension_without_a_file_is_kept(frames, tmp_path, warehouse, caplog):
     warehouse.replace_each({ZONES: frames.zones(), SCOOTERS: frames.scooters([scooter("retired")])})
     delivered = [scooter("a", model=' 12" deck, Ж '), scooter("b", model="")]

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand import session
+from kickstand.dataset import WarehouseDataset
 from kickstand.periods import Period
-from kickstand.plans import business, catalog, finance, monitoring, warehousing
+from kickstand.plans import analyst_sql, business, catalog, finance, monitoring, warehousing
 from kickstand.sources import scratch
 from kickstand.tables import RIDES
 from tests.builders import TODAY, day, ride, write_extract
@@ -60,13 +61,12 @@ def test_unused_measures_of_an_aggregate_cost_nothing(spark, sample_folder, plan
     assert "Expand" not in plan and "maintenance.parquet" not in plan
 
 
-def test_a_period_prunes_the_months_of_a_stored_fact(frames, warehouse, plan_of):
-    warehouse.replace(RIDES.fact, frames.rides([ride(), ride(ride_date=day(-60))]))
-    recent = warehouse.read(RIDES.fact, Period.ending(TODAY, 31))
-    assert re.search(
-        r"PartitionFilters: \[.*month_key#\d+ >= 202502.*month_key#\d+ <= 202503", plan_of(recent)
-    )
-    assert {file.split("/")[-3] for file in recent.inputFiles()} == {"month_key=202503"}
+def test_dates_prune_the_folders_of_a_stored_fact_in_plain_sql_too(frames, warehouse, plan_of):
+    warehouse.replace(RIDES.fact, frames.rides(ride(ride_date=day(offset)) for offset in (0, -9, -60)))
+    recent = warehouse.read(RIDES.fact, Period.ending(TODAY, 7))
+    assert {file.split("/")[-3] for file in recent.inputFiles()} == {"ride_date=2025-03-16"}
+    asked = analyst_sql.bind(WarehouseDataset(warehouse), "SELECT * FROM fact_rides WHERE ride_date = :d", {"d": TODAY})
+    assert re.search(r"PartitionFilters: \[[^]]*ride_date#\d+ = 2025-03-16", plan_of(asked))
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

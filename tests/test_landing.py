@@ -62,6 +62,14 @@ def test_strict_validation_names_what_is_missing(frames):
         landing_load.validate(frames.lines(without_repairs + incomplete), strict=True)
 
 
+def test_strict_validation_names_a_column_among_many_missing_files(frames):
+    lines = [line for number in range(30) for feed in (RIDES, SNAPSHOTS) for line in file_of(number, feed)]
+    lines += file_of(29, REPAIRS, columns=REPAIRS.fact.columns[1:])
+    with pytest.raises(FileNotFoundError, match="0 and 28 more: maintenance.csv is missing.*lacks event_id") as failure:
+        landing_load.validate(frames.lines(lines), strict=True)
+    assert failure.value.report.where("verdict <> 'ok'").count() == 30
+
+
 def test_strict_time_parsing_names_the_column(frames):
     sound = frames.lines(file_of(1, REPAIRS, repair(ended_at=None, zone_id="junk"), "a,b,c,d,junk"))
     assert column(landing_load.parse_times(sound, REPAIRS, strict=True), "bad_fields") == [0]

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand.dataset import open_dataset
-from kickstand.jobs import incremental_load, merges
+from kickstand.jobs import daily_load, incremental_load, merges, restatement
 from kickstand.operators import aggregates
-from kickstand.tables import CURRENT_RIDES, MARKET_SUMMARY, REPAIRS, RIDES, USERS, ZONE_KPI
+from kickstand.tables import CURRENT_RIDES, MARKET_SUMMARY, PUBLISHED_REVENUE, REPAIRS, RIDES, USERS, ZONE_KPI
 from tests.builders import day, repair, ride, user
 from tests.compare import assert_rows, column, data_files, values
 
@@ -24,8 +24,8 @@ def test_a_late_delivery_rewrites_only_the_days_it_touches(frames, warehouse):
     assert_rows(
         warehouse.read(MARKET_SUMMARY), aggregates.market_summary(everything, frames.repairs([repair()]))
     )
-    untouched = {file.split("/")[-2] for file in before & data_files(warehouse, ZONE_KPI)}
-    assert untouched == {"day_key=20250314", "day_key=20250315"}
+    untouched = {file.split("/")[-3] for file in before & data_files(warehouse, ZONE_KPI)}
+    assert untouched == {"kpi_date=2025-03-14", "kpi_date=2025-03-15"}
 
 
 def test_a_delivery_is_loaded_once_even_if_it_fails_half_way(frames, warehouse, monkeypatch):
@@ -45,6 +45,70 @@ def test_a_delivery_is_loaded_once_even_if_it_fails_half_way(frames, warehouse,
     assert column(warehouse.read(ZONE_KPI), "ride_count") == [1]
 
 
+def test_a_delivery_that_a_full_load_removed_can_be_added_again(frames, warehouse):
+    for _ in range(2):
+        daily_load.publish_facts(warehouse, {RIDES: frames.rides([ride(ride_id="exported")])})
+        assert incremental_load.load_delivery(warehouse, RIDES, frames.rides([ride()]), "monday", [ZONE_KPI])
+        assert column(warehouse.read(ZONE_KPI), "ride_count") == [2]
+
+
+def test_a_retry_after_another_delivery_and_with_other_rows_counts_each_rider_once(frames, warehouse):
+    warehouse.put_batch(RIDES.fact, frames.rides([ride(), ride(ride_date=day(-3))]), "delivery-failed")
+    later, corrected = [ride(), ride(ride_date=day(-3), user_id="u3")], [ride(), ride(user_id="u2")]
+    for name, rows in (("later", later), ("failed", corrected)):
+        incremental_load.load_delivery(warehouse, RIDES, frames.rides(rows), name, [ZONE_KPI])
+    assert_rows(warehouse.read(ZONE_KPI), aggregates.zone_kpi(frames.rides(later + corrected)))
+
+
+def shuffled_rows(plan):
+    """The rows that an executed plan wrote to shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_one_late_ride_does_not_shuffle_its_day(frames, warehouse, monkeypatch):
+    busy_day = frames.rides(ride(user_id=f"u{n}", scooter_id=f"s{n}") for n in range(5_000))
+    incremental_load.load_delivery(warehouse, RIDES, busy_day, "first", [ZONE_KPI])
+    refreshed = []
+    monkeypatch.setattr(warehouse, "replace_days", lambda table, rows, days: refreshed.append(rows))
+    incremental_load.load_delivery(warehouse, RIDES, frames.rides([ride(user_id="new")]), "late", [ZONE_KPI])
+
+    (row,) = refreshed[0].collect()
+    assert (row.ride_count, row.unique_users, row.utilization_rate) == (5_001, 5_001, 5_001 / 5_000)
+    assert 0 < shuffled_rows(refreshed[0]._jdf.queryExecution().executedPlan()) < 20
+
+
+def test_a_correction_leaves_the_other_files_of_its_month_alone(frames, warehouse):
+    merges.merge_rides(warehouse, frames.rides(ride(ride_id=f"r{n}", ride_date=day(-n)) for n in range(5)))
+    before = data_files(warehouse, CURRENT_RIDES)
+    merges.merge_rides(warehouse, frames.rides([ride(ride_date=day(-1), fare_usd=9.0), ride(ride_id="new")]))
+    assert {file.split("/")[-3] for file in before - data_files(warehouse, CURRENT_RIDES)} == {"ride_date=2025-03-15"}
+    assert warehouse.read(CURRENT_RIDES).count() == 6
+
+
+def test_a_restatement_explains_each_change_even_if_it_is_retried(spark, frames, warehouse, tmp_path, monkeypatch):
+    def restate(*rides):
+        rows = (ride(ride_id=name, ride_date=day(n), fare_usd=fare, delivered_on=day(sent)) for name, n, fare, sent in rides)
+        return restatement.run(spark, warehouse.root, frames.rides(rows), tmp_path / "out").drop("market_id")
+
+    restate(("kept", -1, 0.1, -1), ("corrected", -1, 2.0, -1), ("moved", -40, 4.0, -1), ("idle", -2, None, -1))
+    later = [("corrected", -1, 2.2, 0), ("moved", -1, 5.0, 0), ("late", -1, 8.0, 0), ("kept", -1, 99.0, -9)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merges, "apply_ride_changes", lambda *_: 1 / 0)
+        restate(*later)
+    assert sorted(values(restate(*later))) == [
+        (day(-40), 1, 0, 4.0, 0.0, 0.0, 0.0, -4.0),
+        (day(-2), 1, 1, 0.0, 0.0, 0.0, 0.0, 0.0),
+        (day(-1), 2, 4, 2.1, 15.3, 8.0, 0.2, 5.0),
+    ]
+    assert set(values(restate(*later), "late_usd", "corrected_usd", "moved_usd")) == {(0, 0, 0)}
+    assert_rows(warehouse.read(PUBLISHED_REVENUE), [(day(-2), 1, 1, 0.0), (day(-1), 1, 4, 15.3)])
+
+
 def test_merged_rides_do_not_depend_on_how_they_are_split(spark, awkward_folder, warehouse):
     rides = open_dataset(spark, awkward_folder).delivered(RIDES)
     for share in (2, 0, 1):
@@ -61,7 +125,7 @@ def test_a_ride_corrected_into_another_month_leaves_the_old_one(frames, warehous
     original = ride(ride_date=day(-20), delivered_on=day(-20))
     merges.merge_rides(warehouse, frames.rides([original, ride(ride_id="bystander", ride_date=day(-60))]))
     correction = frames.rides([ride(ride_date=day(-1), fare_usd=None)])
-    assert merges.merge_rides(warehouse, correction) == [day(-43), day(-15)]
+    assert merges.merge_rides(warehouse, correction) == [day(-20)]
     assert_rows(
         warehouse.read(CURRENT_RIDES).select("ride_id", "ride_date", "fare_usd"),
         [("r1", day(-1), None), ("bystander", day(-60), 2.0)],

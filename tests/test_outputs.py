@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from kickstand.dataset import open_dataset
 from kickstand.jobs import exports, weekly_report
 from kickstand.parameters import ParameterError, Parameters
-from kickstand.plans import analyst_sql, catalog
+from kickstand.plans import analyst_sql, catalog, saved_sql
 from kickstand.sources import csv_files
 from tests.builders import TODAY, at, day, ride, user, write_extract
 from tests.compare import assert_rows, column, values
@@ -53,7 +53,30 @@ def test_a_prefix_selects_the_alphabetically_first_query():
 
 def test_parameters_are_refused_by_a_query_that_would_ignore_them(spark, awkward_folder):
     with pytest.raises(ParameterError, match="takes no parameters"):
-        catalog.run(spark, awkward_folder, "fare_audit", ["date_from=2025-03-01"])
+        catalog.run(spark, awkward_folder, "fare_audit", ["limit=3"])
+
+
+def test_a_whole_history_query_can_be_limited_to_a_period(spark, tmp_path):
+    rides = [ride(ride_date=day(offset), fare_usd=None) for offset in (-90, -5, 0)]
+    folder = write_extract(tmp_path, rides=rides)
+    for assignments, offsets in (([], [-90, -5, 0]), ([f"date_to={day(-1)}"], [-90, -5]), ([f"date_from={day()}"], [0])):
+        found = catalog.run(spark, folder, "dq_invalid_fares", assignments)
+        assert sorted(column(found, "ride_date")) == list(map(day, offsets))
+
+
+def test_a_saved_file_is_a_query_with_standard_and_own_parameters(spark, tmp_path):
+    def run(name, *assignments):
+        return values(saved_sql.run(open_dataset(spark, tmp_path), tmp_path, name, assignments, today=TODAY))
+
+    (tmp_path / "ask.sql").write_text("-- Жé\nSELECT :prev_week_start, :limit;", encoding="utf-8")
+    assert run("ask") == run("a") == run("ask.sql", "limit=20") == [(day(-13), 20)]
+    (tmp_path / "ask-more.sql").write_text("-- param city:text=St Ives\n-- param n:integer\nSELECT :city, :n")
+    assert run("ask-", "n=2") == [("St Ives", 2)] and run("ask", "limit=1") == [(day(-13), 1)]
+    for mistake in (["ask-more"], ["ask-more", "n=two"], ["ask", "n=2"], ["ask", "limit"]):
+        with pytest.raises(ParameterError):
+            run(*mistake)
+    with pytest.raises(catalog.UnknownQueryError):
+        run("b")
 
 
 def test_an_export_keeps_the_order_of_its_query_and_replaces_nothing(

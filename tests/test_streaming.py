@@ -25,10 +25,11 @@ class Unreliable(Warehouse):
     fail_after_write = False
 
     def _overwrite(self, *arguments):
-        super()._overwrite(*arguments)
+        written = super()._overwrite(*arguments)
         if self.fail_after_write:
             self.fail_after_write = False
             raise OSError("made-up outage")
+        return written
 
 
 class Harness:

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField
 from kickstand import tables
 from kickstand.jobs import setup
 from kickstand.periods import Period
+from kickstand.sources.files import FileSystem
 from kickstand.tables import IDLE_HOURS, REPAIR_COUNTS, RIDES, SCOOTERS
-from tests.builders import at, day, market, ride, scooter
+from tests.builders import at, day, market, ride, scooter, snapshot
 from tests.compare import assert_rows, column, data_files, values
 
 
@@ -26,9 +27,7 @@ def retyped(table, name, data_type):
 
 
 def stored_types(warehouse, table, name):
-    return {
-        str(pq.read_schema(file).field(name).type) for file in Path(warehouse.path(table)).rglob("*.parquet")
-    }
+    return {str(pq.read_schema(file).field(name).type) for file in data_files(warehouse, table)}
 
 
 def test_setup_creates_typed_empty_tables_and_seeds_markets_once(spark, frames, tmp_path):
@@ -42,18 +41,12 @@ def test_setup_creates_typed_empty_tables_and_seeds_markets_once(spark, frames,
     assert stored_types(warehouse, tables.SNAPSHOTS.fact, "battery_pct") == {"int32"}
 
 
-def test_facts_are_stored_by_the_month_of_their_date_and_sorted(frames, warehouse):
+def test_facts_are_stored_by_the_month_and_day_of_their_date(frames, warehouse):
     offsets = [0, -16, -3, -1, -2]
     rides = frames.rides(ride(ride_date=day(offset), started_at=at(-70)) for offset in offsets)
     warehouse.replace(RIDES.fact, rides.coalesce(1))
-    days_by_month = {
-        file.parent.parent.name: pq.read_table(file)["ride_date"].to_pylist()
-        for file in Path(warehouse.path(RIDES.fact)).rglob("*.parquet")
-    }
-    assert days_by_month == {
-        "month_key=202502": [day(-16)],
-        "month_key=202503": [day(-3), day(-2), day(-1), day(0)],
-    }
+    folders = {file.parts[-4:-2] for file in Path(warehouse.path(RIDES.fact)).rglob("*.parquet")}
+    assert folders == {(f"month_key={day(offset):%Y%m}", f"ride_date={day(offset)}") for offset in offsets}
     assert column(warehouse.read(RIDES.fact, Period(day(-15), day(-3))), "ride_date") == [day(-3)]
 
 
@@ -72,7 +65,7 @@ def test_a_table_replaced_by_nothing_is_empty_and_readable(spark, frames, wareho
     for table, rows in ((RIDES.fact, frames.rides([ride()])), (SCOOTERS, frames.scooters())):
         warehouse.replace(table, rows)
         warehouse.replace(table, rows.limit(0))
-        assert values(spark.read.parquet(warehouse.path(table)), *table.columns) == []
+        assert values(warehouse.read(table)) == values(spark.read.parquet(*data_files(warehouse, table))) == []
 
 
 def test_a_failed_write_keeps_the_old_dimension(frames, warehouse):
@@ -84,6 +77,28 @@ def test_a_failed_write_keeps_the_old_dimension(frames, warehouse):
     assert column(warehouse.read(SCOOTERS), "scooter_id") == ["old"]
 
 
+@pytest.mark.parametrize("table", [SCOOTERS, tables.FLEET_STATE, REPAIR_COUNTS])
+def test_a_crash_inside_the_swap_leaves_all_old_rows_and_a_retry_all_new(frames, warehouse, monkeypatch, table):
+    def rows(*offsets):
+        details = scooter() | snapshot() | {"maintenance_events": 1}
+        return frames.of(table.schema, [details | {"market_id": n, "event_date": day(n)} for n in offsets])
+
+    def torn_write(_, path, lines):
+        Path(path).write_text("".join(lines)[:9])
+        raise OSError("made-up power cut")
+
+    for offsets in ([-90], [0, -30]):
+        warehouse.replace(table, rows(*offsets))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "write_lines", torn_write)
+        warehouse.replace(table, rows(-1, -60))
+    assert_rows(warehouse.read(table), rows(0, -30))
+    warehouse.append(table, rows(-2))
+    assert_rows(warehouse.read(table), rows(0, -30, -2))
+    warehouse.replace(table, rows(-1, -60))
+    assert_rows(warehouse.read(table), rows(-1, -60))
+
+
 def test_a_batch_put_again_replaces_all_of_its_first_copy(frames, warehouse):
     warehouse.put_batch(RIDES.fact, frames.rides([ride(), ride(ride_date=day(-60))]), "monday")
     warehouse.put_batch(RIDES.fact, frames.rides([ride(ride_id="again")]), "monday")
