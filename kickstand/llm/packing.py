@@ -85,8 +85,9 @@ def _placements(sizes: DataFrame, capacity: int) -> DataFrame:
         numbers = sizes.sparkSession.range(opened, opened + needed)
         empty = numbers.select(F.inline(F.array(_row(_GAP, 2 * F.col("id") + 1, F.lit(capacity)))))
         opened += needed
+        counts[_GAP, capacity] += needed
         usable = unsettled.where(size >= waiting_sizes[0]).unionByName(empty)
-        matches = _match(_sorted_events(usable, longest=waiting_sizes[-1]))
+        matches = _match(_sorted_events(usable, _slots(counts[_WAITING], counts[_GAP])))
         states.append(stored(_update(matches, capacity), "packing"))
 
 
@@ -99,13 +100,21 @@ def _row(
     return F.struct(F.lit(kind).alias("kind"), *(value.cast("long").alias(name) for name, value in fields.items()))
 
 
-def _sorted_events(state: DataFrame, longest: int) -> DataFrame:
-    """Range-sort pieces and gaps, and store them with their ``position`` in that order.
+def _slots(pieces: np.ndarray, gaps: np.ndarray) -> Column:
+    """How many pieces a gap offers to take in one pass: as many as it holds of the longest.
 
-    A gap is offered in as many slots as it holds of the longest waiting piece, so that short pieces
-    need not enter a sequence one pass at a time. Its slots sort together, so it fills before its equals.
+    Short pieces then need not enter a sequence one pass at a time. Once that places every piece, no gap
+    offers more, so the slots never outnumber the pieces and gaps together.
     """
-    slots = F.when(F.col("kind") == _GAP, F.greatest(F.floor(F.col("size") / longest), F.lit(1))).otherwise(1)
+    longest, limits = int(np.flatnonzero(pieces)[-1]), range(1, len(gaps))
+    holds = np.arange(len(gaps)) // longest
+    most = next((limit for limit in limits if gaps @ np.minimum(holds, limit) >= pieces.sum()), len(gaps))
+    return F.greatest(F.least(F.floor(F.col("size") / longest), F.lit(most)), F.lit(1))
+
+
+def _sorted_events(state: DataFrame, gap_slots: Column) -> DataFrame:
+    """Range-sort the pieces and the slots of the gaps, and store them with their ``position`` in that order."""
+    slots = F.when(F.col("kind") == _GAP, gap_slots).otherwise(1)
     order = [F.desc("size"), "kind", "id", "slot"]
     events = (
         state.select("kind", "id", "size", F.explode(F.sequence(F.lit(1), slots)).alias("slot"))

@@ -92,6 +92,13 @@ def test_a_piece_takes_the_smallest_gap_that_holds_it(frames):
     assert_rows(packed.where("length < 50").select("length", "offset"), [(19, 80), (18, 70)])
 
 
+def test_one_tiny_piece_does_not_multiply_the_gaps(frames, monkeypatch):
+    match, events = packing._match, []
+    monkeypatch.setattr(packing, "_match", lambda rows: events.append(rows.count()) or match(rows))
+    assert sequences_used(packing.pack(frames.of("length long", zip([1025] * 500 + [1]))), 2048) == 500
+    assert events == [501]
+
+
 def test_odd_documents_come_back_out_of_their_sequences(frames, tokenizer):
     docs = frames.of(DOCS, ODD_DOCS).withColumns({"length": F.lit("old"), "ids": F.lit("old")})
     packed = packing.pack(tokens.token_pieces(docs, capacity=512), capacity=512)
