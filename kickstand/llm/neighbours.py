@@ -95,7 +95,8 @@ class NeighbourIndex:
         targets = walks.select("walk", F.col("unit").alias("target"), F.get("beam", width - 1).alias("last"))
         cost = -_dot(F.col("unit"), F.col("target"))
         best = (
-            reached.join(self.nodes, "id")
+            # Spark's size estimate ignores the exploded rows, so it must not be left to broadcast them.
+            reached.join(self.nodes.hint("merge"), "id")
             .join(broadcast_if_small(targets), "walk")
             .select("walk", "last", _once(F.struct(cost.alias("cost"), "id")).alias("entry"))
             .where(F.col("last").isNull() | (F.col("entry") < F.col("last")))

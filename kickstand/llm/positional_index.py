@@ -154,14 +154,16 @@ def _windows(items: DataFrame, window: int, block_words: int) -> DataFrame:
 
 
 def _by_rarest_term(windows: DataFrame, postings: DataFrame) -> DataFrame:
-    """Order each window's ``words`` and their ``places`` from the rarest in the corpus, its ``term``."""
+    """Order each window's ``words`` and their ``places`` from the rarest in the corpus, its ``term``.
+
+    A word that the corpus lacks comes first, so its window is sent nowhere.
+    """
     rarity = postings.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
     return (
         windows.select("block", "item_id", "words", F.posexplode("words").alias("place", "term"))
-        .join(rarity, ["block", "term"])
+        .join(rarity, ["block", "term"], "left")
         .groupBy("block", "item_id", "words")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "place", "term"))).alias("ranked"))
-        .where(F.size("ranked") == F.size("words"))
         .select(
             "block",
             "item_id",
