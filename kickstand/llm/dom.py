@@ -82,7 +82,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._in_link = False
         self._pieces: list[tuple[Box | None, str]] = []
-        first, *rest = _MARKUP.split(html.removeprefix("﻿"))
+        first, *rest = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(first)
         for tag, attributes, text in zip(rest[1::4], rest[2::4], rest[3::4]):
             if tag:
@@ -169,6 +169,13 @@ def branch_totals(boxes: list[Box], value: Callable[[Box], float]) -> dict[Box,
     return totals
 
 
+def with_descendants(boxes: list[Box]) -> list[Box]:
+    found = list(boxes)
+    for box in found:
+        found += box.children
+    return found
+
+
 def is_paragraph(box: Box) -> bool:
     return box.tag in _PARAGRAPHS
 
@@ -182,7 +189,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-    signature, aria = ".".join([tag, *sorted(words)]), values.get("role", "").lower()
+    # A short number in a class tells columns apart. Other numbers tend to count posts or comments.
+    numbers = re.findall(r"(?<!\d)\d\d?(?!\d)", values.get("class", ""))
+    signature, aria = ".".join([tag, *sorted(words), *numbers]), values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES:
         return signature, FURNITURE

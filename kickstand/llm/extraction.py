@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import dropwhile
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,9 @@ _ATTENUATION = 0.9
 # A branch with this share of the information of its parent makes its siblings unimportant.
 _DOMINANT_SHARE = 0.8
 
+# This many boxes that look alike, side by side, are taken for the paragraphs of one text.
+_LEAST_PARAGRAPHS = 3
+
 # A feature is a text of one of the kinds in ``dom``, weighing its length, or else a style.
 _STYLE = -1
 _FEATURES = pa.schema(
@@ -187,16 +191,32 @@ def _unpack_site(packed: bytes) -> dict[int, Rating]:
 
 def _important_boxes(page: Page, site: dict[int, Rating], threshold: float) -> set[Box]:
     rating = {box: site.get(box.key) or _rate_alone(box) for box in page.boxes}
-    branch = _main_branches(page, site, rating)
-    tops = set(branch)
-    for box in branch:
-        branch += box.children
+    for box in _copied_paragraphs(page, rating, threshold):
+        rating[box] = _rate_alone(box)
+    tops = _main_branches(page, site, rating)
+    branch = dom.with_descendants(tops)
     least = threshold * max((rating[box].content for box in branch if box.texts), default=0)
     # A box with others inside may be important for their sake, so its own text is judged by its content.
     kept = {box for box in branch if (rating[box].content if box.children else rating[box].importance) >= least}
     return kept | {box for box in tops if box.in_article}
 
 
+def _copied_paragraphs(page: Page, rating: dict[Box, Rating], threshold: float) -> Iterator[Box]:
+    """Boxes that look alike, hold most of a page's prose, and yet all seem to be template.
+
+    An article that a site carries several times can have its number of paragraphs, and so their places
+    in the tree, to itself.
+    """
+    prose = branch_totals(page.boxes, lambda box: sum(len(text) for kind, text in box.texts if kind == dom.PROSE))
+    groups = defaultdict(list)
+    for box in page.boxes:
+        groups[box.parent, box.signature].append(box)
+    for group in groups.values():
+        if len(group) >= _LEAST_PARAGRAPHS and 2 * sum(map(prose.get, group)) > prose[page.boxes[0]]:
+            if all(rating[box].importance < threshold for box in dom.with_descendants(group) if box.texts):
+                yield from dom.with_descendants(group)
+
+
 def _main_branches(page: Page, site: dict[int, Rating], rating: dict[Box, Rating]) -> list[Box]:
     """Follow the information down from the root, as long as that does not leave the headline behind."""
     information = branch_totals(page.boxes, lambda box: rating[box].information)
@@ -209,12 +229,17 @@ def _main_branches(page: Page, site: dict[int, Rating], rating: dict[Box, Rating
         if candidates:
             dominates = information[best] >= _DOMINANT_SHARE * sum(map(information.get, candidates))
         else:
-            is_layout = best.key in site and not dom.is_paragraph(best)
-            dominates = is_layout and information[best] > _DOMINANT_SHARE * information[box]
-        if headlines[box] and not headlines[best] and (box.parent or not candidates):
-            break
+            # The largest branch also prevails if it alone has a headline, and no sequel of its own class.
+            sequels = [child for child in box.children if child.signature == best.signature != best.tag]
+            leads = 0 < headlines[best] == headlines[box] and len(sequels) < 2
+            least = rating[box].information if leads else _DOMINANT_SHARE * information[box]
+            dominates = best.key in site and not dom.is_paragraph(best) and information[best] > least
         if not dominates:
             return candidates or [box]
+        if headlines[box] and not headlines[best] and (box.parent or not candidates):
+            up_to_best = box.children[: box.children.index(best) + 1]
+            from_headline = list(dropwhile(lambda child: not headlines[child], up_to_best))
+            return [box] if rating[box].headline else from_headline or [box]
         box = best
     return [box]
 

@@ -22,6 +22,8 @@ UNLABELLED = [
     today</div></div><div class=k4>{a}</div><p>All rights reserved""",
     """<table><tr><td><a href=/1>{a}</a> <a href=/2>{b}</a><td><h2>{title}</h2>{body}<tr><td>Contact us</table>""",
     """<div>The Daily Example</div><div><div><h1>{title}</h1></div><div>{body}</div></div><div>Imprint</div>""",
+    """<div class=k1>{a}</div><div class=k2><h1>{title}</h1></div><div class=k3>{body}</div><div class=k4>{b}""",
+    """<div class=k1><h1>{title}</h1>{body}</div><div class=k2><h2>Readers</h2><p>{a} {b} {a}<p>{b} {a} {b}""",
 ]
 LABELLED = [
     """<header><h1>{a}</h1></header><nav>{b}</nav><main><article><header><h1>{title}</h1></header>
@@ -61,6 +63,17 @@ def test_declared_furniture_goes_however_few_pages_a_site_has(frames):
     assert_extracted(frames.of(PAGES, [page for pages in sites for page in pages]))
 
 
+def test_an_article_that_a_site_repeats_is_not_taken_for_its_template(frames):
+    chance = random.Random(1)
+    articles = [[prose(chance, 20) for _ in range(size)] for size in (2, 2, 2, 3, 3, 3, 3, 3, 7)]
+    layout = "<p class=k1>Welcome<div class=k2><h1>{}</h1><div>{}</div><p class=k3>Sign up</div>"
+    pages = [
+        ("http://a.test/", layout.format(title, "</div><div>".join(rest)), " ".join([title, *rest]))
+        for title, *rest in articles + articles[-1:] * 3
+    ]
+    assert_extracted(frames.of(PAGES, pages))
+
+
 def test_content_importance_is_one_less_the_entropy_over_pages(frames):
     texts = [("same", "ab"[number // 2], f"own{number}") for number in range(4)]
     pages = [("http://a.test/", "<div id=x>{}</div><div id=y>{}</div><div id=z>{}</div>".format(*t)) for t in texts]
