@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages of ``kickstand.llm``.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, which
-also holds ``labels`` and ``benchmark``. The filters return the rows they keep unchanged.
+also holds ``labels`` and ``benchmark``. The filters return the rows they keep unchanged, with any extra
+columns. A null text counts as empty, repeated rows share their fate until de-duplication keeps one of
+them, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,15 +22,20 @@ SEQUENCE_TOKENS = 2048
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects. Without labels, those are the blank ones."""
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir, "quality", QUALITY_FOLD))
     scored = quality.score_quality(_text_and_row(docs), model)
     return scored.where(F.col("score") >= quality.ACCEPT_FROM).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or in which no one language of the corpus prevails."""
+    """Drop the documents that have no letters, or in which no one language of the corpus prevails.
+
+    If no document to learn from has a ``lang``, there is nothing to judge by and all are kept.
+    """
     model = language.fit_language_model(docs.where(~LANGUAGE_FOLD.held_out()))
+    if not model.languages:
+        return docs
     identified = language.identify_language(_text_and_row(docs), model)
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
