@@ -35,8 +35,8 @@ _FURNITURE_WORDS = set(
 _BLOCKS = _CONTAINERS | _GRIDS | _PARAGRAPHS
 
 # The open elements that a start tag closes, besides a paragraph.
-_CELLS = {"td", "th"}
-_IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+_CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
+_IMPLIED_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # Comments, elements whose content is not text, tags and declarations. What is left open runs to the end.
 _MARKUP = re.compile(

@@ -42,8 +42,10 @@ _STYLE = -1
 _FEATURES = pa.schema(
     {"host": pa.string()} | dict.fromkeys(["box", "parent", "kind", "feature", "length"], pa.int64())
 )
-_RATINGS = np.dtype([("box", "<i8"), ("importance", "<f4"), ("content", "<f4"), ("information", "<f4"), ("headline", "?")])
-_TREE = "host string, box long, parent long, pages long, importance double, content double, information double, headline boolean"
+_MEASURES = ("importance", "content", "information")
+_RATINGS = np.dtype([("box", "<i8"), *((name, "<f4") for name in _MEASURES), ("headline", "?")])
+_TREE = """host string, box long, parent long, pages long,
+    importance double, content double, information double, headline boolean"""
 
 
 class Rating(NamedTuple):
@@ -69,7 +71,8 @@ def site_trees(
     a host has, and all counting before it is spread by box and text.
     """
     columns = "host string, box long, parent long, kind long, feature long, length long"
-    features = _by_host(pages).where(F.col("host") != "").mapInArrow(partial(_features, use_markup), columns)
+    hosted = pages.select(host_of("url").alias("host"), utf8("html").alias("html")).where(F.col("host") != "")
+    features = hosted.mapInArrow(partial(_features, use_markup), columns)
     uses, kind = F.col("count"), F.col("kind")
 
     def entropy_sums(name: str, condition: Column) -> list[Column]:
@@ -141,10 +144,6 @@ def extract_main_text(
     return rated.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _by_host(pages: DataFrame) -> DataFrame:
-    return pages.select(host_of("url").alias("host"), utf8("html").alias("html"))
-
-
 def _features(use_markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each box of each page, a row for its style and one for each of its distinct texts."""
     for batch in batches:
@@ -174,7 +173,7 @@ def _rate_site(site: pa.Table) -> pa.Table:
         box["importance"] = round((1 - _ATTENUATION) * box["presentation"] + _ATTENUATION * held, 6)
         box["content"] = round(box["novel_characters"] / max(box["characters"], 1), 6)
         box["information"] = round(box["novel_characters"] / box["pages"], 3)
-    measures = [pa.field(name, pa.float64()) for name in ("importance", "content", "information")]
+    measures = [pa.field(name, pa.float64()) for name in _MEASURES]
     kept = [site.field(name) for name in ("host", "box", "parent", "pages", "headline")]
     return pa.Table.from_pylist(boxes, pa.schema(kept + measures))
 

@@ -139,9 +139,9 @@ def exact_neighbours(index: NeighbourIndex, queries: DataFrame, k: int = 5) -> D
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
-    tiles = tiled(index.rows.withColumn("is_query", F.lit(False)), "down", row_blocks, "across", query_blocks)
-    tiles = tiles.unionByName(tiled(asked.withColumn("is_query", F.lit(True)), "across", query_blocks, "down", row_blocks))
-    best = tiles.groupBy("down", "across").applyInArrow(
+    candidates = tiled(index.rows.withColumn("is_query", F.lit(False)), "down", row_blocks, "across", query_blocks)
+    targets = tiled(asked.withColumn("is_query", F.lit(True)), "across", query_blocks, "down", row_blocks)
+    best = candidates.unionByName(targets).groupBy("down", "across").applyInArrow(
         lambda tile: _best_in_tile(tile, k + 1), "query_id long, vec_id long, score double"
     )
     return _top(best, k)

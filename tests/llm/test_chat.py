@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from kickstand.llm import chat, queries
+from kickstand.llm.__main__ import main
 from kickstand.llm.corpus import read_table
 from tests.compare import assert_rows, column, values
 
@@ -38,14 +39,16 @@ def test_snapshots_collapse_across_parts_and_turn_numberings(frames):
     chance, rows = random.Random(1), []
     for conv_id in range(300):
         for turn in chance.sample(range(-2, 12), chance.randint(1, 5)):
-            rows += [(conv_id, turn, *chance.choice([("user", "a"), ("use", "ra"), ("user", "b")]))] * chance.randint(1, 2)
+            role, text = chance.choice([("user", "a"), ("use", "ra"), ("user", "b")])
+            rows += [(conv_id, turn, role, text)] * chance.randint(1, 2)
     expected = list(brute_force(rows))
     assert 50 < len(expected) < 150 and max(row[2] for row in expected) > 1
     assert_rows(joined_parts(chat.format_chats(frames.of(TURNS, rows), part_turns=3)), expected)
 
 
 def test_spans_cover_the_assistants_turns_in_any_template(frames):
-    rows = [(1, 0, "user", "Hi 😀"), (1, 1, "assistant", "Héllo"), (1, 2, "user", "[assistant] no"), (1, 3, "assistant", "")]
+    turns = [("user", "Hi 😀"), ("assistant", "Héllo"), ("user", "[assistant] no"), ("assistant", "")]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
     (row,) = chat.format_chats(frames.of(TURNS, rows), chat.Template("[", "] ", ";")).collect()
     assert row.text == "[user] Hi 😀;[assistant] Héllo;[user] [assistant] no;[assistant] ;"
     assert [row.text[start:end] for start, end in row.trained_spans] == ["Héllo;", ";"]
@@ -66,3 +69,9 @@ def test_nulls_ties_long_texts_clashing_columns_and_no_rows(frames):
     assert found.pop(2) in ("u:x;u:y;", "u:y;u:x;")
     assert found == {None: "unknown:;", 1: "u:a;u:b;", 4: f"u:{long};"}
     assert column(chat.format_chats(frames.of(TURNS, [])), "text") == []
+
+
+def test_the_command_writes_the_result(spark, frames, tmp_path):
+    frames.of(TURNS, [(1, 0, "user", "Hi")]).write.parquet(str(tmp_path / "conversations.parquet"))
+    main(["chats", str(tmp_path), str(tmp_path / "out")])
+    assert column(spark.read.parquet(str(tmp_path / "out")), "text") == ["<|im_start|>user\nHi<|im_end|>\n"]

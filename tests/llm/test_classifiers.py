@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers. The junk and the insults here are made up for the tests."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -52,8 +53,9 @@ def test_gated_attention_gradients():
     chance = np.random.default_rng(0)
     weights = randomised(quality.GatedAttention.initial_weights(chance, 5, 4))
     features, bags, by_logit = chance.normal(size=(8, 5)), np.array([1, 4, 3]), chance.normal(size=3)
-    for name, gradient in quality.GatedAttention(weights, features, bags).gradients(by_logit).items():
-        assert_gradient(lambda: quality.GatedAttention(weights, features, bags).logits @ by_logit, weights[name], gradient)
+    network = partial(quality.GatedAttention, weights, features, bags)
+    for name, gradient in network().gradients(by_logit).items():
+        assert_gradient(lambda: network().logits @ by_logit, weights[name], gradient)
 
 
 def test_recurrent_gradients_and_padding():

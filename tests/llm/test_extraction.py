@@ -113,8 +113,9 @@ def test_markup_is_read_leniently(page, text):
 
 def test_odd_rows_copies_and_clashing_columns(frames):
     long = "word " * 300_000
-    pages = [(None, None, ""), ("http://a.test/", "", ""), (None, "<p>No host", "No host"), ("junk", long, long.strip())]
+    pages = [(None, None, ""), ("http://a.test/", "", ""), (None, "<p>No host", "No host")]
+    pages += [("junk", long, long.strip())]
     pages += [("http://copies.test/", "<div>Same story</div>", "Same story")] * 4
-    pages += [("http://ads.test/", f"<article>Same story</article><div>Offer {n}</div>", "Same story") for n in range(4)]
+    pages += [("http://ads.test/", f"<article>Story</article><div>Offer {n}</div>", "Story") for n in range(4)]
     assert_extracted(frames.of(PAGES, pages).withColumns({name: F.lit(1) for name in ("text", "host", "row")}))
     assert_extracted(frames.of(PAGES, []))

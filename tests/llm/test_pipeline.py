@@ -60,3 +60,8 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, frames, folder, name, sta
     kept = column(stage(spark, docs, folder), "doc_id")
     dropped = {"quality_classifier": {1, 2, 3}, "language_id": {1, 2, 3, 4}, "simhash_near_dedup": {2, 3}}
     assert set(kept) == {doc_id for doc_id, _ in rows} - dropped.get(name, set())
+
+
+def test_documents_stay_if_none_has_a_language(spark, frames, folder):
+    docs = frames.of(DOCUMENTS, [(1, "Kalo mipa.", None)])
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, folder)) == values(docs)

@@ -77,5 +77,5 @@ def test_the_query_learns_the_rules_without_python_in_tasks(spark, sample_folder
 def test_odd_rows_are_allowed_by_a_model_without_labels(frames, rows):
     clashing = {name: F.lit("old") for name in ("verdict", "host", "block_score", "row", "parameters")}
     table = frames.of("url string", rows).withColumns(clashing)
-    judged = urls.judge_urls(table, [], urls.fit_url_model(table))
-    assert_rows(judged.select("verdict", "block_score", "row", "parameters"), [("allow", 0.5, "old", "old")] * len(rows))
+    judged = urls.judge_urls(table, [], urls.fit_url_model(table)).select("verdict", "block_score", "row", "parameters")
+    assert_rows(judged, [("allow", 0.5, "old", "old")] * len(rows))
