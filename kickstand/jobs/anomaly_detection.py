@@ -127,7 +127,8 @@ def read_digest(spark: SparkSession, folder: files.Location) -> DataFrame:
     written = list(files.FileSystem(spark, folder).glob(files.join(folder, _DIGEST_FILE)))
     entries = F.filter(F.split("value", "\n"), lambda line: line.startswith("- "))
     lines = spark.read.text(written, wholetext=True).select(F.posexplode(entries).alias("place", "digest_line"))
-    return anomalies.digest_entries(lines.select("digest_line", (F.col("place") + 1).cast("long").alias("digest_position")))
+    position = (F.col("place") + 1).cast("long").alias("digest_position")
+    return anomalies.digest_entries(lines.select("digest_line", position))
 
 
 def _stamped(found: DataFrame, detected_at: datetime | None) -> DataFrame:

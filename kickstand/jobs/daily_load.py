@@ -85,8 +85,8 @@ def load(
     def checksum(rows: DataFrame) -> Row:
         return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()
 
-    inputs = {**records, **(dimensions or {})}
-    delivered = run_id and dict(zip((part.name for part in inputs), run_each(warehouse.spark, checksum, inputs.values())))
+    inputs = {part.name: rows for part, rows in {**records, **(dimensions or {})}.items()}
+    delivered = run_id and sorted(zip(inputs, run_each(warehouse.spark, checksum, inputs.values())))
     return _load(warehouse, records, dimensions or {}, strict, run_id, delivered)
 
 

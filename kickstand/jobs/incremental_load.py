@@ -95,8 +95,8 @@ def _ride_totals(warehouse: Warehouse, aggregate: Table, days: Collection[date],
     sound = set(days).difference(afresh)
     totals = stored.where(one_of(day, sound)).select(*keys, "totals")
     if batch is not None:
-        new, known = (rows.where(one_of("ride_date", sound)) for rows in (warehouse.read_batch(RIDES.fact, batch), earlier))
-        totals = ride_totals.add(totals, new, known, keys)
+        new, on_sound_day = warehouse.read_batch(RIDES.fact, batch), one_of("ride_date", sound)
+        totals = ride_totals.add(totals, new.where(on_sound_day), earlier.where(on_sound_day), keys)
     if afresh:
         totals = totals.unionByName(ride_totals.of(warehouse.read_days(RIDES.fact, afresh), keys))
     return totals

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,8 @@ def run(
         incremental_load.load_delivery(warehouse, feed, rows, f"morning-{run_date}")
     findings = quality_gate.run(data)
     digest = anomaly_detection.digest_folder(output_folder)
-    warehouse.once(ANOMALY_LOG, f"{yesterday}", lambda: anomaly_detection.run(data, warehouse, yesterday, digest=digest))
+    detect = partial(anomaly_detection.run, data, warehouse, yesterday, digest=digest)
+    warehouse.once(ANOMALY_LOG, f"morning-{run_date}", detect)
     if run_date == monday_of(run_date):
         weekly_report.run(data, output_folder, run_date)
     return findings

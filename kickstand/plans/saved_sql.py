@@ -36,7 +36,8 @@ def run(
     With ``output``, a folder that must not exist yet, the result is saved there as CSV.
     """
     storage = files.FileSystem(data.spark, query_folder)
-    paths = {path.rpartition("/")[2].removesuffix(".sql"): path for path in storage.glob(files.join(query_folder, "*.sql"))}
+    saved = storage.glob(files.join(query_folder, "*.sql"))
+    paths = {path.rpartition("/")[2].removesuffix(".sql"): path for path in saved}
     statement = storage.read_text(paths[catalog.resolve(name.removesuffix(".sql"), paths)])
 
     given, own = dict(map(split_assignment, assignments)), []

@@ -92,7 +92,10 @@ def test_a_correction_leaves_the_other_files_of_its_month_alone(frames, warehous
 
 def test_a_restatement_explains_each_change_even_if_it_is_retried(spark, frames, warehouse, tmp_path, monkeypatch):
     def restate(*rides):
-        rows = (ride(ride_id=name, ride_date=day(n), fare_usd=fare, delivered_on=day(sent)) for name, n, fare, sent in rides)
+        rows = [
+            ride(ride_id=name, ride_date=day(booked), fare_usd=fare, delivered_on=day(sent))
+            for name, booked, fare, sent in rides
+        ]
         return restatement.run(spark, warehouse.root, frames.rides(rows), tmp_path / "out").drop("market_id")
 
     restate(("kept", -1, 0.1, -1), ("corrected", -1, 2.0, -1), ("moved", -40, 4.0, -1), ("idle", -2, None, -1))

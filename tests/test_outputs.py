@@ -59,7 +59,8 @@ def test_parameters_are_refused_by_a_query_that_would_ignore_them(spark, awkward
 def test_a_whole_history_query_can_be_limited_to_a_period(spark, tmp_path):
     rides = [ride(ride_date=day(offset), fare_usd=None) for offset in (-90, -5, 0)]
     folder = write_extract(tmp_path, rides=rides)
-    for assignments, offsets in (([], [-90, -5, 0]), ([f"date_to={day(-1)}"], [-90, -5]), ([f"date_from={day()}"], [0])):
+    cases = [([], [-90, -5, 0]), ([f"date_to={day(-1)}"], [-90, -5]), ([f"date_from={day()}"], [0])]
+    for assignments, offsets in cases:
         found = catalog.run(spark, folder, "dq_invalid_fares", assignments)
         assert sorted(column(found, "ride_date")) == list(map(day, offsets))
 

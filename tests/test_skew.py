@@ -57,7 +57,7 @@ def test_an_as_of_join_is_spread(events):
 
 
 def test_a_burst_within_one_hour_is_spread_and_still_joined_up(spark):
-    burst = spark.range(ROWS, numPartitions=8).select("id", F.lit(0).alias("key"), F.timestamp_millis("id").alias("time"))
+    burst = spark.range(ROWS, numPartitions=8).selectExpr("id", "0 AS key", "timestamp_millis(id) AS time")
     readings = burst.where("id % 5000 = 0").select("key", F.col("time").alias("seen"), F.col("id").alias("reading"))
     previous = timelines.with_previous(burst, "id", key="key", time="time")
     latest = timelines.as_of_join(burst, readings, key="key", event_time="time", reading_time="seen", max_age=HOUR)

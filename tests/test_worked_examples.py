@@ -188,4 +188,5 @@ def test_rows_come_in_order(spark, sample_folder, name, order):
 @pytest.mark.parametrize("name", ["q02", "q07", "q09", "q12", "model_reliability", "report_market_summary"])
 def test_an_absurd_duration_or_distance_aborts_nothing(spark, tmp_path, name):
     rides = [ride(duration_sec=2**63 - 1, distance_m=2**63 - 1)] * 2
-    assert len(catalog.run(spark, write_extract(tmp_path, **FLEET | {"rides": rides}), name, today=TODAY).collect()) == 1
+    folder = write_extract(tmp_path, **FLEET | {"rides": rides})
+    assert len(catalog.run(spark, folder, name, today=TODAY).collect()) == 1
