@@ -7,11 +7,10 @@ common a term or a passage is, no row and no search task holds more than one seg
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,7 @@ class PositionalIndex:
         """Each indexed row's ``doc_id`` and ``n_words``, under its key of ``segment`` and ``document``."""
         return self.rows.where(F.col("document").isNotNull()).select("segment", "document", "doc_id", "n_words")
 
-    def search(self, items: DataFrame, window: int, slop: int = 0, block_words: int = 100_000) -> DataFrame:
+    def search(self, items: DataFrame, window: int, slop: int = 0) -> DataFrame:
         """Find where any ``window`` consecutive words of an item (``item_id``, ``text``) occur.
 
         An item with fewer words, but some, is one window. With ``slop``, up to that many other words may
@@ -82,20 +81,22 @@ class PositionalIndex:
         each occurrence of the window's rarest word is found.
 
         Returns ``segment``, ``document``, ``item_id`` as text, and the word positions from ``start`` up
-        to but not including ``end``. An item's occurrences that touch or overlap are one row. Items are
-        searched in blocks of about ``block_words`` words, so that there may be any number of them.
+        to but not including ``end``. An item's occurrences that touch or overlap are one row. There may be
+        any number of items: a task holds one segment's postings and streams the windows past them.
         """
-        windows = _windows(items, window, block_words)
-        wanted = windows.select("block", F.explode(F.array_append("words", F.lit(_BOUNDARY))).alias("term"))
-        wanted = stored(wanted.distinct(), "search-terms")
-        postings = self.rows.select("segment", "term", "frequency", "gaps").join(broadcast_if_small(wanted), "term")
-        anchored = stored(_by_rarest_term(windows, postings), "anchored-windows")
+        windows = stored(_windows(items, window), "item-windows")
+        wanted = windows.select(F.explode(F.array_append("words", F.lit(_BOUNDARY))).alias("term"))
+        wanted = broadcast_if_small(stored(wanted.distinct(), "search-terms"))
+        postings = self.rows.select("segment", "term", "frequency", "gaps").join(wanted, "term", "left_semi")
+        anchored = broadcast_if_small(stored(_by_rarest_term(windows, postings), "anchored-windows"))
         # A segment receives only the windows whose rarest term it holds.
-        requests = self.rows.select("segment", "term").join(broadcast_if_small(anchored), "term")
+        requests = self.rows.select("segment", "term").join(anchored, "term").drop("term")
         return (
-            postings.unionByName(requests.drop("term"), allowMissingColumns=True)
-            .groupBy("segment", "block")
-            .applyInArrow(lambda rows: _search_segment(rows, slop), _MATCH_COLUMNS)
+            postings.unionByName(requests, allowMissingColumns=True)
+            .withColumn("is_window", F.col("term").isNull())
+            .repartition("segment")
+            .sortWithinPartitions("segment", "is_window")
+            .mapInArrow(partial(_search_segments, slop), _MATCH_COLUMNS)
         )
 
 
@@ -136,19 +137,14 @@ def _index_rows(segment: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatc
     return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _INDEX], _INDEX)
 
 
-def _windows(items: DataFrame, window: int, block_words: int) -> DataFrame:
-    """The distinct windows of each item, as ``block``, ``item_id`` and ``words``."""
-    words = per_text(_split_words, "array<binary>").alias("words")
-    split = stored(items.select(F.col("item_id").cast("string"), words), "item-words")
-    total = split.agg(F.sum(F.size("words"))).first()[0] or 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+def _windows(items: DataFrame, window: int) -> DataFrame:
+    """The distinct windows of each item, as ``item_id`` and ``words``."""
+    split = per_text(_split_words, "array<binary>").alias("split")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("split") - window + 1, F.lit(1)))
     return (
-        split.where(F.size("words") > 0)
-        .select(
-            F.pmod(F.xxhash64("item_id"), F.lit(math.ceil(total / block_words))).alias("block"),
-            "item_id",
-            F.explode(F.transform(starts, lambda start: F.slice("words", start, window))).alias("words"),
-        )
+        items.select(F.col("item_id").cast("string"), split)
+        .select("item_id", F.explode(F.transform(starts, lambda at: F.slice("split", at, window))).alias("words"))
+        .where(F.size("words") > 0)
         .distinct()
     )
 
@@ -158,14 +154,13 @@ def _by_rarest_term(windows: DataFrame, postings: DataFrame) -> DataFrame:
 
     A word that the corpus lacks comes first, so its window is sent nowhere.
     """
-    rarity = postings.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
+    rarity = postings.groupBy("term").agg(F.sum("frequency").alias("frequency"))
     return (
-        windows.select("block", "item_id", "words", F.posexplode("words").alias("place", "term"))
-        .join(rarity, ["block", "term"], "left")
-        .groupBy("block", "item_id", "words")
+        windows.select("item_id", "words", F.posexplode("words").alias("place", "term"))
+        .join(rarity, "term", "left")
+        .groupBy("item_id", "words")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "place", "term"))).alias("ranked"))
         .select(
-            "block",
             "item_id",
             F.col("ranked")[0].term.alias("term"),
             F.col("ranked.term").alias("words"),
@@ -196,14 +191,39 @@ class _Postings:
         return self._keys[np.searchsorted(self._keys[1:], (term << 33) + position)] - (term << 33)
 
 
-def _search_segment(rows: pa.Table, slop: int) -> pa.Table:
-    """Match one block of windows against one segment's postings; ``rows`` holds both."""
-    postings = _Postings(rows.filter(pc.is_valid(rows["term"])))
-    windows = rows.filter(pc.is_null(rows["term"]))
-    items = pc.dictionary_encode(windows["item_id"].combine_chunks(), null_encoding="encode")
-    sizes = pc.list_value_length(windows["words"]).to_numpy()
-    terms = pc.index_in(pc.list_flatten(windows["words"]), postings.terms).fill_null(-1).to_numpy()
-    places = pc.list_flatten(windows["places"]).to_numpy()
+def _search_segments(slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search rows that come segment by segment, first the postings and then the windows."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = run_starts(batch["segment"].to_numpy(), batch["is_window"].to_numpy(zero_copy_only=False))
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for (segment, is_window), rows in groupby(runs(), lambda run: (run["segment"][0], run["is_window"][0])):
+        if not is_window.as_py():
+            postings = _Postings(pa.Table.from_batches(rows))
+            continue
+        item_ids, start, end = zip(*(_search_windows(postings, windows, slop) for windows in rows))
+        items = pc.dictionary_encode(pa.concat_arrays(item_ids), null_encoding="encode")
+        item, start, end = _merge_spans(items.indices.to_numpy(), np.concatenate(start), np.concatenate(end))
+        document = np.searchsorted(postings.boundaries, start) - 1
+        origin = postings.boundaries[document] + 1
+        yield pa.record_batch(
+            {
+                "segment": pa.repeat(segment, len(item)),
+                "document": document.astype(np.int32),
+                "item_id": items.dictionary.take(item),
+                "start": start - origin,
+                "end": end - origin,
+            }
+        )
+
+
+def _search_windows(postings: _Postings, windows: pa.RecordBatch, slop: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The item, start and end of the stretches of a segment in which some windows occur."""
+    items = pc.dictionary_encode(windows["item_id"], null_encoding="encode")
+    sizes, places = windows["words"].value_lengths().to_numpy(), windows["places"].flatten().to_numpy()
+    terms = pc.index_in(windows["words"].flatten(), postings.terms).fill_null(-1).to_numpy().astype(np.int64)
 
     found = [np.empty((3, 0), np.int64)]
     for size in np.unique(sizes):
@@ -212,21 +232,10 @@ def _search_segment(rows: pa.Table, slop: int) -> pa.Table:
         complete = (terms[cells] >= 0).all(1)
         item, cells = items.indices.to_numpy()[chosen[complete]], cells[complete]
         for part in slices(postings.frequency[terms[cells[:, 0]]], _CANDIDATES_AT_ONCE):
-            hit, start, end = _intersect(postings, terms[cells[part]].astype(np.int64), places[cells[part]], slop)
-            found.append(_merge_spans(item[part][hit].astype(np.int64), start, end))
-
-    item, start, end = _merge_spans(*np.hstack(found))
-    document = np.searchsorted(postings.boundaries, start) - 1
-    origin = postings.boundaries[document] + 1
-    return pa.table(
-        {
-            "segment": np.full(len(item), rows["segment"][0].as_py()),
-            "document": document.astype(np.int32),
-            "item_id": items.dictionary.take(item),
-            "start": start - origin,
-            "end": end - origin,
-        }
-    )
+            hit, start, end = _intersect(postings, terms[cells[part]], places[cells[part]], slop)
+            found.append(_merge_spans(item[part][hit], start, end))
+    item, start, end = np.hstack(found)
+    return items.dictionary.take(item), start, end
 
 
 def _intersect(
@@ -264,7 +273,7 @@ def _tightest(
 def _merge_spans(item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Join the spans of an item that touch or overlap. Returns the same three arrays, stacked."""
     order = np.lexsort((start, item))
-    item, start = item[order], start[order]
+    item, start = item[order].astype(np.int64), start[order]
     reach = np.maximum.accumulate((item << 32) + end[order])
     is_new = (item << 32) + start > np.concatenate([[-1], reach])[:-1]
     first = run_starts(np.cumsum(is_new))

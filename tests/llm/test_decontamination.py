@@ -45,7 +45,9 @@ def test_the_query_matches_its_sql(spark, sample_folder):
     assert_rows(queries.benchmark_contamination(spark, sample_folder), expected)
 
 
-def test_matches_equal_brute_force_over_many_segments(frames):
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_matches_equal_brute_force_over_many_segments(frames, configured, batch_rows):
+    configured("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     chance = random.Random(1)
 
     def text(longest):
@@ -56,7 +58,6 @@ def test_matches_equal_brute_force_over_many_segments(frames):
     index = PositionalIndex.build(frames.of(DOCS, docs), segment_bytes=300)
     found = decontamination.contamination(index, frames.of(ITEMS, items), window=4)
     assert_rows(found, brute_force(docs, items, 4))
-    assert_rows(index.search(frames.of(ITEMS, items), 4, block_words=20), index.search(frames.of(ITEMS, items), 4))
 
 
 @pytest.mark.parametrize(
