@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from kickstand.llm.arrays import expand, run_starts
 from kickstand.llm.learning import softmax
 from kickstand.llm.texts import Characters, Words, fold_case, per_text, text_slices
+from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import stored
 
 UNDETERMINED = "und"
 
+# An entry of a model takes 16 bytes.
+MOST_ENTRIES = 20_000_000
+
 # In the table of feature counts, ``length`` is that of a character n-gram, or this for a word.
 _WHOLE_WORD = 0
 _FEATURE_COUNTS = "lang string, length int, feature long, count long"
@@ -124,10 +128,12 @@ def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int
         .withColumn("rank", F.sum("features").over(table.orderBy(F.desc("count"))))
         .where(F.col("rank") <= vocabulary)
         .groupBy("lang", "length", "total")
-        .agg(F.min("count").alias("least"))
+        .agg(F.min("count").alias("least"), F.max("rank").alias("entries"))
     )
-    # There is one row to broadcast for each language and length.
-    kept = counts.join(F.broadcast(kept_counts), ["lang", "length"]).where(F.col("count") >= F.col("least"))
+    kept_counts = stored(kept_counts, "language-limits")
+    if (entries := kept_counts.agg(F.sum("entries")).first()[0] or 0) > MOST_ENTRIES:
+        raise ValueError(f"A model of {entries} entries is too large to send to tasks: lower the vocabulary")
+    kept = counts.join(broadcast_if_small(kept_counts), ["lang", "length"]).where(F.col("count") >= F.col("least"))
     log_frequency = F.log(F.col("count") / F.col("total")).alias("log_frequency")
     return _to_model(kept.select("lang", "length", "feature", log_frequency).toArrow().to_pandas())
 
