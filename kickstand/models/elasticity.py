@@ -47,9 +47,12 @@ def with_elasticity(
     value, between = F.coalesce("measured_elasticity", F.lit(0.0)), _variance_between_markets(measured)
     precision = F.coalesce("precision", F.lit(0.0))
     weight = precision / (1 + precision * between)
-    evidence, weighted_sum = measured.agg(F.sum(weight), F.sum(weight * value)).first()
-    pooled_precision = prior.spread**-2 + (evidence or 0)
-    pooled = (prior.spread**-2 * prior.value + (weighted_sum or 0)) / pooled_precision
+    sums = measured.agg(F.sum(weight), F.try_divide(F.sum(weight * value), F.sum(weight))).first()
+    evidence, mean = (figure or 0.0 for figure in sums)
+    # A mean beyond the sensible range shows confounding, and says no more than that range's edge.
+    mean = min(max(mean, prior.lowest), prior.highest)
+    pooled_precision = prior.spread**-2 + evidence
+    pooled = (prior.spread**-2 * prior.value + evidence * mean) / pooled_precision
 
     borrowed = 1 - weight * between
     blended = borrowed * pooled + (1 - borrowed) * value

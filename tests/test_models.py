@@ -158,6 +158,12 @@ def test_noise_does_not_set_markets_apart_but_real_differences_do(frames):
     assert [row.elasticity for row in different] == pytest.approx([-0.2, -2.0], abs=0.12)
 
 
+def test_rides_that_rise_with_the_price_say_no_more_than_rides_that_stay_flat(frames):
+    (estimate,) = estimates(frames, [4], 60, lambda chance: chance.gauss(0, 0.3))
+    assert estimate.measured_elasticity > 2
+    assert estimate.elasticity == pytest.approx(-0.4 * (1 - estimate.data_weight))
+
+
 def test_data_gains_weight_gradually(frames):
     def weight(days):
         errors = itertools.cycle([0.05, 0.05, -0.05, -0.05])
