@@ -6,6 +6,8 @@ vectors have to fit any machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -76,38 +78,11 @@ class NeighbourIndex:
         empty_beam = F.array().cast("array<struct<cost: double, id: long>>")
         first = walks.join(self.nodes, "unit", "left").withColumns({"beam": empty_beam, "frontier": start})
         states = [stored(first.drop("id"), "beams")]
-        while not (walking := states[-1].where(F.size("frontier") > 0)).isEmpty():
-            states.append(stored(self._hop(walking, width), "beams"))
+        with _laid_out_by_id(self.graph) as graph, _laid_out_by_id(self.nodes) as nodes:
+            while not (walking := states[-1].where(F.size("frontier") > 0)).isEmpty():
+                states.append(stored(_hop(walking, graph, nodes, width), "beams"))
         return reduce(DataFrame.unionByName, states).where(F.size("frontier") == 0)
 
-    def _hop(self, walks: DataFrame, width: int) -> DataFrame:
-        """Score the frontier and its neighbours. Those that enter the beam are the next frontier.
-
-        A walk reaches at most its width times the graph's degree in nodes, which bounds every group.
-        """
-        with_neighbours = F.array_append(F.coalesce("neighbours", F.array()), F.col("id"))
-        reached = (
-            walks.select("walk", F.explode("frontier").alias("id"))
-            .join(self.graph, "id", "left")
-            .select("walk", F.explode(with_neighbours).alias("id"))
-            .distinct()
-        )
-        targets = walks.select("walk", F.col("unit").alias("target"), F.get("beam", width - 1).alias("last"))
-        cost = -_dot(F.col("unit"), F.col("target"))
-        best = (
-            # Spark's size estimate ignores the exploded rows, so it must not be left to broadcast them.
-            reached.join(self.nodes.hint("merge"), "id")
-            .join(broadcast_if_small(targets), "walk")
-            .select("walk", "last", _once(F.struct(cost.alias("cost"), "id")).alias("entry"))
-            .where(F.col("last").isNull() | (F.col("entry") < F.col("last")))
-            .drop("last")
-            .unionByName(walks.select("walk", F.explode("beam").alias("entry")))
-            .groupBy("walk")
-            .agg(F.slice(F.sort_array(F.collect_set("entry")), 1, width).alias("best"))
-        )
-        frontier = F.array_except("best.id", "beam.id").alias("frontier")
-        return walks.join(best, "walk").select("walk", "unit", F.col("best").alias("beam"), frontier)
-
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
     """Each ``vec_id`` as ``id``, with its ``embedding`` scaled to length 1 as ``unit``.
@@ -155,6 +130,47 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
+@contextmanager
+def _laid_out_by_id(rows: DataFrame) -> Iterator[DataFrame]:
+    """Partition and sort stored rows once, so that a hop shuffles only what the walks ask for."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = rows.repartition(tasks, "id").sortWithinPartitions("id").persist()
+    try:
+        laid_out.count()
+        yield laid_out
+    finally:
+        laid_out.unpersist()
+
+
+def _hop(walks: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Score the frontier and its neighbours. Those that enter the beam are the next frontier.
+
+    A walk reaches at most its width times the graph's degree in nodes, which bounds every group.
+    """
+    with_neighbours = F.array_append(F.coalesce("neighbours", F.array()), F.col("id"))
+    reached = (
+        walks.select("walk", F.explode("frontier").alias("id"))
+        .join(graph, "id", "left")
+        .select("walk", F.explode(with_neighbours).alias("id"))
+        .distinct()
+    )
+    targets = walks.select("walk", F.col("unit").alias("target"), F.get("beam", width - 1).alias("last"))
+    cost = -_dot(F.col("unit"), F.col("target"))
+    best = (
+        # Spark's size estimate ignores the exploded rows, so it must not be left to broadcast them.
+        reached.join(nodes.hint("merge"), "id")
+        .join(broadcast_if_small(targets), "walk")
+        .select("walk", "last", _once(F.struct(cost.alias("cost"), "id")).alias("entry"))
+        .where(F.col("last").isNull() | (F.col("entry") < F.col("last")))
+        .drop("last")
+        .unionByName(walks.select("walk", F.explode("beam").alias("entry")))
+        .groupBy("walk")
+        .agg(F.slice(F.sort_array(F.collect_set("entry")), 1, width).alias("best"))
+    )
+    frontier = F.array_except("best.id", "beam.id").alias("frontier")
+    return walks.join(best, "walk").select("walk", "unit", F.col("best").alias("beam"), frontier)
+
+
 def _best_in_tile(tile: pa.Table, wanted: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, units, is_query = tile["id"].to_numpy(), to_matrix(tile["unit"]), tile["is_query"].to_numpy()
