@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.literals import one_of
 from kickstand.periods import ALL_TIME, Period
-from kickstand.session import run_each
+from kickstand.session import is_small, run_each
 from kickstand.sources import files, scratch
 from kickstand.tables import INT, TEXT, Partitioning, Table
 
@@ -295,11 +295,11 @@ def _laid_out(table: Table, rows: DataFrame, leaf: Column) -> DataFrame:
 def _writer(table: Table, laid_out: DataFrame) -> DataFrameWriter:
     """A partitioned writer that avoids a sliver of a file from every task in every folder.
 
-    An aggregate is gathered into one file per partition. The days of other tables are rebalanced, which
-    still spreads a busy one over many tasks. Months are sorted by date, so that scans can skip parts.
+    An aggregate or a small batch is gathered into one file per partition. The days of anything larger are
+    rebalanced, which spreads a busy one over many tasks. Months are sorted by date, so that scans can skip parts.
     """
     partition_columns = _partition_columns(table)
-    if table.aggregated and table.partitioning is Partitioning.DAILY:
+    if table.partitioning is Partitioning.DAILY and (table.aggregated or is_small(laid_out)):
         writers = min(laid_out.sparkSession.sparkContext.defaultParallelism, _MAX_AGGREGATE_WRITERS)
         laid_out = laid_out.repartition(writers, table.date_column)
     elif table.aggregated or table.partitioning is Partitioning.DAILY:
