@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import expand, offsets, run_starts, slices, to_binaries
 from kickstand.llm.texts import per_text, text_slices, utf8
+from kickstand.operators.skew import salted_join
 from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import new_folder, stored
 
@@ -154,10 +155,10 @@ def _by_rarest_term(windows: DataFrame, postings: DataFrame) -> DataFrame:
 
     A word that the corpus lacks comes first, so its window is sent nowhere.
     """
-    rarity = postings.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+    rarity = stored(postings.groupBy("term").agg(F.sum("frequency").alias("frequency")), "term-frequencies")
+    words = windows.select("item_id", "words", F.posexplode("words").alias("place", "term"))
     return (
-        windows.select("item_id", "words", F.posexplode("words").alias("place", "term"))
-        .join(rarity, "term", "left")
+        salted_join(words, rarity, "term", "left")
         .groupBy("item_id", "words")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "place", "term"))).alias("ranked"))
         .select(
