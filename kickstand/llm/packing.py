@@ -5,7 +5,7 @@ of partitions. Read in that order, gaps pile up on a stack and each piece takes
 smallest free gap that holds it. The height of the stack is a prefix sum, so all partitions sweep at once
 from a carry each, and a piece finds its gap as the previous event at its height. Pieces that want the
 same gap are thereby served by rank, the next in line getting the next larger gap. Then gaps shrink, and
-the pieces that found none wait for the next pass. Five to ten passes are usual at any scale.
+the pieces that found none wait for the next pass. Five to ten passes are usual.
 
 Only lengths take part; token ids are joined back at the end. The application itself sees nothing but
 counts by size and by partition.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import expand, offsets, run_starts, slices, to_binaries
-from kickstand.llm.texts import per_text, text_slices, utf8
+from kickstand.llm.texts import large_batches, per_text, text_slices, utf8
 from kickstand.operators.skew import salted_join
 from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import new_folder, stored
@@ -106,27 +106,30 @@ def _split_words(texts: list[bytes]) -> pa.Array:
 
 
 def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for part in text_slices(batch["text"], segment_bytes):
-            yield from _index_segment(next(segments), batch[part])
+    for segment, docs in enumerate(large_batches(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+        yield from _index_segment(segment, docs)
 
 
-def _index_segment(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    lead = b" " + _BOUNDARY + b" "
-    joined = b"".join(lead + text.translate(_NORMALISED) for text in docs["text"].to_pylist())
+def _tokens(texts: list[bytes]) -> pa.Array:
+    """The words of some texts in one array, with a boundary before each text."""
+    joined = b"".join(b" " + _BOUNDARY + b" " + text.translate(_NORMALISED) for text in texts)
     data = np.frombuffer(joined + b" ", np.uint8)
     inside = data != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    tokens = to_binaries(data[inside], offsets(edges[1::2] - edges[0::2])).dictionary_encode()
-    term = tokens.indices.to_numpy().astype(np.int64)
+    return to_binaries(data[inside], offsets(edges[1::2] - edges[0::2]))
+
+
+def _index_segment(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    tokens = pa.chunked_array(_tokens(docs["text"][part].to_pylist()) for part in text_slices(docs["text"]))
+    tokens = tokens.dictionary_encode().chunks
+    terms, term = tokens[0].dictionary, np.concatenate([chunk.indices for chunk in tokens], dtype=np.int64)
 
     frequency = np.bincount(term)
     bounds = offsets(frequency)
     positions = np.sort(term << 32 | np.arange(len(term))).astype("<u4")
     gaps = np.diff(positions, prepend=np.uint32(0))
     gaps[bounds[:-1]] = positions[bounds[:-1]]
-    yield _index_rows(segment, term=tokens.dictionary, frequency=frequency, gaps=to_binaries(gaps, 4 * bounds))
+    yield _index_rows(segment, term=terms, frequency=frequency, gaps=to_binaries(gaps, 4 * bounds))
 
     n_words = np.diff(positions[: len(docs)].astype(np.int64), append=len(term)) - 1
     yield _index_rows(segment, document=np.arange(len(docs)), doc_id=docs["doc_id"], n_words=n_words)

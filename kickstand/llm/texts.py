@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,18 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
+def large_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Batches of up to about ``limit`` bytes of ``text``, for work that pays off only in bulk.
+
+    Python workers are reused, so the memory that a batch needed is handed back when it is done.
+    """
+    for batch in batches:
+        size = batch["text"].nbytes
+        for part in text_slices(batch["text"], size // (size // limit + 1) + 1):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[[list[bytes]], pa.Array], result_type: str, column: str = "text") -> Column:
     """A column with one value for each text, computed a batch at a time."""
 

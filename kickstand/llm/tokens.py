@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kickstand.llm.arrays import expand, offsets, slices, to_binaries, to_lists
-from kickstand.llm.texts import text_slices, utf8
+from kickstand.llm.texts import large_batches, text_slices, utf8
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -44,7 +44,8 @@ def token_pieces(
     repeated, and other columns are not read. The tokenizer file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = texts.withColumn("text", utf8("text"))
     return texts.mapInArrow(partial(_pieces, definition, capacity, end_id), _PIECES)
 
 
@@ -61,22 +62,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _token_sizes(json.loads(definition))
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
-        texts = [text if text.isascii() else text.decode("utf-8", "replace").encode() for text in texts]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one short slice of some UTF-8 texts after another: all their ids, and how many each has."""
+        parts = text_slices(texts)
         if self._token_bytes is None:
-            encoded = [self._ids([text.decode()]) for text in texts]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-        text_bounds = offsets([len(text) for text in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        is_bound = _word_edges(data)
-        is_bound[text_bounds] = True
-        word_bounds = np.flatnonzero(is_bound)
-        words = to_binaries(data, word_bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        ends = ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
-        return ids.flatten().to_numpy(), np.diff(ends)
+            for part in parts:
+                encoded = [self._ids([text.decode()]) for text in texts[part].to_pylist()]
+                yield part, np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+            return
+
+        words, first_words = zip(*(_split(texts[part].to_pylist()) for part in parts))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        known = self._encode_words(words[0].dictionary)
+        for part, numbered, first_word in zip(parts, words, first_words, strict=True):
+            ids = known.take(numbered.indices[: first_word[-1]])
+            yield part, ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_word])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words that keep their edge side by side are passed as one run of text."""
@@ -89,7 +89,7 @@ class Encoder:
         joined[::_WORDS_PER_RUN] = False
         runs = to_binaries(data, bounds[~joined]).view(pa.string())
         calls = [self._ids(runs[part].to_pylist()) for part in slices(np.diff(bounds[~joined]), _BYTES_PER_CALL)]
-        ids = np.concatenate([np.empty(0, np.uint32), *calls])
+        ids = np.concatenate(calls)
         per_word = np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds))
         return to_lists(ids, per_word).take(np.argsort(order))
 
@@ -118,6 +118,20 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, and where among them each text starts and the last one ends.
+
+    A space is added as a last word, because Arrow would drop a chunk without any.
+    """
+    data, text_bounds = np.frombuffer(b"".join([*texts, b" "]), np.uint8), offsets([len(text) for text in texts])
+    is_bound = _word_edges(data)
+    # What is an edge within a text need not be one just before its end, or just after its start.
+    is_bound[text_bounds - 1] = is_bound[text_bounds + 1] = False
+    is_bound[text_bounds] = is_bound[-1] = True
+    word_bounds = np.flatnonzero(is_bound)
+    return to_binaries(data, word_bounds), np.searchsorted(word_bounds, text_bounds)
+
+
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each place from before the first byte to after the last, whether a cut there changes no token.
 
@@ -142,16 +156,15 @@ def _pieces(
     # Spark already runs one task on each core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Encoder(definition)
-    for batch in batches:
-        for part in text_slices(batch["text"], _TOKENIZER_BATCH_BYTES):
-            ids, sizes = encoder.encode(batch["text"][part].to_pylist())
+    for docs in large_batches(batches, _TOKENIZER_BATCH_BYTES):
+        for part, ids, sizes in encoder.encode(docs["text"]):
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4", copy=False), sizes + 1
             document, piece = expand(0, -(-sizes // capacity))
             first_length = ((sizes - 1) % capacity + 1)[document].astype(np.int64)
             length = np.where(piece == 0, first_length, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][part].take(document),
+                    "doc_id": docs["doc_id"][part].take(document),
                     "piece": piece.astype(np.int32),
                     "start": first_length + piece * capacity - length,
                     "length": length,

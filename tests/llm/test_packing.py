@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,14 +60,14 @@ def sequences_used(packed, capacity):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=6))
 def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
-    ids, sizes = encoder.encode([text.encode() for text in texts])
+    ((_, ids, sizes),) = encoder.encode(pa.array(texts, pa.binary()))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
 def test_other_tokenizers_encode_whole_texts():
     definition = json.dumps(json.loads(tokens.default_tokenizer().read_text()) | {"normalizer": {"type": "NFD"}})
-    ids, _ = tokens.Encoder(definition).encode(["Café  au lait".encode(), b""])
+    ((_, ids, _),) = tokens.Encoder(definition).encode(pa.array(["Café  au lait", ""], pa.binary()))
     assert ids.tolist() == Tokenizer.from_str(definition).encode("Café  au lait").ids
 
 
