@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from contextlib import closing, suppress
+from contextlib import closing
 from os import PathLike
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Location = str | PathLike[str]
@@ -80,8 +81,16 @@ class Note:
         self._storage.write_lines(self._paths[number % 2], [json.dumps([number, content])])
 
     def _newest(self) -> list:
-        whole = [[0, {}]]
-        for path in filter(self._storage.exists, self._paths):
-            with suppress(json.JSONDecodeError):
-                whole.append(json.loads(self._storage.read_text(path)))
-        return max(whole, key=lambda numbered: numbered[0])
+        return max(map(self._numbered, self._paths), key=lambda numbered: numbered[0])
+
+    def _numbered(self, path: str) -> list:
+        """A file's number and content. One that is missing or broke off is empty and has number 0."""
+        try:
+            if self._storage.exists(path):
+                return json.loads(self._storage.read_text(path))
+        except json.JSONDecodeError:
+            pass
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in ("ChecksumException", "EOFException"):
+                raise
+        return [0, {}]
