@@ -130,11 +130,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
+def _by_id(rows: DataFrame) -> DataFrame:
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+
+
 @contextmanager
 def _laid_out_by_id(rows: DataFrame) -> Iterator[DataFrame]:
     """Partition and sort stored rows once, so that a hop shuffles only what the walks ask for."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = rows.repartition(tasks, "id").sortWithinPartitions("id").persist()
+    laid_out = _by_id(rows).sortWithinPartitions("id").persist()
     try:
         laid_out.count()
         yield laid_out
@@ -152,6 +155,7 @@ def _hop(walks: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) -> Da
         walks.select("walk", F.explode("frontier").alias("id"))
         .join(graph, "id", "left")
         .select("walk", F.explode(with_neighbours).alias("id"))
+        .transform(_by_id)
         .distinct()
     )
     targets = walks.select("walk", F.col("unit").alias("target"), F.get("beam", width - 1).alias("last"))
