@@ -6,7 +6,7 @@ import pytest
 
 from kickstand.dataset import open_dataset
 from kickstand.jobs import anomaly_detection
-from kickstand.operators import anomalies
+from kickstand.operators import aggregates, anomalies
 from kickstand.periods import ALL_TIME, Period
 from kickstand.tables import ANOMALY_LOG, REPAIR_COUNTS
 from tests.builders import TODAY, at, day, market, repair, ride, snapshot, write_extract
@@ -78,8 +78,8 @@ def test_baselines(frames, series, expected):
 
 def test_an_outage_ends_at_a_day_without_snapshots(frames):
     outages = anomalies.market_outages(
-        frames.snapshots(snapshot(snapshot_date=day(n)) for n in (-30, -5, -4, -3, -1)),
-        frames.rides(ride(ride_date=day(n), fare_usd=fare) for n, fare in ((-18, 1.0), (-5, 3.0), (0, 9.0))),
+        aggregates.idle_hours(frames.snapshots(snapshot(snapshot_date=day(n)) for n in (-30, -5, -4, -3, -1))),
+        aggregates.market_summary(frames.rides(ride(ride_date=day(n), fare_usd=fare) for n, fare in ((-18, 1.0), (-5, 3.0), (0, 9.0))), frames.repairs()),
         frames.markets(),
     )
     assert_rows(
