@@ -77,9 +77,10 @@ def test_baselines(frames, series, expected):
 
 
 def test_an_outage_ends_at_a_day_without_snapshots(frames):
+    rides = frames.rides(ride(ride_date=day(n), fare_usd=fare) for n, fare in ((-18, 1.0), (-5, 3.0), (0, 9.0)))
     outages = anomalies.market_outages(
         aggregates.idle_hours(frames.snapshots(snapshot(snapshot_date=day(n)) for n in (-30, -5, -4, -3, -1))),
-        aggregates.market_summary(frames.rides(ride(ride_date=day(n), fare_usd=fare) for n, fare in ((-18, 1.0), (-5, 3.0), (0, 9.0))), frames.repairs()),
+        aggregates.market_summary(rides, frames.repairs()),
         frames.markets(),
     )
     assert_rows(
