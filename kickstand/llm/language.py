@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import expand, run_starts
 from kickstand.llm.learning import softmax
-from kickstand.llm.texts import Characters, Words, fold_case, per_text, text_slices
+from kickstand.llm.texts import Characters, Words, fold_case, per_text, stretch_batches, text_slices
 from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import stored
 
@@ -72,21 +72,32 @@ class LanguageModel:
     frequencies: dict[int, Frequencies]
 
     def predict(self, texts: list[bytes]) -> pa.StructArray:
-        characters = Characters(texts)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            has_letter = np.logical_or.reduceat(characters.mapped(str.isalpha, bool), characters.bounds[:-1])
-            shares = self._language_shares(Words(characters, _fold_letters))[has_letter]
+            totals, word_counts, has_letter = self._evidence(texts)
+            # The words of a text are far from independent, so evidence grows with the root of their number.
+            shares = softmax(totals / np.sqrt(np.maximum(word_counts, 1))[:, None], axis=1)[has_letter]
             names[has_letter] = np.array(self.languages, object)[shares.argmax(1)]
             scores[has_letter] = shares.max(1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
-    def _language_shares(self, words: Words) -> np.ndarray:
+    def _evidence(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: its total gain in each language, its number of words, and whether it has a letter."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        word_counts, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+        for owner, batch in stretch_batches(texts):
+            characters = Characters(batch)
+            words = Words(characters, _fold_letters)
+            np.add.at(totals, owner, self._total_gains(words))
+            np.add.at(word_counts, owner, words.per_text)
+            lettered = np.logical_or.reduceat(characters.mapped(str.isalpha, bool), characters.bounds[:-1])
+            has_letter[owner[lettered]] = True
+        return totals, word_counts, has_letter
+
+    def _total_gains(self, words: Words) -> np.ndarray:
         distinct, place = words.distinct()
         gains = self._word_gains(words, distinct)
-        totals = np.stack([np.bincount(words.text, gain[place], len(words.per_text)) for gain in gains.T], 1)
-        # The words of a text are far from independent, so evidence grows with the root of their number.
-        return softmax(totals / np.sqrt(np.maximum(words.per_text, 1))[:, None], axis=1)
+        return np.stack([np.bincount(words.text, gain[place], len(words.per_text)) for gain in gains.T], 1)
 
     def _word_gains(self, words: Words, distinct: np.ndarray) -> np.ndarray:
         gains = np.zeros((len(distinct), len(self.languages)))

@@ -1,7 +1,8 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse et al., 2018).
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded, gated
-attention learns which passages speak for the document, and their weighted mean is scored.
+attention learns which passages speak for the document, and their weighted mean is scored. A very long
+document is cut into passages, and searched for repetition, one of its ``stretches`` at a time.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kickstand.llm.arrays import expand, offsets, slices
+from kickstand.llm.arrays import expand, offsets
 from kickstand.llm.learning import Adam, SampleBound, Weights, labelled_sample, random_matrix, sigmoid
-from kickstand.llm.texts import BATCH_BYTES, Characters, Words, per_text, scramble
+from kickstand.llm.texts import Characters, Words, per_text, scramble, stretch_batches
 
 # The score from which a document counts as good.
 ACCEPT_FROM = 0.3
@@ -40,9 +41,16 @@ class QualityModel:
     weights: Weights
 
     def predict(self, texts: list[bytes]) -> pa.Array:
-        features, bag_sizes = passage_features(texts, self.passage_words)
-        logits = GatedAttention(self.weights, (features - self.centre) / self.scale, bag_sizes).logits
-        return pa.array(sigmoid(logits) * [bool(text.strip()) for text in texts])
+        judged = [(owner, *self._judge(batch)) for owner, batch in stretch_batches(texts)]
+        owner, relevance, logits = map(np.concatenate, zip(*judged))
+        # A logit is linear in the pooled passages, so attending to stretches equals attending to all passages.
+        attention, _ = _attend(relevance, np.bincount(owner))
+        return pa.array(sigmoid(np.bincount(owner, attention * logits)) * [bool(text.strip()) for text in texts])
+
+    def _judge(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        features, bag_sizes = passage_features(stretches, self.passage_words)
+        network = GatedAttention(self.weights, (features - self.centre) / self.scale, bag_sizes)
+        return network.bag_relevance, network.logits
 
 
 def fit_quality_model(
@@ -65,9 +73,9 @@ def fit_quality_model(
     excerpts = [_excerpt(random, text, passage_words) for text, target in zip(texts, targets) if target]
     texts, targets = texts + excerpts, np.append(targets, np.ones(len(excerpts)))
 
-    parts = slices([len(text) + 1 for text in texts], BATCH_BYTES)
-    batches = [passage_features(batch, passage_words) for batch in [texts[part] for part in parts] or [[b""]]]
-    features, bag_sizes = map(np.concatenate, zip(*batches))
+    batches = [(owner, *passage_features(batch, passage_words)) for owner, batch in stretch_batches(texts or [b""])]
+    owner, features, stretch_sizes = map(np.concatenate, zip(*batches))
+    bag_sizes = np.bincount(owner, stretch_sizes).astype(np.int64)
     centre, scale = features.mean(0), features.std(0) + 0.1
     features, first_passage = (features - centre) / scale, offsets(bag_sizes)
 
@@ -108,14 +116,11 @@ class GatedAttention:
     def __init__(self, weights: Weights, features: np.ndarray, bag_sizes: np.ndarray) -> None:
         self._weights, self._features = weights, features
         self._bag = np.repeat(np.arange(len(bag_sizes)), bag_sizes)
-        starts = offsets(bag_sizes)[:-1]
         self._encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
         self._content = np.tanh(self._encoded @ weights["content"])
         self._gate = sigmoid(self._encoded @ weights["gate"])
-        relevance = (self._content * self._gate) @ weights["relevance"]
-        powers = np.exp(relevance - np.maximum.reduceat(relevance, starts)[self._bag])
-        self.attention = powers / np.add.reduceat(powers, starts)[self._bag]
-        self._pooled = np.add.reduceat(self.attention[:, None] * self._encoded, starts)
+        self.attention, self.bag_relevance = _attend((self._content * self._gate) @ weights["relevance"], bag_sizes)
+        self._pooled = np.add.reduceat(self.attention[:, None] * self._encoded, offsets(bag_sizes)[:-1])
         self.logits = self._pooled @ weights["output"] + weights["output_bias"]
 
     def gradients(self, by_logit: np.ndarray) -> Weights:
@@ -171,6 +176,15 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
     return np.hstack(columns), bag_sizes
 
 
+def _attend(relevance: np.ndarray, bag_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The softmax of ``relevance`` within each bag, and the relevance of each bag as a whole."""
+    starts = offsets(bag_sizes)[:-1]
+    highest = np.maximum.reduceat(relevance, starts)
+    powers = np.exp(relevance - np.repeat(highest, bag_sizes))
+    totals = np.add.reduceat(powers, starts)
+    return powers / np.repeat(totals, bag_sizes), highest + np.log(totals)
+
+
 def _excerpt(random: np.random.Generator, text: bytes, most_words: int) -> bytes:
     words, size = text.split(b" "), int(most_words ** random.random())
     start = random.integers(max(len(words) - size, 0) + 1)

@@ -7,6 +7,7 @@ and emit only a spanning forest of the links they find, so a large group never t
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.literals import long_array
 from kickstand.llm.arrays import expand, slices, to_lists
 from kickstand.llm.pigeonhole import BITS, ProbePlan, plan_probes, to_bits
-from kickstand.llm.texts import per_text
+from kickstand.llm.texts import per_text, stretches
 from kickstand.operators.components import lowest_connected
 from kickstand.operators.skew import salted_join
 from kickstand.session import broadcast_if_small
@@ -124,13 +125,24 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Array:
 
 
 def _majority_bits(shingle_words: int, text: bytes) -> np.ndarray:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    ones = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        ones += to_bits(hashes[start : start + _SHINGLES_AT_ONCE]).sum(0, dtype=np.uint16)
-    return 2 * ones > len(hashes)
+    ones, count = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles(shingle_words, text):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        count += len(hashes)
+        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            ones += to_bits(hashes[start : start + _SHINGLES_AT_ONCE]).sum(0, dtype=np.uint16)
+    return 2 * ones > count
+
+
+def _shingles(shingle_words: int, text: bytes) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in one stretch of a text after another."""
+    words, word_count = [], 0
+    for stretch in stretches(text):
+        added = stretch.lower().split()
+        words, word_count = words[max(len(words) - shingle_words + 1, 0) :] + added, word_count + len(added)
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(shingle_words))))
+    if 0 < word_count < shingle_words:
+        yield [b" ".join(words)]
 
 
 def _members(fingerprints: DataFrame, plan: ProbePlan) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
@@ -16,6 +17,8 @@ from kickstand.llm.arrays import expand, offsets, slices
 # A batch needs some fifty times its size in working arrays, and is fastest while they fit the cache.
 BATCH_BYTES = 2**19
 
+_WHITE_SPACE = re.compile(rb"\s+")
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -42,6 +45,35 @@ def large_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
             pa.default_memory_pool().release_unused()
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """Cut a text after ASCII white space about every ``BATCH_BYTES``. A shorter text is one stretch."""
+    start = 0
+    while (gap := _WHITE_SPACE.search(text, start + BATCH_BYTES)) and gap.end() < len(text):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
+
+
+def stretch_batches(
+    texts: Sequence[bytes], cut: Callable[[bytes], Iterator[bytes]] = stretches
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """All stretches of some texts in small batches: the index of each one's text, and the stretches.
+
+    Working arrays then stay the size of a batch, however long a text is.
+    """
+    owners, batch, size = [], [], 0
+    for owner, text in enumerate(texts):
+        for stretch in cut(text):
+            if size >= BATCH_BYTES:
+                yield np.array(owners), batch
+                owners, batch, size = [], [], 0
+            owners.append(owner)
+            batch.append(stretch)
+            size += len(stretch) + 1
+    if batch:
+        yield np.array(owners), batch
+
+
 def per_text(compute: Callable[[list[bytes]], pa.Array], result_type: str, column: str = "text") -> Column:
     """A column with one value for each text, computed a batch at a time."""
 

@@ -7,6 +7,7 @@ toxic as its worst one, which finds a short passage in a long text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from kickstand.llm.arrays import expand, offsets, slices
 from kickstand.llm.learning import Adam, SampleBound, Weights, labelled_sample, sigmoid
 from kickstand.llm.recurrent import AttentiveGru
-from kickstand.llm.texts import BATCH_BYTES, Characters, Words, fold_case, per_text
+from kickstand.llm.texts import BATCH_BYTES, Characters, Words, fold_case, per_text, stretch_batches, stretches
 
 # The score from which a document counts as toxic.
 TOXIC_FROM = 0.7
@@ -64,9 +65,25 @@ class ToxicityModel:
     weights: Weights
 
     def predict(self, texts: list[bytes]) -> pa.Array:
-        reading = _Reading(self, texts)
-        scores = sigmoid(reading.logits[reading.worst].astype(float))
-        return pa.array(np.where(reading.has_words, scores, 0.0))
+        scores = np.zeros(len(texts))
+        for owner, batch in stretch_batches(texts, self._overlapping_stretches):
+            reading = _Reading(self, batch)
+            np.maximum.at(scores, owner, sigmoid(reading.logits[reading.worst].astype(float)) * reading.has_words)
+        return pa.array(scores)
+
+    def _overlapping_stretches(self, text: bytes) -> Iterator[bytes]:
+        """Stretches with the same windows as the whole text: each begins with the last window before it."""
+        parts = stretches(text)
+        pending = next(parts)
+        for following in parts:
+            words, spelled = Words(Characters([pending]), _fold_words), " " + pending.decode("utf-8", "replace")
+            last_start = (len(words.starts) - self.window) // self.stride * self.stride
+            if last_start >= 0:
+                yield spelled[: words.ends[last_start + self.window - 1]].encode()
+            carried = slice(max(last_start, 0), None)
+            kept = [spelled[start:end].encode() for start, end in zip(words.starts[carried], words.ends[carried])]
+            pending = b" ".join([*kept, following])
+        yield pending
 
 
 def fit_toxicity_model(
