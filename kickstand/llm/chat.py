@@ -3,7 +3,8 @@
 Many services log the whole conversation again after every turn. Each turn here gets a rolling hash of
 the conversation so far; a logged conversation whose last hash occurs inside another is a snapshot of it.
 Everything is made of SQL functions. Conversations are handled in parts of a fixed range of turn numbers,
-so that no window or rendered row grows with the longest of them.
+and a part that tied turn numbers crowd is cut into subparts, so that no rendered row grows with the
+longest of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from kickstand.session import broadcast_if_small
 from kickstand.sources.scratch import stored
 
-_PART = ["conv_id", "part"]
+_RANGE = ["conv_id", "part"]
+_PART = [*_RANGE, "subpart"]
 _HALVES = ["high", "low"]
 
 
@@ -54,16 +56,19 @@ class Template:
 def format_chats(turns: DataFrame, template: Template = Template(), part_turns: int = 1024) -> DataFrame:
     """Render the ``maximal_conversations`` of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``n_turns``, ``copies``, ``part``, ``text`` and ``trained_spans``. There is a
-    row for each range of ``part_turns`` turn numbers, so nearly always just part 0; the parts in order
-    are the whole conversation. A span gives the ``start`` and ``end`` in ``text``, in code points from 0,
-    of a turn of the trained role with its closing marker. Texts are not escaped or shortened.
+    Returns ``conv_id``, ``n_turns``, ``copies``, ``part``, ``subpart``, ``text`` and ``trained_spans``.
+    There is a row for each range of ``part_turns`` turn numbers, so nearly always just part 0. A range
+    has subparts beyond 0 only if it holds over twice that many different rows. In the order of these two
+    numbers, the rows are the whole conversation.
+
+    A span gives the ``start`` and ``end`` in ``text``, in code points from 0, of a turn of the trained role
+    with its closing marker. Texts are not escaped or shortened.
     """
-    kept = maximal_conversations(turns, part_turns).withColumnRenamed("conv_id", "kept_id")
+    rows, hashed = _in_parts(turns, part_turns)
+    kept = _maximal(hashed).withColumnRenamed("conv_id", "kept_id")
     parts = (
-        _tidy(turns, part_turns)
-        .join(broadcast_if_small(kept), F.col("conv_id").eqNullSafe(F.col("kept_id")))
-        .groupBy("conv_id", "n_turns", "copies", "part")
+        rows.join(broadcast_if_small(kept), F.col("conv_id").eqNullSafe(F.col("kept_id")))
+        .groupBy("conv_id", "n_turns", "copies", "part", "subpart")
         .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
     )
     rendered = {"text": template.text(F.col("turns")), "trained_spans": template.trained_spans(F.col("turns"))}
@@ -80,8 +85,12 @@ def maximal_conversations(turns: DataFrame, part_turns: int = 1024) -> DataFrame
     hashes. A null ``turn`` comes first, a null ``role`` is ``unknown``, a null ``text`` is empty, and rows
     with a null ``conv_id`` form one conversation. Other columns are not read, and no rows give no rows.
     """
-    hashed = _tidy(turns, part_turns).select(*_PART, "turn", "digest").distinct()
-    prefixes = stored(_prefix_hashes(stored(hashed, "turn-hashes")), "prefix-hashes")
+    _, hashed = _in_parts(turns, part_turns)
+    return _maximal(hashed)
+
+
+def _maximal(hashed: DataFrame) -> DataFrame:
+    prefixes = stored(_prefix_hashes(hashed), "prefix-hashes")
     identity = ["position", *_HALVES]
     continued = prefixes.where(F.col("position") < F.col("n_turns")).select(identity).distinct()
     maximal = (
@@ -93,6 +102,34 @@ def maximal_conversations(turns: DataFrame, part_turns: int = 1024) -> DataFrame
     return stored(maximal.select("conv_id", F.col("position").alias("n_turns"), "copies"), "maximal-chats")
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """All turns with their ``part`` and ``subpart``, and the distinct ones with a ``digest`` for a text."""
+    rows = _tidy(turns, part_turns)
+    hashed = stored(rows.select(*_RANGE, "turn", "digest").distinct(), "turn-hashes")
+    crowded = broadcast_if_small(_crowded_turns(hashed, part_turns))
+    # Tied rows go in the order of their digests, which are uniform, so equal ranges of them share the rows out.
+    share = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") / 2**32
+    subpart = F.coalesce(F.col("first_subpart") + F.floor(share * F.col("subparts")), F.lit(0))
+
+    def placed(some: DataFrame) -> DataFrame:
+        return _join_on(["conv_id", "turn"], some, crowded, "left").select(*some.columns, subpart.alias("subpart"))
+
+    return placed(rows), placed(hashed)
+
+
+def _crowded_turns(hashed: DataFrame, part_turns: int) -> DataFrame:
+    """For each turn number of a crowded part: how many ``subparts`` its rows need, and the first of them."""
+    crowded = stored(hashed.groupBy(_RANGE).count().where(F.col("count") > 2 * part_turns), "crowded-parts")
+    so_far = F.sum("subparts").over(Window.partitionBy(_RANGE).orderBy("turn"))
+    turns = (
+        _join_on(_RANGE, hashed, broadcast_if_small(crowded), "left_semi")
+        .groupBy(*_RANGE, "turn")
+        .agg(F.ceil(F.count("*") / part_turns).alias("subparts"))
+        .select("conv_id", "turn", "subparts", (so_far - F.col("subparts")).alias("first_subpart"))
+    )
+    return stored(turns, "crowded-turns")
+
+
 def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
     rows = turns.select(
         "conv_id",
@@ -112,10 +149,10 @@ def _prefix_hashes(hashed: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(_PART).orderBy("turn", "digest")
     conversation = Window.partitionBy("conv_id")
-    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = conversation.orderBy("part", "subpart").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("count").over(earlier_parts), F.lit(0))
     counts = hashed.groupBy(_PART).count().withColumns({"before": before, "n_turns": F.sum("count").over(conversation)})
-    numbered = _join_parts(hashed.withColumn("rank", F.row_number().over(in_order)), counts)
+    numbered = _join_on(_PART, hashed.withColumn("rank", F.row_number().over(in_order)), counts)
     numbered = numbered.withColumn("position", F.col("before") + F.col("rank"))
 
     bits = F.sha2(F.concat(F.col("position").cast("string").cast("binary"), "digest"), 256)
@@ -125,10 +162,10 @@ def _prefix_hashes(hashed: DataFrame) -> DataFrame:
     carries = totals.select(*_PART, *(F.bit_xor(name).over(earlier_parts).alias(f"{name}_carry") for name in _HALVES))
     running = terms.withColumns({name: F.bit_xor(name).over(in_order) for name in _HALVES})
     whole = [F.col(name).bitwiseXOR(F.coalesce(f"{name}_carry", F.lit(0))).alias(name) for name in _HALVES]
-    return _join_parts(running, carries).select("conv_id", "position", "n_turns", *whole)
+    return _join_on(_PART, running, carries).select("conv_id", "position", "n_turns", *whole)
 
 
-def _join_parts(rows: DataFrame, per_part: DataFrame) -> DataFrame:
-    """Join on conversation and part, where null equals null."""
-    key = F.struct(*_PART)
-    return rows.withColumn("key", key).join(per_part.withColumn("key", key).drop(*_PART), "key").drop("key")
+def _join_on(columns: list[str], rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on some columns, where null equals null."""
+    key = F.struct(*columns)
+    return rows.withColumn("key", key).join(others.withColumn("key", key).drop(*columns), "key", how).drop("key")

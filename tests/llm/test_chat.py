@@ -26,7 +26,7 @@ def brute_force(rows):
 
 
 def joined_parts(formatted):
-    texts = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
+    texts = F.sort_array(F.collect_list(F.struct("part", "subpart", "text")))["text"]
     return formatted.groupBy("conv_id", "n_turns", "copies").agg(F.array_join(texts, ""))
 
 
@@ -60,6 +60,17 @@ def test_a_huge_conversation_is_rendered_in_bounded_parts(spark):
     assert_rows(chat.format_chats(logged).select("conv_id", "n_turns", "part"), [(2, 5_000, n) for n in range(5)])
 
 
+def test_rows_that_share_turn_numbers_are_spread_over_subparts_in_the_same_order(frames, no_python_in_tasks):
+    tied = [(turn, "user", str(number)) for number, turn in enumerate([None, 0, 0, 1] * 500)]
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in tied] + [(None, 70, "user", "More"), (2, 0, "u", "")]
+    turns = frames.of(TURNS, rows)
+    spread = chat.format_chats(turns, part_turns=50)
+    assert max(text.count("<|im_end|>") for text in column(spread, "text")) <= 100
+    in_one_part = values(chat.format_chats(turns, part_turns=5_000), "conv_id", "n_turns", "copies", "text")
+    assert {row[:2] for row in in_one_part} == {(None, 2_001), (2, 1)}
+    assert_rows(joined_parts(spread), in_one_part)
+
+
 def test_nulls_ties_long_texts_clashing_columns_and_no_rows(frames):
     long = "z" * 500_000
     rows = [(None, 0, None, None), (1, 5, "u", "b"), (1, None, "u", "a"), (4, 0, "u", long)]
