@@ -54,7 +54,8 @@ class NeighbourIndex:
         results only if there are no more rows.
 
         A query keeps the ``beam`` best nodes it has seen and follows their edges until none of them is
-        new. A wider beam raises the ``recall``, and is needed as tables of unclustered vectors grow.
+        new. A wider beam raises the ``recall``, and is needed as tables of unclustered vectors grow;
+        ``beam_for`` measures how wide.
         """
         asked = stored(unit_vectors(queries).withColumnRenamed("id", "query_id"), "queries")
         walks = stored(asked.groupBy("unit").agg(F.min("query_id").alias("walk")), "walks")
@@ -71,6 +72,24 @@ class NeighbourIndex:
         candidates = salted_join(asked, walks, "unit").select("query_id", "walk").join(found, "walk")
         return _top(candidates.withColumn("score", -F.col("cost")), k)
 
+    def beam_for(
+        self, queries: DataFrame, least_recall: float = 0.95, k: int = 5, beam: int = 192, trials: int = 200
+    ) -> int:
+        """Double ``beam`` until a search reaches ``least_recall`` on up to ``trials`` of the queries.
+
+        Those are chosen by the hashes of their ids and compared with every row once. Raises ``ValueError``
+        if even a beam as wide as the graph falls short, which calls for an index of a higher degree.
+        """
+        usable = unit_vectors(queries).toDF("vec_id", "embedding")
+        tried = stored(usable.orderBy(F.xxhash64("vec_id")).limit(trials), "trial-queries")
+        exact, widest = stored(exact_neighbours(self, tried, k), "exact-neighbours"), self.nodes.count()
+        beam = max(beam, k + 1)
+        while (reached := recall(self.search(tried, k, beam), exact)) < least_recall:
+            if beam >= widest:
+                raise ValueError(f"The graph allows a recall of only {reached:.3f}: build it with a higher degree")
+            beam *= 2
+        return beam
+
     def _walk(self, walks: DataFrame, width: int) -> DataFrame:
         """The final ``beam`` of each walk: nodes by rising ``cost``, which is minus the cosine."""
         entries = [row.id for row in self.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_NODES)]

@@ -47,6 +47,20 @@ def test_descent_finds_neighbours_across_blocks_and_outside_queries_reach_them(f
     assert neighbours.recall(index.search(asked, beam=48), neighbours.exact_neighbours(index, asked)) > 0.95
 
 
+def test_the_beam_is_widened_until_the_measured_recall_is_enough(frames):
+    rows = frames.of(VECTORS, enumerate(np.random.default_rng(1).normal(size=(300, 24)).tolist()))
+    index, asked = NeighbourIndex.build(rows, degree=8), rows.where("vec_id % 10 = 0")
+    beam = index.beam_for(asked, least_recall=0.95, k=20, beam=24)
+    assert beam > 24
+    assert neighbours.recall(index.search(asked, 20, beam), neighbours.exact_neighbours(index, asked, 20)) >= 0.95
+
+
+def test_a_recall_that_no_beam_reaches_is_reported(frames):
+    two_islands = frames.of(VECTORS, enumerate([[1.0, 0.0], [1.0, 0.1], [-1.0, 0.0], [-1.0, 0.1]]))
+    with pytest.raises(ValueError, match="recall of only 0.333"):
+        NeighbourIndex.build(two_islands, degree=1).beam_for(two_islands)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(frames):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [0.0, 1e300]), (10, [0.0, 1e300]), (11, [-1e-300])]
