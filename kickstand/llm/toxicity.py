@@ -26,8 +26,10 @@ TOXIC_FROM = 0.7
 
 _NGRAM_LENGTH = 5
 _WINDOWS_AT_ONCE = 512
-_TEXTS_PER_CLASS_AND_STEP = 12
-_EMBEDDING_RATE = 3.0
+_EMBEDDING_RATE = 8.0
+
+# Clean and toxic texts in a step. Only clean ones can clear a harmless word that stood beside an insult.
+_TEXTS_PER_STEP = (36, 12)
 
 # In training, this share of the windows is shown without word embeddings, so that characters have to do.
 _WORD_DROPOUT = 0.4
@@ -119,14 +121,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(
     texts: list[bytes], targets: np.ndarray, window: int, stride: int, width: int, steps: int, seed: int
 ) -> ToxicityModel:
-    """Fit on batches with as many texts of each class. A text's label applies to its worst window."""
+    """Fit on batches with a fixed mix of the classes. A text's label applies to its worst window."""
     random = np.random.default_rng(seed)
     weights = AttentiveGru.initial_weights(random, 2 * width, width)
     model = ToxicityModel(window, stride, *_initial_embeddings(texts, targets, width), weights)
     optimiser = Adam(weights, rate=0.02, decay=0.05)
-    classes = [np.flatnonzero(targets == label) for label in np.unique(targets)]
+    classes = [(np.flatnonzero(targets == label), _TEXTS_PER_STEP[label]) for label in np.unique(targets)]
     for _ in range(steps if texts else 0):
-        batch = np.concatenate([random.choice(members, _TEXTS_PER_CLASS_AND_STEP) for members in classes])
+        batch = np.concatenate([random.choice(members, count) for members, count in classes])
         optimiser.step(_Reading(model, [texts[index] for index in batch]).learn(targets[batch], random))
     return model
 
