@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -27,6 +27,13 @@ _ENTRY_NODES = 64
 
 _EXACT_BLOCK_ROWS = 2_000
 
+# Cosines this close differ only by rounding.
+_SAME_SCORE = 1e-14
+
+
+class RecallError(ValueError):
+    """No beam reaches the wanted recall on a graph."""
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -77,19 +84,24 @@ class NeighbourIndex:
     ) -> int:
         """Double ``beam`` until a search reaches ``least_recall`` on up to ``trials`` of the queries.
 
-        Those are chosen by the hashes of their ids and compared with every row once. Raises ``ValueError``
+        Those are chosen by the hashes of their ids and compared with every row once. Raises ``RecallError``
         if even a beam as wide as the graph falls short, which calls for an index of a higher degree.
         """
-        usable = unit_vectors(queries).toDF("vec_id", "embedding")
-        tried = stored(usable.orderBy(F.xxhash64("vec_id")).limit(trials), "trial-queries")
-        exact, widest = stored(exact_neighbours(self, tried, k), "exact-neighbours"), self.nodes.count()
+        tried, exact = self._trial(queries, k, trials)
+        widest = self.nodes.count()
         beam = max(beam, k + 1)
         while (reached := recall(self.search(tried, k, beam), exact)) < least_recall:
             if beam >= widest:
-                raise ValueError(f"The graph allows a recall of only {reached:.3f}: build it with a higher degree")
+                raise RecallError(f"The graph allows a recall of only {reached:.3f}: build it with a higher degree")
             beam *= 2
         return beam
 
+    def _trial(self, queries: DataFrame, k: int, trials: int) -> tuple[DataFrame, DataFrame]:
+        """The queries to measure recall on, and their ``exact_neighbours``."""
+        usable = unit_vectors(queries).toDF("vec_id", "embedding")
+        tried = stored(usable.orderBy(F.xxhash64("vec_id")).limit(trials), "trial-queries")
+        return tried, stored(exact_neighbours(self, tried, k), "exact-neighbours")
+
     def _walk(self, walks: DataFrame, width: int) -> DataFrame:
         """The final ``beam`` of each walk: nodes by rising ``cost``, which is minus the cosine."""
         entries = [row.id for row in self.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_NODES)]
@@ -103,6 +115,36 @@ class NeighbourIndex:
         return reduce(DataFrame.unionByName, states).where(F.size("frontier") == 0)
 
 
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    least_recall: float = 0.95,
+    beam: int = 192,
+    degree: int = 32,
+    tolerance: float = 0.1,
+    trials: int = 200,
+) -> DataFrame:
+    """Index ``embeddings`` and ``search`` them for all ``queries``, at a measured recall of ``least_recall``.
+
+    ``beam``, ``degree`` and ``tolerance`` are only where it starts. A result is returned once it agrees
+    well enough with exact search on up to ``trials`` of the queries. Until then ``beam_for`` widens the
+    beam, and if no beam suffices, the graph is built again with twice the degree and half the tolerance.
+    """
+    index = NeighbourIndex.build(embeddings, degree, tolerance)
+    _, exact = index._trial(queries, k, trials)
+    while recall(found := stored(index.search(queries, k, beam), "neighbours"), exact) < least_recall:
+        try:
+            beam = index.beam_for(queries, least_recall, k, 2 * beam, trials)
+        except RecallError:
+            # No degree improves a graph that already links every pair of nodes.
+            if index.graph.where(F.size("neighbours") < index.nodes.count() - 1).isEmpty():
+                raise
+            degree, tolerance = 2 * degree, tolerance / 2
+            index = replace(index, graph=build_graph(index.nodes, degree, tolerance))
+    return found
+
+
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
     """Each ``vec_id`` as ``id``, with its ``embedding`` scaled to length 1 as ``unit``.
 
@@ -142,10 +184,10 @@ def exact_neighbours(index: NeighbourIndex, queries: DataFrame, k: int = 5) -> D
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact_neighbours`` that a search found; 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    compared = exact.select(pair).join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
-    hits, wanted = compared.agg(F.count("hit"), F.count("*")).first()
+    """The share of the ``exact_neighbours`` that a search found, or matched with an equally near row; 1 if none."""
+    goals = exact.groupBy("query_id").agg(F.min("score").alias("least"))
+    near_enough = F.col("score") >= F.col("least") - _SAME_SCORE
+    hits, wanted = found.join(broadcast_if_small(goals), "query_id").where(near_enough).count(), exact.count()
     return hits / wanted if wanted else 1.0
 
 

@@ -20,7 +20,7 @@ from kickstand.llm import (
     urls,
 )
 from kickstand.llm.corpus import LANGUAGE_FOLD, QUALITY_FOLD, TOXICITY_FOLD, read_table, training_labels
-from kickstand.llm.neighbours import NeighbourIndex
+from kickstand.llm.neighbours import nearest_neighbours
 from kickstand.llm.positional_index import PositionalIndex
 
 # The crawl policy: which hosts and paths are taken or refused outright.
@@ -41,9 +41,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50, at a measured recall."""
     embeddings = read_table(spark, folder, "embeddings")
-    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

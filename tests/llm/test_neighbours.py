@@ -61,6 +61,25 @@ def test_a_recall_that_no_beam_reaches_is_reported(frames):
         NeighbourIndex.build(two_islands, degree=1).beam_for(two_islands)
 
 
+def test_the_query_reaches_neighbours_that_the_first_graph_cuts_off(spark, frames, monkeypatch, tmp_path):
+    build_graph = neighbours.build_graph
+    # A sparse graph of a few rows stands in for the usual graph of a very large table.
+    monkeypatch.setattr(neighbours, "build_graph", lambda nodes, degree, rest: build_graph(nodes, degree // 8, rest))
+    angles = [0.0, 0.01, 0.03, 1.0, 1.01, 1.03]
+    table = frames.of(VECTORS, enumerate([math.cos(angle), math.sin(angle)] for angle in angles))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_embeddings(spark, str(tmp_path))
+    assert sorted(values(found, "rank", "vec_id")) == [(rank, rank) for rank in range(1, 6)]
+
+
+def test_a_search_that_falls_short_is_repeated_with_a_wider_beam(frames):
+    vectors = np.random.default_rng(1).normal(size=(300, 24))
+    rows, units = frames.of(VECTORS, enumerate(vectors.tolist())), unit_matrix(vectors)
+    exact = {(query, row) for query in range(0, 300, 10) for row in np.argsort(-units @ units[query])[1:21]}
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), k=20, beam=24, degree=8)
+    assert len(exact & set(values(found, "query_id", "vec_id"))) >= 0.95 * len(exact)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(frames):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [0.0, 1e300]), (10, [0.0, 1e300]), (11, [-1e-300])]
