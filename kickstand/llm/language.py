@@ -2,34 +2,39 @@
 
 A word that any language is known to use scores its log frequency in each language. Any other word
 scores the mean over its known character n-grams, of the greatest length at which one is known.
+
+All counts stay in a stored table. Tasks hold its most frequent part, and the rest is looked up by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.llm.arrays import expand, run_starts
+from kickstand.llm.arrays import expand, run_starts, to_lists
 from kickstand.llm.learning import softmax
-from kickstand.llm.texts import Characters, Words, fold_case, per_text, stretch_batches, text_slices
-from kickstand.session import broadcast_if_small
+from kickstand.llm.texts import Characters, Words, fold_case, per_text, stretch_batches, text_slices, utf8
+from kickstand.operators.skew import salted_join
+from kickstand.session import short_lived_shuffles
 from kickstand.sources.scratch import stored
 
 UNDETERMINED = "und"
 
-# An entry of a model takes 16 bytes.
+# The most entries that tasks hold, at 16 bytes each.
 MOST_ENTRIES = 20_000_000
 
 # In the table of feature counts, ``length`` is that of a character n-gram, or this for a word.
 _WHOLE_WORD = 0
 _FEATURE_COUNTS = "lang string, length int, feature long, count long"
+_PREDICTION = "lang_pred string, score double"
+_READING = "totals array<double>, words long, has_letter boolean, rare array<string>"
 
 # What a language has not been seen to use counts as this much rarer than the rarest known feature.
 _UNSEEN_PENALTY = np.log(5)
@@ -53,6 +58,9 @@ class Frequencies:
         starts = run_starts(self.feature)
         return pd.Index(self.feature[starts]), starts, np.diff(starts, append=len(self.feature))
 
+    def holds(self, feature: np.ndarray) -> np.ndarray:
+        return self._index[0].get_indexer(feature) >= 0
+
     def mean_gains(self, word: np.ndarray, feature: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """For each word and language, the mean gain over those of the word's features that are known."""
         index, starts, sizes = self._index
@@ -66,38 +74,62 @@ class Frequencies:
 
 @dataclass
 class LanguageModel:
-    """The languages in sorted order, with the frequencies of words and of n-grams by their length."""
+    """The languages in sorted order, with the frequencies of words and of n-grams by their length.
+
+    If ``frequencies`` has no room for all features, ``table`` has each ``length`` and ``feature`` with
+    its ``gains`` in the order of the languages.
+    """
 
     languages: list[str]
     frequencies: dict[int, Frequencies]
+    table: DataFrame | None = None
 
     def predict(self, texts: list[bytes]) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if self.table is not None:
+            raise ValueError("Part of this model is in a stored table: use identify_language")
+        reading = self._read(texts, defer_rare=False)
+        return self._decide(*map(reading.field, ("totals", "words", "has_letter")))
+
+    def _decide(self, totals: pa.Array, words: pa.Array, has_letter: pa.Array) -> pa.Array:
+        names, scores = np.full(len(words), UNDETERMINED, object), np.zeros(len(words))
         if self.languages:
-            totals, word_counts, has_letter = self._evidence(texts)
+            judged = has_letter.to_numpy(zero_copy_only=False)
+            gains = totals.flatten().to_numpy().reshape(len(words), len(self.languages))[judged]
+            word_counts = np.maximum(words.to_numpy(), 1)[judged]
             # The words of a text are far from independent, so evidence grows with the root of their number.
-            shares = softmax(totals / np.sqrt(np.maximum(word_counts, 1))[:, None], axis=1)[has_letter]
-            names[has_letter] = np.array(self.languages, object)[shares.argmax(1)]
-            scores[has_letter] = shares.max(1)
+            shares = softmax(gains / np.sqrt(word_counts)[:, None], axis=1)
+            names[judged] = np.array(self.languages, object)[shares.argmax(1)]
+            scores[judged] = shares.max(1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
-    def _evidence(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text: its total gain in each language, its number of words, and whether it has a letter."""
+    def _read(self, texts: list[bytes], defer_rare: bool) -> pa.StructArray:
+        """For each text: its total gain in each language, its number of words, and whether it has a letter.
+
+        With ``defer_rare``, words that ``frequencies`` lacks are listed as ``rare`` and not yet scored.
+        """
         totals = np.zeros((len(texts), len(self.languages)))
         word_counts, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
-        for owner, batch in stretch_batches(texts):
+        rare_counts, rare_words = np.zeros(len(texts), np.int64), [pa.array([], pa.string())]
+        for owner, batch in stretch_batches(texts if self.languages else []):
             characters = Characters(batch)
             words = Words(characters, _fold_letters)
-            np.add.at(totals, owner, self._total_gains(words))
+            distinct, place = words.distinct()
+            scored = np.ones(len(distinct), bool)
+            if defer_rare:
+                scored = self.frequencies[_WHOLE_WORD].holds(words.hashes[distinct].view(np.int64))
+                rare = np.flatnonzero(~scored[place])
+                np.add.at(rare_counts, owner[words.text[rare]], 1)
+                rare_words.append(_spellings(characters, words, rare))
+            gains = np.zeros((len(distinct), totals.shape[1]))
+            gains[scored] = self._word_gains(words, distinct[scored])
+            sums = [np.bincount(words.text, gain[place], len(batch)) for gain in gains.T]
+            np.add.at(totals, owner, np.stack(sums, 1))
             np.add.at(word_counts, owner, words.per_text)
             lettered = np.logical_or.reduceat(characters.mapped(str.isalpha, bool), characters.bounds[:-1])
             has_letter[owner[lettered]] = True
-        return totals, word_counts, has_letter
-
-    def _total_gains(self, words: Words) -> np.ndarray:
-        distinct, place = words.distinct()
-        gains = self._word_gains(words, distinct)
-        return np.stack([np.bincount(words.text, gain[place], len(words.per_text)) for gain in gains.T], 1)
+        lists = to_lists(totals.ravel(), np.full(len(texts), totals.shape[1]))
+        fields = [lists, word_counts, has_letter, to_lists(pa.concat_arrays(rare_words), rare_counts)]
+        return pa.StructArray.from_arrays(fields, ["totals", "words", "has_letter", "rare"])
 
     def _word_gains(self, words: Words, distinct: np.ndarray) -> np.ndarray:
         gains = np.zeros((len(distinct), len(self.languages)))
@@ -113,10 +145,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int = 50_000) -> LanguageModel:
     """Count the words and character n-grams of every ``text`` that has a ``lang``.
 
-    Words are runs of letters, in any case. The model holds each language's ``vocabulary`` most frequent
-    words, and as many n-grams of each length; features that tie at that limit are all left out. Its size
-    therefore does not grow with the corpus, and rarer words are scored by their n-grams. Repeated rows
-    count each time. Rows with a null ``text`` or ``lang`` are ignored.
+    Words are runs of letters, in any case. Every count is kept. ``vocabulary`` only sets how many words
+    for each language, and n-grams of each length, tasks hold in memory; it does not change any result.
+    Repeated rows count each time. Rows with a null ``text`` or ``lang`` are ignored.
     """
     word_counts = (
         docs.where(F.col("lang").isNotNull())
@@ -124,29 +155,37 @@ def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int
         .groupBy(F.col("lang").cast("string").alias("lang"), F.col("word").cast("binary").alias("word"))
         .count()
     )
-    counts = stored(
-        word_counts.mapInArrow(partial(_count_features, longest_ngram), _FEATURE_COUNTS)
-        .groupBy("lang", "length", "feature")
-        .agg(F.sum("count").alias("count")),
-        "language-counts",
-    )
-    # Ranking the few distinct counts, not the features, keeps a whole language out of any one task.
-    table = Window.partitionBy("lang", "length")
-    kept_counts = (
-        counts.groupBy("lang", "length", "count")
-        .agg(F.count("*").alias("features"))
-        .withColumn("total", F.sum(F.col("count") * F.col("features")).over(table))
-        .withColumn("rank", F.sum("features").over(table.orderBy(F.desc("count"))))
-        .where(F.col("rank") <= vocabulary)
-        .groupBy("lang", "length", "total")
-        .agg(F.min("count").alias("least"), F.max("rank").alias("entries"))
+    with short_lived_shuffles(docs.sparkSession):
+        counts = stored(
+            word_counts.mapInArrow(partial(_count_features, longest_ngram), _FEATURE_COUNTS)
+            .groupBy("lang", "length", "feature")
+            .agg(F.sum("count").alias("count"))
+            .groupBy("length", "feature")
+            .agg(F.sum("count").alias("uses"), F.collect_list(F.struct("lang", "count")).alias("counts")),
+            "language-counts",
+        )
+    entries = counts.select("length", "feature", "uses", F.inline("counts"))
+    sizes = entries.groupBy("lang", "length").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+    languages, base_gains = _base_gains(sizes.toArrow().to_pandas(), longest_ngram)
+    if not languages:
+        return LanguageModel([], {})
+
+    # Ranking the few distinct counts, not the features, keeps a whole table out of any one task.
+    room = min(vocabulary * len(languages), MOST_ENTRIES // len(base_gains))
+    most_uses_left_out = dict(
+        counts.groupBy("length", "uses")
+        .agg(F.sum(F.size("counts")).alias("entries"))
+        .withColumn("rank", F.sum("entries").over(Window.partitionBy("length").orderBy(F.desc("uses"))))
+        .where(F.col("rank") > room)
+        .groupBy("length")
+        .agg(F.max("uses"))
+        .collect()
     )
-    kept_counts = stored(kept_counts, "language-limits")
-    if (entries := kept_counts.agg(F.sum("entries")).first()[0] or 0) > MOST_ENTRIES:
-        raise ValueError(f"A model of {entries} entries is too large to send to tasks: lower the vocabulary")
-    kept = counts.join(broadcast_if_small(kept_counts), ["lang", "length"]).where(F.col("count") >= F.col("least"))
-    log_frequency = F.log(F.col("count") / F.col("total")).alias("log_frequency")
-    return _to_model(kept.select("lang", "length", "feature", log_frequency).toArrow().to_pandas())
+    limits = F.lit([most_uses_left_out.get(length, 0) for length in range(len(base_gains))])
+    held = entries.where(F.col("uses") > limits[F.col("length")]).drop("uses")
+    frequencies = _to_frequencies(held.toArrow().to_pandas(), languages, base_gains)
+    table = _to_table(counts, languages, base_gains) if most_uses_left_out else None
+    return LanguageModel(languages, frequencies, table)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -154,10 +193,96 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
     language. Ties go to the language that sorts first. Every row is kept, repeated ones too; columns
-    with the two names are replaced. Nothing is shuffled.
+    with the two names are replaced. Nothing is shuffled if tasks hold the whole model. Otherwise the rare
+    words are, and the rows too if the predictions are too large to broadcast.
     """
-    prediction = per_text(model.predict, "lang_pred string, score double")
-    return docs.withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
+    if model.table is None:
+        judged = docs.withColumn("_prediction", per_text(model.predict, _PREDICTION))
+    else:
+        keyed = docs.withColumn("_text_key", F.unhex(F.substring(F.sha2(utf8("text"), 256), 1, 32)))
+        with short_lived_shuffles(docs.sparkSession):
+            predictions = stored(_predict_by_joins(keyed, model), "languages")
+        judged = salted_join(keyed, predictions, "_text_key", "left")
+    added = {name: F.col("_prediction")[name] for name in judged.schema["_prediction"].dataType.names}
+    return judged.withColumns(added).drop("_text_key", "_prediction")
+
+
+def _predict_by_joins(keyed: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``_prediction`` for each ``_text_key``: frequent words are scored in place, rare ones looked up."""
+    held, width = replace(model, table=None), len(model.languages)
+    reading = per_text(partial(held._read, defer_rare=True), _READING)
+    numbered = keyed.select("_text_key", reading.alias("reading")).withColumn("row", F.monotonically_increasing_id())
+    texts = stored(numbered.select("row", "_text_key", "reading.*"), "language-readings")
+    uses = texts.select("row", F.explode("rare").alias("word"))
+    gains = _look_up(uses.select("word").distinct(), held, model.table)
+    totals = (
+        salted_join(uses, gains, "word")
+        .select("row", "gains")
+        .unionByName(texts.drop("rare").withColumnRenamed("totals", "gains"), allowMissingColumns=True)
+        .groupBy("row")
+        .agg(_each(F.sum, width), *(F.max(name).alias(name) for name in ("words", "has_letter")))
+    )
+    one_of_each = texts.groupBy("_text_key").agg(F.min("row").alias("row"))
+    bare = replace(held, frequencies={})
+
+    def decide(totals: pa.Array, words: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return bare._decide(totals, words, has_letter)
+
+    prediction = F.arrow_udf(decide, _PREDICTION)("gains", "words", "has_letter")
+    return totals.join(one_of_each, "row").select("_text_key", prediction.alias("_prediction"))
+
+
+def _look_up(words: DataFrame, held: LanguageModel, table: DataFrame) -> DataFrame:
+    """The ``gains`` of each distinct ``word`` by the whole table: its own, or else those of its n-grams."""
+    hashed = words.withColumn("feature", per_text(_word_features, "long", "word"))
+    own = table.where(F.col("length") == _WHOLE_WORD)
+    found = hashed.join(own, "feature", "left").select(F.monotonically_increasing_id().alias("id"), "word", "gains")
+    found = stored(found, "rare-words")
+    unknown = found.where(F.col("gains").isNull()).drop("gains")
+    ngrams = unknown.withColumn("word", utf8("word")).mapInArrow(
+        partial(_backoff_ngrams, held.frequencies), "id long, length int, feature long"
+    )
+    ngram_table = table.where(F.col("length") != _WHOLE_WORD).withColumnRenamed("length", "known_length")
+    backed_off = (
+        salted_join(stored(ngrams, "rare-ngrams"), ngram_table, "feature")
+        .where(F.col("length") == F.col("known_length"))
+        .groupBy("id", "length")
+        .agg(_each(F.avg, len(held.languages)))
+        .groupBy("id")
+        .agg(F.max_by("gains", "length").alias("gains"))
+    )
+    known = found.where(F.col("gains").isNotNull())
+    return known.unionByName(stored(unknown.join(backed_off, "id"), "unknown-words")).drop("id")
+
+
+def _each(aggregate: Callable[[Column], Column], width: int) -> Column:
+    """Aggregate ``gains`` place by place."""
+    return F.array(*(aggregate(F.col("gains")[place]) for place in range(width))).alias("gains")
+
+
+def _spellings(characters: Characters, words: Words, chosen: np.ndarray) -> pa.Array:
+    sizes = words.ends[chosen] - words.starts[chosen] + 1
+    points = characters.points[expand(words.starts[chosen], sizes)[1]].astype("<u4")
+    points[np.cumsum(sizes) - 1] = ord(" ")
+    return pa.array(points.tobytes().decode("utf-32-le").split(), pa.string())
+
+
+def _word_features(spellings: list[bytes]) -> pa.Array:
+    return pa.array(Words(Characters(spellings), _fold_letters).hashes.view(np.int64))
+
+
+def _backoff_ngrams(held: dict[int, Frequencies], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each word, from the longest down to a length at which one is sure to be known."""
+    for batch in batches:
+        for part in text_slices(batch["word"]):
+            rows = batch[part]
+            words = Words(Characters(rows["word"].to_pylist()), _fold_letters)
+            unsure = np.arange(len(rows))
+            for length in range(max(held), _WHOLE_WORD, -1):
+                owner, feature = _features(words, unsure, length)
+                lengths = np.full(len(owner), length, np.int32)
+                yield pa.record_batch({"id": rows["id"].take(unsure[owner]), "length": lengths, "feature": feature})
+                unsure = np.delete(unsure, owner[held[length].holds(feature)])
 
 
 def _features(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,12 +316,29 @@ def _count_features(longest_ngram: int, word_counts: Iterator[pa.RecordBatch]) -
                 )
 
 
-def _to_model(entries: pd.DataFrame) -> LanguageModel:
-    entries["language"], languages = pd.factorize(entries["lang"], sort=True)
+def _base_gains(sizes: pd.DataFrame, longest_ngram: int) -> tuple[list[str], np.ndarray]:
+    """The sorted languages, and by length and language the gain of a feature that was counted once."""
+    language, languages = pd.factorize(sizes["lang"], sort=True)
+    rarest = (sizes["least"] / sizes["total"]).groupby(sizes["length"]).transform("min")
+    gains = np.zeros((longest_ngram + 1, len(languages)))
+    gains[sizes["length"], language] = _UNSEEN_PENALTY - np.log(rarest * sizes["total"])
+    return list(languages), gains
+
+
+def _to_frequencies(entries: pd.DataFrame, languages: list[str], base_gains: np.ndarray) -> dict[int, Frequencies]:
+    entries["language"] = pd.Index(languages).get_indexer(entries.pop("lang"))
     frequencies = {}
-    for length, rows in entries.sort_values(["feature", "language"]).groupby("length"):
-        gain = rows["log_frequency"] - rows["log_frequency"].min() + _UNSEEN_PENALTY
-        frequencies[int(length)] = Frequencies(
+    for length, base in enumerate(base_gains):
+        rows = entries[entries["length"] == length].sort_values(["feature", "language"])
+        gain = np.log(rows["count"]) + base[rows["language"]]
+        frequencies[length] = Frequencies(
             rows["feature"].to_numpy(), rows["language"].to_numpy(np.int32), gain.to_numpy(np.float32)
         )
-    return LanguageModel(list(languages), frequencies)
+    return frequencies
+
+
+def _to_table(counts: DataFrame, languages: list[str], base_gains: np.ndarray) -> DataFrame:
+    used = [F.try_element_at("counts", F.lit(name)) for name in languages]
+    gains = [F.log(count) + F.lit(base.tolist())[F.col("length")] for count, base in zip(used, base_gains.T)]
+    filled = F.array(*(F.coalesce(gain, F.lit(0.0)).cast("float") for gain in gains))
+    return counts.withColumn("counts", F.map_from_entries("counts")).select("length", "feature", filled.alias("gains"))

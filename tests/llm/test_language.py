@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from kickstand import session
 from kickstand.llm import language, queries
 from kickstand.llm.corpus import read_table
 from tests.compare import assert_rows, column, values
@@ -60,6 +61,20 @@ def test_scores_equal_a_plain_implementation(frames, model):
         assert plain_backoff(text) == (name, pytest.approx(score, rel=1e-5))
 
 
+@pytest.mark.parametrize(("vocabulary", "broadcast_bytes"), [(12, session.MAX_BROADCAST_BYTES), (0, -1)])
+def test_counts_that_tasks_do_not_hold_are_looked_up(frames, monkeypatch, model, vocabulary, broadcast_bytes):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    chance = random.Random(3)
+    texts = [prose(chance, size, name) for name in SYLLABLES for size in (1, 1, 2, 5)]
+    texts += ["Kasch жиber.", "Zzzi.", "Qqq.", "Ka schung до."]
+    docs = frames.of(DOCS, [*enumerate(texts), *ODD_DOCS])
+    small = language.fit_language_model(frames.of(LABELLED, TRAINING), vocabulary=vocabulary)
+    found, whole = (sorted(values(language.identify_language(docs, each)), key=str) for each in (small, model))
+    assert found == [(*row[:3], pytest.approx(row[3], rel=1e-6), *row[4:]) for row in whole]
+    for _, text, name, score, *_ in found:
+        assert text not in texts or plain_backoff(text) == (name, pytest.approx(score, rel=1e-5))
+
+
 def test_words_beyond_the_vocabulary_back_off_to_ngrams(frames):
     small = language.fit_language_model(frames.of(LABELLED, TRAINING), vocabulary=12)
     assert all(len(table.feature) <= 3 * 12 for table in small.frequencies.values())
