@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import xxhash
 
@@ -68,6 +72,17 @@ class Box:
     key: int = 0
 
 
+class Paragraph(NamedTuple):
+    """Own text of a box between two block boundaries. ``key`` is equal for the same words in the same box."""
+
+    box: Box | None
+    text: str
+
+    @property
+    def key(self) -> int:
+        return text_hash(f"{self.box.key}:{' '.join(self.text.split())}")
+
+
 class Page:
     """The ``boxes`` of a page that are not declared furniture, parents first.
 
@@ -91,9 +106,18 @@ class Page:
                 self._add_text(text)
         self._drop_furniture()
 
-    def text(self, kept: set[Box]) -> str:
+    def paragraphs(self, boxes: set[Box]) -> list[Paragraph]:
+        return [run for run in self._runs if run.box in boxes]
+
+    def text(self, kept: set[Box], without: Collection[Paragraph] = ()) -> str:
         """The own text of some boxes in page order, with single spaces."""
-        return " ".join("".join(text for box, text in self._pieces if box is None or box in kept).split())
+        runs = (run for run in self._runs if run.box is None or (run.box in kept and run not in without))
+        return " ".join("".join(run.text for run in runs).split())
+
+    @cached_property
+    def _runs(self) -> list[Paragraph]:
+        """All paragraphs, and the gaps between them, which have no box."""
+        return [Paragraph(box, "".join(text for _, text in run)) for box, run in groupby(self._pieces, itemgetter(0))]
 
     def _add_text(self, text: str) -> None:
         box, text = self._open[-1][1], unescape(text)

@@ -3,13 +3,16 @@
 The pages of a host are merged into one tree of boxes. A box is important as far as its presentation
 and its content vary between pages, both measured by entropy: templates repeat, articles do not. Each
 page then keeps the branch that carries its site's information, less the unimportant branches in it.
+A plain paragraph that most pages repeat in a box is a leaf of the tree, and is rated by its own entropy.
 
 Entropy cannot tell reader comments from an article, and a host may have a single page. Boxes that the
 markup declares to be furniture therefore have no importance from the start, and neither has link text.
+``<article>`` and ``<main>`` choose the branch only where no tree rates them, or next to nothing varies in it.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm import dom
-from kickstand.llm.dom import Box, Page, branch_totals
+from kickstand.llm.dom import Box, Page, Paragraph, branch_totals
 from kickstand.llm.texts import text_slices, utf8
 from kickstand.llm.urls import host_of
 from kickstand.operators.skew import salted_join
@@ -37,8 +40,14 @@ _DOMINANT_SHARE = 0.8
 # This many boxes that look alike, side by side, are taken for the paragraphs of one text.
 _LEAST_PARAGRAPHS = 3
 
-# A feature is a text of one of the kinds in ``dom``, weighing its length, or else a style.
-_STYLE = -1
+# A shorter phrase, such as a subheading, recurs in articles without being template.
+_LEAST_NOTICE_WORDS = 3
+
+# Pages that differ by fewer characters than a short sentence are copies, and teach a tree nothing.
+_LEAST_INFORMATION = 20
+
+# A feature is a text of one of the kinds in ``dom``, weighing its length, or else a style or a paragraph.
+_STYLE, _PARAGRAPH = -1, -2
 _FEATURES = pa.schema(
     {"host": pa.string()} | dict.fromkeys(["box", "parent", "kind", "feature", "length"], pa.int64())
 )
@@ -64,9 +73,10 @@ class Rating(NamedTuple):
 def site_trees(
     pages: DataFrame, least_pages: int = 3, least_share: float = 0.01, use_markup: bool = True
 ) -> DataFrame:
-    """Merge the ``html`` of all pages by the host of their ``url``: a row for each box, with its ``Rating``.
+    """Merge the ``html`` of all pages by the host of their ``url``: a row for each node, with its ``Rating``.
 
-    A box is part of a site's layout if it is on ``least_pages`` pages and on ``least_share`` of them.
+    The nodes are boxes, and the paragraphs that more than half of the pages of their box have.
+    A node is part of a site's layout if it is on ``least_pages`` pages and on ``least_share`` of them.
     Any other is judged on its own page. That bounds a tree by the size of a mean page, however many pages
     a host has, and all counting before it is spread by box and text.
     """
@@ -74,6 +84,7 @@ def site_trees(
     hosted = pages.select(host_of("url").alias("host"), utf8("html").alias("html")).where(F.col("host") != "")
     features = hosted.mapInArrow(partial(_features, use_markup), columns)
     uses, kind = F.col("count"), F.col("kind")
+    is_node = kind.isin(_STYLE, _PARAGRAPH)
 
     def entropy_sums(name: str, condition: Column) -> list[Column]:
         weight = F.when(condition, uses * F.col("length")).otherwise(0)
@@ -88,10 +99,11 @@ def site_trees(
         .count()
         .groupBy("host", "box", "parent")
         .agg(
-            *entropy_sums("pages", kind == _STYLE),
+            *entropy_sums("pages", is_node),
             *entropy_sums("text", kind.isin(dom.PROSE, dom.HEADLINE)),
             *entropy_sums("headlines", kind == dom.HEADLINE),
-            F.sum(F.when(kind != _STYLE, uses * F.col("length")).otherwise(0)).alias("characters"),
+            F.sum(F.when(~is_node, uses * F.col("length")).otherwise(0)).alias("characters"),
+            F.max(kind == _PARAGRAPH).alias("is_paragraph"),
         )
         .where(F.col("pages") >= max(least_pages, 2)),
         "site-boxes",
@@ -106,6 +118,7 @@ def site_trees(
             "parent",
             "pages",
             "characters",
+            "is_paragraph",
             (novel("pages") / F.col("pages")).alias("presentation"),
             novel("text").alias("novel_characters"),
             (2 * novel("headlines") > F.col("headlines")).alias("headline"),
@@ -133,10 +146,7 @@ def extract_main_text(
         sites = ratings.fill_null(b"").dictionary_encode()
         unpacked = [_unpack_site(packed) for packed in sites.dictionary.to_pylist()]
         pages = (Page(html.as_py().decode("utf-8", "replace"), use_markup) for html in htmls)
-        texts = (
-            page.text(_important_boxes(page, unpacked[site], threshold))
-            for page, site in zip(pages, sites.indices.to_pylist())
-        )
+        texts = (_main_text(page, unpacked[site], threshold) for page, site in zip(pages, sites.indices.to_pylist()))
         return pa.array(texts, pa.string(), size=len(htmls))
 
     rated = salted_join(pages.select(host_of("url").alias("host"), F.struct("*").alias("row")), sites, "host", "left")
@@ -145,18 +155,27 @@ def extract_main_text(
 
 
 def _features(use_markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each box of each page, a row for its style and one for each of its distinct texts."""
+    """For each box of each page, a row for its style and one for each of its distinct texts and paragraphs."""
     for batch in batches:
         for part in text_slices(batch["html"]):
             rows = []
             for host, html in zip(batch["host"][part].to_pylist(), batch["html"][part].to_pylist()):
-                for box in Page(html.decode("utf-8", "replace"), use_markup).boxes:
+                page = Page(html.decode("utf-8", "replace"), use_markup)
+                leaves = {(each.key, each.box.key) for each in page.paragraphs(set(page.boxes)) if _is_sentence(each)}
+                rows += [(host, key, parent, _PARAGRAPH, 0, 1) for key, parent in leaves]
+                for box in page.boxes:
                     place = (host, box.key, box.parent and box.parent.key)
                     rows.append((*place, _STYLE, dom.text_hash(" ".join(box.style)), 1))
                     rows += [(*place, kind, dom.text_hash(text), len(text)) for kind, text in set(box.texts)]
             yield pa.record_batch(list(zip(*rows)), _FEATURES)
 
 
+def _is_sentence(paragraph: Paragraph) -> bool:
+    """Whether a paragraph has enough words to be a notice, or enough characters in a script without spaces."""
+    text = paragraph.text.strip()
+    return len(text) >= _LEAST_INFORMATION or len(text.split()) >= _LEAST_NOTICE_WORDS
+
+
 def _rate_site(site: pa.Table) -> pa.Table:
     """Compose importance from the leaves up, weighing what a box holds by its amount of text."""
     children = defaultdict(list)
@@ -164,7 +183,9 @@ def _rate_site(site: pa.Table) -> pa.Table:
         children[box["parent"]].append(box)
     boxes = list(children[None])
     for box in boxes:
-        boxes += children[box["box"]]
+        inside = children[box["box"]]
+        inside[:] = [child for child in inside if not child["is_paragraph"] or 2 * child["pages"] > box["pages"]]
+        boxes += inside
     for box in reversed(boxes):
         inside = children[box["box"]]
         box["branch_characters"] = box["characters"] + sum(child["branch_characters"] for child in inside)
@@ -173,6 +194,9 @@ def _rate_site(site: pa.Table) -> pa.Table:
         box["importance"] = round((1 - _ATTENUATION) * box["presentation"] + _ATTENUATION * held, 6)
         box["content"] = round(box["novel_characters"] / max(box["characters"], 1), 6)
         box["information"] = round(box["novel_characters"] / box["pages"], 3)
+        for child in inside:
+            if child["is_paragraph"]:
+                child["importance"] = child["content"] = round(1 - math.log(child["pages"], box["pages"]), 6)
     measures = [pa.field(name, pa.float64()) for name in _MEASURES]
     kept = [site.field(name) for name in ("host", "box", "parent", "pages", "headline")]
     return pa.Table.from_pylist(boxes, pa.schema(kept + measures))
@@ -188,16 +212,30 @@ def _unpack_site(packed: bytes) -> dict[int, Rating]:
     return {key: Rating(*rating) for key, *rating in np.frombuffer(packed, _RATINGS).tolist()}
 
 
-def _important_boxes(page: Page, site: dict[int, Rating], threshold: float) -> set[Box]:
+def _main_text(page: Page, site: dict[int, Rating], threshold: float) -> str:
     rating = {box: site.get(box.key) or _rate_alone(box) for box in page.boxes}
     for box in _copied_paragraphs(page, rating, threshold):
         rating[box] = _rate_alone(box)
-    tops = _main_branches(page, site, rating)
+    by_tags = sum(site[box.key].information for box in page.boxes if box.key in site) < _LEAST_INFORMATION
+    tops = _main_branches(page, site, rating, by_tags)
     branch = dom.with_descendants(tops)
     least = threshold * max((rating[box].content for box in branch if box.texts), default=0)
     # A box with others inside may be important for their sake, so its own text is judged by its content.
     kept = {box for box in branch if (rating[box].content if box.children else rating[box].importance) >= least}
-    return kept | {box for box in tops if box.in_article}
+    kept |= {box for box in tops if box.in_article and (by_tags or box.key not in site)}
+    return page.text(kept, _notices(page.paragraphs(kept), site, threshold))
+
+
+def _notices(paragraphs: list[Paragraph], site: dict[int, Rating], threshold: float) -> set[Paragraph]:
+    """The paragraphs that belong to the site's template.
+
+    If they make up most of a text, they may be an article that the site carries several times. Then only
+    those go that are on every page of a box whose text otherwise varies.
+    """
+    repeated = [each for each in paragraphs if (rating := site.get(each.key)) and rating.content < threshold]
+    if 2 * sum(len(each.text) for each in repeated) > sum(len(each.text) for each in paragraphs):
+        return {each for each in repeated if not site[each.key].content and site[each.box.key].content >= threshold}
+    return set(repeated)
 
 
 def _copied_paragraphs(page: Page, rating: dict[Box, Rating], threshold: float) -> Iterator[Box]:
@@ -216,13 +254,17 @@ def _copied_paragraphs(page: Page, rating: dict[Box, Rating], threshold: float)
                 yield from dom.with_descendants(group)
 
 
-def _main_branches(page: Page, site: dict[int, Rating], rating: dict[Box, Rating]) -> list[Box]:
-    """Follow the information down from the root, as long as that does not leave the headline behind."""
+def _main_branches(page: Page, site: dict[int, Rating], rating: dict[Box, Rating], by_tags: bool) -> list[Box]:
+    """Follow the information down from the root, as long as that does not leave the headline behind.
+
+    A declared article or main box leads the way only ``by_tags``, or if the tree does not know that box.
+    """
+    role = {box: box.role if by_tags or box.key not in site else dom.PLAIN for box in page.boxes}
     information = branch_totals(page.boxes, lambda box: rating[box].information)
     headlines = branch_totals(page.boxes, lambda box: rating[box].headline)
-    declared = branch_totals(page.boxes, lambda box: box.role in (dom.ARTICLE, dom.MAIN))
+    declared = branch_totals(page.boxes, lambda box: role[box] in (dom.ARTICLE, dom.MAIN))
     box = page.boxes[0]
-    while box.children and box.role != dom.ARTICLE:
+    while box.children and role[box] != dom.ARTICLE:
         candidates = [child for child in box.children if declared[child]]
         best = max(candidates or box.children, key=information.get)
         if candidates:

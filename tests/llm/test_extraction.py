@@ -63,6 +63,26 @@ def test_declared_furniture_goes_however_few_pages_a_site_has(frames):
     assert_extracted(frames.of(PAGES, [page for pages in sites for page in pages]))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{title}</h1>{body}<p>Please <b>sign up</b> for our letter today.</article>",
+        "<main><h1>{title}</h1><p>Our readers pay for this site.{body}</main>",
+        "<article><p>Read about us and our long history.</article><div class=k1><h1>{title}</h1>{body}</div>",
+        "<article>Welcome<div class=k1><h1>{title}</h1>{body}</div></article>",
+    ],
+)
+def test_the_tree_removes_templates_that_tags_declare_to_be_the_article(frames, layout):
+    assert_extracted(frames.of(PAGES, list(site("a.test", layout, 8))))
+
+
+def test_near_copies_keep_the_plain_paragraphs_that_they_share(frames):
+    chance = random.Random(2)
+    texts = [(prose(chance, 8), story) for story in [prose(chance, 60)] * 4 + [prose(chance, 600)]]
+    pages = [("http://a.test/", "<article><h1>{}</h1><p>{}</article>".format(*text), " ".join(text)) for text in texts]
+    assert_extracted(frames.of(PAGES, pages))
+
+
 def test_an_article_that_a_site_repeats_is_not_taken_for_its_template(frames):
     chance = random.Random(1)
     articles = [[prose(chance, 20) for _ in range(size)] for size in (2, 2, 2, 3, 3, 3, 3, 3, 7)]
