@@ -2,14 +2,16 @@
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded, gated
 attention learns which passages speak for the document, and their weighted mean is scored. A very long
-document is cut into passages, and searched for repetition, one of its ``stretches`` at a time.
+document is read one of its ``stretches`` at a time, with the same result as if it were read whole.
 """
 
 from __future__ import annotations
 
 import string
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from kickstand.llm.arrays import expand, offsets
 from kickstand.llm.learning import Adam, SampleBound, Weights, labelled_sample, random_matrix, sigmoid
-from kickstand.llm.texts import Characters, Words, per_text, scramble, stretch_batches
+from kickstand.llm.texts import Characters, Words, per_text, scramble, stretch_batches, stretches
 
 # The score from which a document counts as good.
 ACCEPT_FROM = 0.3
@@ -41,14 +43,13 @@ class QualityModel:
     weights: Weights
 
     def predict(self, texts: list[bytes]) -> pa.Array:
-        judged = [(owner, *self._judge(batch)) for owner, batch in stretch_batches(texts)]
+        judged = [(owner, *self._judge(*bags)) for owner, *bags in _feature_batches(texts, self.passage_words)]
         owner, relevance, logits = map(np.concatenate, zip(*judged))
         # A logit is linear in the pooled passages, so attending to stretches equals attending to all passages.
         attention, _ = _attend(relevance, np.bincount(owner))
         return pa.array(sigmoid(np.bincount(owner, attention * logits)) * [bool(text.strip()) for text in texts])
 
-    def _judge(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        features, bag_sizes = passage_features(stretches, self.passage_words)
+    def _judge(self, features: np.ndarray, bag_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         network = GatedAttention(self.weights, (features - self.centre) / self.scale, bag_sizes)
         return network.bag_relevance, network.logits
 
@@ -73,7 +74,7 @@ def fit_quality_model(
     excerpts = [_excerpt(random, text, passage_words) for text, target in zip(texts, targets) if target]
     texts, targets = texts + excerpts, np.append(targets, np.ones(len(excerpts)))
 
-    batches = [(owner, *passage_features(batch, passage_words)) for owner, batch in stretch_batches(texts or [b""])]
+    batches = _feature_batches(texts or [b""], passage_words)
     owner, features, stretch_sizes = map(np.concatenate, zip(*batches))
     bag_sizes = np.bincount(owner, stretch_sizes).astype(np.int64)
     centre, scale = features.mean(0), features.std(0) + 0.1
@@ -151,11 +152,69 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
     the shares of character classes, word lengths and hashed words, and of three kinds of repetition.
     """
     characters = Characters(texts)
-    words = Words(characters, lambda character: ord(" " if character.isspace() else character))
+    words = Words(characters, _fold_spaces)
     bag_sizes = np.maximum(-(-words.per_text // passage_words), 1)
     position = np.arange(len(words.text)) - offsets(words.per_text)[words.text]
     passage = offsets(bag_sizes)[words.text] + position * bag_sizes[words.text] // words.per_text[words.text]
-    passages = int(bag_sizes.sum())
+    previous, triples = _contexts(words.hashes, position)
+    repeated = pd.Index(triples + words.text.astype(np.uint64)).duplicated()
+    return _describe(characters, words, passage, int(bag_sizes.sum()), passage_words, previous, repeated), bag_sizes
+
+
+def _feature_batches(texts: list[bytes], passage_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All passages in order, a few runs at a time: the text of each run, the features, and the run sizes."""
+    for is_long, group in groupby(range(len(texts)), lambda at: len(next(stretches(texts[at]))) < len(texts[at])):
+        owners = np.array(list(group))
+        if is_long:
+            for owner in owners:
+                for features in _long_text_features(texts[owner], passage_words):
+                    yield np.array([owner]), features, np.array([len(features)])
+        else:
+            for place, batch in stretch_batches([texts[owner] for owner in owners]):
+                yield owners[place], *passage_features(batch, passage_words)
+
+
+def _long_text_features(text: bytes, passage_words: int) -> Iterator[np.ndarray]:
+    """The ``passage_features`` of one text, by stretches. Only a hash of each distinct triple piles up."""
+    total = sum(len(Words(Characters([stretch]), _fold_spaces).text) for stretch in stretches(text))
+    if not total:
+        yield passage_features([b""], passage_words)[0]
+        return
+    passages, done, unfinished = -(-total // passage_words), 0, b""
+    last_two, seen = np.zeros(2, np.uint64), np.zeros(0, np.uint64)
+    for stretch, following in pairwise(chain(stretches(text), [None])):
+        characters = Characters([unfinished + stretch])
+        words = Words(characters, _fold_spaces)
+        if not (count := len(words.text)):
+            continue
+        passage = (done + np.arange(count)) * passages // total - done * passages // total
+        hashes = np.concatenate([last_two, words.hashes])
+        previous, triples = (values[2:] for values in _contexts(hashes, np.arange(len(hashes))))
+        repeated = pd.Index(triples).duplicated() | (seen.searchsorted(triples) < seen.searchsorted(triples, "right"))
+        features = _describe(characters, words, passage, passage[-1] + 1, passage_words, previous, repeated)
+        if following is not None:
+            # The last passage may go on, so it is read again with the next stretch.
+            features, finished = features[:-1], int(passage.searchsorted(passage[-1]))
+            unfinished = characters.points[words.starts[finished] : -1].astype("<u4").tobytes()
+            unfinished = unfinished.decode("utf-32-le").encode()
+            new = np.sort(triples[:finished][~repeated[:finished]])
+            seen = np.insert(seen, seen.searchsorted(new), new)
+            done, last_two = done + finished, hashes[finished : finished + 2]
+        if len(features):
+            yield features
+
+
+def _describe(
+    characters: Characters,
+    words: Words,
+    passage: np.ndarray,
+    passages: int,
+    passage_words: int,
+    previous: np.ndarray,
+    repeated: np.ndarray,
+) -> np.ndarray:
+    """The features of passages, given each word's ``passage``, the word before it, and if its triple is old."""
+    repetitions = [words.hashes == previous, pd.Index(words.hashes + passage.astype(np.uint64)).duplicated(), repeated]
 
     def shares(owner: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:
         counts = np.bincount(owner * kinds + kind, minlength=passages * kinds).reshape(passages, kinds)
@@ -170,10 +229,10 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
         shares(passage[word], classes, _CHARACTER_CLASSES),
         shares(passage, length_class, len(_WORD_LENGTHS) + 1),
         shares(passage, (words.hashes % _WORD_BUCKETS).astype(np.intp), _WORD_BUCKETS) / 4,
-        *(shares(passage, repeats, 2) for repeats in _repetitions(words, passage, position)),
+        *(shares(passage, repeats, 2) for repeats in repetitions),
         np.log1p(np.bincount(passage, minlength=passages))[:, None] / np.log1p(passage_words),
     ]
-    return np.hstack(columns), bag_sizes
+    return np.hstack(columns)
 
 
 def _attend(relevance: np.ndarray, bag_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,16 +250,15 @@ def _excerpt(random: np.random.Generator, text: bytes, most_words: int) -> bytes
     return b" ".join(words[start : start + size])
 
 
-def _repetitions(words: Words, passage: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
-    """Whether each word repeats the last word, a word of its passage, or three words of its text."""
-    previous = np.where(position > 0, np.roll(words.hashes, 1), 0)
-    before_that = np.where(position > 1, np.roll(words.hashes, 2), 0)
-    triple = scramble(scramble(before_that) + previous) + words.hashes
-    return [
-        words.hashes == previous,
-        pd.Index(words.hashes + passage.astype(np.uint64)).duplicated(),
-        pd.Index(triple + words.text.astype(np.uint64)).duplicated(),
-    ]
+def _contexts(hashes: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of the word before it, and that of the three words that end with it."""
+    previous = np.where(position > 0, np.roll(hashes, 1), 0)
+    before_that = np.where(position > 1, np.roll(hashes, 2), 0)
+    return previous, scramble(scramble(before_that) + previous) + hashes
+
+
+def _fold_spaces(character: str) -> int:
+    return ord(" " if character.isspace() else character)
 
 
 def _character_class(character: str) -> int:

@@ -18,6 +18,8 @@ AWKWARD = [
     b"kalo" + b" " * 500 + b"mipa" + b"\n" * 500 + b"tanu",
     b"kalo " + b"!? " * 500 + b"mipa",
     b"kalo \xff\xc3 mipa \xe4\xb8 " * 100,
+    "kalo \u2003mipa \u00a0 ".encode() * 100,
+    " \u2003".encode() * 500,
 ]
 
 
@@ -62,7 +64,9 @@ def test_stretches_add_up_to_the_text_and_keep_words_whole(monkeypatch, samples)
 
 
 @pytest.mark.parametrize("limit", [20, 200, 1_000])
-@pytest.mark.parametrize(("name", "tolerance"), [("language", 1e-9), ("toxicity", 1e-6), ("fingerprint", 0)])
+@pytest.mark.parametrize(
+    ("name", "tolerance"), [("language", 1e-9), ("toxicity", 1e-6), ("fingerprint", 0), ("quality", 1e-12)]
+)
 def test_results_do_not_depend_on_where_a_text_is_cut(monkeypatch, samples, scorers, name, tolerance, limit):
     whole = scorers[name](samples).to_pylist()
     monkeypatch.setattr(texts, "BATCH_BYTES", limit)
@@ -72,7 +76,7 @@ def test_results_do_not_depend_on_where_a_text_is_cut(monkeypatch, samples, scor
 def test_attention_spans_the_passages_of_all_stretches(monkeypatch, samples, quality_model):
     monkeypatch.setattr(texts, "BATCH_BYTES", 2_000)
     text = b" ".join(samples)
-    features, _ = quality.passage_features(list(texts.stretches(text)), quality_model.passage_words)
+    features, _ = quality.passage_features([text], quality_model.passage_words)
     standardised = (features - quality_model.centre) / quality_model.scale
     one_bag = quality.GatedAttention(quality_model.weights, standardised, np.array([len(features)]))
     assert quality_model.predict([text]).to_pylist() == pytest.approx(sigmoid(one_bag.logits))
