@@ -29,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or in which no one language of the corpus prevails.
+    """Drop the documents that have no letters, fit no language of the corpus, or in which no one prevails.
 
     If no document to learn from has a ``lang``, there is nothing to judge by and all are kept.
     """
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     identified = language.identify_language(_text_and_row(docs), model)
-    return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
+    return identified.where(F.col("lang_fits") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,12 +33,16 @@ MOST_ENTRIES = 20_000_000
 # In the table of feature counts, ``length`` is that of a character n-gram, or this for a word.
 _WHOLE_WORD = 0
 _FEATURE_COUNTS = "lang string, length int, feature long, count long"
-_PREDICTION = "lang_pred string, score double"
+_PREDICTION = "lang_pred string, score double, lang_fits boolean"
 _READING = "totals array<double>, words long, has_letter boolean, rare array<string>"
 
 # What a language has not been seen to use counts as this much rarer than the rarest known feature.
 _UNSEEN_PENALTY = np.log(5)
 
+# A text fits a language unless its share of familiar words lies so many standard errors below this part
+# of the usual share. The part leaves room for names, code and passages in other languages.
+_LEAST_FIT, _FIT_ERRORS = 0.4, 3
+
 _fold_letters = partial(fold_case, categories="LM")
 
 
@@ -78,10 +82,16 @@ class LanguageModel:
 
     If ``frequencies`` has no room for all features, ``table`` has each ``length`` and ``feature`` with
     its ``gains`` in the order of the languages.
+
+    A word is familiar to a language that used it more than once, so that a training text does not vouch
+    for itself. For each language, such words exceed ``familiar_gain``, and make up the ``usual_share``
+    of a new text.
     """
 
     languages: list[str]
     frequencies: dict[int, Frequencies]
+    familiar_gain: np.ndarray
+    usual_share: np.ndarray
     table: DataFrame | None = None
 
     def predict(self, texts: list[bytes]) -> pa.StructArray:
@@ -92,22 +102,29 @@ class LanguageModel:
 
     def _decide(self, totals: pa.Array, words: pa.Array, has_letter: pa.Array) -> pa.Array:
         names, scores = np.full(len(words), UNDETERMINED, object), np.zeros(len(words))
+        fits = np.zeros(len(words), bool)
         if self.languages:
             judged = has_letter.to_numpy(zero_copy_only=False)
-            gains = totals.flatten().to_numpy().reshape(len(words), len(self.languages))[judged]
+            sums = totals.flatten().to_numpy().reshape(len(words), 2 * len(self.languages))
+            gains, familiar = np.hsplit(sums[judged], 2)
             word_counts = np.maximum(words.to_numpy(), 1)[judged]
             # The words of a text are far from independent, so evidence grows with the root of their number.
             shares = softmax(gains / np.sqrt(word_counts)[:, None], axis=1)
-            names[judged] = np.array(self.languages, object)[shares.argmax(1)]
-            scores[judged] = shares.max(1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+            best = shares.argmax(1)
+            names[judged], scores[judged] = np.array(self.languages, object)[best], shares.max(1)
+            least = _LEAST_FIT * self.usual_share[best]
+            margin = _FIT_ERRORS * np.sqrt(least * (1 - least) / word_counts)
+            fits[judged] = familiar[np.arange(len(best)), best] / word_counts >= least - margin
+        fields = [pa.array(names, pa.string()), scores, fits]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "lang_fits"])
 
     def _read(self, texts: list[bytes], defer_rare: bool) -> pa.StructArray:
-        """For each text: its total gain in each language, its number of words, and whether it has a letter.
+        """For each text: its ``totals``, its number of words, and whether it has a letter.
 
+        The totals are the gain in each language, followed by the number of words familiar to each.
         With ``defer_rare``, words that ``frequencies`` lacks are listed as ``rare`` and not yet scored.
         """
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), 2 * len(self.languages)))
         word_counts, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
         rare_counts, rare_words = np.zeros(len(texts), np.int64), [pa.array([], pa.string())]
         for owner, batch in stretch_batches(texts if self.languages else []):
@@ -132,14 +149,16 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["totals", "words", "has_letter", "rare"])
 
     def _word_gains(self, words: Words, distinct: np.ndarray) -> np.ndarray:
-        gains = np.zeros((len(distinct), len(self.languages)))
+        gains, familiar = np.zeros((2, len(distinct), len(self.languages)))
         unknown = np.arange(len(distinct))
         for length in sorted(self.frequencies, key=lambda length: (length != _WHOLE_WORD, -length)):
             features = _features(words, distinct[unknown], length)
             found = self.frequencies[length].mean_gains(*features, (len(unknown), len(self.languages)))
             gains[unknown] = found
+            if length == _WHOLE_WORD:
+                familiar[unknown] = found > self.familiar_gain
             unknown = unknown[~found.any(1)]
-        return gains
+        return np.hstack([gains, familiar])
 
 
 def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int = 50_000) -> LanguageModel:
@@ -165,10 +184,16 @@ def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int
             "language-counts",
         )
     entries = counts.select("length", "feature", "uses", F.inline("counts"))
-    sizes = entries.groupBy("lang", "length").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
-    languages, base_gains = _base_gains(sizes.toArrow().to_pandas(), longest_ngram)
+    count = F.col("count")
+    # Left out of the counts, a use of a word would still be familiar if the word has two more.
+    familiar = F.sum(F.when(count > 2, count).otherwise(0)).alias("familiar")
+    sizes = entries.groupBy("lang", "length").agg(F.sum(count).alias("total"), F.min(count).alias("least"), familiar)
+    sizes = sizes.toArrow().to_pandas()
+    languages, base_gains = _base_gains(sizes, longest_ngram)
     if not languages:
-        return LanguageModel([], {})
+        return LanguageModel([], {}, np.zeros(0), np.zeros(0))
+    word_sizes = sizes[sizes["length"] == _WHOLE_WORD].set_index("lang").loc[languages]
+    usual_share = (word_sizes["familiar"] / word_sizes["total"]).to_numpy()
 
     # Ranking the few distinct counts, not the features, keeps a whole table out of any one task.
     room = min(vocabulary * len(languages), MOST_ENTRIES // len(base_gains))
@@ -185,16 +210,19 @@ def fit_language_model(docs: DataFrame, longest_ngram: int = 5, vocabulary: int
     held = entries.where(F.col("uses") > limits[F.col("length")]).drop("uses")
     frequencies = _to_frequencies(held.toArrow().to_pandas(), languages, base_gains)
     table = _to_table(counts, languages, base_gains) if most_uses_left_out else None
-    return LanguageModel(languages, frequencies, table)
+    return LanguageModel(languages, frequencies, base_gains[_WHOLE_WORD] + np.log(1.5), usual_share, table)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, judged from the whole ``text`` alone.
+    """Add ``lang_pred``, its ``score`` from 0 to 1 and ``lang_fits``, judged from the whole ``text`` alone.
+
+    The score only compares the learned languages. ``lang_fits`` is false if far fewer of the words are
+    familiar to the winner than in its training texts; a text of a few words is too short to tell, and fits.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Ties go to the language that sorts first. Every row is kept, repeated ones too; columns
-    with the two names are replaced. Nothing is shuffled if tasks hold the whole model. Otherwise the rare
-    words are, and the rows too if the predictions are too large to broadcast.
+    A text that is null or has no letter is ``und`` with score 0 and does not fit, as is every text if the
+    model knows no language. Ties go to the language that sorts first. Every row is kept, repeated ones too;
+    columns with the three names are replaced. Nothing is shuffled if tasks hold the whole model. Otherwise
+    the rare words are, and the rows too if the predictions are too large to broadcast.
     """
     if model.table is None:
         judged = docs.withColumn("_prediction", per_text(model.predict, _PREDICTION))
@@ -209,7 +237,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _predict_by_joins(keyed: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``_prediction`` for each ``_text_key``: frequent words are scored in place, rare ones looked up."""
-    held, width = replace(model, table=None), len(model.languages)
+    held, width = replace(model, table=None), 2 * len(model.languages)
     reading = per_text(partial(held._read, defer_rare=True), _READING)
     numbered = keyed.select("_text_key", reading.alias("reading")).withColumn("row", F.monotonically_increasing_id())
     texts = stored(numbered.select("row", "_text_key", "reading.*"), "language-readings")
@@ -233,7 +261,10 @@ def _predict_by_joins(keyed: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _look_up(words: DataFrame, held: LanguageModel, table: DataFrame) -> DataFrame:
-    """The ``gains`` of each distinct ``word`` by the whole table: its own, or else those of its n-grams."""
+    """The ``gains`` of each distinct ``word`` by the whole table: its own, or else those of its n-grams.
+
+    They are followed by a 1 or 0 for each language, as the word is familiar to it or not.
+    """
     hashed = words.withColumn("feature", per_text(_word_features, "long", "word"))
     own = table.where(F.col("length") == _WHOLE_WORD)
     found = hashed.join(own, "feature", "left").select(F.monotonically_increasing_id().alias("id"), "word", "gains")
@@ -251,7 +282,10 @@ def _look_up(words: DataFrame, held: LanguageModel, table: DataFrame) -> DataFra
         .groupBy("id")
         .agg(F.max_by("gains", "length").alias("gains"))
     )
-    known = found.where(F.col("gains").isNotNull())
+    gains, limits = F.col("gains"), F.lit(held.familiar_gain.tolist())
+    familiar = F.zip_with(gains, limits, lambda gain, limit: (gain > limit).cast("float"))
+    known = found.where(gains.isNotNull()).withColumn("gains", F.concat(gains, familiar))
+    backed_off = backed_off.withColumn("gains", F.concat(gains, F.array_repeat(F.lit(0.0), len(held.languages))))
     return known.unionByName(stored(unknown.join(backed_off, "id"), "unknown-words")).drop("id")
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline, on a made-up corpus with planted junk, copies and benchmark passages."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, frames, folder, name, sta
     assert set(kept) == {doc_id for doc_id, _ in rows} - dropped.get(name, set())
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_text_in_no_learned_language_is_dropped(spark, frames, folder, languages):
+    chance = random.Random(2)
+    clean = [(prose(chance, chance.randint(1, 300), name), name) for name in languages * 40]
+    # Words of random letters, made up for the test. Some of these texts claim a language.
+    noise = [
+        (" ".join("".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(250)), name)
+        for name in [None, "aa"] * 4
+    ]
+    docs = frames.of(DOCUMENTS, [(number, *row) for number, row in enumerate(clean + noise)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(column(kept, "doc_id")) == list(range(len(clean)))
+
+
 def test_documents_stay_if_none_has_a_language(spark, frames, folder):
     docs = frames.of(DOCUMENTS, [(1, "Kalo mipa.", None)])
     assert values(corpus_pipeline.keep_known_languages(spark, docs, folder)) == values(docs)
