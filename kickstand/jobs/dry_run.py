@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.jobs import daily_load, quality_gate
-from kickstand.session import run_each
+from kickstand.session import broadcast_if_small, run_each
 from kickstand.sources import files, scratch
 from kickstand.sources.warehouse import Warehouse
 from kickstand.tables import FEEDS, TEXT, Table
 
+_BUCKETS_PER_DAY = 256
+
 
 class Preview(NamedTuple):
     """The rows that a load would add and remove by fact and day, and the findings it would end with."""
@@ -42,17 +45,33 @@ def row_changes(fact: Table, stored: DataFrame, incoming: DataFrame) -> DataFram
 
     Repeats pair off one to one, so a changed row is one added and one removed. Empty text counts as null,
     as it does in a load, and null equals null.
+
+    Rows are compared by 128-bit digests of all their values. These are first added up in buckets within each
+    day, and are shuffled to be paired off only where both sides have rows and their sums disagree.
     """
-    content = [
-        F.nullif(field.name, F.lit("")).alias(field.name) if field.dataType == TEXT else field.name
-        for field in fact.fields
-    ]
-    sides = stored.select(*content, F.lit(True).alias("is_stored")).union(incoming.select(*content, F.lit(False)))
-    surplus = F.col("incoming") - F.col("stored")
+    sides = _digests(fact, stored, -1).union(_digests(fact, incoming, 1))
+    sign = F.col("sign")
+    counts = [F.count_if(sign < 0).alias("stored"), F.count_if(sign > 0).alias("incoming")]
+    # Halves of 32 bits leave room for their sums.
+    halves = [F.shiftright(word, bits).bitwiseAND(2**32 - 1) for word in ("high", "low") for bits in (0, 32)]
+    balanced = reduce(and_, (F.try_sum(sign * part).eqNullSafe(0) for part in (1, *halves)))
+    settled = (balanced | (F.min(sign) == F.max(sign))).alias("settled")
+    buckets = scratch.stored(sides.groupBy("fact_date", "bucket").agg(*counts, settled), "digest-buckets")
+
+    unsettled = buckets.where(~F.col("settled")).selectExpr("fact_date AS open_date", "bucket AS open_bucket")
+    in_unsettled = F.expr("fact_date <=> open_date AND bucket = open_bucket")
+    paired = (
+        sides.join(broadcast_if_small(unsettled), in_unsettled, "left_semi")
+        # Nearly all rows of a task differ, so counting them before the shuffle would only spill them.
+        .repartition("high")
+        .groupBy("fact_date", "high", "low")
+        .agg(*counts)
+    )
+    surplus, counted = F.col("incoming") - F.col("stored"), ["fact_date", "stored", "incoming"]
     return (
-        sides.groupBy(fact.columns)
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("incoming"))
-        .groupBy(F.lit(fact.name).alias("table_name"), F.col(fact.date_column).alias("fact_date"))
+        paired.select(counted)
+        .union(buckets.where("settled").select(counted))
+        .groupBy(F.lit(fact.name).alias("table_name"), "fact_date")
         .agg(
             F.sum("stored").alias("stored_rows"),
             F.sum("incoming").alias("incoming_rows"),
@@ -60,3 +79,19 @@ def row_changes(fact: Table, stored: DataFrame, incoming: DataFrame) -> DataFram
             F.sum(F.greatest(-surplus, F.lit(0))).alias("removed_rows"),
         )
     )
+
+
+def _digests(fact: Table, rows: DataFrame, sign: int) -> DataFrame:
+    """Each row's ``fact_date``, the ``high`` and ``low`` word of its digest, its ``bucket`` and the ``sign``."""
+    content = []
+    for field in fact.fields:
+        value = F.col(field.name).cast(field.dataType)
+        value = F.nullif(value, F.lit("")) if field.dataType == TEXT else value
+        # Hashing skips nulls, so without the flag a value could move to an empty column unnoticed.
+        content += [value.isNull(), value]
+    return rows.select(
+        F.col(fact.date_column).alias("fact_date"),
+        F.xxhash64(*content).alias("high"),
+        F.xxhash64(F.lit(1), *reversed(content)).alias("low"),
+        F.lit(sign).alias("sign"),
+    ).withColumn("bucket", F.pmod("low", F.lit(_BUCKETS_PER_DAY)))
