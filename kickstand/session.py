@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -17,6 +19,7 @@ Result = TypeVar("Result")
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 _MAX_CONCURRENT_ACTIONS = 8
+_MAX_OPEN_FILES = 16
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -82,6 +85,28 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, earlier)
 
 
+@contextmanager
+def unsorted_writes(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, which a task writes to a few partition folders at once instead of sorting and spilling them.
+
+    A task that meets more folders sorts the rest. The setting is made in a session of its own, because a write
+    running beside this one would fail if it changed between that write's planning and its start.
+    """
+    spark, view = rows.sparkSession, f"unsorted_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which hold for every session anyway.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    own.conf.set(setting, max(int(own.conf.get(setting)), _MAX_OPEN_FILES))
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.literals import one_of
 from kickstand.periods import ALL_TIME, Period
-from kickstand.session import is_small, run_each
+from kickstand.session import is_small, run_each, unsorted_writes
 from kickstand.sources import files, scratch
 from kickstand.tables import INT, TEXT, Partitioning, Table
 
@@ -25,6 +26,8 @@ MONTH, BATCH, VERSION = "month_key", "batch", "version"
 FULL_LOAD = "full"
 
 _MAX_AGGREGATE_WRITERS = 128
+_FEW_FILES_PER_DAY = 4
+_AMPLE_FILE_ROWS = 100_000
 _GLOB_CHARACTERS = "*?[]{}"
 
 # A partition is known by its first day. This one stands for a table that is not divided by date.
@@ -105,8 +108,11 @@ class Warehouse:
         A batched table is cleared first, so ``rows`` must come from elsewhere and a failed write be repeated.
         """
         if table.batched:
-            writer = _writer(table, _laid_out(table, rows, F.lit(FULL_LOAD))).mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
+            laid_out = _laid_out(table, rows, F.lit(FULL_LOAD))
+            in_place = _days_lie_together(table, laid_out)
+            with (unsorted_writes if in_place else nullcontext)(laid_out) as ready:
+                writer = _writer(table, ready, in_place).mode("overwrite")
+                writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
             self.create(table)
         else:
             self._write_version(table, rows, None)
@@ -292,17 +298,31 @@ def _laid_out(table: Table, rows: DataFrame, leaf: Column) -> DataFrame:
     return rows.withColumn(name, leaf).selectExpr(*columns, name)
 
 
-def _writer(table: Table, laid_out: DataFrame) -> DataFrameWriter:
+def _days_lie_together(table: Table, laid_out: DataFrame) -> bool:
+    """Whether the tasks that read a large daily table would write few files a day, or ample ones, as they are.
+
+    This counts the dates in each task, which costs far less than shuffling whole rows.
+    """
+    if table.partitioning is not Partitioning.DAILY or is_small(laid_out):
+        return False
+    pieces = laid_out.select(F.spark_partition_id().alias("task"), table.date_column).groupBy("task", table.date_column)
+    days = pieces.count().groupBy(table.date_column).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    surplus = F.col("files") - _FEW_FILES_PER_DAY - F.col("rows") / _AMPLE_FILE_ROWS
+    return bool(days.agg(F.sum(surplus) <= 0).first()[0])
+
+
+def _writer(table: Table, laid_out: DataFrame, in_place: bool = False) -> DataFrameWriter:
     """A partitioned writer that avoids a sliver of a file from every task in every folder.
 
     An aggregate or a small batch is gathered into one file per partition. The days of anything larger are
-    rebalanced, which spreads a busy one over many tasks. Months are sorted by date, so that scans can skip parts.
+    rebalanced, which spreads a busy one over many tasks, unless they are to be written ``in_place``. Months are
+    sorted by date, so that scans can skip parts.
     """
     partition_columns = _partition_columns(table)
     if table.partitioning is Partitioning.DAILY and (table.aggregated or is_small(laid_out)):
         writers = min(laid_out.sparkSession.sparkContext.defaultParallelism, _MAX_AGGREGATE_WRITERS)
         laid_out = laid_out.repartition(writers, table.date_column)
-    elif table.aggregated or table.partitioning is Partitioning.DAILY:
+    elif table.aggregated or (table.partitioning is Partitioning.DAILY and not in_place):
         laid_out = laid_out.hint("rebalance", *partition_columns[:-1])
     if table.partitioning is Partitioning.MONTHLY:
         laid_out = laid_out.sortWithinPartitions(*partition_columns, table.date_column)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from kickstand import tables
+from kickstand import session, tables
 from kickstand.jobs import setup
 from kickstand.periods import Period
 from kickstand.sources.files import FileSystem
@@ -165,3 +165,25 @@ def test_narrowing_is_refused(frames, warehouse):
     warehouse.replace(SCOOTERS, frames.scooters())
     with pytest.raises(TypeError, match="battery_capacity"):
         setup.widen_columns(warehouse, retyped(SCOOTERS, "battery_capacity", tables.INT))
+
+
+@pytest.mark.parametrize(("days_back", "files_per_day"), [("id DIV 20", 2), ("id % 4", 1)])
+def test_a_large_fact_is_shuffled_only_if_its_days_are_scattered(
+    spark, frames, warehouse, monkeypatch, days_back, files_per_day
+):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", -1)
+    numbered = spark.range(80, numPartitions=8).crossJoin(F.broadcast(frames.rides([ride()])))
+    dated = F.date_sub(F.lit(day()), F.expr(days_back).cast("int"))
+    rides = numbered.withColumns({"distance_m": F.col("id"), "ride_date": dated}).select(RIDES.fact.columns)
+    warehouse.replace(RIDES.fact, rides)
+    assert len(data_files(warehouse, RIDES.fact)) == 4 * files_per_day
+    assert_rows(warehouse.read(RIDES.fact), rides)
+
+
+def test_unsorted_writes_keep_the_settings_of_the_session_and_change_none(spark, configured):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    configured("spark.sql.files.maxRecordsPerFile", "7")
+    with session.unsorted_writes(spark.range(3)) as rows:
+        assert column(rows, "id") == [0, 1, 2]
+        assert int(rows.sparkSession.conf.get(setting)) > 1 and spark.conf.get(setting) == "0"
+        assert rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
