@@ -30,6 +30,9 @@ _FEW_FILES_PER_DAY = 4
 _AMPLE_FILE_ROWS = 100_000
 _GLOB_CHARACTERS = "*?[]{}"
 
+# A load stores every row twice, in staging and in its fact, so smaller files are worth a little time.
+_COMPRESSION = "zstd"
+
 # A partition is known by its first day. This one stands for a table that is not divided by date.
 _UNDATED = date(1970, 1, 1)
 
@@ -326,4 +329,4 @@ def _writer(table: Table, laid_out: DataFrame, in_place: bool = False) -> DataFr
         laid_out = laid_out.hint("rebalance", *partition_columns[:-1])
     if table.partitioning is Partitioning.MONTHLY:
         laid_out = laid_out.sortWithinPartitions(*partition_columns, table.date_column)
-    return laid_out.write.partitionBy(*partition_columns)
+    return laid_out.write.option("compression", _COMPRESSION).partitionBy(*partition_columns)

@@ -187,3 +187,10 @@ def test_unsorted_writes_keep_the_settings_of_the_session_and_change_none(spark,
         assert column(rows, "id") == [0, 1, 2]
         assert int(rows.sparkSession.conf.get(setting)) > 1 and spark.conf.get(setting) == "0"
         assert rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+
+
+@pytest.mark.parametrize("table", [RIDES.staging, RIDES.fact])
+def test_staging_and_facts_are_stored_with_zstandard(frames, warehouse, table):
+    warehouse.replace(table, frames.of(table.stored_schema, [ride() | {"delivery_id": 1, "delivered_on": day()}]))
+    stored = [pq.read_metadata(file) for file in data_files(warehouse, table)]
+    assert [file.row_group(0).column(0).compression for file in stored if file.num_rows] == ["ZSTD"]
