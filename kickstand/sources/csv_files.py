@@ -27,6 +27,9 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# Higher levels take much longer to save a little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 # With a null marker that no text holds, an empty field is null and a quoted one is empty text.
 _NULL_MARKER = "\u0000"
 
@@ -55,7 +58,7 @@ def read_typed(
     empty required value fails the job that reads the rows. Empty optional text becomes null.
 
     Quoted text may hold line breaks. Spark cannot split such a file between tasks, so it should come in
-    parts if it is large. Every other file is split as usual.
+    parts if it is large. So should a gzip file. Every other file is split as usual.
     """
     names = header(spark, path, fields)
     fields = [*fields, *(field for field in if_present if field.name in names)]
@@ -72,12 +75,15 @@ def read_typed(
     )
 
 
-def export(rows: DataFrame, folder: files.Location, mode: str = "errorifexists") -> DataFrame:
+def export(
+    rows: DataFrame, folder: files.Location, mode: str = "errorifexists", *, compressed: bool = False
+) -> DataFrame:
     """Save rows as a folder of headered CSV, and return them as read back from there.
 
-    Sorted rows stay in order across the numbered part files.
+    Sorted rows stay in order across the numbered part files. ``compressed`` parts are gzip files, which
+    ``read_typed`` reads like any other, though each in one task.
     """
-    rows.write.options(**_DIALECT).csv(str(folder), mode=mode, header=True)
+    rows.write.options(**_DIALECT, **(_GZIP if compressed else {})).csv(str(folder), mode=mode, header=True)
     saved = _reader(rows.sparkSession).schema(rows.schema)
     return saved.csv(str(folder), header=True, multiLine=True)
 

@@ -193,3 +193,12 @@ def test_a_strict_load_fails_after_publishing_and_names_every_finding(frames, wa
 def test_sound_facts_pass_a_strict_gate(spark, tmp_path):
     folder = write_extract(tmp_path, rides=[ride()], scooter_status=[snapshot()], maintenance=[repair()])
     assert column(quality_gate.run(open_dataset(spark, folder), strict=True), "passed") == [True] * 5
+
+
+def test_a_compressed_export_is_smaller_and_reads_back_unchanged(spark, frames, tmp_path):
+    repairs = frames.repairs([*REPAIR_ROWS, repair(issue_type="two\nlines"), *(repair() for _ in range(400))])
+    for name, compressed in (("plain", False), ("packed", True)):
+        csv_files.export(repairs.repartition(2), tmp_path / name, compressed=compressed)
+    sizes = {folder.name: sum(part.stat().st_size for part in folder.glob("part-*")) for folder in tmp_path.iterdir()}
+    assert sizes["packed"] < sizes["plain"] / 4
+    assert_rows(daily_load.read_feed(spark, str(tmp_path / "packed"), REPAIRS), repairs)
