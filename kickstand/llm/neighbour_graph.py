@@ -3,22 +3,32 @@
 Every pass joins the graph with itself on the shared node, the *hub*. The join is done hub by hub: a task
 receives the vectors around a block of hubs once, compares them as matrices, and proposes only edges that
 would improve the graph. The square of the degree is therefore never shuffled.
+
+Descent starts from the nearest nodes within small cells of similar vectors. From random edges it would need
+more passes, and end with a rougher graph, the larger the table is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.llm.arrays import from_lists, rank_in_run
-from kickstand.session import short_lived_shuffles
+from kickstand.llm.arrays import from_lists, rank_in_run, run_starts, to_lists
+from kickstand.session import broadcast_if_small, short_lived_shuffles
 from kickstand.sources.scratch import stored
 
 _EDGES = "id long, neighbour long, similarity double"
+_EDGE_LISTS = "id long, neighbour array<long>, similarity array<double>"
 
-_SEED_BLOCK_NODES = 2_000
+_CELL_NODES = 4_000
+_CELLS_PER_NODE = 12
+_PIVOT_BYTES = 2**23
+_NODES_AT_ONCE = 64
 _BLOCK_BYTES = 2**26
 _HUBS_AT_ONCE = 32
 
@@ -37,23 +47,25 @@ def build_graph(nodes: DataFrame, degree: int, tolerance: float) -> DataFrame:
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(tasks, count * 2 * degree * 4 * (dimensions or 0) // _BLOCK_BYTES + 1)
     with short_lived_shuffles(nodes.sparkSession):
-        edges = _best(_seed_edges(vectors, count, degree).withColumn("is_new", F.lit(True)), degree)
+        seeds = _seed_edges(_in_cells(vectors, count, dimensions), degree, blocks)
+        edges = _best(seeds.withColumn("is_new", F.lit(True)), degree, blocks)
         while (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > tolerance:
             proposals = _proposals(edges, vectors, degree, blocks).withColumn("is_new", F.lit(True))
             known = edges.drop("rank").withColumn("is_new", F.lit(False))
-            edges = _best(known.unionByName(proposals), degree)
+            edges = _best(known.unionByName(proposals), degree, blocks)
         around = _around_hubs(edges, degree).groupBy("hub").agg(F.collect_set("id").alias("neighbours"))
         return stored(around.withColumnRenamed("hub", "id"), "neighbour-graph")
 
 
-def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """A row for each vector; shorter ones are filled up with zeros."""
+def to_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """A row for each vector; shorter ones are filled up with zeros, to the ``width`` of the longest by default."""
     lists = vectors.combine_chunks()
     sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    if sizes.min() == sizes.max():
+    width = width or sizes.max()
+    if sizes.min() == width:
         return values.reshape(len(sizes), -1)
-    matrix = np.zeros((len(sizes), sizes.max()), values.dtype)
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = values
+    matrix = np.zeros((len(sizes), width), values.dtype)
+    matrix[np.arange(width) < sizes[:, None]] = values
     return matrix
 
 
@@ -61,20 +73,50 @@ def _rank(node: str, other: str) -> Column:
     return F.row_number().over(Window.partitionBy(node).orderBy(F.desc("similarity"), other))
 
 
-def _best(edges: DataFrame, degree: int) -> DataFrame:
+def _best(edges: DataFrame, degree: int, blocks: int) -> DataFrame:
     """Store the best edges of each node, once each, with their ``rank``."""
     # An edge keeps the similarity that it was first found with, which rounding cannot then reorder.
-    distinct = edges.groupBy("id", "neighbour").agg(
+    distinct = edges.repartition(blocks, "id").groupBy("id", "neighbour").agg(
         F.min_by("similarity", "is_new").alias("similarity"), F.min("is_new").alias("is_new")
     )
     return stored(distinct.withColumn("rank", _rank("id", "neighbour")).where(F.col("rank") <= degree), "edges")
 
 
-def _seed_edges(vectors: DataFrame, count: int, degree: int) -> DataFrame:
-    """Deal the nodes into small blocks in two independent ways, and take half the degree from each."""
-    dealt = vectors.withColumn("deal", F.explode(F.array(F.lit(0), F.lit(1))))
-    return dealt.groupBy("deal", F.pmod(F.xxhash64("id", "deal"), F.lit(count // _SEED_BLOCK_NODES + 1))).applyInArrow(
-        lambda block: _nearest_in_block(block, -(-degree // 2)), _EDGES
+def _in_cells(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
+    """Put each node in the ``cell`` of each of its nearest pivots. A crowded cell has more than one ``part``.
+
+    The pivots are a sample of the nodes, drawn by the hashes of their ids and bounded by ``_PIVOT_BYTES``.
+    """
+    if count <= _CELL_NODES:
+        return vectors.withColumns({"cell": F.lit(0), "part": F.lit(0)})
+    wanted = min(count * _CELLS_PER_NODE // _CELL_NODES, _PIVOT_BYTES // (4 * dimensions))
+    sample = vectors.orderBy(F.xxhash64("id")).limit(wanted).toArrow()
+    pivots = vectors.sparkSession.sparkContext.broadcast(to_matrix(sample["unit"], dimensions))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = min(_CELLS_PER_NODE, wanted)
+        for batch in batches:
+            units = to_matrix(pa.chunked_array([batch["unit"]]), dimensions)
+            cells = np.concatenate([_largest(scores, each) for _, scores in _products(units, pivots.value)])
+            yield batch.append_column("cells", to_lists(cells.ravel(), np.full(len(units), each)))
+
+    assigned = stored(vectors.mapInArrow(assign, "id long, unit array<float>, cells array<long>"), "cells")
+    members = assigned.select("id", "unit", F.explode("cells").alias("cell"))
+    parts = stored(members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * _CELL_NODES)).alias("parts")), "cell-parts")
+    part = F.pmod(F.xxhash64("id", "cell"), "parts").alias("part")
+    return members.join(broadcast_if_small(parts), "cell").select("id", "unit", "cell", part)
+
+
+def _seed_edges(members: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """The best edges of each node among those that its cells offer, half the degree each."""
+    return (
+        members.repartition(blocks, "cell", "part")
+        .groupBy("cell", "part")
+        .applyInArrow(lambda cell: _nearest_in_cell(cell, -(-degree // 2)), _EDGE_LISTS)
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda offers: _best_offers(offers, degree), _EDGES)
     )
 
 
@@ -90,23 +132,51 @@ def _proposals(edges: DataFrame, vectors: DataFrame, degree: int, blocks: int) -
     weakest = edges.where(F.col("rank") == degree).select("id", F.col("similarity").alias("to_beat"))
     return (
         _around_hubs(edges, degree)
+        .repartition(blocks, "id")
         .groupBy("id", F.pmod(F.xxhash64("hub"), F.lit(blocks)).alias("block"))
         .agg(F.collect_set("hub").alias("hubs"))
         .join(vectors.join(weakest, "id", "left"), "id")
+        .repartition(blocks, "block")
         .groupBy("block")
         .applyInArrow(_local_joins, _EDGES)
     )
 
 
-def _nearest_in_block(block: pa.Table, wanted: int) -> pa.Table:
-    block = block.sort_by("id")
-    ids, units = block["id"].to_numpy(), _exact_units(to_matrix(block["unit"]))
-    similarity = units @ units.T
-    np.fill_diagonal(similarity, -np.inf)
-    wanted = min(wanted, len(ids) - 1)
-    node = np.repeat(np.arange(len(ids)), wanted)
-    nearest = np.concatenate([np.argpartition(-row, wanted)[:wanted].copy() for row in similarity])
-    return pa.table({"id": ids[node], "neighbour": ids[nearest], "similarity": similarity[node, nearest]})
+def _products(units: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The products of a few rows at a time with all others."""
+    columns = np.ascontiguousarray(others.T)
+    for start in range(0, len(units), _NODES_AT_ONCE):
+        rows = slice(start, start + _NODES_AT_ONCE)
+        yield rows, units[rows] @ columns
+
+
+def _largest(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """The columns of the highest scores in each row, in no order."""
+    return np.argpartition(scores, -wanted)[:, scores.shape[1] - wanted :].copy()
+
+
+def _nearest_in_cell(cell: pa.Table, wanted: int) -> pa.Table:
+    cell = cell.sort_by("id")
+    ids, units = cell["id"].to_numpy(), _exact_units(to_matrix(cell["unit"]))
+    wanted, found = min(wanted, len(ids) - 1), []
+    for rows, scores in _products(units, units):
+        np.fill_diagonal(scores[:, rows], -np.inf)
+        nearest = _largest(scores, wanted)
+        # Unlike the matrix product, this gives an edge exactly the same similarity in every cell.
+        found.append((ids[nearest], np.einsum("nd,nkd->nk", units[rows], units[nearest])))
+    neighbours, similarities = (to_lists(np.vstack(parts).ravel(), np.full(len(ids), wanted)) for parts in zip(*found))
+    return pa.table({"id": ids, "neighbour": neighbours, "similarity": similarities})
+
+
+def _best_offers(offers: pa.Table, degree: int) -> pa.Table:
+    """Merge the lists that each node was offered into its best edges, once each."""
+    offers = offers.sort_by("id")
+    (row, neighbours), (_, similarities) = from_lists(offers["neighbour"]), from_lists(offers["similarity"])
+    ids, kept = offers["id"].to_numpy()[row], np.zeros(len(row), bool)
+    for start, end in pairwise([*run_starts(ids), len(ids)]):
+        distinct = start + np.unique(neighbours[start:end], return_index=True)[1]
+        kept[distinct[np.argsort(-similarities[distinct], kind="stable")[:degree]]] = True
+    return pa.table({"id": ids[kept], "neighbour": neighbours[kept], "similarity": similarities[kept]})
 
 
 def _local_joins(block: pa.Table) -> pa.Table:

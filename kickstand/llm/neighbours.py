@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, through greedy search of a ``neighbour_graph``.
 
 All queries walk the one graph together, a hop for each pass of joins, so neither the graph nor the
-vectors have to fit any machine.
+vectors have to fit any machine. The vectors stay in their blocks: a hop sends each block the lists of
+nodes that the queries have reached in it, and gets back those that improve a beam.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.literals import long_array
+from kickstand.llm.arrays import from_lists, run_starts, to_lists
 from kickstand.llm.neighbour_graph import build_graph, to_matrix
 from kickstand.operators.skew import salted_join
 from kickstand.session import broadcast_if_small, short_lived_shuffles
@@ -27,6 +31,15 @@ _ENTRY_NODES = 64
 
 _EXACT_BLOCK_ROWS = 2_000
 
+# About the most that a task holds of vectors and of the ids that walks ask for.
+_GROUP_BYTES = 2**25
+_PAIRS_AT_ONCE = 1_024
+
+# Ids are taken modulo this prime first, so that those with a regular step spread over all blocks.
+_SCATTER = 1_000_003
+
+_BEAM = "array<struct<cost: double, id: long>>"
+
 # Cosines this close differ only by rounding.
 _SAME_SCORE = 1e-14
 
@@ -35,6 +48,16 @@ class RecallError(ValueError):
     """No beam reaches the wanted recall on a graph."""
 
 
+@dataclass(frozen=True)
+class _Tiling:
+    """How a hop is cut up. Walks list their nodes in ``groups``, and visit the ``blocks`` of nodes in ``waves``."""
+
+    dimensions: int
+    groups: int
+    waves: int
+    blocks: int
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """The indexed ``rows``, a node for each distinct vector among them, and the ``graph`` of the nodes."""
@@ -106,14 +129,29 @@ class NeighbourIndex:
         """The final ``beam`` of each walk: nodes by rising ``cost``, which is minus the cosine."""
         entries = [row.id for row in self.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_NODES)]
         start = F.when(F.col("id").isNull(), long_array(entries)).otherwise(F.array("id"))
-        empty_beam = F.array().cast("array<struct<cost: double, id: long>>")
+        empty_beam = F.array().cast(_BEAM)
         first = walks.join(self.nodes, "unit", "left").withColumns({"beam": empty_beam, "frontier": start})
         states = [stored(first.drop("id"), "beams")]
-        with _laid_out_by_id(self.graph) as graph, _laid_out_by_id(self.nodes) as nodes:
+        tiling = self._tiling(walks, width)
+        tiled = self.nodes.withColumn("block", F.pmod("id", F.lit(_SCATTER)) % tiling.blocks)
+        tiled = tiled.withColumn("wave", F.explode(long_array(range(tiling.waves))))
+        with _laid_out(self.graph, "id") as graph, _laid_out(tiled, "wave", "block") as nodes:
             while not (walking := states[-1].where(F.size("frontier") > 0)).isEmpty():
-                states.append(stored(_hop(walking, graph, nodes, width), "beams"))
+                states.append(stored(_hop(walking, graph, nodes, width, tiling), "beams"))
         return reduce(DataFrame.unionByName, states).where(F.size("frontier") == 0)
 
+    def _tiling(self, walks: DataFrame, width: int) -> _Tiling:
+        """A walk reaches at most its width times the graph's degree in nodes, which bounds every group."""
+        (node_count, node_size), (walk_count, walk_size), (_, degree) = (
+            rows.agg(F.count("*"), F.coalesce(F.max(F.size(column)), F.lit(0))).first()
+            for rows, column in ((self.nodes, "unit"), (walks, "unit"), (self.graph, "neighbours"))
+        )
+        dimensions, cores = max(node_size, walk_size), walks.sparkSession.sparkContext.defaultParallelism
+        id_bytes = 8 * walk_count * min(max(width, _ENTRY_NODES) * (degree + 1), node_count)
+        waves = 8 * dimensions * walk_count // _GROUP_BYTES + 1
+        blocks = (8 * dimensions * node_count + id_bytes // waves) // _GROUP_BYTES + 1
+        return _Tiling(dimensions, max(2 * cores, id_bytes // _GROUP_BYTES + 1), waves, max(2 * cores, blocks))
+
 
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -191,14 +229,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def _by_id(rows: DataFrame) -> DataFrame:
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 @contextmanager
-def _laid_out_by_id(rows: DataFrame) -> Iterator[DataFrame]:
+def _laid_out(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """Partition and sort stored rows once, so that a hop shuffles only what the walks ask for."""
-    laid_out = _by_id(rows).sortWithinPartitions("id").persist()
+    laid_out = _dealt(rows, *keys).sortWithinPartitions(*keys).persist()
     try:
         laid_out.count()
         yield laid_out
@@ -206,36 +244,74 @@ def _laid_out_by_id(rows: DataFrame) -> Iterator[DataFrame]:
         laid_out.unpersist()
 
 
-def _hop(walks: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Score the frontier and its neighbours. Those that enter the beam are the next frontier.
-
-    A walk reaches at most its width times the graph's degree in nodes, which bounds every group.
-    """
+def _hop(walks: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, tiling: _Tiling) -> DataFrame:
+    """Score the frontier and its neighbours. Those that enter the beam are the next frontier."""
     with_neighbours = F.array_append(F.coalesce("neighbours", F.array()), F.col("id"))
     reached = (
         walks.select("walk", F.explode("frontier").alias("id"))
         .join(graph, "id", "left")
-        .select("walk", F.explode(with_neighbours).alias("id"))
-        .transform(_by_id)
-        .distinct()
+        .select("walk", with_neighbours.alias("ids"))
+    )
+    to_beat = F.coalesce(F.get("beam", width - 1).cost, F.lit(float("inf"))).alias("to_beat")
+    requests = (
+        walks.select("walk", "unit", to_beat, F.col("beam.id").alias("known"))
+        .unionByName(reached, allowMissingColumns=True)
+        .withColumn("group", F.pmod(F.xxhash64("walk"), F.lit(tiling.groups)))
+        .transform(_dealt, "group")
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: _requests(group, tiling.blocks),
+            "walk long, unit array<double>, to_beat double, block long, ids array<long>",
+        )
+        .withColumn("wave", F.pmod(F.xxhash64("walk"), F.lit(tiling.waves)))
     )
-    targets = walks.select("walk", F.col("unit").alias("target"), F.get("beam", width - 1).alias("last"))
-    cost = -_dot(F.col("unit"), F.col("target"))
     best = (
-        # Spark's size estimate ignores the exploded rows, so it must not be left to broadcast them.
-        reached.join(nodes.hint("merge"), "id")
-        .join(broadcast_if_small(targets), "walk")
-        .select("walk", "last", _once(F.struct(cost.alias("cost"), "id")).alias("entry"))
-        .where(F.col("last").isNull() | (F.col("entry") < F.col("last")))
-        .drop("last")
-        .unionByName(walks.select("walk", F.explode("beam").alias("entry")))
+        requests.groupBy("wave", "block")
+        .cogroup(nodes.groupBy("wave", "block"))
+        .applyInArrow(lambda asked, block: _scored(asked, block, tiling.dimensions), f"walk long, beam {_BEAM}")
+        .unionByName(walks.select("walk", "beam"))
+        .transform(_dealt, "walk")
         .groupBy("walk")
-        .agg(F.slice(F.sort_array(F.collect_set("entry")), 1, width).alias("best"))
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("beam"))), 1, width).alias("best"))
     )
     frontier = F.array_except("best.id", "beam.id").alias("frontier")
     return walks.join(best, "walk").select("walk", "unit", F.col("best").alias("beam"), frontier)
 
 
+def _requests(group: pa.Table, blocks: int) -> pa.Table:
+    """For each walk and ``block``: the ``ids`` that it has reached there and does not have in its beam."""
+    group = group.sort_by([("walk", "ascending"), ("to_beat", "ascending")])
+    # The first row of a walk describes it, and the others hold what it has reached.
+    firsts = run_starts(group["walk"].to_numpy())
+    reached, known, found = group["ids"].combine_chunks(), group["known"].combine_chunks(), []
+    for first, end in pairwise([*firsts, len(group)]):
+        ids = np.sort(reached[first + 1 : end].flatten().to_numpy())
+        ids = np.setdiff1d(ids[run_starts(ids)], known[first].values.to_numpy(), assume_unique=True)
+        block = (ids % _SCATTER % blocks).astype(np.min_scalar_type(blocks))
+        sizes = np.bincount(block)
+        visited = np.flatnonzero(sizes)
+        found.append((np.full(len(visited), first), visited, sizes[visited], ids[np.argsort(block, kind="stable")]))
+    rows, visited, sizes, ids = map(np.concatenate, zip(*found))
+    walks = group.select(["walk", "unit", "to_beat"]).take(rows)
+    return walks.append_column("block", pa.array(visited)).append_column("ids", to_lists(ids, sizes))
+
+
+def _scored(requests: pa.Table, block: pa.Table, dimensions: int) -> pa.Table:
+    """For each walk, the requested nodes of a block that are as near as the last of its beam, or nearer."""
+    request, ids = from_lists(requests["ids"])
+    costs = np.empty(len(ids))
+    if len(ids):
+        units, targets = to_matrix(block["unit"], dimensions), to_matrix(requests["unit"], dimensions)
+        node = pc.index_in(ids, block["id"].combine_chunks()).to_numpy()
+        for start in range(0, len(ids), _PAIRS_AT_ONCE):
+            pairs = slice(start, start + _PAIRS_AT_ONCE)
+            costs[pairs] = -np.einsum("pd,pd->p", units[node[pairs]], targets[request[pairs]])
+    near = costs <= requests["to_beat"].to_numpy()[request]
+    answered, sizes = np.unique(request[near], return_counts=True)
+    entries = pa.StructArray.from_arrays([costs[near], ids[near]], ["cost", "id"])
+    return pa.table({"walk": requests["walk"].to_numpy()[answered], "beam": to_lists(entries, sizes)})
+
+
 def _best_in_tile(tile: pa.Table, wanted: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, units, is_query = tile["id"].to_numpy(), to_matrix(tile["unit"]), tile["is_query"].to_numpy()
@@ -251,11 +327,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _dot(one: Column, other: Column) -> Column:
-    products = F.zip_with(one, other, lambda left, right: F.coalesce(left * right, F.lit(0.0)))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
 def _top(candidates: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     others = candidates.where(F.col("vec_id") != F.col("query_id"))

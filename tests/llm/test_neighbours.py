@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand.llm import neighbours, queries
+from kickstand.llm import neighbour_graph, neighbours, queries
 from kickstand.llm.corpus import read_table
 from kickstand.llm.neighbours import NeighbourIndex
 from tests.compare import assert_rows, values
@@ -96,3 +96,22 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(frames):
 def test_a_tiny_table_gives_all_other_rows(frames, size):
     table = frames.of(VECTORS, [(number, [1.0, float(number)]) for number in range(size)])
     assert len(NeighbourIndex.build(table).search(table).collect()) == size * (size - 1)
+
+
+def test_unclustered_vectors_are_linked_to_their_nearest_within_two_passes(frames, monkeypatch):
+    passes, proposals = [], neighbour_graph._proposals
+    monkeypatch.setattr(neighbour_graph, "_proposals", lambda *given: passes.append(1) or proposals(*given))
+    units = unit_matrix(np.random.default_rng(2).normal(size=(8_000, 32)))
+    nodes = frames.of("id long, unit array<double>", enumerate(units.tolist()))
+    graph = dict(values(neighbour_graph.build_graph(nodes, degree=8, tolerance=0.1)))
+    linked = [np.argsort(-units @ units[node])[1] in graph[node] for node in range(0, 8_000, 20)]
+    assert len(graph) == 8_000 and np.mean(linked) > 0.99 and len(passes) <= 2
+
+
+def test_walks_in_several_waves_find_every_row_whatever_its_id_and_length(frames, monkeypatch):
+    monkeypatch.setattr(neighbours, "_GROUP_BYTES", 100)
+    ids = [-(2**63), -1_000_004, -1, 0, 16, 32, 1_000_003, 2**63 - 1]
+    chance = np.random.default_rng(3)
+    table = frames.of(VECTORS, [(vec_id, chance.normal(size=2 + vec_id % 3).tolist()) for vec_id in ids])
+    index, asked = NeighbourIndex.build(table), table.union(frames.of(VECTORS, [(5, [1.0, 2.0, 3.0, 4.0, 5.0])]))
+    assert_rows(index.search(asked), neighbours.exact_neighbours(index, asked))
